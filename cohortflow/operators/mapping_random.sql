@@ -1,0 +1,10 @@
+WITH summary_patients AS (
+    SELECT c.* FROM covid_cohort c
+    WHERE c.patient_num IN (SELECT patient_num FROM covid_admissions)
+),
+mapping AS (
+    SELECT (SELECT siteid FROM site_config) AS siteid, patient_num,
+           CAST(row_number() OVER (ORDER BY sha256('cohortflow-study-numbers:' || CAST(patient_num AS VARCHAR)), patient_num) AS BIGINT) AS study_num
+    FROM (SELECT DISTINCT patient_num FROM summary_patients) p
+)
+SELECT * FROM mapping

@@ -22,12 +22,11 @@ from .operators import observations as O
 from .operators import profiling as R
 from .operators import summary as P
 from .plans.extract import build_outputs, replace_patient_numbers, run_extract
-from .schemas import OUTPUT_KEYS
 from .session import new_run_dir
 from .settings import ExtractOptions
 from .sinks import csv_lines as K
 from .sinks.files import save_tables, write_csv_files
-from .sinks.ordering import ordered_output
+from .sinks import ordering
 from .sources import inputs_load
 from .sources.site import read_config, read_site_maps, settings_frame, site_settings
 from .sources.tables import read_inputs, read_table
@@ -301,9 +300,9 @@ def stamp_site(spark, root):
 
 # Delivery
 
-def ordered_output_query(spark, root):
+def ordered_output(spark, root):
     c = _ctx(spark, root)
-    return ordered_output(c.outputs(mapping="identity"))
+    return ordering.ordered_output(c.outputs(mapping="identity"))
 
 
 def csv_summary_lines(spark, root):
@@ -459,5 +458,3 @@ def lab_reading_dispositions(spark, root):
     return R.lab_reading_dispositions(c.inputs.facts, c.inputs.cohort, c.maps.lab_map)
 
 
-__all__ = [name for name in dir() if not name.startswith("_")]
-_ = OUTPUT_KEYS

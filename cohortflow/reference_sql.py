@@ -9,6 +9,7 @@ PACKAGES = (
     "cohortflow.operators",
     "cohortflow.sinks",
     "cohortflow.sources",
+    "cohortflow.plans",
 )
 
 
