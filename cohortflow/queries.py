@@ -30,6 +30,7 @@ from .sinks import ordering
 from .sources import inputs_load
 from .sources.site import read_config, read_site_maps, settings_frame, site_settings
 from .sources.tables import read_inputs, read_table
+from .streaming import observations_stream as STREAM
 
 AS_OF = dt.date(2021, 7, 15)
 AS_OF_NOON = dt.datetime(2021, 7, 15, 12, 0)
@@ -458,3 +459,25 @@ def lab_reading_dispositions(spark, root):
     return R.lab_reading_dispositions(c.inputs.facts, c.inputs.cohort, c.maps.lab_map)
 
 
+
+
+# Streams
+
+def _stream(spark, root, spec, purpose, siteid: bool):
+    c = _ctx(spark, root)
+    paths = STREAM.StreamPaths.under(new_run_dir(spark, purpose))
+    # Fact files land beside each other as observation_fact*.parquet.
+    facts = STREAM.fact_stream(spark, f"{root.rstrip('/')}/observation_fact*.parquet")
+    query = STREAM.start_observations_stream(
+        facts, c.inputs.cohort, c.settings, c.maps.med_map, c.maps.lab_map, paths, spec
+    )
+    STREAM.run_to_end(query)
+    return STREAM.current_observations(spark, paths, c.siteid if siteid else None)
+
+
+def observations_stream(spark, root):
+    return _stream(spark, root, O.ObservationSpec(), "observations_stream", True)
+
+
+def lab_daily_mean_stream(spark, root):
+    return _stream(spark, root, STREAM.lab_spec(), "lab_stream", False)

@@ -10,6 +10,7 @@ PACKAGES = (
     "cohortflow.sinks",
     "cohortflow.sources",
     "cohortflow.plans",
+    "cohortflow.streaming",
 )
 
 
