@@ -15,7 +15,10 @@ from ..functions.dates import calendar_days_since, rounded_days_since
 from ..functions.sizing import MAP_ROW_LIMIT, broadcast_if_small
 from ..schemas import DATE_SENTINEL, OTHER
 
-SENTINEL = F.lit(DATE_SENTINEL).cast("date")
+
+
+def _sentinel():
+    return F.lit(DATE__sentinel()).cast("date")
 
 
 def last_discharge(admissions: DataFrame) -> DataFrame:
@@ -53,7 +56,7 @@ def stay_status(admissions: DataFrame, as_of: dt.date) -> DataFrame:
     still = F.col("last_discharge_date") == F.lit(as_of)
     return last_discharge(admissions).select(
         "patient_num",
-        F.when(still, SENTINEL).otherwise(F.col("last_discharge_date")).alias("last_discharge_date"),
+        F.when(still, _sentinel()).otherwise(F.col("last_discharge_date")).alias("last_discharge_date"),
         F.when(still, 1).otherwise(0).alias("still_in_hospital"),
     )
 
@@ -63,8 +66,8 @@ def outcome_flags(cohort: DataFrame) -> DataFrame:
     return cohort.select(
         "patient_num",
         F.col("severe").cast("int").alias("severe"),
-        F.coalesce("severe_date", SENTINEL).alias("severe_date"),
-        F.coalesce("death_date", SENTINEL).alias("death_date"),
+        F.coalesce("severe_date", _sentinel()).alias("severe_date"),
+        F.coalesce("death_date", _sentinel()).alias("death_date"),
         F.col("death_date").isNotNull().cast("int").alias("deceased"),
     )
 
@@ -123,9 +126,9 @@ def patient_summary(
         days.cast("int").alias("days_since_admission"),
         "last_discharge_date",
         "still_in_hospital",
-        F.coalesce("severe_date", SENTINEL).alias("severe_date"),
+        F.coalesce("severe_date", _sentinel()).alias("severe_date"),
         F.col("severe").cast("int").alias("severe"),
-        F.coalesce("death_date", SENTINEL).alias("death_date"),
+        F.coalesce("death_date", _sentinel()).alias("death_date"),
         F.col("death_date").isNotNull().cast("int").alias("deceased"),
         *defaulted_demographics(rolled, include_race),
     )

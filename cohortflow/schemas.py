@@ -14,8 +14,30 @@ OTHER = "other"
 """Stands in for a missing demographic value."""
 
 
+_SIMPLE_TYPES = {
+    "bigint": T.LongType(),
+    "int": T.IntegerType(),
+    "string": T.StringType(),
+    "date": T.DateType(),
+    "timestamp_ntz": T.TimestampNTZType(),
+    "boolean": T.BooleanType(),
+}
+
+
+def _type(name: str) -> T.DataType:
+    if name.startswith("decimal("):
+        precision, scale = name[len("decimal(") : -1].split(",")
+        return T.DecimalType(int(precision), int(scale))
+    return _SIMPLE_TYPES[name]
+
+
 def _struct(spec: str) -> T.StructType:
-    return T.StructType.fromDDL(spec)
+    """A schema from ``"name type, ..."`` (the types used by the extract)."""
+    fields = []
+    for part in spec.replace("decimal(18,5)", "decimal(18;5)").replace("decimal(18,6)", "decimal(18;6)").split(","):
+        name, type_name = part.split()
+        fields.append(T.StructField(name, _type(type_name.replace(";", ",")), True))
+    return T.StructType(fields)
 
 
 FACTS = _struct(
