@@ -16,9 +16,8 @@ from ..functions.sizing import MAP_ROW_LIMIT, broadcast_if_small
 from ..schemas import DATE_SENTINEL, OTHER
 
 
-
 def _sentinel():
-    return F.lit(DATE__sentinel()).cast("date")
+    return F.lit(DATE_SENTINEL).cast("date")
 
 
 def last_discharge(admissions: DataFrame) -> DataFrame:
