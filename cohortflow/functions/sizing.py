@@ -12,12 +12,15 @@ PATIENT_ROW_LIMIT = 2_000_000
 """Patient-level tables above this many rows are joined by shuffle."""
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int, bound: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows.  Above the limit the frame is
-    returned unchanged and Spark shuffles both sides (adaptive execution can
-    still switch to a broadcast from measured sizes).
+    ``bound`` is an optional frame with at least as many rows as ``df`` (for
+    example the table a lookup is grouped from); counting it is cheaper than
+    running ``df``.  The check reads at most ``max_rows + 1`` rows.  Above the
+    limit the frame is returned unchanged and Spark shuffles both sides
+    (adaptive execution can still switch to a broadcast from measured sizes).
     """
-    rows = df.limit(max_rows + 1).count()
+    source = df if bound is None else bound
+    rows = source.limit(max_rows + 1).count()
     return F.broadcast(df) if rows <= max_rows else df

@@ -90,9 +90,14 @@ def lab_lookup(lab_map: DataFrame) -> DataFrame:
 
     Rows listed twice count once.
     """
-    distinct = lab_map.distinct()
-    return distinct.groupBy(F.col("local_lab_code").alias("_lab_code")).agg(
-        F.collect_list(F.struct("loinc", "scale_factor")).alias("_lab_targets")
+    rows = lab_map.groupBy(F.col("local_lab_code").alias("_lab_code")).agg(
+        F.collect_set(F.struct("loinc", "scale_factor", "lab_units", "lab_name")).alias("_rows")
+    )
+    return rows.select(
+        "_lab_code",
+        F.transform("_rows", lambda r: F.struct(r["loinc"].alias("loinc"), r["scale_factor"].alias("scale_factor"))).alias(
+            "_lab_targets"
+        ),
     )
 
 
@@ -171,15 +176,17 @@ def observation_candidates(
     for c in procs.values():
         relevant = relevant | c
     if use_med:
-        f = f.join(broadcast_if_small(med_lookup(med_map), MAP_ROW_LIMIT), code == F.col("_med_code"), "left")
+        med = broadcast_if_small(med_lookup(med_map), MAP_ROW_LIMIT, bound=med_map)
+        f = f.join(med, code == F.col("_med_code"), "left")
         relevant = relevant | F.col("_med_classes").isNotNull()
     if use_lab:
-        f = f.join(broadcast_if_small(lab_lookup(lab_map), MAP_ROW_LIMIT), code == F.col("_lab_code"), "left")
+        lab = broadcast_if_small(lab_lookup(lab_map), MAP_ROW_LIMIT, bound=lab_map)
+        f = f.join(lab, code == F.col("_lab_code"), "left")
         relevant = relevant | F.col("_lab_targets").isNotNull()
     f = f.where(relevant)
 
     index = broadcast_if_small(
-        cohort.select("patient_num", F.col("admission_date").alias("_index")), PATIENT_ROW_LIMIT
+        cohort.select("patient_num", F.col("admission_date").alias("_index")), PATIENT_ROW_LIMIT, bound=cohort
     )
     f = f.join(index, "patient_num").withColumn(
         "days_since_admission", day_offset(F.col("start_date"), F.col("_index")).cast("int")

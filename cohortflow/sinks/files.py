@@ -15,8 +15,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..schemas import OUTPUT_FILE_NAMES
-from .csv_lines import csv_lines
+from ..schemas import OUTPUT_FILE_NAMES, OUTPUT_ORDER
+from .csv_lines import data_line, header_line
 
 
 def run_id() -> str:
@@ -64,28 +64,42 @@ def write_csv_files(
     target: str,
     decimals: str = "fixed",
 ) -> tuple[str, DataFrame]:
-    """Write each output as an ordered CSV file with a header.
+    """Write each output as an ordered CSV file with one header line.
 
-    Lines are numbered in delivery order over range partitions and written as
-    text sorted by line number, so the part files, read in name order, give
-    the header and then the rows in order.  Values are quoted only when they
-    hold a comma, a quote or a line break.  Returns the run folder and
+    The header is a row that sorts before every data row; one global sort
+    (range partitions, no single-task step) puts the lines in delivery order,
+    so the part files, read in name order, give the header and then the rows
+    in order.  Values are quoted only when they hold a comma, a quote or a
+    line break (and empty text as ``""``).  Returns the run folder and
     (file_table, rows) with the data line count of each file.
     """
     folder = f"{target.rstrip('/')}/{run_id()}"
-    counts = []
+    counts = None
     for key, df in tables.items():
         name = OUTPUT_FILE_NAMES[key]
-        lines = csv_lines(df, key, ({"with_siteid": 1, "decimals": decimals},), quote=True)
+        order = OUTPUT_ORDER[key]
+        data = df.select(
+            F.lit(1).alias("_part"),
+            *order,
+            data_line(df, key, True, decimals, quote=True).alias("line"),
+        )
+        header = spark.range(1).select(
+            F.lit(0).alias("_part"),
+            *[F.lit(None).cast(df.schema[c].dataType).alias(c) for c in order],
+            F.lit(header_line(key, True)).alias("line"),
+        )
         path = f"{folder}/{name}"
-        n = lines.agg(F.max("i").alias("n")).first()["n"] - 1
         (
-            lines.where(F.col("i") <= n)
-            .orderBy("i")
+            data.unionByName(header)
+            .orderBy("_part", *order)
             .select("line")
             .write.mode("errorifexists")
             .text(path)
         )
-        counts.append((name, n))
-    schema = "file_table string, rows bigint"
-    return folder, spark.createDataFrame(counts, schema)
+        # Records, not physical lines: a quoted value may hold a line break.
+        written = spark.read.option("multiLine", True).option("escape", '"').csv(path)
+        rows = written.agg((F.count(F.lit(1)) - 1).alias("rows")).select(
+            F.lit(name).alias("file_table"), F.col("rows").cast("bigint")
+        )
+        counts = rows if counts is None else counts.unionByName(rows)
+    return folder, counts

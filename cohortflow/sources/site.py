@@ -68,7 +68,7 @@ def site_settings(config: DataFrame, require_ok: bool = True) -> SiteSettings:
 
 @dataclass(frozen=True)
 class SiteMaps:
-    """The site's lookup tables, with repeated rows removed."""
+    """The site's lookup tables as delivered (operators tolerate repeated rows)."""
 
     code_map: DataFrame
     med_map: DataFrame
@@ -78,9 +78,9 @@ class SiteMaps:
 def read_site_maps(spark: SparkSession, root: str) -> SiteMaps:
     """Load the three maps exactly as delivered (text kept as is; ``NA`` is text)."""
     return SiteMaps(
-        code_map=read_table(spark, root, "code_map").distinct(),
-        med_map=read_table(spark, root, "med_map").distinct(),
-        lab_map=read_table(spark, root, "lab_map").distinct(),
+        code_map=read_table(spark, root, "code_map"),
+        med_map=read_table(spark, root, "med_map"),
+        lab_map=read_table(spark, root, "lab_map"),
     )
 
 
