@@ -59,14 +59,24 @@ def usable_mapping(mapping: DataFrame) -> DataFrame:
     )
 
 
-def rekey(df: DataFrame, mapping: DataFrame, on_unmapped: str = "drop") -> DataFrame:
+def prepared_mapping(mapping: DataFrame) -> DataFrame:
+    """The usable pairs of ``mapping``, checkpointed and marked for broadcast
+    when small, ready to rekey several tables."""
+    usable = usable_mapping(mapping).checkpoint(eager=True)
+    return broadcast_if_small(usable, PATIENT_ROW_LIMIT)
+
+
+def rekey(
+    df: DataFrame, mapping: DataFrame, on_unmapped: str = "drop", prepared: bool = False
+) -> DataFrame:
     """Replace ``patient_num`` by its study number.
 
     Rows of patients without exactly one (unshared) study number are dropped,
     so no real patient number leaves through these tables.  With
-    ``on_unmapped='error'`` such a row fails the job instead.
+    ``on_unmapped='error'`` such a row fails the job instead.  ``prepared``
+    says ``mapping`` already comes from :func:`prepared_mapping`.
     """
-    usable = broadcast_if_small(usable_mapping(mapping), PATIENT_ROW_LIMIT)
+    usable = mapping if prepared else broadcast_if_small(usable_mapping(mapping), PATIENT_ROW_LIMIT)
     cols = df.columns
     if on_unmapped == "error":
         joined = df.join(usable, "patient_num", "left")

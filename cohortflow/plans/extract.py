@@ -24,7 +24,7 @@ from ..operators.identity import (
     mapping_random,
     rekey,
     stamp_site,
-    usable_mapping,
+    prepared_mapping,
 )
 from ..operators.observations import patient_observations
 from ..operators.summary import patient_summary, summary_patients
@@ -98,16 +98,37 @@ def replace_patient_numbers(outputs: dict, options: ExtractOptions, siteid: str)
     only usable pairs remain in the mapping itself."""
     if options.mapping == "identity":
         return dict(outputs)
-    mapping = outputs["patient_mapping"]
-    usable = usable_mapping(mapping)
+    usable = prepared_mapping(outputs["patient_mapping"])
     out = {
-        name: rekey(outputs[name], usable)
+        name: rekey(outputs[name], usable, prepared=True)
         for name in ("patient_summary", "clinical_course", "patient_observations")
     }
     out["patient_mapping"] = stamp_site(usable.select("patient_num", "study_num"), siteid)
     return out
 
 
+def stage_outputs(spark: SparkSession, final: dict, folder: str) -> dict:
+    """Write each output once to a new folder under ``folder`` and return
+    the written tables, so later steps read them instead of recomputing."""
+    written = {}
+    for name, df in final.items():
+        path = f"{folder.rstrip('/')}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        written[name] = spark.read.parquet(path)
+    return written
+
+
+def published_outputs(
+    inputs: Inputs, maps: SiteMaps, settings: SiteSettings, options: ExtractOptions
+) -> dict:
+    """The four outputs after patient numbers are replaced and the site stamped."""
+    outputs = build_outputs(inputs, maps, settings, options)
+    return {
+        name: stamp_site(df, settings.siteid)
+        for name, df in replace_patient_numbers(outputs, options, settings.siteid).items()
+    }
+
+
 def run_extract(
     spark: SparkSession,
     inputs: Inputs,
@@ -122,19 +143,11 @@ def run_extract(
     obfuscation values 0.
     """
     settings = site_settings(config, require_ok=True)
-    outputs = build_outputs(inputs, maps, settings, options)
-    final = {
-        name: stamp_site(df, settings.siteid)
-        for name, df in replace_patient_numbers(outputs, options, settings.siteid).items()
-    }
+    final = published_outputs(inputs, maps, settings, options)
     version = run_id()
     root = root.rstrip("/")
-    staged = {}
-    for name in OUTPUTS:
-        folder = f"{root}/staging/{version}/{name}"
-        final[name].write.mode("errorifexists").parquet(folder)
-        staged[name] = folder
-    written = {name: spark.read.parquet(path) for name, path in staged.items()}
+    written = stage_outputs(spark, {name: final[name] for name in OUTPUTS}, f"{root}/staging/{version}")
+    staged = {name: f"{root}/staging/{version}/{name}" for name in OUTPUTS}
 
     pk = Q.check_primary_key(written)
     nn = Q.check_not_null(written)

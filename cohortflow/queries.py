@@ -21,7 +21,7 @@ from .operators import identity as I
 from .operators import observations as O
 from .operators import profiling as R
 from .operators import summary as P
-from .plans.extract import build_outputs, replace_patient_numbers, run_extract
+from .plans.extract import build_outputs, published_outputs, run_extract, stage_outputs
 from .session import new_run_dir
 from .settings import ExtractOptions
 from .sinks import csv_lines as K
@@ -264,7 +264,7 @@ def mapping_identity(spark, root):
 def rekey_outputs(spark, root):
     c = _ctx(spark, root)
     out = c.outputs(mapping="random")
-    mapping = out["patient_mapping"]
+    mapping = I.prepared_mapping(out["patient_mapping"])
     parts = []
     for name, key in (
         ("patient_summary", F.lit("")),
@@ -275,7 +275,7 @@ def rekey_outputs(spark, root):
         ),
     ):
         parts.append(
-            I.rekey(out[name], mapping).select(
+            I.rekey(out[name], mapping, prepared=True).select(
                 F.lit(name).alias("output_table"), "patient_num", key.alias("row_key")
             )
         )
@@ -326,23 +326,22 @@ def csv_mapping_lines(spark, root):
     return K.csv_lines(mapping, "patient_mapping", K.WITH_AND_WITHOUT_SITEID)
 
 
-def _published_outputs(c: _Ctx) -> dict:
+def _published_outputs(c: _Ctx, purpose: str) -> dict:
+    """The rekeyed, stamped outputs, written once to a work folder."""
     options = ExtractOptions(as_of=AS_OF, secret=STUDY_SECRET, mapping="random")
-    out = c.outputs(mapping="random")
-    return {
-        name: I.stamp_site(df, c.siteid)
-        for name, df in replace_patient_numbers(out, options, c.siteid).items()
-    }
+    final = published_outputs(c.inputs, c.maps, c.settings, options)
+    return stage_outputs(c.spark, final, new_run_dir(c.spark, purpose))
 
 
 def extract_tables_save(spark, root):
     c = _ctx(spark, root)
-    return save_tables(spark, _published_outputs(c), SAVE_PREFIX, new_run_dir(spark, "tables"))
+    outputs = _published_outputs(c, "tables_staging")
+    return save_tables(spark, outputs, SAVE_PREFIX, new_run_dir(spark, "tables"))
 
 
 def extract_csv_files(spark, root):
     c = _ctx(spark, root)
-    _, counts = write_csv_files(spark, _published_outputs(c), new_run_dir(spark, "csv"))
+    _, counts = write_csv_files(spark, _published_outputs(c, "csv_staging"), new_run_dir(spark, "csv"))
     return counts
 
 

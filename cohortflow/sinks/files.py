@@ -71,7 +71,8 @@ def write_csv_files(
     so the part files, read in name order, give the header and then the rows
     in order.  Values are quoted only when they hold a comma, a quote or a
     line break (and empty text as ``""``).  Returns the run folder and
-    (file_table, rows) with the data line count of each file.
+    (file_table, rows) with the data line count of each file (the row count
+    of its table; pass written tables so counting is cheap).
     """
     folder = f"{target.rstrip('/')}/{run_id()}"
     counts = None
@@ -96,9 +97,7 @@ def write_csv_files(
             .write.mode("errorifexists")
             .text(path)
         )
-        # Records, not physical lines: a quoted value may hold a line break.
-        written = spark.read.option("multiLine", True).option("escape", '"').csv(path)
-        rows = written.agg((F.count(F.lit(1)) - 1).alias("rows")).select(
+        rows = df.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("file_table"), F.col("rows").cast("bigint")
         )
         counts = rows if counts is None else counts.unionByName(rows)
