@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,5 +24,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int, bound: DataFrame | None = N
     (adaptive execution can still switch to a broadcast from measured sizes).
     """
     source = df if bound is None else bound
-    rows = source.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
+    return F.broadcast(df) if _fits(source, max_rows) else df
+
+
+# Outcome of earlier checks of the same (immutable) DataFrame object, so a
+# plan that joins one input several times counts it once.
+_checked: "weakref.WeakKeyDictionary[DataFrame, dict]" = weakref.WeakKeyDictionary()
+
+
+def _fits(source: DataFrame, max_rows: int) -> bool:
+    try:
+        known = _checked.setdefault(source, {})
+    except TypeError:
+        known = {}
+    if max_rows not in known:
+        known[max_rows] = source.limit(max_rows + 1).count() <= max_rows
+    return known[max_rows]

@@ -143,7 +143,7 @@ def input_quality_report(
         F.count_if((F.col("severe") == 1) & F.col("severe_date").isNull()).alias("severe_without_date"),
     )
     index = broadcast_if_small(
-        c.select("patient_num", F.col("admission_date").alias("_index")).distinct(), PATIENT_ROW_LIMIT
+        c.select("patient_num", F.col("admission_date").alias("_index")).distinct(), PATIENT_ROW_LIMIT, bound=c
     )
     stays = admissions.join(index, "patient_num", "left")
     stay_counts = stays.agg(
@@ -161,7 +161,7 @@ def input_quality_report(
         MAP_ROW_LIMIT,
     )
     in_cohort = broadcast_if_small(
-        c.select("patient_num").distinct().withColumn("_in_cohort", F.lit(1)), PATIENT_ROW_LIMIT
+        c.select("patient_num").distinct().withColumn("_in_cohort", F.lit(1)), PATIENT_ROW_LIMIT, bound=c
     )
     f = (
         facts.select("patient_num", "concept_cd", "start_date", "nval_num")

@@ -71,6 +71,7 @@ def inpatient_days(cohort: DataFrame, admissions: DataFrame, cal: Calendar) -> D
     index = broadcast_if_small(
         cohort.select("patient_num", F.col("admission_date").alias("index_date")),
         PATIENT_ROW_LIMIT,
+        bound=cohort,
     )
     stays = (
         admissions.where(F.col("discharge_date").isNotNull())
@@ -132,6 +133,7 @@ def clinical_course_inpatient(
             F.col("death_date").isNotNull().cast("int").alias("deceased"),
         ),
         PATIENT_ROW_LIMIT,
+        bound=cohort,
     )
     days = inpatient_days(cohort, admissions, cal).join(flags, "patient_num")
     return days.select(
@@ -180,3 +182,15 @@ def course_violations(dense: DataFrame, sparse: DataFrame) -> DataFrame:
         F.lit("dense_not_sparse").alias("rule"), *key
     )
     return falls.unionByName(sparse_not_dense).unionByName(dense_not_sparse).distinct()
+
+
+def daily_census(course: DataFrame) -> DataFrame:
+    """Per calendar day of a dense course: patients followed, in hospital,
+    severe and deceased.  Each day is one group; partial aggregation sums the
+    rows map-side, so a day's group never reaches one task whole."""
+    return course.groupBy("calendar_date").agg(
+        F.count(F.lit(1)).alias("patients"),
+        F.sum("in_hospital").cast("bigint").alias("in_hospital"),
+        F.sum("severe").cast("bigint").alias("severe"),
+        F.sum("deceased").cast("bigint").alias("deceased"),
+    )

@@ -18,7 +18,7 @@ APPROX_RELATIVE_SD = 0.01
 
 
 def _cohort_keys(cohort: DataFrame) -> DataFrame:
-    return broadcast_if_small(cohort.select("patient_num").distinct(), PATIENT_ROW_LIMIT)
+    return broadcast_if_small(cohort.select("patient_num").distinct(), PATIENT_ROW_LIMIT, bound=cohort)
 
 
 def _code_volume(facts: DataFrame) -> list:
@@ -99,7 +99,7 @@ def lab_reading_dispositions(
         MAP_ROW_LIMIT,
     )
     index = broadcast_if_small(
-        cohort.select("patient_num", F.col("admission_date").alias("_index")), PATIENT_ROW_LIMIT
+        cohort.select("patient_num", F.col("admission_date").alias("_index")), PATIENT_ROW_LIMIT, bound=cohort
     )
     f = (
         facts.select("patient_num", "concept_cd", "start_date", "nval_num")

@@ -46,9 +46,15 @@ class _Ctx:
         self.root = root
         self.inputs = read_inputs(spark, root)
         self.maps = read_site_maps(spark, root)
-        self.config = read_config(spark, root)
+        self._config = None
         self._settings = None
 
+    @property
+    def config(self):
+        if self._config is None:
+            self._config = read_config(self.spark, self.root)
+        return self._config
+
     @property
     def settings(self):
         if self._settings is None:
@@ -193,6 +199,10 @@ def clinical_course_inpatient(spark, root):
     return _ctx(spark, root).sparse_course()
 
 
+def daily_census(spark, root):
+    return C.daily_census(_ctx(spark, root).course())
+
+
 def course_consistency_check(spark, root):
     c = _ctx(spark, root)
     return C.course_violations(c.course(), c.sparse_course())

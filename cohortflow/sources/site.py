@@ -75,13 +75,26 @@ class SiteMaps:
     lab_map: DataFrame
 
 
-def read_site_maps(spark: SparkSession, root: str) -> SiteMaps:
-    """Load the three maps exactly as delivered (text kept as is; ``NA`` is text)."""
-    return SiteMaps(
-        code_map=read_table(spark, root, "code_map"),
-        med_map=read_table(spark, root, "med_map"),
-        lab_map=read_table(spark, root, "lab_map"),
-    )
+class FolderMaps:
+    """The maps stored under one folder, each read when first used."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._spark, self._root = spark, root
+        self._frames: dict[str, DataFrame] = {}
+
+    def _get(self, name: str) -> DataFrame:
+        if name not in self._frames:
+            self._frames[name] = read_table(self._spark, self._root, name)
+        return self._frames[name]
+
+    code_map = property(lambda self: self._get("code_map"))
+    med_map = property(lambda self: self._get("med_map"))
+    lab_map = property(lambda self: self._get("lab_map"))
+
+
+def read_site_maps(spark: SparkSession, root: str) -> FolderMaps:
+    """The three maps exactly as delivered (text kept as is; ``NA`` is text)."""
+    return FolderMaps(spark, root)
 
 
 def read_config(spark: SparkSession, root: str) -> DataFrame:

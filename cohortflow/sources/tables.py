@@ -61,28 +61,46 @@ DEFAULT_LOCATIONS = {
 }
 
 
+class FolderInputs:
+    """The inputs stored under one folder, each read (typed) when first used,
+    so a job opens only the tables it needs."""
+
+    def __init__(self, spark: SparkSession, root: str, names: Mapping[str, str], drop_incomplete: bool):
+        self._spark, self._root, self._names, self._drop = spark, root, names, drop_incomplete
+        self._frames: dict[str, DataFrame] = {}
+
+    def _get(self, key: str) -> DataFrame:
+        if key not in self._frames:
+            table = self._names[key]
+            df = read_table(self._spark, self._root, table, schemas.INPUT_TABLES[table])
+            required = schemas.REQUIRED_INPUT_COLUMNS[table]
+            if self._drop and required:
+                df = df.where(complete(required))
+            self._frames[key] = df
+        return self._frames[key]
+
+    facts = property(lambda self: self._get("facts"))
+    cohort = property(lambda self: self._get("cohort"))
+    admissions = property(lambda self: self._get("admissions"))
+    demographics = property(lambda self: self._get("demographics"))
+    date_list = property(lambda self: self._get("date_list"))
+    crosswalk = property(lambda self: self._get("crosswalk"))
+
+
 def read_inputs(
     spark: SparkSession,
     root: str,
     names: Mapping[str, str] | None = None,
     drop_incomplete: bool = True,
-) -> Inputs:
-    """Read every input under ``root`` with its declared schema.
+) -> FolderInputs:
+    """The inputs under ``root`` with their declared schemas (read on first use).
 
     With ``drop_incomplete`` rows missing a column the extract needs (for
     example a fact without a patient or a time) are left out; see
     :func:`cohortflow.sources.inputs_load.load_inputs` for the run that keeps
     them apart in a quarantine table.
     """
-    names = {**DEFAULT_LOCATIONS, **(names or {})}
-    frames = {}
-    for key, table in names.items():
-        df = read_table(spark, root, table, schemas.INPUT_TABLES[table])
-        required = schemas.REQUIRED_INPUT_COLUMNS[table]
-        if drop_incomplete and required:
-            df = df.where(complete(required))
-        frames[key] = df
-    return Inputs(**frames)
+    return FolderInputs(spark, root, {**DEFAULT_LOCATIONS, **(names or {})}, drop_incomplete)
 
 
 def complete(columns: list[str]):
