@@ -143,6 +143,55 @@ def procedure_conditions(code: Column, settings: SiteSettings, procedures: str)
     return conds
 
 
+_TARGET = (
+    "struct<concept_type:string,concept_code:string,scale_factor:decimal(18,6),"
+    "lookback:int,is_lab:boolean>"
+)
+
+
+def _target(concept_type, code, lookback: int, factor=None, is_lab: bool = False) -> Column:
+    return F.struct(
+        F.lit(concept_type).cast("string").alias("concept_type") if isinstance(concept_type, str) else concept_type.alias("concept_type"),
+        code.cast("string").alias("concept_code"),
+        (factor if factor is not None else F.lit(None)).cast("decimal(18,6)").alias("scale_factor"),
+        F.lit(lookback).cast("int").alias("lookback"),
+        F.lit(is_lab).alias("is_lab"),
+    )
+
+
+def code_targets(med_map: DataFrame | None, lab_map: DataFrame | None, spec: ObservationSpec) -> DataFrame | None:
+    """One row per local code with the observations a fact of that code feeds
+    (medication classes and LOINC codes with their factors).  Small: built
+    from the maps, grouped by code, repeated map rows counted once."""
+    parts = []
+    if med_map is not None:
+        parts.append(
+            med_map.select(
+                F.col("local_med_code").alias("_code"),
+                _target(MED_CLASS, F.col("med_class"), spec.medication_lookback).alias("_t"),
+                F.lit(None).cast("string").alias("_row"),
+            )
+        )
+    if lab_map is not None:
+        # a lab map row listed twice counts once; distinct rows all count
+        row_text = F.to_json(F.struct("loinc", "local_lab_code", "scale_factor", "lab_units", "lab_name"))
+        parts.append(
+            lab_map.select(
+                F.col("local_lab_code").alias("_code"),
+                _target(LAB_LOINC, F.col("loinc"), spec.lab_lookback, F.col("scale_factor"), True).alias("_t"),
+                row_text.alias("_row"),
+            )
+        )
+    if not parts:
+        return None
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    return rows.groupBy("_code").agg(F.collect_set(F.struct("_t", "_row")).alias("_entries")).select(
+        "_code", F.col("_entries._t").alias("_targets")
+    )
+
+
 def observation_candidates(
     facts: DataFrame,
     cohort: DataFrame,
@@ -152,7 +201,13 @@ def observation_candidates(
     spec: ObservationSpec = ObservationSpec(),
 ) -> DataFrame:
     """One row per (fact, observation it feeds): the output key and the value
-    in exact 1e-11 units (``v11``).  Facts feeding no branch are dropped."""
+    in exact 1e-11 units (``v11``).  Facts feeding no branch are dropped.
+
+    Each fact gets an array of target observations: those of its code in the
+    (broadcast) map lookup plus those of any matching code prefix.  The array
+    is exploded and each target's own window and value rules are plain
+    column expressions, so the whole step stays in generated code.
+    """
     branches = set(spec.branches)
     code = F.col("concept_cd")
     f = facts.select("patient_num", "concept_cd", "start_date", "nval_num")
@@ -167,22 +222,24 @@ def observation_candidates(
         for t, c in procedure_conditions(code, settings, spec.procedures).items()
         if t in branches
     }
-    use_med = MED_CLASS in branches and med_map is not None
-    use_lab = LAB_LOINC in branches and lab_map is not None
+    med = med_map if MED_CLASS in branches else None
+    lab = lab_map if LAB_LOINC in branches else None
+    lookup = code_targets(med, lab, spec)
 
     relevant = F.lit(False)
     for p in diag.values():
         relevant = relevant | starts_with(code, p)
     for c in procs.values():
         relevant = relevant | c
-    if use_med:
-        med = broadcast_if_small(med_lookup(med_map), MAP_ROW_LIMIT, bound=med_map)
-        f = f.join(med, code == F.col("_med_code"), "left")
-        relevant = relevant | F.col("_med_classes").isNotNull()
-    if use_lab:
-        lab = broadcast_if_small(lab_lookup(lab_map), MAP_ROW_LIMIT, bound=lab_map)
-        f = f.join(lab, code == F.col("_lab_code"), "left")
-        relevant = relevant | F.col("_lab_targets").isNotNull()
+    if lookup is not None:
+        bound = (med.select("local_med_code") if med is not None else None)
+        if lab is not None:
+            lab_codes = lab.select(F.col("local_lab_code").alias("local_med_code"))
+            bound = lab_codes if bound is None else bound.unionByName(lab_codes)
+        # the lookup has at most one row per map row
+        lookup = broadcast_if_small(lookup, MAP_ROW_LIMIT, bound=bound)
+        f = f.join(lookup, code == F.col("_code"), "left")
+        relevant = relevant | F.col("_targets").isNotNull()
     f = f.where(relevant)
 
     index = broadcast_if_small(
@@ -191,47 +248,43 @@ def observation_candidates(
     f = f.join(index, "patient_num").withColumn(
         "days_since_admission", day_offset(F.col("start_date"), F.col("_index")).cast("int")
     )
-    day = F.col("days_since_admission")
-    missing = scaled_constant(MISSING_VALUE)
 
     fixed: list[Column] = []
     for t, p in diag.items():
-        cond = starts_with(code, p) & (day >= -spec.diagnosis_lookback)
-        fixed.append(_guarded(cond, _candidate(t, after_prefix(code, p, spec.code_length), missing)))
+        fixed.append(
+            F.when(starts_with(code, p), _target(t, after_prefix(code, p, spec.code_length), spec.diagnosis_lookback))
+        )
     proc_prefix = {PROC_ICD9: settings.code_prefix_icd9proc, PROC_ICD10: settings.code_prefix_icd10pcs}
     for t, cond in procs.items():
-        cond = cond & (day >= -spec.procedure_lookback)
-        fixed.append(_guarded(cond, _candidate(t, after_prefix(code, proc_prefix[t]), missing)))
-    arrays = [F.array(*fixed)] if fixed else []
-    if use_med:
-        in_window = day >= -spec.medication_lookback
-        arrays.append(
-            F.transform(
-                F.coalesce(F.col("_med_classes"), _empty("string")),
-                lambda c: _guarded(in_window, _candidate(MED_CLASS, c, missing)),
-            )
-        )
-    if use_lab:
-        usable = (
-            (day >= -spec.lab_lookback)
-            & F.col("nval_num").isNotNull()
-            & (F.col("nval_num") >= 0)
-        )
-        arrays.append(
-            F.transform(
-                F.coalesce(F.col("_lab_targets"), _empty("struct<loinc:string,scale_factor:decimal(18,6)>")),
-                lambda t: _guarded(
-                    usable & t["scale_factor"].isNotNull(),
-                    _candidate(LAB_LOINC, t["loinc"], scaled_product(F.col("nval_num"), t["scale_factor"])),
-                ),
-            )
-        )
+        fixed.append(F.when(cond, _target(t, after_prefix(code, proc_prefix[t]), spec.procedure_lookback)))
+    arrays = []
+    if fixed:
+        arrays.append(F.array(*fixed))
+    if lookup is not None:
+        arrays.append(F.coalesce(F.col("_targets"), F.array().cast(f"array<{_TARGET}>")))
     if not arrays:
-        return f.select(
-            "patient_num", "days_since_admission", F.inline(_empty(_CANDIDATE))
+        return f.select("patient_num", "days_since_admission", F.inline(_empty(_CANDIDATE)))
+    targets = F.concat(*arrays) if len(arrays) > 1 else arrays[0]
+    t = F.col("_t")
+    exploded = f.select("patient_num", "days_since_admission", "nval_num", F.explode(targets).alias("_t"))
+    usable = (
+        t.isNotNull()
+        & (F.col("days_since_admission") >= -t["lookback"])
+        & (
+            ~t["is_lab"]
+            | (F.col("nval_num").isNotNull() & (F.col("nval_num") >= 0) & t["scale_factor"].isNotNull())
         )
-    candidates = F.filter(F.concat(*arrays) if len(arrays) > 1 else arrays[0], lambda x: x.isNotNull())
-    return f.select("patient_num", "days_since_admission", F.inline(candidates))
+    )
+    value = F.when(t["is_lab"], scaled_product(F.col("nval_num"), t["scale_factor"])).otherwise(
+        scaled_constant(MISSING_VALUE)
+    )
+    return exploded.where(usable).select(
+        "patient_num",
+        "days_since_admission",
+        t["concept_type"].alias("concept_type"),
+        t["concept_code"].alias("concept_code"),
+        value.cast("decimal(38,0)").alias("v11"),
+    )
 
 
 def finish_observations(candidates: DataFrame) -> DataFrame:
