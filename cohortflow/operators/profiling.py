@@ -21,7 +21,7 @@ def _cohort_keys(cohort: DataFrame) -> DataFrame:
     return broadcast_if_small(cohort.select("patient_num").distinct(), PATIENT_ROW_LIMIT, bound=cohort)
 
 
-def _code_volume(facts: DataFrame) -> list:
+def _code_volume() -> list:
     return [
         F.count(F.lit(1)).alias("fact_rows"),
         F.countDistinct("patient_num").alias("patients"),
@@ -38,7 +38,7 @@ def unmapped_lab_codes(facts: DataFrame, cohort: DataFrame, lab_map: DataFrame)
         .join(_cohort_keys(cohort), "patient_num", "left_semi")
     )
     return f.groupBy("concept_cd").agg(
-        *_code_volume(f),
+        *_code_volume(),
         F.count("nval_num").alias("numeric_rows"),
         F.min("start_date").alias("first_start"),
         F.max("start_date").alias("last_start"),
@@ -63,7 +63,7 @@ def unmapped_med_codes(facts: DataFrame, cohort: DataFrame, med_map: DataFrame)
         .join(_cohort_keys(cohort), "patient_num", "left_semi")
     )
     return f.groupBy("concept_cd", "code_system").agg(
-        *_code_volume(f),
+        *_code_volume(),
         F.min("start_date").alias("first_start"),
         F.max("start_date").alias("last_start"),
     )
