@@ -14,6 +14,7 @@ share of facts of a single patient is reduced map-side.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 
@@ -67,8 +68,10 @@ def index_window(facts: DataFrame, cohort: DataFrame, lookback_days: int = 365)
     index = broadcast_if_small(
         cohort.select("patient_num", F.col("admission_date").alias("_index")), PATIENT_ROW_LIMIT, bound=cohort
     )
-    joined = facts.select("patient_num", "concept_cd", "start_date", "nval_num").join(
-        index, "patient_num"
+    joined = (
+        facts.select("patient_num", "concept_cd", "start_date", "nval_num")
+        .where(earliest_start(cohort, lookback_days))
+        .join(index, "patient_num")
     )
     offset = day_offset(F.col("start_date"), F.col("_index"))
     return (
@@ -143,6 +146,30 @@ def procedure_conditions(code: Column, settings: SiteSettings, procedures: str)
     return conds
 
 
+def earliest_start(cohort: DataFrame, lookback_days: int) -> Column:
+    """A literal lower bound on fact times: midnight of the earliest index date
+    minus the lookback.  Implied by every per-patient window, it reaches the
+    Parquet scan as a pushed filter, so row groups or date partitions wholly
+    before it are skipped."""
+    first = cohort.agg(F.min("admission_date").alias("d")).first()["d"]
+    if first is None:
+        return F.lit(False)
+    start = dt.datetime.combine(first - dt.timedelta(days=lookback_days), dt.time())
+    return F.col("start_date") >= F.lit(start).cast("timestamp_ntz")
+
+
+def _longest_lookback(spec: ObservationSpec, branches: set) -> int:
+    days = {
+        DIAG_ICD9: spec.diagnosis_lookback,
+        DIAG_ICD10: spec.diagnosis_lookback,
+        MED_CLASS: spec.medication_lookback,
+        LAB_LOINC: spec.lab_lookback,
+        PROC_ICD9: spec.procedure_lookback,
+        PROC_ICD10: spec.procedure_lookback,
+    }
+    return max([days[b] for b in branches] or [0])
+
+
 _TARGET = (
     "struct<concept_type:string,concept_code:string,scale_factor:decimal(18,6),"
     "lookback:int,is_lab:boolean>"
@@ -211,6 +238,7 @@ def observation_candidates(
     branches = set(spec.branches)
     code = F.col("concept_cd")
     f = facts.select("patient_num", "concept_cd", "start_date", "nval_num")
+    f = f.where(earliest_start(cohort, _longest_lookback(spec, branches)))
 
     prefix_of = {
         DIAG_ICD9: settings.code_prefix_icd9cm,

@@ -23,7 +23,8 @@ def load_inputs(spark: SparkSession, root: str, target: str) -> DataFrame:
     """
     parts = []
     for name, schema in schemas.INPUT_TABLES.items():
-        df = read_table(spark, root, name, schema)
+        # extra columns (for example the fact table's encounter and provider) are carried
+        df = read_table(spark, root, name, schema, keep_extra=True)
         required = schemas.REQUIRED_INPUT_COLUMNS[name]
         flag = ~complete(required) if required else F.lit(False)
         path = f"{target.rstrip('/')}/{name}"

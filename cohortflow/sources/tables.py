@@ -16,27 +16,35 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def typed(df: DataFrame, schema: T.StructType) -> DataFrame:
+def typed(df: DataFrame, schema: T.StructType, keep_extra: bool = False) -> DataFrame:
     """Project ``df`` onto ``schema``'s columns, cast to its types.
 
-    Only the declared columns are read, so the Parquet scan prunes the rest.
+    Only the declared columns are read, so the Parquet scan prunes the rest;
+    with ``keep_extra`` the other columns follow unchanged.
     """
     present = set(df.columns)
+    declared = {f.name for f in schema.fields}
     cols = []
     for field in schema.fields:
         if field.name in present:
             cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    if keep_extra:
+        cols.extend(F.col(c) for c in df.columns if c not in declared)
     return df.select(*cols)
 
 
 def read_table(
-    spark: SparkSession, root: str, name: str, schema: T.StructType | None = None
+    spark: SparkSession,
+    root: str,
+    name: str,
+    schema: T.StructType | None = None,
+    keep_extra: bool = False,
 ) -> DataFrame:
     """Read table ``name`` stored as ``<root>/<name>.parquet``, typed by ``schema``."""
     schema = schema or {**schemas.INPUT_TABLES, **schemas.MAP_TABLES}[name]
-    return typed(spark.read.parquet(table_path(root, name)), schema)
+    return typed(spark.read.parquet(table_path(root, name)), schema, keep_extra)
 
 
 @dataclass(frozen=True)
