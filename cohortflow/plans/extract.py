@@ -50,6 +50,7 @@ class ExtractResult:
     tables: dict
     staged: dict
     checks: DataFrame
+    mapping_findings: DataFrame | None
     csv_folder: str | None
     counts: DataFrame
 
@@ -143,24 +144,44 @@ def run_extract(
     obfuscation values 0.
     """
     settings = site_settings(config, require_ok=True)
-    final = published_outputs(inputs, maps, settings, options)
+    outputs = build_outputs(inputs, maps, settings, options)
+    final = {
+        name: stamp_site(df, settings.siteid)
+        for name, df in replace_patient_numbers(outputs, options, settings.siteid).items()
+    }
     version = run_id()
     root = root.rstrip("/")
+    mapping_report = None
+    if options.mapping == "crosswalk":
+        # Patients the crosswalk leaves without one unshared study number are
+        # left out of the rekeyed outputs; report who they are.
+        to_map = summary_patients(inputs.cohort, inputs.admissions).select("patient_num").unionByName(
+            outputs["patient_observations"].select("patient_num")
+        )
+        report_folder = f"{root}/staging/{version}/_mapping_findings"
+        Q.check_mapping(outputs["patient_mapping"], to_map).write.mode("errorifexists").parquet(report_folder)
+        mapping_report = spark.read.parquet(report_folder)
     written = stage_outputs(spark, {name: final[name] for name in OUTPUTS}, f"{root}/staging/{version}")
     staged = {name: f"{root}/staging/{version}/{name}" for name in OUTPUTS}
 
     pk = Q.check_primary_key(written)
     nn = Q.check_not_null(written)
+    reported = ["check_primary_key", "check_not_null", "check_config"]
+    if mapping_report is not None:
+        reported.append("check_mapping")
     findings = Q.quality_summary(
         pk, nn,
         spark.createDataFrame([], "checked_table string, column_name string, patient_num bigint, bad_value string"),
         Q.check_config(config),
-        spark.createDataFrame([], "kind string, id bigint, n bigint"),
-    ).where(F.col("check_name").isin("check_primary_key", "check_not_null", "check_config"))
+        mapping_report if mapping_report is not None else spark.createDataFrame([], "kind string, id bigint, n bigint"),
+    ).where(F.col("check_name").isin(*reported))
     checks_folder = f"{root}/staging/{version}/_checks"
     findings.write.mode("errorifexists").parquet(checks_folder)
     checks = spark.read.parquet(checks_folder)
-    failed = checks.where(F.col("passed") == 0).collect()
+    if mapping_report is not None:
+        for row in mapping_report.groupBy("kind").count().collect():
+            log.warning("crosswalk mapping: %s patients or study numbers: %s", row["kind"], row["count"])
+    failed = checks.where((F.col("passed") == 0) & (F.col("check_name") != "check_mapping")).collect()
     if failed:
         message = ", ".join(f"{r['check_name']}={r['findings']}" for r in failed)
         if options.strict_checks:
@@ -186,7 +207,7 @@ def run_extract(
             F.lit(name).alias("output_table"), "row_count"
         )
         counts = part if counts is None else counts.unionByName(part)
-    return ExtractResult(tables, staged, checks, csv_folder, counts)
+    return ExtractResult(tables, staged, checks, mapping_report, csv_folder, counts)
 
 
 __all__ = ["run_extract", "build_outputs", "replace_patient_numbers", "ExtractResult", "save_table"]
