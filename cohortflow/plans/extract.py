@@ -29,7 +29,7 @@ from ..operators.identity import (
 from ..operators.observations import patient_observations
 from ..operators.summary import patient_summary, summary_patients
 from ..settings import ExtractOptions, SiteSettings
-from ..sinks.files import run_id, save_table, write_csv_files
+from ..sinks.files import run_id, run_together, save_table, write_csv_files
 from ..sources.site import SiteMaps, site_settings
 from ..sources.tables import Inputs
 from ..schemas import OUTPUT_FILE_NAMES
@@ -110,13 +110,13 @@ def replace_patient_numbers(outputs: dict, options: ExtractOptions, siteid: str)
 
 def stage_outputs(spark: SparkSession, final: dict, folder: str) -> dict:
     """Write each output once to a new folder under ``folder`` and return
-    the written tables, so later steps read them instead of recomputing."""
-    written = {}
-    for name, df in final.items():
-        path = f"{folder.rstrip('/')}/{name}"
-        df.write.mode("errorifexists").parquet(path)
-        written[name] = spark.read.parquet(path)
-    return written
+    the written tables, so later steps read them instead of recomputing.
+
+    The tables are independent Spark jobs and are submitted together, so the
+    cluster works on all of them at once."""
+    paths = {name: f"{folder.rstrip('/')}/{name}" for name in final}
+    run_together([lambda n=name: final[n].write.mode("errorifexists").parquet(paths[n]) for name in final])
+    return {name: spark.read.parquet(path) for name, path in paths.items()}
 
 
 def published_outputs(

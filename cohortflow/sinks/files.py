@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,12 @@ from ..schemas import OUTPUT_FILE_NAMES, OUTPUT_ORDER
 from .csv_lines import data_line, header_line
 
 
+def run_together(jobs, max_parallel: int = 4) -> list:
+    """Run independent Spark actions from several threads (one job each)."""
+    with ThreadPoolExecutor(max_workers=max_parallel) as pool:
+        return [f.result() for f in [pool.submit(job) for job in jobs]]
+
+
 def run_id() -> str:
     """A new, time-ordered identifier for one write."""
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
@@ -76,6 +83,7 @@ def write_csv_files(
     """
     folder = f"{target.rstrip('/')}/{run_id()}"
     counts = None
+    writes = []
     for key, df in tables.items():
         name = OUTPUT_FILE_NAMES[key]
         order = OUTPUT_ORDER[key]
@@ -89,16 +97,12 @@ def write_csv_files(
             *[F.lit(None).cast(df.schema[c].dataType).alias(c) for c in order],
             F.lit(header_line(key, True)).alias("line"),
         )
+        lines = data.unionByName(header).orderBy("_part", *order).select("line")
         path = f"{folder}/{name}"
-        (
-            data.unionByName(header)
-            .orderBy("_part", *order)
-            .select("line")
-            .write.mode("errorifexists")
-            .text(path)
-        )
+        writes.append(lambda lines=lines, path=path: lines.write.mode("errorifexists").text(path))
         rows = df.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("file_table"), F.col("rows").cast("bigint")
         )
         counts = rows if counts is None else counts.unionByName(rows)
+    run_together(writes)
     return folder, counts
