@@ -1,9 +1,9 @@
 """Global row numbers 1..N in a given order, computed without a one-partition window.
 
 The frame is range-partitioned and sorted by the order keys.  Each row is
-tagged with its partition and its place inside it, and that tagged frame is
-checkpointed to the shared folder so the numbers do not change if a lost
-partition is recomputed.  A small table of per-partition counts (one row per
+tagged with its partition and its place inside it, and that tagged frame is written as a
+Parquet table in the shared folder, so the numbers do not change if a lost
+partition would otherwise be recomputed with other range bounds.  A small table of per-partition counts (one row per
 partition and group) then gives every partition its starting offset.
 """
 
@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import shared_dir
+from ..session import new_run_dir
 
 _PART = "__part"
 _MID = "__mid"
@@ -31,14 +31,16 @@ def number_rows(
     ``order`` must be a total order for the numbers to be reproducible.
     """
     spark = df.sparkSession
-    shared_dir(spark)
     keys = ([F.col(group)] if group else []) + [F.col(c) if isinstance(c, str) else c for c in order]
-    tagged = (
+    folder = new_run_dir(spark, "numbered")
+    (
         df.orderBy(*keys)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_MID, F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .write.mode("errorifexists")
+        .parquet(folder)
     )
+    tagged = spark.read.parquet(folder)
     group_cols = [_PART] + ([group] if group else [])
     counts = tagged.groupBy(*group_cols).agg(
         F.count(F.lit(1)).alias("__n"), F.min(_MID).alias("__first")
