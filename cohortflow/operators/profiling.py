@@ -79,14 +79,39 @@ def observation_concept_counts(observations: DataFrame) -> DataFrame:
     )
 
 
-def concept_patients_approx(facts: DataFrame, rsd: float = APPROX_RELATIVE_SD) -> DataFrame:
-    """Per concept code: an approximate distinct patient count (HyperLogLog++,
-    merged map-side, so frequent codes cost no shuffle of their rows) and the
-    exact row count."""
-    return facts.groupBy("concept_cd").agg(
-        F.approx_count_distinct("patient_num", rsd).cast("double").alias("est_patients"),
+EXACT_BELOW = 1000
+"""Codes whose estimated patient count is below this get an exact count."""
+
+
+def concept_patients_approx(
+    facts: DataFrame, rsd: float = APPROX_RELATIVE_SD, exact_below: int = EXACT_BELOW
+) -> DataFrame:
+    """Per concept code: the number of distinct patients and the exact row count.
+
+    The patient count is a HyperLogLog++ sketch merged map-side, so frequent
+    codes cost no shuffle of their rows.  A sketch can be off by a patient or
+    two for small counts (two patients landing in one register), which is a
+    large relative error there, so codes estimated below ``exact_below``
+    patients are recounted exactly from their distinct (code, patient) pairs,
+    again de-duplicated map-side.
+    """
+    sketch = facts.groupBy("concept_cd").agg(
+        F.approx_count_distinct("patient_num", rsd).alias("_est"),
         F.count(F.lit(1)).alias("est_rows"),
     )
+    small = sketch.where(F.col("_est") < exact_below).select("concept_cd")
+    exact = (
+        facts.select("concept_cd", "patient_num")
+        .join(small, "concept_cd", "left_semi")
+        .distinct()
+        .groupBy("concept_cd")
+        .agg(F.count(F.lit(1)).alias("_exact"))
+    )
+    return sketch.join(exact, "concept_cd", "left").select(
+        "concept_cd",
+        F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("est_patients"),
+        "est_rows",
+    )
 
 
 def lab_reading_dispositions(

@@ -65,6 +65,38 @@ def save_tables(
     return out
 
 
+UPSTREAM_TABLES = (
+    "DailyCounts",
+    "ClinicalCourse",
+    "Demographics",
+    "Labs",
+    "Diagnoses",
+    "Medications",
+)
+"""Aggregate tables of the cohort's upstream job that are saved unchanged
+next to the extract when they are given."""
+
+
+def save_upstream_tables(
+    spark: SparkSession, tables: Mapping[str, DataFrame | None], prefix: str, root: str
+) -> DataFrame | None:
+    """Save the given upstream aggregate tables as ``<prefix><name>``, unchanged;
+    names not given (or given as None) are skipped.  Returns (saved_table, rows)."""
+    version = run_id()
+    counts = None
+    for name in UPSTREAM_TABLES:
+        df = tables.get(name)
+        if df is None:
+            continue
+        full = prefix + name
+        save_table(spark, df, full, f"{root.rstrip('/')}/{full}/{version}")
+        part = spark.table(full).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(full).alias("saved_table"), "rows"
+        )
+        counts = part if counts is None else counts.unionByName(part)
+    return counts
+
+
 def write_csv_files(
     spark: SparkSession,
     tables: Mapping[str, DataFrame],

@@ -87,3 +87,16 @@ def test_stream_with_late_files_and_restart_equals_batch(spark, data_root):
     batch = queries.patient_observations(spark, root)
     assert partial < batch.count()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_approximate_patient_counts_stay_within_five_percent(spark, data_root):
+    root = os.path.join(data_root, "sf0.1")
+    approx = queries.concept_patients_approx(spark, root)
+    facts = read_inputs(spark, root).facts
+    exact = facts.groupBy("concept_cd").agg(
+        F.countDistinct("patient_num").alias("n"), F.count(F.lit(1)).alias("rows")
+    )
+    joined = approx.join(exact, "concept_cd", "full_outer").collect()
+    assert all(r.est_rows == r.rows for r in joined)
+    assert all(abs(r.est_patients - r.n) <= 0.05 * r.n for r in joined)
+    assert all(r.est_patients == 1.0 for r in joined if r.n == 1)

@@ -99,3 +99,17 @@ def test_no_cartesian_or_nested_loop_join(spark, data_root):
         plan = _plan(getattr(queries, name)(spark, root))
         assert "CartesianProduct" not in plan, name
         assert "BroadcastNestedLoopJoin" not in plan, name
+
+
+def test_upstream_tables_are_saved_unchanged(spark):
+    from cohortflow.sinks.files import save_upstream_tables
+
+    # made-up daily counts standing in for an upstream aggregate table
+    daily = spark.createDataFrame(
+        [("TEST", "2020-04-01", 3, 1), ("TEST", "2020-04-02", 4, 2)],
+        "siteid string, calendar_date string, cumulative_patients_all int, severe int",
+    )
+    counts = save_upstream_tables(spark, {"DailyCounts": daily, "Labs": None}, "U1", _scratch())
+    assert [tuple(r) for r in counts.collect()] == [("U1DailyCounts", 2)]
+    back = spark.table("U1DailyCounts")
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, daily.collect()))
