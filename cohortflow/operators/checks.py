@@ -151,7 +151,7 @@ def input_quality_report(
         F.count_if(F.col("discharge_date").isNull()).alias("stay_null_discharge"),
         F.count_if(F.col("admission_date") < F.col("_index")).alias("stay_before_index"),
     )
-    no_stay = c.join(admissions.select("patient_num"), "patient_num", "left_anti").agg(
+    no_stay = c.join(admissions.select("patient_num").distinct(), "patient_num", "left_anti").agg(
         F.count(F.lit(1)).alias("cohort_no_stay")
     )
     lab_codes = broadcast_if_small(

@@ -134,8 +134,11 @@ def patient_summary(
 
 
 def summary_patients(cohort: DataFrame, admissions: DataFrame) -> DataFrame:
-    """Cohort rows of the patients that have at least one stay."""
-    return cohort.join(admissions.select("patient_num"), "patient_num", "left_semi")
+    """Cohort rows of the patients that have at least one stay.
+
+    Stay patients are de-duplicated (map-side) before the semi join, so a
+    patient with very many stays sends one row per task, not all stays."""
+    return cohort.join(admissions.select("patient_num").distinct(), "patient_num", "left_semi")
 
 
 def demographics_standardized(demographics: DataFrame, code_map: DataFrame) -> DataFrame:
