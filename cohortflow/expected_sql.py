@@ -14,7 +14,7 @@ PACKAGES = (
 )
 
 
-def oracle_statements() -> dict[str, str]:
+def expected_statements() -> dict[str, str]:
     """Query name -> SQL text, from every ``*.sql`` file of the packages."""
     out: dict[str, str] = {}
     for package in PACKAGES:

@@ -5,11 +5,11 @@ import os
 import pytest
 
 from cohortflow import queries
-from cohortflow.reference_sql import oracle_statements
+from cohortflow.expected_sql import expected_statements
 
 from .helpers import compare
 
-STATEMENTS = oracle_statements()
+STATEMENTS = expected_statements()
 # Queries whose work is dominated by writing; their counts are still compared.
 NAMES = sorted(STATEMENTS)
 
