@@ -14,6 +14,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Shuffle partitions of about this size after coalescing; together with a
+    # high initial partition count this keeps each reduce task within memory
+    # from small test folders up to very large fact tables.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     # Timestamps are wall-clock times without a zone.
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
