@@ -94,11 +94,6 @@ class _Ctx:
         options = ExtractOptions(as_of=AS_OF, secret=STUDY_SECRET, mapping=mapping)
         return build_outputs(self.inputs, self.maps, self.settings, options)
 
-    def checked_outputs(self):
-        """The four outputs with real patient numbers and the crosswalk mapping."""
-        out = self.outputs(mapping="crosswalk")
-        return out
-
 
 def _ctx(spark, root) -> _Ctx:
     return _Ctx(spark, root)
@@ -358,8 +353,8 @@ def extract_csv_files(spark, root):
 # Checks
 
 def _check_inputs(c: _Ctx) -> dict:
-    out = c.outputs(mapping="crosswalk")
-    return out
+    """The four outputs with real patient numbers and the crosswalk mapping."""
+    return c.outputs(mapping="crosswalk")
 
 
 def check_primary_key(spark, root):

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from cohortflow import queries, schemas
 from cohortflow.operators import checks as Q
-from cohortflow.operators import observations as O
 from cohortflow.sources.site import read_config, read_site_maps, site_settings
 from cohortflow.sources.tables import read_inputs
 from cohortflow.streaming import observations_stream as S

@@ -12,8 +12,6 @@ from cohortflow.plans.extract import run_extract
 from cohortflow.schemas import OUTPUT_FILE_NAMES
 from cohortflow.settings import ExtractOptions
 from cohortflow.sinks.files import save_tables, write_csv_files
-from cohortflow.sources.site import read_config, read_site_maps, site_settings
-from cohortflow.sources.tables import read_inputs
 
 from . import fixtures as X
 
