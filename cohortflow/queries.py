@@ -102,42 +102,57 @@ def _ctx(spark, root) -> _Ctx:
 # Settings and maps
 
 def site_config_settings(spark: SparkSession, root: str) -> DataFrame:
+    """The single site configuration row as settings: site id, race collection, the four
+    code prefixes (empty = off) and ok = 1 when no obfuscation is asked for. Fails
+    unless there is exactly one row."""
     config = read_config(spark, root)
     site_settings(config, require_ok=False)
     return settings_frame(config)
 
 
 def code_map_pairs(spark, root):
+    """Distinct (standard code, local value) pairs of the site's code map, text kept
+    exactly."""
     return read_table(spark, root, "code_map").select("code", "local_code").distinct()
 
 
 def med_map_codes(spark, root):
+    """Distinct medication map entries: class, local code and code type."""
     return read_table(spark, root, "med_map").select("med_class", "local_med_code", "code_type").distinct()
 
 
 def lab_map_codes(spark, root):
+    """Distinct lab map rows: LOINC, local code, factor, unit and name."""
     return read_table(spark, root, "lab_map").distinct()
 
 
 def extract_inputs_load(spark, root):
+    """Write every clinical input as a typed table, keeping rows that lack a needed column
+    apart; returns rows read, kept and quarantined per input."""
     return inputs_load.load_inputs(spark, root, new_run_dir(spark, "inputs"))
 
 
 def site_maps_load(spark, root):
+    """Validate the site configuration and write it and the three maps as tables; returns
+    rows and distinct local codes per table."""
     return inputs_load.load_site_maps(spark, root, new_run_dir(spark, "site_maps"))
 
 
 # Patient summary
 
 def last_discharge(spark, root):
+    """Latest discharge date per patient over all stays."""
     return P.last_discharge(read_inputs(spark, root).admissions)
 
 
 def demographics_rollup(spark, root):
+    """One demographic row per patient: the greatest non-NULL sex, age group and race."""
     return P.demographics_rollup(read_inputs(spark, root).demographics)
 
 
 def follow_up_days(spark, root):
+    """Days from each index date to the extract date, by calendar days and rounded to the
+    nearest day from 12:00."""
     cohort = read_inputs(spark, root).cohort
     parts = [
         P.follow_up_days(cohort, AS_OF_NOON, r).select(
@@ -149,23 +164,31 @@ def follow_up_days(spark, root):
 
 
 def stay_status(spark, root):
+    """Still in hospital on the extract date (last discharge equals it), with the last
+    discharge date or its sentinel."""
     return P.stay_status(read_inputs(spark, root).admissions, AS_OF)
 
 
 def outcome_flags(spark, root):
+    """Severity and death flags per cohort patient, with sentinel dates for missing ones."""
     return P.outcome_flags(read_inputs(spark, root).cohort)
 
 
 def demographic_defaults(spark, root):
+    """Final sex, age group and race per cohort patient ('other' when missing or not
+    collected)."""
     c = _ctx(spark, root)
     return P.demographic_defaults(c.inputs.cohort, c.inputs.demographics, c.settings.include_race)
 
 
 def patient_summary(spark, root):
+    """One summary row per cohort patient with a stay."""
     return _ctx(spark, root).summary()
 
 
 def demographics_standardized(spark, root):
+    """Demographic rows with local sex and race values replaced by the site's standard
+    codes."""
     c = _ctx(spark, root)
     return P.demographics_standardized(c.inputs.demographics, c.maps.code_map)
 
@@ -173,6 +196,7 @@ def demographics_standardized(spark, root):
 # Clinical course
 
 def patient_day_spine(spark, root):
+    """One row per summary patient and calendar day from the index date on."""
     c = _ctx(spark, root)
     return C.patient_day_spine(c.patients(), c.calendar()).select(
         "patient_num", "days_since_admission", "calendar_date"
@@ -180,6 +204,8 @@ def patient_day_spine(spark, root):
 
 
 def in_hospital_days(spark, root):
+    """The day spine with a flag for days covered by a stay starting on or after the index
+    date."""
     c = _ctx(spark, root)
     return C.in_hospital_days(c.inputs.cohort, c.inputs.admissions, c.calendar()).select(
         "patient_num", "days_since_admission", "calendar_date", "in_hospital"
@@ -187,18 +213,23 @@ def in_hospital_days(spark, root):
 
 
 def clinical_course(spark, root):
+    """Dense daily course: in hospital, severe and deceased for every calendar day from the
+    index date."""
     return _ctx(spark, root).course()
 
 
 def clinical_course_inpatient(spark, root):
+    """Sparse daily course: hospital days only, with ever-severe and ever-deceased flags."""
     return _ctx(spark, root).sparse_course()
 
 
 def daily_census(spark, root):
+    """Per calendar day: summary patients followed, in hospital, severe and deceased."""
     return C.daily_census(_ctx(spark, root).course())
 
 
 def course_consistency_check(spark, root):
+    """Rows where the dense or sparse course breaks its own laws (none when correct)."""
     c = _ctx(spark, root)
     return C.course_violations(c.course(), c.sparse_course())
 
@@ -206,67 +237,84 @@ def course_consistency_check(spark, root):
 # Observations
 
 def index_window(spark, root):
+    """Facts of cohort patients from 365 days before the index date on, with their day
+    offset."""
     i = read_inputs(spark, root)
     return O.index_window(i.facts, i.cohort, 365)
 
 
 def diagnoses_icd9(spark, root):
+    """Distinct ICD-9 diagnosis categories per cohort patient and day (365-day lookback)."""
     c = _ctx(spark, root)
     return O.diagnoses_icd9(c.inputs.facts, c.inputs.cohort, c.settings)
 
 
 def diagnoses_icd10(spark, root):
+    """Distinct ICD-10 diagnosis categories per cohort patient and day (365-day lookback).
+    """
     c = _ctx(spark, root)
     return O.diagnoses_icd10(c.inputs.facts, c.inputs.cohort, c.settings)
 
 
 def medication_classes(spark, root):
+    """Distinct medication classes per cohort patient and day (365-day lookback)."""
     c = _ctx(spark, root)
     return O.medication_classes(c.inputs.facts, c.inputs.cohort, c.maps.med_map)
 
 
 def lab_daily_mean(spark, root):
+    """Daily mean standardised lab value per cohort patient and LOINC code (60-day
+    lookback)."""
     c = _ctx(spark, root)
     return O.lab_daily_mean(c.inputs.facts, c.inputs.cohort, c.maps.lab_map)
 
 
 def procedures_icd9(spark, root):
+    """Distinct ICD-9 intubation and ventilation procedures from the index date on."""
     c = _ctx(spark, root)
     return O.procedures_icd9(c.inputs.facts, c.inputs.cohort, c.settings)
 
 
 def procedures_icd10(spark, root):
+    """Distinct ICD-10 intubation and ventilation procedures from the index date on."""
     c = _ctx(spark, root)
     return O.procedures_icd10(c.inputs.facts, c.inputs.cohort, c.settings)
 
 
 def procedures_regex(spark, root):
+    """Both procedure systems under unanchored pattern matching."""
     c = _ctx(spark, root)
     return O.procedures_regex(c.inputs.facts, c.inputs.cohort, c.settings)
 
 
 def patient_observations(spark, root):
+    """The long observations table of cohort patients, from one fact scan."""
     return _ctx(spark, root).observations()
 
 
 # Identifiers
 
 def mapping_random(spark, root):
+    """Random study numbers 1..N for the summary patients, fixed by the secret."""
     c = _ctx(spark, root)
     return I.mapping_random(c.patients(), STUDY_SECRET, c.siteid)
 
 
 def mapping_crosswalk(spark, root):
+    """Study numbers for summary patients from the identifier crosswalk."""
     c = _ctx(spark, root)
     return I.mapping_crosswalk(c.patients(), c.inputs.crosswalk, c.siteid)
 
 
 def mapping_identity(spark, root):
+    """Study number equal to the patient number, for local use."""
     c = _ctx(spark, root)
     return I.mapping_identity(c.patients(), c.siteid)
 
 
 def rekey_outputs(spark, root):
+    """Summary, course and observations with patient numbers replaced by random study
+    numbers, as long rows (table, study number, rest of key)."""
     c = _ctx(spark, root)
     out = c.outputs(mapping="random")
     mapping = I.prepared_mapping(out["patient_mapping"])
@@ -288,6 +336,7 @@ def rekey_outputs(spark, root):
 
 
 def stamp_site(spark, root):
+    """Row count and site id of each of the four outputs after stamping."""
     c = _ctx(spark, root)
     out = c.outputs(mapping="random")
     parts = []
@@ -307,25 +356,31 @@ def stamp_site(spark, root):
 # Delivery
 
 def ordered_output(spark, root):
+    """The four outputs in delivery order, each row with its position."""
     c = _ctx(spark, root)
     return ordering.ordered_output(c.outputs(mapping="identity"))
 
 
 def csv_summary_lines(spark, root):
+    """The summary as numbered CSV lines, with and without the site id."""
     return K.csv_lines(_ctx(spark, root).summary(), "patient_summary", K.WITH_AND_WITHOUT_SITEID)
 
 
 def csv_course_lines(spark, root):
+    """The dense course as numbered CSV lines, with and without the site id."""
     return K.csv_lines(_ctx(spark, root).course(), "clinical_course", K.WITH_AND_WITHOUT_SITEID)
 
 
 def csv_observation_lines(spark, root):
+    """The observations as numbered CSV lines, with and without the site id, values fixed
+    or trimmed."""
     return K.csv_lines(
         _ctx(spark, root).observations(), "patient_observations", K.ALL_OBSERVATION_VARIANTS
     ).select("with_siteid", "decimals", "i", "line")
 
 
 def csv_mapping_lines(spark, root):
+    """The crosswalk mapping as numbered CSV lines, with and without the site id."""
     c = _ctx(spark, root)
     mapping = I.mapping_crosswalk(c.patients(), c.inputs.crosswalk, c.siteid)
     return K.csv_lines(mapping, "patient_mapping", K.WITH_AND_WITHOUT_SITEID)
@@ -339,12 +394,16 @@ def _published_outputs(c: _Ctx, purpose: str) -> dict:
 
 
 def extract_tables_save(spark, root):
+    """Save the rekeyed, stamped outputs as P2-prefixed tables; returns rows per saved
+    table."""
     c = _ctx(spark, root)
     outputs = _published_outputs(c, "tables_staging")
     return save_tables(spark, outputs, SAVE_PREFIX, new_run_dir(spark, "tables"))
 
 
 def extract_csv_files(spark, root):
+    """Write the rekeyed, stamped outputs as ordered CSV files; returns data rows per file.
+    """
     c = _ctx(spark, root)
     _, counts = write_csv_files(spark, _published_outputs(c, "csv_staging"), new_run_dir(spark, "csv"))
     return counts
@@ -358,6 +417,7 @@ def _check_inputs(c: _Ctx) -> dict:
 
 
 def check_primary_key(spark, root):
+    """Repeated keys in the four outputs (crosswalk mapping) and in the cohort."""
     c = _ctx(spark, root)
     tables = dict(_check_inputs(c))
     tables["covid_cohort"] = c.inputs.cohort
@@ -365,14 +425,17 @@ def check_primary_key(spark, root):
 
 
 def check_not_null(spark, root):
+    """NULL count of every column of the four outputs."""
     return Q.check_not_null(_check_inputs(_ctx(spark, root)))
 
 
 def check_type_bounds(spark, root):
+    """Output text over 50 characters and values outside numeric(18,5)."""
     return Q.check_type_bounds(_check_inputs(_ctx(spark, root)))
 
 
 def check_config(spark, root):
+    """Configuration row count, rows asking for obfuscation, and ok."""
     return Q.check_config(read_config(spark, root))
 
 
@@ -381,18 +444,22 @@ def _patients_to_map(c: _Ctx, observations: DataFrame) -> DataFrame:
 
 
 def check_mapping(spark, root):
+    """Patients the crosswalk leaves unmapped or maps twice, and study numbers shared by
+    two patients."""
     c = _ctx(spark, root)
     out = _check_inputs(c)
     return Q.check_mapping(out["patient_mapping"], _patients_to_map(c, out["patient_observations"]))
 
 
 def input_quality_report(spark, root):
+    """Counts of known input defects, one row per rule."""
     i = read_inputs(spark, root)
     lab_map = read_table(spark, root, "lab_map")
     return Q.input_quality_report(i.facts, i.cohort, i.admissions, lab_map, AS_OF)
 
 
 def extract_quality_report(spark, root):
+    """Findings and pass flag of every output check."""
     c = _ctx(spark, root)
     out = _check_inputs(c)
     tables = dict(out)
@@ -415,16 +482,21 @@ def _extract(spark, root, options: ExtractOptions, purpose: str) -> DataFrame:
 
 
 def cohort_extract(spark, root):
+    """The whole default extract (dense course, random study numbers), saved and exported;
+    returns rows per table."""
     options = ExtractOptions(as_of=AS_OF, secret=STUDY_SECRET, mapping="random")
     return _extract(spark, root, options, "extract")
 
 
 def cohort_extract_identity(spark, root):
+    """The whole extract with patient numbers kept; returns rows per table."""
     options = ExtractOptions(as_of=AS_OF, mapping="identity", save_prefix="P2Local")
     return _extract(spark, root, options, "extract_identity")
 
 
 def cohort_extract_inpatient_crosswalk(spark, root):
+    """The whole extract in its alternative form (sparse course, crosswalk study numbers,
+    rounded follow-up, pattern-matched procedures, trimmed CSV numbers)."""
     options = ExtractOptions(
         as_of=AS_OF_NOON,
         mapping="crosswalk",
@@ -441,24 +513,31 @@ def cohort_extract_inpatient_crosswalk(spark, root):
 # Profiles
 
 def unmapped_lab_codes(spark, root):
+    """Lab codes of cohort facts missing from the lab map, with their volume."""
     c = _ctx(spark, root)
     return R.unmapped_lab_codes(c.inputs.facts, c.inputs.cohort, c.maps.lab_map)
 
 
 def unmapped_med_codes(spark, root):
+    """Medication-system codes of cohort facts missing from the medication map, with their
+    volume."""
     c = _ctx(spark, root)
     return R.unmapped_med_codes(c.inputs.facts, c.inputs.cohort, c.maps.med_map)
 
 
 def observation_concept_counts(spark, root):
+    """Rows, patients and day range per concept of the observations."""
     return R.observation_concept_counts(_ctx(spark, root).observations())
 
 
 def concept_patients_approx(spark, root):
+    """Approximate distinct patients and exact rows per concept code over all facts."""
     return R.concept_patients_approx(read_inputs(spark, root).facts)
 
 
 def lab_reading_dispositions(spark, root):
+    """Per LOINC code, cohort readings used by the daily means and why the others are left
+    out."""
     c = _ctx(spark, root)
     return R.lab_reading_dispositions(c.inputs.facts, c.inputs.cohort, c.maps.lab_map)
 
@@ -480,8 +559,10 @@ def _stream(spark, root, spec, purpose, siteid: bool):
 
 
 def observations_stream(spark, root):
+    """The observations maintained from the fact files read as a stream."""
     return _stream(spark, root, O.ObservationSpec(), "observations_stream", True)
 
 
 def lab_daily_mean_stream(spark, root):
+    """The daily lab means maintained from the fact files read as a stream."""
     return _stream(spark, root, STREAM.lab_spec(), "lab_stream", False)
