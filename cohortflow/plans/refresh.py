@@ -25,6 +25,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,10 +48,11 @@ TABLES = ("patient_summary", "clinical_course", "patient_observations", "patient
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table has been written at ``path``."""
     try:
-        spark.read.parquet(path).limit(0).collect()
+        spark.read.parquet(path).schema
         return True
-    except Exception:
+    except AnalysisException:
         return False
 
 
