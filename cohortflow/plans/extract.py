@@ -199,7 +199,9 @@ def run_extract(
     csv_folder = None
     want_csv = settings.output_as_csv if options.output_as_csv is None else options.output_as_csv
     if want_csv:
-        csv_folder, _ = write_csv_files(spark, written, f"{root}/csv", options.decimals)
+        csv_folder, _ = write_csv_files(
+            spark, written, f"{root}/csv", options.decimals, options.csv_with_siteid
+        )
 
     counts = None
     for name in OUTPUTS:

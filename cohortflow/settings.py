@@ -68,7 +68,8 @@ class ExtractOptions:
     ``'inpatient'`` (hospital days only).  ``mapping``: ``'random'``,
     ``'crosswalk'`` or ``'identity'``.  ``rounding`` of the follow-up days:
     ``'calendar'`` or ``'nearest'``.  ``procedures``: ``'exact'`` or
-    ``'regex'``.  ``decimals`` of CSV numbers: ``'fixed'`` or ``'trimmed'``.
+    ``'regex'``.  ``decimals`` of CSV numbers: ``'fixed'`` or ``'trimmed'``;
+    ``csv_with_siteid`` puts the site id first in every CSV line.
     """
 
     as_of: dt.date | dt.datetime
@@ -77,7 +78,7 @@ class ExtractOptions:
     mapping: str = "random"
     rounding: str = "calendar"
     procedures: str = "exact"
-    csv_with_siteid: bool = False
+    csv_with_siteid: bool = True
     decimals: str = "fixed"
     save_prefix: str = "P2"
     save_tables: bool = True

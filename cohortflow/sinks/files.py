@@ -102,6 +102,7 @@ def write_csv_files(
     tables: Mapping[str, DataFrame],
     target: str,
     decimals: str = "fixed",
+    with_siteid: bool = True,
 ) -> tuple[str, DataFrame]:
     """Write each output as an ordered CSV file with one header line.
 
@@ -122,12 +123,12 @@ def write_csv_files(
         data = df.select(
             F.lit(1).alias("_part"),
             *order,
-            data_line(df, key, True, decimals, quote=True).alias("line"),
+            data_line(df, key, with_siteid, decimals, quote=True).alias("line"),
         )
         header = spark.range(1).select(
             F.lit(0).alias("_part"),
             *[F.lit(None).cast(df.schema[c].dataType).alias(c) for c in order],
-            F.lit(header_line(key, True)).alias("line"),
+            F.lit(header_line(key, with_siteid)).alias("line"),
         )
         lines = data.unionByName(header).orderBy("_part", *order).select("line")
         path = f"{folder}/{name}"
