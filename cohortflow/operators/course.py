@@ -83,22 +83,42 @@ def inpatient_days(cohort: DataFrame, admissions: DataFrame, cal: Calendar) -> D
     return days.select("patient_num", "d").distinct()
 
 
+def stay_intervals(cohort: DataFrame, admissions: DataFrame, cal: Calendar) -> DataFrame:
+    """Per patient, the hospital days as merged date intervals (``lo``..``hi``).
+
+    Distinct stay days are grouped into runs of consecutive dates (a date
+    minus its rank within the patient is constant along a run).  After the
+    de-duplication a patient has at most one row per calendar day, so the
+    per-patient window and the interval list are bounded by the calendar,
+    however many stays the patient has.
+    """
+    days = inpatient_days(cohort, admissions, cal)
+    rank = F.row_number().over(Window.partitionBy("patient_num").orderBy("d"))
+    runs = days.withColumn("_run", F.date_sub("d", rank))
+    merged = runs.groupBy("patient_num", "_run").agg(F.min("d").alias("lo"), F.max("d").alias("hi"))
+    return merged.groupBy("patient_num").agg(F.collect_list(F.struct("lo", "hi")).alias("_stays"))
+
+
 def in_hospital_days(
     cohort: DataFrame, admissions: DataFrame, cal: Calendar, patients: DataFrame | None = None
 ) -> DataFrame:
     """The spine of ``patients`` (default: cohort patients with a stay) with
-    ``in_hospital`` 1 on days covered by a stay starting on or after the index date."""
+    ``in_hospital`` 1 on days covered by a stay starting on or after the index date.
+
+    The merged stay intervals are joined to the patients before the spine is
+    exploded, so the patient-day rows are generated in place and never
+    shuffled."""
     from .summary import summary_patients
 
     if patients is None:
         patients = summary_patients(cohort, admissions)
-    spine = patient_day_spine(patients, cal)
-    stay_days = inpatient_days(cohort, admissions, cal).withColumn("_in", F.lit(1))
-    return spine.join(
-        stay_days.withColumnRenamed("d", "calendar_date"),
-        ["patient_num", "calendar_date"],
-        "left",
-    ).withColumn("in_hospital", F.coalesce(F.col("_in"), F.lit(0))).drop("_in")
+    with_stays = patients.join(stay_intervals(cohort, admissions, cal), "patient_num", "left")
+    spine = patient_day_spine(with_stays, cal)
+    covered = F.exists(
+        F.coalesce(F.col("_stays"), F.array().cast("array<struct<lo:date,hi:date>>")),
+        lambda i: (i["lo"] <= F.col("calendar_date")) & (F.col("calendar_date") <= i["hi"]),
+    )
+    return spine.withColumn("in_hospital", covered.cast("int")).drop("_stays")
 
 
 def clinical_course(
