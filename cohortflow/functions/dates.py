@@ -15,10 +15,16 @@ def day_offset(when: Column, index_date: Column) -> Column:
     return F.datediff(F.to_date(when), index_date)
 
 
+def timestamp_ntz_literal(value: dt.datetime) -> Column:
+    """A wall-clock timestamp literal, built from its ISO text so that neither
+    the Python process's nor the session's time zone can shift it."""
+    return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def as_of_literal(as_of: dt.date | dt.datetime) -> Column:
     """``as_of`` as a literal: a date, or a timestamp without zone."""
     if isinstance(as_of, dt.datetime):
-        return F.lit(as_of.replace(tzinfo=None)).cast("timestamp_ntz")
+        return timestamp_ntz_literal(as_of)
     return F.lit(as_of)
 
 
@@ -41,6 +47,6 @@ def rounded_days_since(index_date: Column, as_of: dt.date | dt.datetime) -> Colu
     """Elapsed time from midnight of ``index_date`` to ``as_of`` in whole days,
     rounded to the nearest day with halves rounded up."""
     seconds = F.timestamp_diff(
-        "SECOND", index_date.cast("timestamp_ntz"), F.lit(as_of_timestamp(as_of)).cast("timestamp_ntz")
+        "SECOND", index_date.cast("timestamp_ntz"), timestamp_ntz_literal(as_of_timestamp(as_of))
     )
     return F.floor((seconds * 2 + SECONDS_PER_DAY) / (2 * SECONDS_PER_DAY)).cast("int")

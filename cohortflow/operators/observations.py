@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from .. import settings as S
 from ..functions.codes import after_prefix, java_regex_literal, prefix_enabled, starts_with
-from ..functions.dates import day_offset
+from ..functions.dates import day_offset, timestamp_ntz_literal
 from ..functions.decimals import rounded_mean, scaled_constant, scaled_product
 from ..functions.sizing import MAP_ROW_LIMIT, PATIENT_ROW_LIMIT, broadcast_if_small
 from ..schemas import MISSING_VALUE
@@ -155,7 +155,7 @@ def earliest_start(cohort: DataFrame, lookback_days: int) -> Column:
     if first is None:
         return F.lit(False)
     start = dt.datetime.combine(first - dt.timedelta(days=lookback_days), dt.time())
-    return F.col("start_date") >= F.lit(start).cast("timestamp_ntz")
+    return F.col("start_date") >= timestamp_ntz_literal(start)
 
 
 def _longest_lookback(spec: ObservationSpec, branches: set) -> int:

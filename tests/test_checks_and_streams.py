@@ -7,6 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from cohortflow import queries, schemas
+from cohortflow.functions.dates import timestamp_ntz_literal
 from cohortflow.operators import checks as Q
 from cohortflow.sources.site import read_config, read_site_maps, site_settings
 from cohortflow.sources.tables import read_inputs
@@ -63,9 +64,9 @@ def test_stream_with_late_files_and_restart_equals_batch(spark, data_root):
     for i in range(len(bounds) - 1):
         part = raw
         if bounds[i] is not None:
-            part = part.where(F.col("import_date") >= F.lit(bounds[i]))
+            part = part.where(F.col("import_date") >= timestamp_ntz_literal(bounds[i]))
         if bounds[i + 1] is not None:
-            part = part.where(F.col("import_date") < F.lit(bounds[i + 1]))
+            part = part.where(F.col("import_date") < timestamp_ntz_literal(bounds[i + 1]))
         part.coalesce(1).write.parquet(os.path.join(landing, f"load={i}"))
     inputs = read_inputs(spark, root)
     maps = read_site_maps(spark, root)
