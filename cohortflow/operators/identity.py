@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.numbering import number_rows
 from ..functions.sizing import PATIENT_ROW_LIMIT, broadcast_if_small
 
 
@@ -14,17 +13,35 @@ def secret_order_key(patient_num, secret: str):
     return F.sha2(F.concat(F.lit(secret), F.lit(":"), patient_num.cast("string")), 256)
 
 
+DIGEST_BUCKET_CHARS = 4
+"""Leading hex digits of the digest that pick a patient's numbering bucket (65,536 buckets)."""
+
+
 def mapping_random(patients: DataFrame, secret: str, siteid: str = "") -> DataFrame:
     """A random permutation 1..N of the N ``patients``.
 
     The order is the SHA-256 digest of the secret and the patient number, so
     the same secret and inputs give the same mapping however the data is
-    partitioned; numbering runs over range partitions (no one-task window).
+    partitioned.  The digest's leading hex digits split the patients into
+    65,536 evenly filled buckets in digest order; each bucket is numbered by a
+    window and shifted by the sizes of the buckets before it.  Everything is a
+    pure function of the rows, so a recomputed partition gets the same numbers
+    and nothing needs to be materialised.
     """
-    keyed = patients.select("patient_num").distinct().withColumn(
-        "_order", secret_order_key(F.col("patient_num"), secret)
+    keyed = (
+        patients.select("patient_num")
+        .distinct()
+        .withColumn("_order", secret_order_key(F.col("patient_num"), secret))
+        .withColumn("_bucket", F.conv(F.substring("_order", 1, DIGEST_BUCKET_CHARS), 16, 10).cast("int"))
+    )
+    sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    # one row per bucket: at most 65,536 rows whatever the number of patients
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    within = Window.partitionBy("_bucket").orderBy("_order", "patient_num")
+    numbered = keyed.join(F.broadcast(offsets), "_bucket").withColumn(
+        "study_num", (F.col("_start") + F.row_number().over(within)).cast("bigint")
     )
-    numbered = number_rows(keyed, ["_order", "patient_num"], position="study_num")
     return numbered.select(F.lit(siteid).alias("siteid"), "patient_num", "study_num")
 
 
