@@ -21,13 +21,6 @@ def timestamp_ntz_literal(value: dt.datetime) -> Column:
     return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def as_of_literal(as_of: dt.date | dt.datetime) -> Column:
-    """``as_of`` as a literal: a date, or a timestamp without zone."""
-    if isinstance(as_of, dt.datetime):
-        return timestamp_ntz_literal(as_of)
-    return F.lit(as_of)
-
-
 def as_of_timestamp(as_of: dt.date | dt.datetime) -> dt.datetime:
     if isinstance(as_of, dt.datetime):
         return as_of.replace(tzinfo=None)

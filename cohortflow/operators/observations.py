@@ -2,10 +2,10 @@
 patients, timed in days from the index date.
 
 All branches come from ONE scan of the fact table.  Facts are looked up in
-the two broadcast maps (each grouped to one row per local code), filtered to
-those that match a map or an enabled prefix, joined once to the cohort, and
-turned into an array of candidate observations, each guarded by its own
-window.  The array is exploded and one aggregation on the output key finishes
+one broadcast table built from the medication and lab maps (one row per local
+code with the observations it feeds), filtered to those that match a map or
+an enabled prefix, joined once to the cohort, and exploded into candidate
+observations, each kept only inside its own window.  The array is exploded and one aggregation on the output key finishes
 all branches: the daily lab mean is an exact sum and count, and the other
 branches, whose value is the constant -999, are de-duplicated by the same
 aggregation.  Partial aggregation happens before the shuffle, so the large
@@ -81,41 +81,6 @@ def index_window(facts: DataFrame, cohort: DataFrame, lookback_days: int = 365)
     )
 
 
-def med_lookup(med_map: DataFrame) -> DataFrame:
-    """One row per local medication code with its classes."""
-    return med_map.groupBy(F.col("local_med_code").alias("_med_code")).agg(
-        F.array_sort(F.collect_set("med_class")).alias("_med_classes")
-    )
-
-
-def lab_lookup(lab_map: DataFrame) -> DataFrame:
-    """One row per local lab code with its (LOINC, factor) targets.
-
-    Rows listed twice count once.
-    """
-    rows = lab_map.groupBy(F.col("local_lab_code").alias("_lab_code")).agg(
-        F.collect_set(F.struct("loinc", "scale_factor", "lab_units", "lab_name")).alias("_rows")
-    )
-    return rows.select(
-        "_lab_code",
-        F.transform("_rows", lambda r: F.struct(r["loinc"].alias("loinc"), r["scale_factor"].alias("scale_factor"))).alias(
-            "_lab_targets"
-        ),
-    )
-
-
-def _candidate(concept_type: str, code: Column, v11: Column) -> Column:
-    return F.struct(
-        F.lit(concept_type).alias("concept_type"),
-        code.cast("string").alias("concept_code"),
-        v11.cast("decimal(38,0)").alias("v11"),
-    )
-
-
-def _guarded(cond: Column, candidate: Column) -> Column:
-    return F.when(cond, candidate)
-
-
 def _empty(type_ddl: str) -> Column:
     return F.array().cast(f"array<{type_ddl}>")
 
@@ -176,9 +141,10 @@ _TARGET = (
 )
 
 
-def _target(concept_type, code, lookback: int, factor=None, is_lab: bool = False) -> Column:
+def _target(concept_type: str, code: Column, lookback: int, factor=None, is_lab: bool = False) -> Column:
+    """An observation a fact can feed: type, code, lab factor, window and kind."""
     return F.struct(
-        F.lit(concept_type).cast("string").alias("concept_type") if isinstance(concept_type, str) else concept_type.alias("concept_type"),
+        F.lit(concept_type).alias("concept_type"),
         code.cast("string").alias("concept_code"),
         (factor if factor is not None else F.lit(None)).cast("decimal(18,6)").alias("scale_factor"),
         F.lit(lookback).cast("int").alias("lookback"),
