@@ -5,10 +5,10 @@ All branches come from ONE scan of the fact table.  Facts are looked up in
 one broadcast table built from the medication and lab maps (one row per local
 code with the observations it feeds), filtered to those that match a map or
 an enabled prefix, joined once to the cohort, and exploded into candidate
-observations, each kept only inside its own window.  The array is exploded and one aggregation on the output key finishes
-all branches: the daily lab mean is an exact sum and count, and the other
-branches, whose value is the constant -999, are de-duplicated by the same
-aggregation.  Partial aggregation happens before the shuffle, so the large
+observations, each kept only inside its own window.  One aggregation on the
+output key finishes all branches: the daily lab mean is an exact sum and
+count, and the other branches, whose value is the constant -999, are
+de-duplicated by the same aggregation.  Partial aggregation happens before the shuffle, so the large
 share of facts of a single patient is reduced map-side.
 """
 
