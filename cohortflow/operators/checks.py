@@ -177,21 +177,24 @@ def input_quality_report(
         F.count_if(is_lab & (F.col("_null_factor") == 1)).alias("lab_null_factor"),
         F.count_if(F.char_length("concept_cd") > TEXT_WIDTH).alias("code_over_50"),
     )
-    rules = [
-        ("stay_reversed", stay_counts), ("stay_null_discharge", stay_counts),
-        ("stay_before_index", stay_counts), ("cohort_no_stay", no_stay),
-        ("death_after_as_of", cohort_counts), ("death_before_index", cohort_counts),
-        ("severe_without_date", cohort_counts), ("fact_not_in_cohort", fact_counts),
-        ("fact_after_as_of", fact_counts), ("lab_negative", fact_counts),
-        ("lab_null_value", fact_counts), ("lab_null_factor", fact_counts),
-        ("code_over_50", fact_counts),
+    # each source is aggregated once and unpivoted into one row per rule
+    parts = [
+        _rules(stay_counts, ["stay_reversed", "stay_null_discharge", "stay_before_index"]),
+        _rules(no_stay, ["cohort_no_stay"]),
+        _rules(cohort_counts, ["death_after_as_of", "death_before_index", "severe_without_date"]),
+        _rules(
+            fact_counts,
+            ["fact_not_in_cohort", "fact_after_as_of", "lab_negative", "lab_null_value",
+             "lab_null_factor", "code_over_50"],
+        ),
     ]
-    return _union(
-        [
-            frame.select(F.lit(rule).alias("rule"), F.col(rule).cast("bigint").alias("violations"))
-            for rule, frame in rules
-        ]
-    )
+    return _union(parts)
+
+
+def _rules(counts: DataFrame, rules: list[str]) -> DataFrame:
+    """One (rule, violations) row per column of a one-row count frame."""
+    pairs = ", ".join(f"'{r}', cast(`{r}` as bigint)" for r in rules)
+    return counts.select(F.expr(f"stack({len(rules)}, {pairs}) as (rule, violations)"))
 
 
 def quality_summary(
