@@ -59,9 +59,13 @@ def check_not_null(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def check_type_bounds(tables: Mapping[str, DataFrame], width: int = TEXT_WIDTH) -> DataFrame:
-    """Text over ``width`` code points, and values outside ``numeric(18,5)``."""
+    """Text over ``width`` code points, and values outside ``numeric(18,5)``.
+
+    Each table is read once: every row yields one (column, value) pair per
+    offending column, and identical findings are listed once."""
     parts = []
     for name, df in tables.items():
+        findings = []
         for field in df.schema.fields:
             c = field.name
             if c in TEXT_COLUMNS and isinstance(field.dataType, T.StringType):
@@ -72,14 +76,19 @@ def check_type_bounds(tables: Mapping[str, DataFrame], width: int = TEXT_WIDTH)
                 text = F.col(c).cast("decimal(38,5)").cast("string")
             else:
                 continue
-            parts.append(
-                df.where(bad).select(
-                    F.lit(name).alias("checked_table"),
-                    F.lit(c).alias("column_name"),
-                    "patient_num",
-                    text.alias("bad_value"),
-                )
+            findings.append(F.when(bad, F.struct(F.lit(c).alias("column_name"), text.alias("bad_value"))))
+        if not findings:
+            continue
+        parts.append(
+            df.select("patient_num", F.explode(F.array(*findings)).alias("_f"))
+            .where(F.col("_f").isNotNull())
+            .select(
+                F.lit(name).alias("checked_table"),
+                F.col("_f.column_name").alias("column_name"),
+                "patient_num",
+                F.col("_f.bad_value").alias("bad_value"),
             )
+        )
     out = _union(parts)
     return out.distinct() if out is not None else out
 
