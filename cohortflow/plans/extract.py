@@ -29,7 +29,7 @@ from ..operators.identity import (
 from ..operators.observations import patient_observations
 from ..operators.summary import patient_summary, summary_patients
 from ..settings import ExtractOptions, SiteSettings
-from ..sinks.files import run_id, run_together, save_table, write_csv_files
+from ..sinks.files import run_id, run_together, save_table, save_upstream_tables, write_csv_files
 from ..sources.site import SiteMaps, site_settings
 from ..sources.tables import Inputs
 from ..schemas import OUTPUT_FILE_NAMES
@@ -137,11 +137,15 @@ def run_extract(
     config: DataFrame,
     options: ExtractOptions,
     root: str,
+    upstream: dict | None = None,
 ) -> ExtractResult:
     """Run one extract and publish it under ``root``.
 
     Fails before any work when the configuration is not one row with all
-    obfuscation values 0.
+    obfuscation values 0.  ``upstream`` optionally holds the cohort job's
+    aggregate tables (DailyCounts, ClinicalCourse, Demographics, Labs,
+    Diagnoses, Medications); those given are saved unchanged under the same
+    prefix when tables are saved.
     """
     settings = site_settings(config, require_ok=True)
     outputs = build_outputs(inputs, maps, settings, options)
@@ -195,6 +199,8 @@ def run_extract(
             spark.sql(f"DROP TABLE IF EXISTS `{table}`")
             spark.catalog.createTable(table, path=staged[name], source="parquet", schema=written[name].schema)
             tables[name] = table
+        if upstream:
+            save_upstream_tables(spark, upstream, options.save_prefix, f"{root}/upstream")
 
     csv_folder = None
     want_csv = settings.output_as_csv if options.output_as_csv is None else options.output_as_csv

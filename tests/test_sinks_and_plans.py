@@ -111,3 +111,13 @@ def test_upstream_tables_are_saved_unchanged(spark):
     assert [tuple(r) for r in counts.collect()] == [("U1DailyCounts", 2)]
     back = spark.table("U1DailyCounts")
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, daily.collect()))
+
+
+def test_extract_saves_given_upstream_tables(spark, data_root):
+    root = os.path.join(data_root, "sf0.001")
+    c = queries._ctx(spark, root)
+    # made-up upstream aggregate rows
+    labs = spark.createDataFrame([("TEST", "1988-5", 3)], "siteid string, loinc string, num_patients int")
+    options = ExtractOptions(as_of=queries.AS_OF, secret="t", save_prefix="T3", output_as_csv=False)
+    run_extract(spark, c.inputs, c.maps, c.config, options, _scratch(), upstream={"Labs": labs})
+    assert [tuple(r) for r in spark.table("T3Labs").collect()] == [("TEST", "1988-5", 3)]
