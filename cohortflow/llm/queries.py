@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import os
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .host_rules import host_verdicts
+from .mixture import mixed
+from .packing import packed
 from .quality import quality_scores
+from .surrogates import with_surrogates
 from .tables import in_fold, read
 from .toxicity import toxicity_scores
 from .url_rules import url_verdicts
@@ -48,3 +54,40 @@ def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict of the url filter list on every page."""
     rules = spark.createDataFrame(list(URL_RULES), "host string, path string, verdict string")
     return url_verdicts(read(spark, folder, "pages"), rules)
+
+
+SURROGATE_KEY_SETTING = "spark.cohortflow.surrogateKey"
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    """The secret behind all surrogates: a session setting, else a random one for this run.
+
+    Set it where several runs must give an entity the same surrogate.
+    """
+    return spark.conf.get(SURROGATE_KEY_SETTING, None) or secrets.token_hex(32)
+
+
+def replace_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with personal data replaced by surrogates."""
+    return with_surrogates(read(spark, folder, "documents"), surrogate_key(spark))
+
+
+def source_levels() -> dict:
+    """The tree of a corpus: families of sources, their languages, the sources."""
+    return {
+        "domain": F.regexp_extract("source", r"^[^0-9]*", 0),
+        "lang": F.col("lang"),
+        "source": F.col("source"),
+    }
+
+
+def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents the mixture takes, and in which pass over their source."""
+    documents = read(spark, folder, "documents").select("doc_id", "text", "lang", "source")
+    return mixed(documents, source_levels()).select("doc_id", "domain", "lang", "source", "n_tokens", "epoch")
+
+
+def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents, tokenised and packed into sequences of 4096 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packed(read(spark, folder, "documents"), tokenizer)

@@ -86,6 +86,17 @@ def word_hashes(
 ) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words in order, and the offsets of each text's words.
 
+    See :func:`located_words` for the options.
+    """
+    hashes, starts, bounds = located_words(texts, fold_case, plain, stem)
+    return hashes, np.searchsorted(starts, bounds)
+
+
+def located_words(
+    texts: pa.Array, fold_case: bool = True, plain: bool = False, stem: int | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words, where each starts in the texts' bytes, and the texts' bounds there.
+
     With ``fold_case`` the letters A-Z hash as a-z.  With ``plain``, words are runs of
     letters and digits, so punctuation around a word does not change its hash.
     With ``stem``, only the first so many bytes of each word count.
@@ -114,8 +125,8 @@ def word_hashes(
         hashes.append(mix(np.add.reduceat(values, at - at[0])))
         starts.append(at + begin)
     if not hashes:
-        return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), bounds)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), bounds
+    return np.concatenate(hashes), np.concatenate(starts), bounds
 
 
 def _slabs(raw: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int]]:
