@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from .host_rules import host_verdicts
 from .mixture import mixed
+from .near_duplicates import near_duplicates
 from .packing import packed
 from .quality import quality_scores
 from .surrogates import with_surrogates
@@ -91,3 +92,8 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents, tokenised and packed into sequences of 4096 tokens."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packed(read(spark, folder, "documents"), tokenizer)
+
+
+def link_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Class, group and number of links of every document: five-word runs, similarity 0.8."""
+    return near_duplicates(read(spark, folder, "documents"))
