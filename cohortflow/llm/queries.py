@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .host_rules import host_verdicts
+from .language_scores import language_scores
 from .mixture import mixed
 from .near_duplicates import near_duplicates
 from .packing import packed
@@ -97,3 +98,19 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
 def link_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Class, group and number of links of every document: five-word runs, similarity 0.8."""
     return near_duplicates(read(spark, folder, "documents"))
+
+
+def score_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model scores of every document, learned outside the held-out fifth."""
+    held_out = in_fold(F.col("doc_id"), 5, 1)
+    scores = language_scores(read(spark, folder, "documents"), ~held_out)
+    return scores.select(
+        "doc_id",
+        (~F.col("trains")).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        "score",
+        "bits_per_byte",
+    )
