@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from .words import batches_by_bytes, mix, shingle_hashes, text_index, word_hashes
 
@@ -246,17 +247,21 @@ def positions(row: np.ndarray, features: np.ndarray) -> np.ndarray:
     return at[features[at] == row]
 
 
-def scored(documents: DataFrame, model: LinearModel) -> DataFrame:
-    """One row (doc_id, score) for each document; NULL and empty texts are scored too."""
+def scored(documents: DataFrame, model: LinearModel, keep_columns: bool = False) -> DataFrame:
+    """One row (doc_id, score) for each document; NULL and empty texts are scored too.
+
+    With ``keep_columns`` all columns of ``documents`` stay, and the score joins them in
+    place of any column of that name.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(model)
+    kept = documents.drop("score") if keep_columns else documents.select("doc_id", "text")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in batches_by_bytes(whole, "text"):
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), pa.array(shared.value.probabilities(batch.column("text")), pa.float64())],
-                    ["doc_id", "score"],
-                )
+                scores = pa.array(shared.value.probabilities(batch.column("text")), pa.float64())
+                names = batch.schema.names if keep_columns else ["doc_id"]
+                yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), scores], [*names, "score"])
 
-    key = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(score, f"doc_id {key}, score double")
+    fields = [f for f in kept.schema.fields if keep_columns or f.name == "doc_id"]
+    return kept.mapInArrow(score, StructType([*fields, StructField("score", DoubleType())]))

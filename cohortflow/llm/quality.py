@@ -110,6 +110,7 @@ def quality_scores(
     labels: DataFrame,
     training_rows: int = 8_000,
     threshold: float = 0.7,
+    keep_columns: bool = False,
 ) -> DataFrame:
     """Score every document between 0 (poor) and 1 (good).
 
@@ -117,7 +118,7 @@ def quality_scores(
     the documents to learn from.  The model is fitted to at most ``training_rows`` of
     them; every document is scored by its whole text.  Returns doc_id, score and
     predicted (1 from ``threshold`` on) for each row, repeated rows and NULL ids
-    included.  NULL and empty texts get the score of a text without known n-grams.
+    included, or with ``keep_columns`` these two behind all columns of ``documents``.  NULL and empty texts get the score of a text without known n-grams.
     """
     model = fit(labelled_sample(documents, labels, SPEC, training_rows))
-    return scored(documents, model).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+    return scored(documents, model, keep_columns).withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -12,6 +12,7 @@ from .host_rules import host_verdicts
 from .language_scores import language_scores
 from .mixture import mixed
 from .near_duplicates import near_duplicates
+from .nearest_codes import nearest, sign_codes
 from .packing import packed
 from .quality import quality_scores
 from .surrogates import with_surrogates
@@ -89,10 +90,14 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     return mixed(documents, source_levels()).select("doc_id", "domain", "lang", "source", "n_tokens", "epoch")
 
 
+def tokenizer_path() -> str:
+    """The tokenizer of the packed sequences, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents, tokenised and packed into sequences of 4096 tokens."""
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packed(read(spark, folder, "documents"), tokenizer)
+    return packed(read(spark, folder, "documents"), tokenizer_path())
 
 
 def link_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,3 +119,9 @@ def score_language(spark: SparkSession, folder: str) -> DataFrame:
         "score",
         "bits_per_byte",
     )
+
+
+def nearest_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest sign codes, among all vectors, of every fiftieth vector."""
+    codes = sign_codes(read(spark, folder, "embeddings"), "vec_id", "embedding")
+    return nearest(codes, F.col("id") % 50 == 0)
