@@ -29,18 +29,21 @@ def scaled_constant(number: int) -> Column:
     return F.lit(number * 10**VALUE_SCALE).cast("decimal(38,0)")
 
 
-def rounded_mean(sum_column: str, count_column: str) -> Column:
-    """Mean of a sum in 1e-11 units over a count, as ``decimal(18,5)``.
+WIDE = "decimal(38,5)"
+"""Holds every mean exactly, also one that is too large for the output."""
 
-    Rounds half away from zero with exact integer division, so ties such as
-    1.000025 become 1.00003 whatever the magnitude of the sum.
+
+def rounded_mean(sum_column: str, count_column: str, data_type: str = "decimal(18,5)") -> Column:
+    """Mean of a sum in 1e-11 units over a count, rounded half away from zero.
+
+    All steps stay in whole decimals: the remainder is taken off before the division, so
+    the quotient is exact whatever the magnitude of the sum.
     """
-    unit = 10 ** (VALUE_SCALE - OUTPUT_SCALE)
-    s, n = f"`{sum_column}`", f"`{count_column}`"
-    magnitude = (
-        f"((abs({s}) * 2 + cast({n} as decimal(20,0)) * {unit}) "
-        f"div (cast({n} as decimal(20,0)) * {2 * unit}))"
-    )
-    return F.expr(
-        f"cast(cast(sign({s}) * {magnitude} as decimal(20,0)) / 100000 as decimal(18,5))"
-    )
+    total = F.col(sum_column).cast("decimal(38,0)")
+    size = F.abs(total)
+    unit = (F.col(count_column).cast("decimal(19,0)") * F.lit(10 ** (VALUE_SCALE - OUTPUT_SCALE))).cast("decimal(27,0)")
+    rest = (size % unit).cast("decimal(27,0)")
+    whole = ((size - rest) / unit).cast("decimal(32,0)")
+    steps = (whole + F.when(rest * 2 >= unit, 1).otherwise(0)).cast("decimal(33,0)")
+    mean = (steps * F.lit("0.00001").cast("decimal(5,5)")).cast(WIDE)
+    return F.when(total < 0, -mean).otherwise(mean).cast(data_type)

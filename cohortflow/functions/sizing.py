@@ -24,7 +24,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int, bound: DataFrame | None = N
     (adaptive execution can still switch to a broadcast from measured sizes).
     """
     source = df if bound is None else bound
-    return F.broadcast(df) if _fits(source, max_rows) else df
+    return F.broadcast(df) if fits(source, max_rows) else df
 
 
 # Outcome of earlier checks of the same (immutable) DataFrame object, so a
@@ -32,7 +32,8 @@ def broadcast_if_small(df: DataFrame, max_rows: int, bound: DataFrame | None = N
 _checked: "weakref.WeakKeyDictionary[DataFrame, dict]" = weakref.WeakKeyDictionary()
 
 
-def _fits(source: DataFrame, max_rows: int) -> bool:
+def fits(source: DataFrame, max_rows: int) -> bool:
+    """Whether ``source`` has at most ``max_rows`` rows."""
     try:
         known = _checked.setdefault(source, {})
     except TypeError:

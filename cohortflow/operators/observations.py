@@ -25,7 +25,7 @@ from .. import settings as S
 from ..functions.codes import after_prefix, java_regex_literal, prefix_enabled, starts_with
 from ..functions.dates import day_offset, timestamp_ntz_literal
 from ..functions.decimals import rounded_mean, scaled_constant, scaled_product
-from ..functions.sizing import MAP_ROW_LIMIT, PATIENT_ROW_LIMIT, broadcast_if_small
+from ..functions.sizing import MAP_ROW_LIMIT, PATIENT_ROW_LIMIT, broadcast_if_small, fits
 from ..schemas import MISSING_VALUE
 from ..settings import SiteSettings
 
@@ -59,6 +59,7 @@ class ObservationSpec:
     lab_lookback: int = S.LAB_LOOKBACK_DAYS
     procedure_lookback: int = S.PROCEDURE_LOOKBACK_DAYS
     code_length: int = S.DIAGNOSIS_CODE_LENGTH
+    value_type: str = "decimal(18,5)"
     extra: dict = field(default_factory=dict)
 
 
@@ -236,10 +237,7 @@ def observation_candidates(
         relevant = relevant | F.col("_targets").isNotNull()
     f = f.where(relevant)
 
-    index = broadcast_if_small(
-        cohort.select("patient_num", F.col("admission_date").alias("_index")), PATIENT_ROW_LIMIT, bound=cohort
-    )
-    f = f.join(index, "patient_num").withColumn(
+    f = with_index_date(f, cohort).withColumn(
         "days_since_admission", day_offset(F.col("start_date"), F.col("_index")).cast("int")
     )
 
@@ -281,7 +279,29 @@ def observation_candidates(
     )
 
 
-def finish_observations(candidates: DataFrame) -> DataFrame:
+PATIENT_SHARES = 32
+"""Parts a patient's facts are split into where the cohort is joined by shuffle."""
+
+
+def with_index_date(facts: DataFrame, cohort: DataFrame) -> DataFrame:
+    """Facts of cohort patients with their index date as ``_index``.
+
+    A cohort too large to broadcast is joined by shuffle, on patient and share: one
+    patient can hold a large part of all facts, which then spreads over several tasks.
+    """
+    index = cohort.select("patient_num", F.col("admission_date").alias("_index"))
+    if fits(cohort, PATIENT_ROW_LIMIT):
+        return facts.join(F.broadcast(index), "patient_num")
+    share = F.pmod(F.xxhash64("concept_cd", "start_date"), F.lit(PATIENT_SHARES)).cast("int")
+    shares = F.explode(F.sequence(F.lit(0), F.lit(PATIENT_SHARES - 1)))
+    return (
+        facts.withColumn("_share", share)
+        .join(index.withColumn("_share", shares), ["patient_num", "_share"])
+        .drop("_share")
+    )
+
+
+def finish_observations(candidates: DataFrame, value_type: str = "decimal(18,5)") -> DataFrame:
     """Aggregate candidate rows to one row per output key with its value."""
     agg = candidates.groupBy(*KEY).agg(
         F.sum("v11").alias("_s"), F.count("v11").alias("_n")
@@ -291,7 +311,7 @@ def finish_observations(candidates: DataFrame) -> DataFrame:
         "days_since_admission",
         "concept_type",
         "concept_code",
-        rounded_mean("_s", "_n").alias("value"),
+        rounded_mean("_s", "_n", value_type).alias("value"),
     )
 
 
@@ -305,7 +325,7 @@ def observations(
 ) -> DataFrame:
     """The chosen observation branches, keyed by (patient, type, code, day)."""
     return finish_observations(
-        observation_candidates(facts, cohort, settings, med_map, lab_map, spec)
+        observation_candidates(facts, cohort, settings, med_map, lab_map, spec), spec.value_type
     )
 
 

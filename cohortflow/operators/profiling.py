@@ -13,8 +13,6 @@ from ..settings import LAB_LOOKBACK_DAYS
 LAB_CODE_PREFIX = "LAB:"
 """Local lab codes carry this prefix."""
 
-APPROX_RELATIVE_SD = 0.01
-"""Relative standard deviation of the approximate distinct counts."""
 
 
 def _cohort_keys(cohort: DataFrame) -> DataFrame:
@@ -79,39 +77,22 @@ def observation_concept_counts(observations: DataFrame) -> DataFrame:
     )
 
 
-EXACT_BELOW = 1000
-"""Codes whose estimated patient count is below this get an exact count."""
+SKETCH_LOG_SIZE = 14
+"""Registers of a patient-count sketch, as a power of two: a typical error of 0.8%."""
 
 
-def concept_patients_approx(
-    facts: DataFrame, rsd: float = APPROX_RELATIVE_SD, exact_below: int = EXACT_BELOW
-) -> DataFrame:
-    """Per concept code: the number of distinct patients and the exact row count.
-
-    The patient count is a HyperLogLog++ sketch merged map-side, so frequent
-    codes cost no shuffle of their rows.  A sketch can be off by a patient or
-    two for small counts (two patients landing in one register), which is a
-    large relative error there, so codes estimated below ``exact_below``
-    patients are recounted exactly from their distinct (code, patient) pairs,
-    again de-duplicated map-side.
+def concept_patients_approx(facts: DataFrame, log_size: int = SKETCH_LOG_SIZE) -> DataFrame:
+    """Per concept code: the estimated number of distinct patients and the exact row count.
+
+    One sketch per code, merged map-side, so frequent codes cost no shuffle of their
+    rows.  The sketch lists its first patients one by one, so small counts are exact.
     """
-    sketch = facts.groupBy("concept_cd").agg(
-        F.approx_count_distinct("patient_num", rsd).alias("_est"),
+    return facts.groupBy("concept_cd").agg(
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("patient_num", F.lit(log_size))), F.lit(0))
+        .cast("double")
+        .alias("est_patients"),
         F.count(F.lit(1)).alias("est_rows"),
     )
-    small = sketch.where(F.col("_est") < exact_below).select("concept_cd")
-    exact = (
-        facts.select("concept_cd", "patient_num")
-        .join(small, "concept_cd", "left_semi")
-        .distinct()
-        .groupBy("concept_cd")
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return sketch.join(exact, "concept_cd", "left").select(
-        "concept_cd",
-        F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("est_patients"),
-        "est_rows",
-    )
 
 
 def lab_reading_dispositions(

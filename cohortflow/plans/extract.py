@@ -29,7 +29,7 @@ from ..operators.identity import (
 from ..operators.observations import patient_observations
 from ..operators.summary import patient_summary, summary_patients
 from ..settings import ExtractOptions, SiteSettings
-from ..sinks.files import run_id, run_together, save_table, save_upstream_tables, write_csv_files
+from ..sinks.files import point_table, run_id, run_together, save_upstream_tables, write_csv_files
 from ..sources.site import SiteMaps, site_settings
 from ..sources.tables import Inputs
 from ..schemas import OUTPUT_FILE_NAMES
@@ -196,9 +196,7 @@ def run_extract(
     if options.save_tables:
         for name in OUTPUTS:
             table = options.save_prefix + OUTPUT_FILE_NAMES[name]
-            spark.sql(f"DROP TABLE IF EXISTS `{table}`")
-            spark.catalog.createTable(table, path=staged[name], source="parquet", schema=written[name].schema)
-            tables[name] = table
+            tables[name] = point_table(spark, table, staged[name], written[name].schema)
         if upstream:
             save_upstream_tables(spark, upstream, options.save_prefix, f"{root}/upstream")
 
@@ -218,4 +216,4 @@ def run_extract(
     return ExtractResult(tables, staged, checks, mapping_report, csv_folder, counts)
 
 
-__all__ = ["run_extract", "build_outputs", "replace_patient_numbers", "ExtractResult", "save_table"]
+__all__ = ["run_extract", "build_outputs", "replace_patient_numbers", "ExtractResult"]

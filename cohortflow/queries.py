@@ -11,10 +11,12 @@ to the nearest day are measured to 2021-07-15 12:00.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .functions.decimals import WIDE
 from .operators import checks as Q
 from .operators import course as C
 from .operators import identity as I
@@ -22,7 +24,7 @@ from .operators import observations as O
 from .operators import profiling as R
 from .operators import summary as P
 from .plans.extract import build_outputs, published_outputs, run_extract, stage_outputs
-from .session import new_run_dir
+from .session import new_run_dir, shared_dir
 from .settings import ExtractOptions
 from .sinks import csv_lines as K
 from .sinks.files import save_tables, write_csv_files
@@ -34,10 +36,17 @@ from .streaming import observations_stream as STREAM
 
 AS_OF = dt.date(2021, 7, 15)
 AS_OF_NOON = dt.datetime(2021, 7, 15, 12, 0)
-STUDY_SECRET = "cohortflow-study-numbers"
+STUDY_SECRET_SETTING = "spark.cohortflow.studySecret"
 SAVE_PREFIX = "P2"
 
 
+def study_secret(spark: SparkSession) -> str:
+    """The secret that study numbers are drawn with: a session setting, else a random one.
+
+    Set it where a later run must give patients the same numbers."""
+    return spark.conf.get(STUDY_SECRET_SETTING, None) or secrets.token_hex(32)
+
+
 class _Ctx:
     """The inputs, maps and settings of one folder, read lazily."""
 
@@ -91,7 +100,7 @@ class _Ctx:
         )
 
     def outputs(self, mapping="random"):
-        options = ExtractOptions(as_of=AS_OF, secret=STUDY_SECRET, mapping=mapping)
+        options = ExtractOptions(as_of=AS_OF, secret=study_secret(self.spark), mapping=mapping)
         return build_outputs(self.inputs, self.maps, self.settings, options)
 
 
@@ -297,7 +306,7 @@ def patient_observations(spark, root):
 def mapping_random(spark, root):
     """Random study numbers 1..N for the summary patients, fixed by the secret."""
     c = _ctx(spark, root)
-    return I.mapping_random(c.patients(), STUDY_SECRET, c.siteid)
+    return I.mapping_random(c.patients(), study_secret(spark), c.siteid)
 
 
 def mapping_crosswalk(spark, root):
@@ -388,7 +397,7 @@ def csv_mapping_lines(spark, root):
 
 def _published_outputs(c: _Ctx, purpose: str) -> dict:
     """The rekeyed, stamped outputs, written once to a work folder."""
-    options = ExtractOptions(as_of=AS_OF, secret=STUDY_SECRET, mapping="random")
+    options = ExtractOptions(as_of=AS_OF, secret=study_secret(c.spark), mapping="random")
     final = published_outputs(c.inputs, c.maps, c.settings, options)
     return stage_outputs(c.spark, final, new_run_dir(c.spark, purpose))
 
@@ -405,15 +414,21 @@ def extract_csv_files(spark, root):
     """Write the rekeyed, stamped outputs as ordered CSV files; returns data rows per file.
     """
     c = _ctx(spark, root)
-    _, counts = write_csv_files(spark, _published_outputs(c, "csv_staging"), new_run_dir(spark, "csv"))
+    _, counts = write_csv_files(spark, _published_outputs(c, "csv_staging"), f"{shared_dir(spark)}/cohortflow/csv")
     return counts
 
 
 # Checks
 
 def _check_inputs(c: _Ctx) -> dict:
-    """The four outputs with real patient numbers and the crosswalk mapping."""
-    return c.outputs(mapping="crosswalk")
+    """The four outputs with real patient numbers and the crosswalk mapping.
+
+    Values keep their full width, so one that is too large can be reported."""
+    outputs = c.outputs(mapping="crosswalk")
+    spec = O.ObservationSpec(value_type=WIDE)
+    observations = O.observations(c.inputs.facts, c.inputs.cohort, c.settings, c.maps.med_map, c.maps.lab_map, spec)
+    observations = observations.select(F.lit(c.siteid).alias("siteid"), *O.OUTPUT_COLUMNS)
+    return outputs | {"patient_observations": observations}
 
 
 def check_primary_key(spark, root):
@@ -484,7 +499,7 @@ def _extract(spark, root, options: ExtractOptions, purpose: str) -> DataFrame:
 def cohort_extract(spark, root):
     """The whole default extract (dense course, random study numbers), saved and exported;
     returns rows per table."""
-    options = ExtractOptions(as_of=AS_OF, secret=STUDY_SECRET, mapping="random")
+    options = ExtractOptions(as_of=AS_OF, secret=study_secret(spark), mapping="random")
     return _extract(spark, root, options, "extract")
 
 

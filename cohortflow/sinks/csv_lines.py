@@ -89,19 +89,6 @@ def csv_lines(
     return data.unionByName(edges)
 
 
-def header_line(table: str, with_siteid: bool) -> str:
-    return ",".join((["siteid"] if with_siteid else []) + list(FIELDS[table]))
-
-
-def data_line(df: DataFrame, table: str, with_siteid: bool, decimals: str = "fixed", quote: bool = False):
-    """The CSV line of each row of ``df`` as a column."""
-    types = {f.name: f.dataType for f in df.schema.fields}
-    cols = [field_text(F.col(c), types[c], decimals) for c in FIELDS[table]]
-    if with_siteid:
-        cols = [F.col("siteid").cast("string")] + cols
-    return csv_line(cols, quote=quote)
-
-
 WITH_AND_WITHOUT_SITEID = ({"with_siteid": 0}, {"with_siteid": 1})
 ALL_OBSERVATION_VARIANTS = tuple(
     {"with_siteid": s, "decimals": d} for s in (0, 1) for d in ("fixed", "trimmed")

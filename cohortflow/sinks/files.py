@@ -15,9 +15,11 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from ..functions.csvtext import field_text
 from ..schemas import OUTPUT_FILE_NAMES, OUTPUT_ORDER
-from .csv_lines import data_line, header_line
+from .csv_lines import FIELDS
 
 
 def run_together(jobs, max_parallel: int = 4) -> list:
@@ -31,7 +33,7 @@ def run_id() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
 
 
-def _quote_name(name: str) -> str:
+def quote_name(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
@@ -39,9 +41,24 @@ def save_table(spark: SparkSession, df: DataFrame, name: str, folder: str) -> st
     """Write ``df`` to ``folder`` (a new folder) and point table ``name`` at it,
     replacing any table of that name."""
     df.write.mode("errorifexists").parquet(folder)
-    quoted = _quote_name(name)
-    spark.sql(f"DROP TABLE IF EXISTS {quoted}")
-    spark.catalog.createTable(name, path=folder, source="parquet", schema=df.schema)
+    return point_table(spark, name, folder, df.schema)
+
+
+def point_table(spark: SparkSession, name: str, folder: str, schema: StructType) -> str:
+    """Let table ``name`` (may be qualified by its database) read ``folder``.
+
+    An existing table of the same columns switches in one step, without a moment in
+    which it is missing; only a change of columns needs the table to be made anew.
+    """
+    quoted = quote_name(name)
+    if spark.catalog.tableExists(name):
+        columns = [(f.name, f.dataType) for f in schema]
+        if [(f.name, f.dataType) for f in spark.table(name).schema] == columns:
+            spark.sql(f"ALTER TABLE {quoted} SET LOCATION '{folder}'")
+            spark.catalog.refreshTable(name)
+            return name
+        spark.sql(f"DROP TABLE {quoted}")
+    spark.catalog.createTable(name, path=folder, source="parquet", schema=schema)
     return name
 
 
@@ -97,6 +114,17 @@ def save_upstream_tables(
     return counts
 
 
+FILE_LIST = "file_list"
+
+CSV_FORMAT = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "emptyValue": '""',
+}
+
+
 def write_csv_files(
     spark: SparkSession,
     tables: Mapping[str, DataFrame],
@@ -104,38 +132,39 @@ def write_csv_files(
     decimals: str = "fixed",
     with_siteid: bool = True,
 ) -> tuple[str, DataFrame]:
-    """Write each output as an ordered CSV file with one header line.
-
-    The header is a row that sorts before every data row; one global sort
-    (range partitions, no single-task step) puts the lines in delivery order,
-    so the part files, read in name order, give the header and then the rows
-    in order.  Values are quoted only when they hold a comma, a quote or a
-    line break (and empty text as ``""``).  Returns the run folder and
-    (file_table, rows) with the data line count of each file (the row count
-    of its table; pass written tables so counting is cheap).
+    """Write each output as ordered CSV files, each with a header line.
+
+    ``target`` is a lasting folder; every run adds a time-ordered folder to it, which
+    counts once its list of files is written, as the last step (see
+    :func:`current_csv_files`).  The part files, read in name order, give the rows in
+    order.  Values are quoted only when they need it; empty text is ``""`` and a missing
+    value is nothing, so both read back as they were (Spark's own reader tells them apart
+    if its ``nullValue`` is not the empty text).  Returns the run folder and
+    (file_table, rows) with the number of data rows of each table (pass written tables
+    so counting is cheap).
     """
     folder = f"{target.rstrip('/')}/{run_id()}"
     counts = None
     writes = []
     for key, df in tables.items():
         name = OUTPUT_FILE_NAMES[key]
-        order = OUTPUT_ORDER[key]
-        data = df.select(
-            F.lit(1).alias("_part"),
-            *order,
-            data_line(df, key, with_siteid, decimals, quote=True).alias("line"),
-        )
-        header = spark.range(1).select(
-            F.lit(0).alias("_part"),
-            *[F.lit(None).cast(df.schema[c].dataType).alias(c) for c in order],
-            F.lit(header_line(key, with_siteid)).alias("line"),
+        fields = (["siteid"] if with_siteid else []) + list(FIELDS[key])
+        rows = df.orderBy(*OUTPUT_ORDER[key]).select(
+            *[field_text(F.col(c), df.schema[c].dataType, decimals).alias(c) for c in fields]
         )
-        lines = data.unionByName(header).orderBy("_part", *order).select("line")
         path = f"{folder}/{name}"
-        writes.append(lambda lines=lines, path=path: lines.write.mode("errorifexists").text(path))
-        rows = df.agg(F.count(F.lit(1)).alias("rows")).select(
+        writes.append(lambda rows=rows, path=path: rows.write.mode("errorifexists").options(**CSV_FORMAT).csv(path))
+        count = df.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("file_table"), F.col("rows").cast("bigint")
         )
-        counts = rows if counts is None else counts.unionByName(rows)
+        counts = count if counts is None else counts.unionByName(count)
     run_together(writes)
-    return folder, counts
+    counts.coalesce(1).write.json(f"{folder}/{FILE_LIST}")
+    return folder, spark.read.schema("file_table string, rows bigint").json(f"{folder}/{FILE_LIST}")
+
+
+def current_csv_files(spark: SparkSession, target: str) -> str | None:
+    """The folder of the newest complete CSV export below ``target``."""
+    lists = spark.read.schema("file_table string").json(f"{target.rstrip('/')}/*/{FILE_LIST}")
+    newest = lists.agg(F.max(F.col("_metadata.file_path"))).first()[0]
+    return newest and newest.rsplit(f"/{FILE_LIST}/", 1)[0]

@@ -50,7 +50,7 @@ def test_csv_files_read_back_in_order(spark):
     assert lines[0] == "siteid,patient_num,days_since_admission,concept_type,concept_code,value"
     assert lines[1] == "TEST,2,0,DIAG-ICD10,J12,-999.00000"
     assert lines[2] == "TEST,2,-365,DIAG-ICD9,250,-999.00000"
-    assert len(lines) == 11
+    assert len(lines) == 11 + len(glob.glob(os.path.join(folder, "LocalPatientObservations", "part-*"))) - 1
     back = spark.read.option("header", True).option("escape", '"').csv(
         os.path.join(folder, "LocalPatientObservations")
     )

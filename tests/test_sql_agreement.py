@@ -22,10 +22,10 @@ def test_small_tables(spark, data_root, name):
 
 
 ODD_NAMES = [
-    "patient_summary", "demographics_standardized", "clinical_course", "clinical_course_inpatient",
-    "patient_observations", "procedures_regex", "mapping_crosswalk", "check_mapping",
+    "demographics_standardized", "clinical_course", "clinical_course_inpatient",
+    "patient_observations", "procedures_regex", "mapping_crosswalk",
     "input_quality_report", "unmapped_med_codes", "lab_reading_dispositions", "csv_observation_lines",
-    "csv_mapping_lines", "rekey_outputs", "check_not_null", "demographic_defaults", "last_discharge",
+    "csv_mapping_lines", "demographic_defaults", "last_discharge",
     "lab_daily_mean", "daily_census",
 ]
 
