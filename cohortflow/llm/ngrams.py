@@ -29,18 +29,20 @@ class NgramSpec:
 
 
 def text_ngrams(
-    texts: pa.Array, spec: NgramSpec, swaps: Mapping[int, int] | None = None
+    texts: pa.Array, spec: NgramSpec, swaps: Mapping[int, tuple[int, ...]] | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all n-grams and the index of the text each belongs to (with repeats).
 
-    ``swaps`` maps word hashes to the hashes of the words that replace them.
+    ``swaps`` maps the hash of a word to those of the word that replaces it: its own,
+    then one per stem length of ``spec``.
     """
     words, offsets = word_hashes(texts, spec.fold_case, spec.plain)
     if swaps:
         old = np.array(sorted(swaps), dtype=np.uint64)
         new = np.array([swaps[int(k)] for k in old], dtype=np.uint64)
         at = np.minimum(np.searchsorted(old, words), len(old) - 1)
-        words = np.where(old[at] == words, new[at], words)
+        swapped = old[at] == words
+        words = np.where(swapped, new[at, 0], words)
     grams, owners = [words], [text_index(offsets)]
     for n in range(2, spec.order + 1):
         counts = np.diff(offsets)
@@ -50,8 +52,10 @@ def text_ngrams(
         whole = counts[owner] >= n  # leave out the stand-ins of shorter texts
         grams.append(hashes[whole])
         owners.append(owner[whole])
-    for length in spec.stems:
+    for i, length in enumerate(spec.stems):
         stems = word_hashes(texts, spec.fold_case, spec.plain, length)[0]
+        if swaps:
+            stems = np.where(swapped, new[at, i + 1], stems)
         grams.append(stems)
         owners.append(owners[0])
         # Text and leading hash bits in one number: equal neighbours, once sorted, are
@@ -72,7 +76,7 @@ def text_ngrams(
     return np.concatenate(grams), np.concatenate(owners)
 
 
-def indicator_rows(texts: pa.Array, spec: NgramSpec, swaps: Mapping[int, int] | None = None) -> list[np.ndarray]:
+def indicator_rows(texts: pa.Array, spec: NgramSpec, swaps: Mapping[int, tuple[int, ...]] | None = None) -> list[np.ndarray]:
     """The distinct n-gram hashes of each text, sorted."""
     grams, owner = text_ngrams(texts, spec, swaps)
     order = np.lexsort((grams, owner))
@@ -161,7 +165,7 @@ def labelled_sample(
     labels: DataFrame,
     spec: NgramSpec,
     max_rows: int,
-    swaps: Mapping[int, int] | None = None,
+    swaps: Mapping[int, tuple[int, ...]] | None = None,
 ) -> Sample:
     """Up to ``max_rows`` labelled texts, half of each class where there are as many.
 

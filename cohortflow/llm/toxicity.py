@@ -52,16 +52,18 @@ IDENTITY_PAIRS = (
 """Words that name groups; a counterfactual text swaps the words of a pair."""
 
 
-def swap_table(pairs: Sequence[tuple[str, str]]) -> dict[int, int]:
-    """Hash of each term to the hash of its counterpart."""
+def swap_table(pairs: Sequence[tuple[str, str]]) -> dict[int, tuple[int, ...]]:
+    """Hash of each term to the hashes of its counterpart and of the counterpart's stems."""
     if not pairs:
         return {}
-    flat = [w for pair in pairs for w in pair]
-    hashes, offsets = word_hashes(pa.array(flat), SPEC.fold_case, SPEC.plain)
+    flat = pa.array([w for pair in pairs for w in pair])
+    hashes, offsets = word_hashes(flat, SPEC.fold_case, SPEC.plain)
     if not (np.diff(offsets) == 1).all():
         raise ValueError("identity terms must be single words")
-    codes = [int(h) for h in hashes]
-    return {a: b for i in range(0, len(codes), 2) for a, b in ((codes[i], codes[i + 1]), (codes[i + 1], codes[i]))}
+    stems = [word_hashes(flat, SPEC.fold_case, SPEC.plain, n)[0].tolist() for n in SPEC.stems]
+    codes = list(zip(hashes.tolist(), *stems))
+    # Terms stand in pairs, so the counterpart of number i is number i ^ 1.
+    return {code[0]: codes[i ^ 1] for i, code in enumerate(codes)}
 
 
 class _Rows:
