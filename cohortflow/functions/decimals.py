@@ -18,8 +18,10 @@ OUTPUT_SCALE = 5
 
 
 def scaled_product(value: Column, factor: Column) -> Column:
-    """``value * factor`` as an integer count of 1e-11 units (``decimal(38,0)``)."""
-    v = (value.cast("decimal(18,5)") * F.lit(10**5)).cast("decimal(20,0)")
+    """``value * factor`` as an integer count of 1e-11 units (``decimal(38,0)``).
+
+    ``value`` is a reading or an exact sum of readings."""
+    v = (value.cast("decimal(28,5)") * F.lit(10**5)).cast("decimal(28,0)")
     f = (factor.cast("decimal(18,6)") * F.lit(10**6)).cast("decimal(20,0)")
     return (v * f).cast("decimal(38,0)")
 

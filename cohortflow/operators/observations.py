@@ -41,7 +41,7 @@ ALL_BRANCHES = (DIAG_ICD9, DIAG_ICD10, MED_CLASS, LAB_LOINC, PROC_ICD9, PROC_ICD
 KEY = ["patient_num", "concept_type", "concept_code", "days_since_admission"]
 OUTPUT_COLUMNS = ["patient_num", "days_since_admission", "concept_type", "concept_code", "value"]
 
-_CANDIDATE = "struct<concept_type:string,concept_code:string,v11:decimal(38,0)>"
+_CANDIDATE = "struct<concept_type:string,concept_code:string,v11:decimal(38,0),n:bigint>"
 
 
 @dataclass(frozen=True)
@@ -193,9 +193,14 @@ def observation_candidates(
     med_map: DataFrame | None,
     lab_map: DataFrame | None,
     spec: ObservationSpec = ObservationSpec(),
+    carry: tuple = (),
 ) -> DataFrame:
-    """One row per (fact, observation it feeds): the output key and the value
-    in exact 1e-11 units (``v11``).  Facts feeding no branch are dropped.
+    """One row per (fact, observation it feeds): the output key, the value in
+    exact 1e-11 units (``v11``) and the readings it stands for (``n``).  Facts
+    feeding no branch are dropped; ``carry`` names fact columns to keep.
+
+    ``facts`` may also be the daily sums of :func:`daily_sums`, which give the
+    same observations.
 
     Each fact gets an array of target observations: those of its code in the
     (broadcast) map lookup plus those of any matching code prefix.  The array
@@ -204,7 +209,8 @@ def observation_candidates(
     """
     branches = set(spec.branches)
     code = F.col("concept_cd")
-    f = facts.select("patient_num", "concept_cd", "start_date", "nval_num")
+    readings = F.col("readings") if "readings" in facts.columns else F.lit(1).cast("bigint").alias("readings")
+    f = facts.select("patient_num", "concept_cd", "start_date", "nval_num", readings, *carry)
     f = f.where(earliest_start(cohort, _longest_lookback(spec, branches)))
 
     prefix_of = {
@@ -255,10 +261,12 @@ def observation_candidates(
     if lookup is not None:
         arrays.append(F.coalesce(F.col("_targets"), F.array().cast(f"array<{_TARGET}>")))
     if not arrays:
-        return f.select("patient_num", "days_since_admission", F.inline(_empty(_CANDIDATE)))
+        return f.select("patient_num", "days_since_admission", F.inline(_empty(_CANDIDATE)), *carry)
     targets = F.concat(*arrays) if len(arrays) > 1 else arrays[0]
     t = F.col("_t")
-    exploded = f.select("patient_num", "days_since_admission", "nval_num", F.explode(targets).alias("_t"))
+    exploded = f.select(
+        "patient_num", "days_since_admission", "nval_num", "readings", F.explode(targets).alias("_t"), *carry
+    )
     usable = (
         t.isNotNull()
         & (F.col("days_since_admission") >= -t["lookback"])
@@ -276,6 +284,24 @@ def observation_candidates(
         t["concept_type"].alias("concept_type"),
         t["concept_code"].alias("concept_code"),
         value.cast("decimal(38,0)").alias("v11"),
+        F.when(t["is_lab"], F.col("readings")).otherwise(1).cast("bigint").alias("n"),
+        *carry,
+    )
+
+
+def daily_sums(facts: DataFrame) -> DataFrame:
+    """Facts added up per patient, code and day: ``start_date`` is the day's midnight,
+    ``readings`` the number of usable readings and ``nval_num`` their exact sum (NULL
+    without any).  Sums of several loads can be added up, and no map or index date is
+    needed to make them, so they stay valid when those change."""
+    usable = F.col("nval_num") >= 0
+    return (
+        facts.withColumn("start_date", F.to_date("start_date").cast("timestamp_ntz"))
+        .groupBy("patient_num", "concept_cd", "start_date")
+        .agg(
+            F.sum(F.when(usable, F.col("nval_num"))).cast("decimal(28,5)").alias("nval_num"),
+            F.count_if(usable).alias("readings"),
+        )
     )
 
 
@@ -304,7 +330,7 @@ def with_index_date(facts: DataFrame, cohort: DataFrame) -> DataFrame:
 def finish_observations(candidates: DataFrame, value_type: str = "decimal(18,5)") -> DataFrame:
     """Aggregate candidate rows to one row per output key with its value."""
     agg = candidates.groupBy(*KEY).agg(
-        F.sum("v11").alias("_s"), F.count("v11").alias("_n")
+        F.sum("v11").alias("_s"), F.sum("n").alias("_n")
     )
     return agg.select(
         "patient_num",

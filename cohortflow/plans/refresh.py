@@ -2,22 +2,26 @@
 
 A refresh state folder keeps
 
-* ``facts/``: the coded facts the extract can use (those matching a map or
-  an enabled code prefix), projected to four columns and appended once per
-  load, for all patients, so a patient who joins the cohort later still has
-  their history;
-* ``loads/``: one row per committed load (load id, attempt folder);
-* ``published/<version>/<table>``: each refresh's tables, plus the cohort
-  snapshot they were built from.
-
-A refresh appends the new facts, finds the patients whose observations can
-change (patients with new facts, and patients whose cohort row is new or
-different), recomputes the observations of those patients only and keeps
-the previous rows of everyone else.  The summary and the course depend on
-the extract date for every patient and hold no fact data, so they are
-rebuilt from the patient-level inputs.  A load id already in the log is not
-applied again, so rerunning a refresh after a stop never counts facts twice;
-an attempt that stopped before it was logged is ignored by readers.
+* ``sums/``: the facts of every load, added up per patient, code and day.  All
+  codes and patients are kept, so a code that is mapped later, or a patient who
+  joins the cohort later, still has its history;
+* ``loads/``: one row per applied load (load id, attempt folder);
+* ``observations/`` and ``rebuilt/``: per version, the observations of the
+  patients it rebuilt, and who they are.  A patient's current rows are those of
+  the newest version that rebuilt the patient;
+* ``published/<version>/``: the patient-level tables of a version, and the
+  cohort, maps, settings and loads it was built from;
+* ``versions/``: one row per complete version, written last.
+
+A refresh compares the latest complete version with what holds now and rebuilds
+the observations of the patients that can differ: those with facts in loads the
+version lacks, with a new or changed cohort row, or with facts of a code whose
+map entry changed.  So a run that stopped at any point is made good by the next
+one, whichever load that brings.  A load id in the log is not applied again.
+Every :data:`COMPACT_AFTER` versions, and when the settings change, all patients
+are rebuilt and reading starts afresh from that version.
+
+One refresh runs at a time on a state folder.
 """
 
 from __future__ import annotations
@@ -29,118 +33,128 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.sizing import PATIENT_ROW_LIMIT, broadcast_if_small
 from ..operators.course import calendar, clinical_course
 from ..operators.identity import mapping_identity
 from ..operators.observations import (
+    OUTPUT_COLUMNS,
     ObservationSpec,
+    daily_sums,
     finish_observations,
     observation_candidates,
-    OUTPUT_COLUMNS,
 )
 from ..operators.summary import patient_summary, summary_patients
 from ..settings import SiteSettings
 from ..sinks.files import run_id
 from ..sources.site import SiteMaps
-from ..functions.sizing import PATIENT_ROW_LIMIT, broadcast_if_small
 
-LOG_SCHEMA = "load_id string, attempt string, facts bigint"
+LOG_SCHEMA = "load_id string, attempt string"
+VERSION_SCHEMA = "version string, load_id string, base string"
 TABLES = ("patient_summary", "clinical_course", "patient_observations", "patient_mapping")
+COHORT_COLUMNS = ("patient_num", "admission_date", "severe", "severe_date", "death_date")
+
+COMPACT_AFTER = 30
+"""Versions that reading may have to merge before all patients are rebuilt."""
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table has been written at ``path``."""
+def _read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A log table, empty before its first row is written."""
     try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def load_log(spark: SparkSession, state: str) -> DataFrame:
-    path = f"{state}/loads"
-    if _exists(spark, path):
-        return spark.read.parquet(path)
-    return spark.createDataFrame([], LOG_SCHEMA)
-
-
-def relevant_facts(facts: DataFrame, settings: SiteSettings, maps: SiteMaps) -> DataFrame:
-    """Facts that can feed an observation branch, for every patient."""
-    code = F.col("concept_cd")
-    cond = F.lit(False)
-    for p in (
-        settings.code_prefix_icd9cm,
-        settings.code_prefix_icd10cm,
-        settings.code_prefix_icd9proc,
-        settings.code_prefix_icd10pcs,
-    ):
-        if p:
-            cond = cond | code.startswith(F.lit(p))
-    codes = (
-        maps.med_map.select(F.col("local_med_code").alias("_code"))
-        .unionByName(maps.lab_map.select(F.col("local_lab_code").alias("_code")))
-        .distinct()
-    )
-    marked = codes.withColumn("_mapped", F.lit(True))
-    return (
-        facts.select("patient_num", "concept_cd", "start_date", "nval_num")
-        .join(F.broadcast(marked), code == F.col("_code"), "left")
-        .where(cond | F.col("_mapped").isNotNull())
-        .select("patient_num", "concept_cd", "start_date", "nval_num")
-    )
-
+    """The applied loads, each with the attempt that counts."""
+    log = _read_log(spark, f"{state}/loads", LOG_SCHEMA)
+    return log.groupBy("load_id").agg(F.min("attempt").alias("attempt"))
 
-def committed_facts(spark: SparkSession, state: str) -> DataFrame:
-    """All facts of logged loads (the first logged attempt of each load)."""
-    log = load_log(spark, state)
-    first = log.groupBy("load_id").agg(F.min("attempt").alias("attempt"))
-    facts = spark.read.parquet(f"{state}/facts")
-    return facts.join(F.broadcast(first), ["load_id", "attempt"], "left_semi").drop("load_id", "attempt")
 
-
-def append_load(
-    spark: SparkSession,
-    state: str,
-    load_id: str,
-    new_facts: DataFrame,
-    settings: SiteSettings,
-    maps: SiteMaps,
-) -> bool:
-    """Append one load of facts; False when the load was already applied."""
-    if load_log(spark, state).where(F.col("load_id") == load_id).limit(1).count():
+def append_load(spark: SparkSession, state: str, load_id: str, new_facts: DataFrame) -> bool:
+    """Add one load of facts; False when it was already applied."""
+    if not load_log(spark, state).where(F.col("load_id") == load_id).isEmpty():
         return False
     attempt = uuid.uuid4().hex
-    folder = f"{state}/facts/load_id={load_id}/attempt={attempt}"
-    relevant_facts(new_facts, settings, maps).write.mode("errorifexists").parquet(folder)
-    rows = spark.read.parquet(folder).count()
-    spark.createDataFrame([(load_id, attempt, rows)], LOG_SCHEMA).write.mode("append").parquet(
-        f"{state}/loads"
-    )
+    daily_sums(new_facts).write.mode("errorifexists").parquet(f"{state}/sums/load_id={load_id}/attempt={attempt}")
+    spark.createDataFrame([(load_id, attempt)], LOG_SCHEMA).write.mode("append").parquet(f"{state}/loads")
     return True
 
 
-def latest_version(spark: SparkSession, state: str) -> str | None:
-    path = f"{state}/versions"
-    if not _exists(spark, path):
-        return None
-    row = spark.read.parquet(path).agg(F.max("version").alias("v")).first()
-    return row["v"]
+def sums_of(spark: SparkSession, state: str, loads: DataFrame) -> DataFrame:
+    """The daily sums of the given loads."""
+    # load ids such as 2021-07-15 stay text
+    schema = spark.read.parquet(f"{state}/sums").drop("load_id", "attempt").schema
+    sums = spark.read.schema(schema.add("load_id", "string").add("attempt", "string")).parquet(f"{state}/sums")
+    return sums.join(F.broadcast(loads), ["load_id", "attempt"], "left_semi").drop("load_id", "attempt")
 
 
-def published_version_of(spark: SparkSession, state: str, load_id: str) -> str | None:
-    """The version published for ``load_id``, if that load was fully applied."""
-    path = f"{state}/versions"
-    if not _exists(spark, path):
-        return None
-    row = spark.read.parquet(path).where(F.col("load_id") == load_id).agg(F.min("version").alias("v")).first()
-    return row["v"]
+def _version(spark: SparkSession, state: str, load_id: str | None = None):
+    """The latest complete version, or the first one published for ``load_id``."""
+    log = _read_log(spark, f"{state}/versions", VERSION_SCHEMA)
+    if load_id is None:
+        return log.orderBy(F.desc("version")).first()
+    return log.where(F.col("load_id") == load_id).orderBy("version").first()
 
 
 def published(spark: SparkSession, state: str, table: str, version: str | None = None) -> DataFrame:
-    """A table of the latest (or the given) published version."""
-    version = version or latest_version(spark, state)
+    """A table of the latest (or the given) version."""
+    version = version or _version(spark, state)["version"]
+    if table == "patient_observations":
+        return _observations(spark, state, version)
     return spark.read.parquet(f"{state}/published/{version}/{table}")
 
 
+def _observations(spark: SparkSession, state: str, version: str) -> DataFrame:
+    """The observations as of ``version``: each patient's rows from the newest version
+    up to it that rebuilt the patient."""
+    log = _read_log(spark, f"{state}/versions", VERSION_SCHEMA)
+    base = log.where(F.col("version") == version).first()["base"]
+    merged = log.where((F.col("base") == base) & (F.col("version") <= version))
+    names = [r["version"] for r in merged.select("version").collect()]  # at most COMPACT_AFTER
+
+    def parts(folder: str) -> DataFrame:
+        return spark.read.option("basePath", f"{state}/{folder}").parquet(
+            *[f"{state}/{folder}/version={name}" for name in names]
+        )
+
+    rows = parts("observations")
+    if len(names) > 1:
+        newest = parts("rebuilt").groupBy("patient_num").agg(F.max("version").alias("version"))
+        rows = rows.join(broadcast_if_small(newest, PATIENT_ROW_LIMIT), ["patient_num", "version"], "left_semi")
+    return rows.select("siteid", *OUTPUT_COLUMNS)
+
+
+def _map_entries(maps: SiteMaps) -> DataFrame:
+    """What the maps say about each local code, as text that can be compared."""
+    med = maps.med_map.select(F.col("local_med_code").alias("concept_cd"), F.to_json(F.struct("med_class")).alias("entry"))
+    lab = maps.lab_map.select(
+        F.col("local_lab_code").alias("concept_cd"),
+        F.to_json(F.struct("loinc", "scale_factor", "lab_units", "lab_name")).alias("entry"),
+    )
+    return med.unionByName(lab).distinct()
+
+
+def _differences(a: DataFrame, b: DataFrame, column: str) -> DataFrame:
+    """Distinct values of ``column`` in rows that only one of the tables has."""
+    return a.exceptAll(b).select(column).unionByName(b.exceptAll(a).select(column)).distinct()
+
+
+def _outdated(spark, state, previous: str, loads: DataFrame, cohort: DataFrame, entries: DataFrame) -> DataFrame:
+    """Patients whose observations may differ from those of version ``previous``."""
+    new_loads = loads.join(published(spark, state, "loads", previous), ["load_id", "attempt"], "left_anti")
+    patients = sums_of(spark, state, new_loads).select("patient_num")
+    patients = patients.unionByName(_differences(cohort, published(spark, state, "cohort", previous), "patient_num"))
+    codes = _differences(entries, published(spark, state, "map_entries", previous), "concept_cd")
+    if not codes.isEmpty():
+        patients = patients.unionByName(
+            sums_of(spark, state, loads).join(codes, "concept_cd", "left_semi").select("patient_num")
+        )
+    return patients.distinct()
+
+
 def refresh_extract(
     spark: SparkSession,
     state: str,
@@ -156,91 +170,76 @@ def refresh_extract(
     spec: ObservationSpec = ObservationSpec(),
 ) -> DataFrame:
     """Apply one daily load and publish a new version of the local extract
-    (real patient numbers).  Returns (output_table, row_count, changed_rows)."""
+    (real patient numbers).  Returns (output_table, row_count, changed_rows).
+
+    The summary and the course depend on the extract date for every patient and
+    hold no fact data, so they are rebuilt from the patient-level inputs."""
     state = state.rstrip("/")
-    done = published_version_of(spark, state, load_id)
+    done = _version(spark, state, load_id)
     if done is not None:
-        return _counts(spark, state, done)
-    previous = latest_version(spark, state)
-    append_load(spark, state, load_id, new_facts, settings, maps)
-
-    cohort_now = cohort.select("patient_num", "admission_date", "severe", "severe_date", "death_date")
-    if previous is None:
-        affected = None
-    else:
-        log = load_log(spark, state).where(F.col("load_id") == load_id)
-        new_rows = spark.read.parquet(f"{state}/facts").join(
-            F.broadcast(log.select("load_id", "attempt")), ["load_id", "attempt"], "left_semi"
-        )
-        old_cohort = published(spark, state, "cohort", previous)
-        changed = cohort_now.exceptAll(old_cohort).select("patient_num").unionByName(
-            old_cohort.exceptAll(cohort_now).select("patient_num")
-        )
-        affected = new_rows.select("patient_num").unionByName(changed).distinct()
-
-    facts = committed_facts(spark, state)
-    if affected is not None:
-        facts = facts.join(broadcast_if_small(affected, PATIENT_ROW_LIMIT), "patient_num", "left_semi")
-    recomputed = finish_observations(
-        observation_candidates(facts, cohort_now, settings, maps.med_map, maps.lab_map, spec)
-    ).select(F.lit(settings.siteid).alias("siteid"), *OUTPUT_COLUMNS)
-    if affected is None:
-        observations = recomputed
-    else:
-        kept = published(spark, state, "patient_observations", previous).join(
-            broadcast_if_small(affected, PATIENT_ROW_LIMIT), "patient_num", "left_anti"
-        )
-        # Patients that left the cohort lose their rows.
-        kept = kept.join(cohort_now.select("patient_num"), "patient_num", "left_semi").select(
-            "siteid", *OUTPUT_COLUMNS
-        )
-        observations = kept.unionByName(recomputed)
-
-    summary = patient_summary(
-        cohort_now, admissions, demographics, settings.siteid, settings.include_race, as_of
-    )
-    course = clinical_course(cohort_now, admissions, calendar(date_list), settings.siteid)
-    mapping = mapping_identity(summary_patients(cohort_now, admissions), settings.siteid)
+        return _counts(spark, state, done["version"])
+    append_load(spark, state, load_id, new_facts)
 
+    previous = _version(spark, state)
     version = run_id()
     folder = f"{state}/published/{version}"
-    if affected is None:
-        affected = cohort_now.select("patient_num").distinct()
-    tables = {
-        "affected": affected,
-        "patient_summary": summary,
-        "clinical_course": course,
-        "patient_observations": observations,
-        "patient_mapping": mapping,
+    cohort_now = cohort.select(*COHORT_COLUMNS)
+    rules = repr((settings, spec))
+    built_from = {
         "cohort": cohort_now,
+        "map_entries": _map_entries(maps),
+        "loads": load_log(spark, state),
+        "rules": spark.createDataFrame([(rules,)], "rules string"),
+    }
+    for name, df in built_from.items():
+        df.write.mode("errorifexists").parquet(f"{folder}/{name}")
+    loads, entries = (spark.read.parquet(f"{folder}/{name}") for name in ("loads", "map_entries"))
+
+    base = previous["base"] if previous else version
+    if previous:
+        merged = _read_log(spark, f"{state}/versions", VERSION_SCHEMA).where(F.col("base") == base).count()
+        same_rules = published(spark, state, "rules", previous["version"]).first()["rules"] == rules
+        if merged >= COMPACT_AFTER or not same_rules:
+            base = version
+    sums = sums_of(spark, state, loads)
+    rebuilt = cohort_now.select("patient_num").distinct()
+    if base != version:
+        rebuilt = _outdated(spark, state, previous["version"], loads, cohort_now, entries)
+    rebuilt_folder = f"{state}/rebuilt/version={version}"
+    rebuilt.write.mode("errorifexists").parquet(rebuilt_folder)
+    if base != version:
+        patients = spark.read.parquet(rebuilt_folder).select("patient_num")
+        sums = sums.join(broadcast_if_small(patients, PATIENT_ROW_LIMIT), "patient_num", "left_semi")
+    finish_observations(
+        observation_candidates(sums, cohort_now, settings, maps.med_map, maps.lab_map, spec)
+    ).select(F.lit(settings.siteid).alias("siteid"), *OUTPUT_COLUMNS).write.mode("errorifexists").parquet(
+        f"{state}/observations/version={version}"
+    )
+
+    tables = {
+        "patient_summary": patient_summary(
+            cohort_now, admissions, demographics, settings.siteid, settings.include_race, as_of
+        ),
+        "clinical_course": clinical_course(cohort_now, admissions, calendar(date_list), settings.siteid),
+        "patient_mapping": mapping_identity(summary_patients(cohort_now, admissions), settings.siteid),
     }
     for name, df in tables.items():
         df.write.mode("errorifexists").parquet(f"{folder}/{name}")
-    spark.createDataFrame([(version, load_id)], "version string, load_id string").write.mode(
-        "append"
-    ).parquet(f"{state}/versions")
+    spark.createDataFrame([(version, load_id, base)], VERSION_SCHEMA).write.mode("append").parquet(f"{state}/versions")
     return _counts(spark, state, version)
 
 
 def _counts(spark: SparkSession, state: str, version: str) -> DataFrame:
-    """Rows per published table, and rows rebuilt by this version (for the
-    observations, those of the affected patients)."""
-    affected = published(spark, state, "affected", version)
+    """Rows per published table, and the rows that this version rebuilt."""
     out = None
     for name in TABLES:
-        df = published(spark, state, name, version)
-        rebuilt = (
-            df.join(broadcast_if_small(affected, PATIENT_ROW_LIMIT), "patient_num", "left_semi")
-            if name == "patient_observations"
-            else df
-        )
-        part = df.agg(
-            F.count(F.lit(1)).alias("row_count")
-        ).select(F.lit(name).alias("output_table"), "row_count").join(
-            rebuilt.agg(F.count(F.lit(1)).alias("changed_rows")).select(
-                F.lit(name).alias("output_table"), "changed_rows"
-            ),
-            "output_table",
-        )
+        table = published(spark, state, name, version).select(F.lit(1).alias("held"), F.lit(1).alias("rebuilt"))
+        if name == "patient_observations":
+            written = spark.read.parquet(f"{state}/observations/version={version}")
+            table = table.withColumn("rebuilt", F.lit(0)).unionByName(
+                written.select(F.lit(0).alias("held"), F.lit(1).alias("rebuilt"))
+            )
+        part = table.agg(F.count_if(F.col("held") == 1).alias("row_count"), F.count_if(F.col("rebuilt") == 1).alias("changed_rows"))
+        part = part.select(F.lit(name).alias("output_table"), "row_count", "changed_rows")
         out = part if out is None else out.unionByName(part)
     return out

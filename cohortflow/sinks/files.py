@@ -30,7 +30,7 @@ def run_together(jobs, max_parallel: int = 4) -> list:
 
 def run_id() -> str:
     """A new, time-ordered identifier for one write."""
-    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
 def quote_name(name: str) -> str:
