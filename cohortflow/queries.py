@@ -22,7 +22,9 @@ from .operators import course as C
 from .operators import identity as I
 from .operators import observations as O
 from .operators import profiling as R
+from .operators import studies as T
 from .operators import summary as P
+from .operators.load_counts import refresh_counts
 from .plans.extract import build_outputs, published_outputs, run_extract, stage_outputs
 from .session import new_run_dir, shared_dir
 from .settings import ExtractOptions
@@ -557,6 +559,32 @@ def lab_reading_dispositions(spark, root):
     return R.lab_reading_dispositions(c.inputs.facts, c.inputs.cohort, c.maps.lab_map)
 
 
+def extract_refresh_counts(spark, root):
+    """Per daily load: facts added, patients affected and observation rows rebuilt."""
+    c = _ctx(spark, root)
+    facts = read_table(spark, root, "observation_fact", keep_extra=True)
+    return refresh_counts(facts, c.inputs.cohort, c.settings, c.maps.med_map, c.maps.lab_map)
+
+
+# Studies
+
+def hospital_episodes(spark, root):
+    """Continuous hospital episodes per patient, merged from overlapping and adjoining stays."""
+    i = read_inputs(spark, root)
+    return T.hospital_episodes(i.cohort, i.admissions)
+
+
+def lab_trajectories(spark, root):
+    """Quartiles of each lab value per day around admission, for severe and other patients."""
+    return T.lab_trajectories(lab_daily_mean(spark, root), read_inputs(spark, root).cohort)
+
+
+def cohort_characteristics(spark, root):
+    """Demographics, outcomes, earlier diagnoses and medication of severe and other patients."""
+    c = _ctx(spark, root)
+    spec = O.only(O.DIAG_ICD9, O.DIAG_ICD10, O.MED_CLASS)
+    earlier = O.observations(c.inputs.facts, c.inputs.cohort, c.settings, med_map=c.maps.med_map, spec=spec)
+    return T.cohort_characteristics(c.summary(), earlier)
 
 
 # Streams
