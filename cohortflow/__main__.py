@@ -2,9 +2,10 @@
 
     python -m cohortflow extract INPUTS --as-of 2021-07-15 --secret S [--mapping random|crosswalk|identity]
         [--course dense|inpatient] [--rounding calendar|nearest] [--procedures exact|regex]
-        [--decimals fixed|trimmed] [--prefix P2] [--output FOLDER] [--strict]
+        [--decimals fixed|trimmed] [--prefix P2] [--output FOLDER] [--strict] [--catalog]
     python -m cohortflow show JOB INPUTS [--rows 20]
 
+INPUTS is a folder of Parquet tables or, with ``--catalog``, the name of a database.
 ``extract`` runs the whole extract and prints the row count of each written
 table; ``show`` prints the first rows of any job in ``cohortflow.queries``.
 """
@@ -19,8 +20,8 @@ from . import queries
 from .plans.extract import run_extract
 from .session import build_session, new_run_dir
 from .settings import ExtractOptions
-from .sources.site import read_config, read_site_maps
-from .sources.tables import read_inputs
+from .sources.site import read_catalog_config, read_catalog_maps, read_config, read_site_maps
+from .sources.tables import read_catalog_inputs, read_inputs
 
 
 def _as_of(text: str):
@@ -42,6 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     ex.add_argument("--prefix", default="P2")
     ex.add_argument("--output", default=None, help="folder for the run (default: under the checkpoint folder)")
     ex.add_argument("--strict", action="store_true", help="fail when key or NULL checks find problems")
+    ex.add_argument("--catalog", action="store_true", help="INPUTS names a database that holds the input tables")
     show = sub.add_parser("show", help="print the first rows of a job")
     show.add_argument("job")
     show.add_argument("inputs")
@@ -65,11 +67,12 @@ def main(argv: list[str] | None = None) -> int:
         save_prefix=args.prefix,
         strict_checks=args.strict,
     )
+    readers = (read_inputs, read_site_maps, read_config)
+    if args.catalog:
+        readers = (read_catalog_inputs, read_catalog_maps, read_catalog_config)
     result = run_extract(
         spark,
-        read_inputs(spark, args.inputs),
-        read_site_maps(spark, args.inputs),
-        read_config(spark, args.inputs),
+        *[read(spark, args.inputs) for read in readers],
         options,
         args.output or new_run_dir(spark, "extract"),
     )

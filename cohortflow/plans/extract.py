@@ -29,10 +29,10 @@ from ..operators.identity import (
 from ..operators.observations import patient_observations
 from ..operators.summary import patient_summary, summary_patients
 from ..settings import ExtractOptions, SiteSettings
-from ..sinks.files import point_table, run_id, run_together, save_upstream_tables, write_csv_files
+from ..sinks.files import point_tables, run_id, run_together, save_upstream_tables, write_csv_files
+from ..sinks.ordering import ordered_tables
 from ..sources.site import SiteMaps, site_settings
 from ..sources.tables import Inputs
-from ..schemas import OUTPUT_FILE_NAMES
 
 log = logging.getLogger(__name__)
 
@@ -53,6 +53,7 @@ class ExtractResult:
     mapping_findings: DataFrame | None
     csv_folder: str | None
     counts: DataFrame
+    ordered: dict | None = None
 
 
 def build_outputs(
@@ -145,16 +146,21 @@ def run_extract(
     obfuscation values 0.  ``upstream`` optionally holds the cohort job's
     aggregate tables (DailyCounts, ClinicalCourse, Demographics, Labs,
     Diagnoses, Medications); those given are saved unchanged under the same
-    prefix when tables are saved.
+    prefix when tables are saved.  With ``output_as_columns`` the result also
+    holds the four outputs in delivery order (``ordered``).
     """
     settings = site_settings(config, require_ok=True)
     outputs = build_outputs(inputs, maps, settings, options)
+    version = run_id()
+    root = root.rstrip("/")
+    if options.mapping == "crosswalk":
+        # read twice below: by the report and by the rekeying
+        local = {"patient_observations": outputs["patient_observations"]}
+        outputs |= stage_outputs(spark, local, f"{root}/staging/{version}/_local")
     final = {
         name: stamp_site(df, settings.siteid)
         for name, df in replace_patient_numbers(outputs, options, settings.siteid).items()
     }
-    version = run_id()
-    root = root.rstrip("/")
     mapping_report = None
     if options.mapping == "crosswalk":
         # Patients the crosswalk leaves without one unshared study number are
@@ -194,9 +200,7 @@ def run_extract(
 
     tables = {}
     if options.save_tables:
-        for name in OUTPUTS:
-            table = options.save_prefix + OUTPUT_FILE_NAMES[name]
-            tables[name] = point_table(spark, table, staged[name], written[name].schema)
+        tables = point_tables(spark, written, f"{root}/staging/{version}", options.save_prefix)
         if upstream:
             save_upstream_tables(spark, upstream, options.save_prefix, f"{root}/upstream")
 
@@ -213,7 +217,9 @@ def run_extract(
             F.lit(name).alias("output_table"), "row_count"
         )
         counts = part if counts is None else counts.unionByName(part)
-    return ExtractResult(tables, staged, checks, mapping_report, csv_folder, counts)
+    as_columns = settings.output_as_columns if options.output_as_columns is None else options.output_as_columns
+    in_order = ordered_tables(written) if as_columns else None
+    return ExtractResult(tables, staged, checks, mapping_report, csv_folder, counts, in_order)
 
 
 __all__ = ["run_extract", "build_outputs", "replace_patient_numbers", "ExtractResult"]

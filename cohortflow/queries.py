@@ -29,7 +29,7 @@ from .plans.extract import build_outputs, published_outputs, run_extract, stage_
 from .session import new_run_dir, shared_dir
 from .settings import ExtractOptions
 from .sinks import csv_lines as K
-from .sinks.files import save_tables, write_csv_files
+from .sinks.files import point_tables, write_csv_files
 from .sinks import ordering
 from .sources import inputs_load
 from .sources.site import read_config, read_site_maps, settings_frame, site_settings
@@ -144,9 +144,9 @@ def extract_inputs_load(spark, root):
 
 
 def site_maps_load(spark, root):
-    """Validate the site configuration and write it and the three maps as tables; returns
+    """Validate the site configuration and save it and the three maps as P2_ tables; returns
     rows and distinct local codes per table."""
-    return inputs_load.load_site_maps(spark, root, new_run_dir(spark, "site_maps"))
+    return inputs_load.load_site_maps(spark, root, new_run_dir(spark, "site_maps"), f"{SAVE_PREFIX}_")
 
 
 # Patient summary
@@ -397,26 +397,31 @@ def csv_mapping_lines(spark, root):
     return K.csv_lines(mapping, "patient_mapping", K.WITH_AND_WITHOUT_SITEID)
 
 
-def _published_outputs(c: _Ctx, purpose: str) -> dict:
-    """The rekeyed, stamped outputs, written once to a work folder."""
+def _published_outputs(c: _Ctx, folder: str) -> dict:
+    """The rekeyed, stamped outputs, written once to ``folder``."""
     options = ExtractOptions(as_of=AS_OF, secret=study_secret(c.spark), mapping="random")
     final = published_outputs(c.inputs, c.maps, c.settings, options)
-    return stage_outputs(c.spark, final, new_run_dir(c.spark, purpose))
+    return stage_outputs(c.spark, final, folder)
 
 
 def extract_tables_save(spark, root):
     """Save the rekeyed, stamped outputs as P2-prefixed tables; returns rows per saved
     table."""
     c = _ctx(spark, root)
-    outputs = _published_outputs(c, "tables_staging")
-    return save_tables(spark, outputs, SAVE_PREFIX, new_run_dir(spark, "tables"))
+    folder = new_run_dir(spark, "tables")
+    tables = point_tables(spark, _published_outputs(c, folder), folder, SAVE_PREFIX)
+    out = None
+    for name in tables.values():
+        rows = spark.table(name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("saved_table"), "rows")
+        out = rows if out is None else out.unionByName(rows)
+    return out
 
 
 def extract_csv_files(spark, root):
     """Write the rekeyed, stamped outputs as ordered CSV files; returns data rows per file.
     """
     c = _ctx(spark, root)
-    _, counts = write_csv_files(spark, _published_outputs(c, "csv_staging"), f"{shared_dir(spark)}/cohortflow/csv")
+    _, counts = write_csv_files(spark, _published_outputs(c, new_run_dir(spark, "csv_staging")), f"{shared_dir(spark)}/cohortflow/csv")
     return counts
 
 
@@ -478,7 +483,8 @@ def input_quality_report(spark, root):
 def extract_quality_report(spark, root):
     """Findings and pass flag of every output check."""
     c = _ctx(spark, root)
-    out = _check_inputs(c)
+    # written once, so that five checks don't compute the outputs five times
+    out = stage_outputs(spark, _check_inputs(c), new_run_dir(spark, "quality_report"))
     tables = dict(out)
     pk = Q.check_primary_key({**tables, "covid_cohort": c.inputs.cohort})
     return Q.quality_summary(

@@ -69,7 +69,9 @@ class ExtractOptions:
     ``'crosswalk'`` or ``'identity'``.  ``rounding`` of the follow-up days:
     ``'calendar'`` or ``'nearest'``.  ``procedures``: ``'exact'`` or
     ``'regex'``.  ``decimals`` of CSV numbers: ``'fixed'`` or ``'trimmed'``;
-    ``csv_with_siteid`` puts the site id first in every CSV line.
+    ``csv_with_siteid`` puts the site id first in every CSV line.  Where
+    ``output_as_csv`` and ``output_as_columns`` are None, the site's
+    configuration decides.
     """
 
     as_of: dt.date | dt.datetime
@@ -83,6 +85,7 @@ class ExtractOptions:
     save_prefix: str = "P2"
     save_tables: bool = True
     output_as_csv: bool | None = None
+    output_as_columns: bool | None = None
     strict_checks: bool = False
     lookbacks: dict = field(default_factory=dict)
 

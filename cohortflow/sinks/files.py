@@ -62,6 +62,14 @@ def point_table(spark: SparkSession, name: str, folder: str, schema: StructType)
     return name
 
 
+def point_tables(spark: SparkSession, written: Mapping[str, DataFrame], folder: str, prefix: str) -> dict[str, str]:
+    """Let the tables ``<prefix><LocalPatient...>`` read the outputs written under ``folder``."""
+    return {
+        key: point_table(spark, prefix + OUTPUT_FILE_NAMES[key], f"{folder.rstrip('/')}/{key}", df.schema)
+        for key, df in written.items()
+    }
+
+
 def save_tables(
     spark: SparkSession, tables: Mapping[str, DataFrame], prefix: str, root: str
 ) -> DataFrame:

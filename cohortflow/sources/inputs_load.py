@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
+from ..sinks.files import point_table
 from .site import ConfigError, read_config, site_settings
 from .tables import complete, read_table
 
@@ -66,9 +67,10 @@ def quarantine(spark: SparkSession, target: str) -> DataFrame:
     return out
 
 
-def load_site_maps(spark: SparkSession, root: str, target: str) -> DataFrame:
+def load_site_maps(spark: SparkSession, root: str, target: str, prefix: str) -> DataFrame:
     """Validate the site configuration and write it and the three maps (repeats
-    removed) under ``target``; returns (map_table, rows_loaded,
+    removed) under ``target``, a new folder, then let the tables ``<prefix><name>``
+    read them instead of earlier copies; returns (map_table, rows_loaded,
     distinct_local_codes).  Fails unless the configuration is one row with all
     obfuscation values 0."""
     config = read_config(spark, root)
@@ -80,11 +82,13 @@ def load_site_maps(spark: SparkSession, root: str, target: str) -> DataFrame:
         "lab_map": "local_lab_code",
     }
     parts = []
+    tables = {}
     for name, code_col in local.items():
         df = read_table(spark, root, name).distinct()
         path = f"{target.rstrip('/')}/{name}"
         df.write.mode("errorifexists").parquet(path)
         written = spark.read.parquet(path)
+        tables[prefix + name] = (path, written.schema)
         distinct_codes = (
             F.count(F.lit(1)) if code_col is None else F.count_distinct(F.col(code_col))
         )
@@ -94,6 +98,8 @@ def load_site_maps(spark: SparkSession, root: str, target: str) -> DataFrame:
                 distinct_codes.cast("bigint").alias("distinct_local_codes"),
             ).select(F.lit(name).alias("map_table"), "rows_loaded", "distinct_local_codes")
         )
+    for table, (path, schema) in tables.items():
+        point_table(spark, table, path, schema)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

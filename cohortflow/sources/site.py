@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..settings import SiteSettings
-from .tables import read_table
+from .tables import read_table, typed
 
 OBFUSCATION_COLUMNS = (
     "obfuscation_blur",
@@ -75,16 +76,16 @@ class SiteMaps:
     lab_map: DataFrame
 
 
-class FolderMaps:
-    """The maps stored under one folder, each read when first used."""
+class StoredMaps:
+    """The maps of one folder or database, each read when first used."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self._spark, self._root = spark, root
+    def __init__(self, read: Callable[[str], DataFrame]):
+        self._read = read
         self._frames: dict[str, DataFrame] = {}
 
     def _get(self, name: str) -> DataFrame:
         if name not in self._frames:
-            self._frames[name] = read_table(self._spark, self._root, name)
+            self._frames[name] = self._read(name)
         return self._frames[name]
 
     code_map = property(lambda self: self._get("code_map"))
@@ -92,10 +93,19 @@ class FolderMaps:
     lab_map = property(lambda self: self._get("lab_map"))
 
 
-def read_site_maps(spark: SparkSession, root: str) -> FolderMaps:
+def read_site_maps(spark: SparkSession, root: str) -> StoredMaps:
     """The three maps exactly as delivered (text kept as is; ``NA`` is text)."""
-    return FolderMaps(spark, root)
+    return StoredMaps(lambda name: read_table(spark, root, name))
+
+
+def read_catalog_maps(spark: SparkSession, database: str) -> StoredMaps:
+    """The three maps from the tables of a database."""
+    return StoredMaps(lambda name: typed(spark.table(f"{database}.{name}"), schemas.MAP_TABLES[name]))
 
 
 def read_config(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "site_config", schemas.SITE_CONFIG)
+
+
+def read_catalog_config(spark: SparkSession, database: str) -> DataFrame:
+    return typed(spark.table(f"{database}.site_config"), schemas.SITE_CONFIG)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,13 +20,17 @@ def typed(df: DataFrame, schema: T.StructType, keep_extra: bool = False) -> Data
     """Project ``df`` onto ``schema``'s columns, cast to its types.
 
     Only the declared columns are read, so the Parquet scan prunes the rest;
-    with ``keep_extra`` the other columns follow unchanged.
+    with ``keep_extra`` the other columns follow unchanged.  Patient ids that are
+    text (such as ``A10``) stay text.
     """
     present = set(df.columns)
+    text = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
     declared = {f.name for f in schema.fields}
     cols = []
     for field in schema.fields:
-        if field.name in present:
+        if field.name == "patient_num" and field.name in text:
+            cols.append(F.col(field.name))
+        elif field.name in present:
             cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
@@ -69,18 +73,19 @@ DEFAULT_LOCATIONS = {
 }
 
 
-class FolderInputs:
-    """The inputs stored under one folder, each read (typed) when first used,
-    so a job opens only the tables it needs."""
+class StoredInputs:
+    """The inputs of one folder or database, each read (typed) when first used,
+    so a job opens only the tables it needs.  ``read`` opens a stored table;
+    ``names`` gives the stored name where it differs from the usual one."""
 
-    def __init__(self, spark: SparkSession, root: str, names: Mapping[str, str], drop_incomplete: bool):
-        self._spark, self._root, self._names, self._drop = spark, root, names, drop_incomplete
+    def __init__(self, read: Callable[[str], DataFrame], names: Mapping[str, str] | None, drop_incomplete: bool):
+        self._read, self._names, self._drop = read, names or {}, drop_incomplete
         self._frames: dict[str, DataFrame] = {}
 
     def _get(self, key: str) -> DataFrame:
         if key not in self._frames:
-            table = self._names[key]
-            df = read_table(self._spark, self._root, table, schemas.INPUT_TABLES[table])
+            table = DEFAULT_LOCATIONS[key]
+            df = typed(self._read(self._names.get(key, table)), schemas.INPUT_TABLES[table])
             required = schemas.REQUIRED_INPUT_COLUMNS[table]
             if self._drop and required:
                 df = df.where(complete(required))
@@ -100,7 +105,7 @@ def read_inputs(
     root: str,
     names: Mapping[str, str] | None = None,
     drop_incomplete: bool = True,
-) -> FolderInputs:
+) -> StoredInputs:
     """The inputs under ``root`` with their declared schemas (read on first use).
 
     With ``drop_incomplete`` rows missing a column the extract needs (for
@@ -108,7 +113,17 @@ def read_inputs(
     :func:`cohortflow.sources.inputs_load.load_inputs` for the run that keeps
     them apart in a quarantine table.
     """
-    return FolderInputs(spark, root, {**DEFAULT_LOCATIONS, **(names or {})}, drop_incomplete)
+    return StoredInputs(lambda name: spark.read.parquet(table_path(root, name)), names, drop_incomplete)
+
+
+def read_catalog_inputs(
+    spark: SparkSession,
+    database: str,
+    names: Mapping[str, str] | None = None,
+    drop_incomplete: bool = True,
+) -> StoredInputs:
+    """The same inputs from the tables of a database in the session's catalog."""
+    return StoredInputs(lambda name: spark.table(f"{database}.{name}"), names, drop_incomplete)
 
 
 def complete(columns: list[str]):
