@@ -39,7 +39,8 @@ def shared_dir(spark: SparkSession) -> str:
 
     It is the session's checkpoint folder (``spark.checkpoint.dir``).  When the
     session names none, a folder under the warehouse is used and registered as
-    the checkpoint folder, so reliable ``checkpoint()`` calls work.
+    the checkpoint folder, so reliable ``checkpoint()`` calls work.  On a cluster
+    that warehouse must not be a local path, which each machine would take for its own.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -48,6 +49,8 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if not sc.master.startswith("local") and warehouse.startswith(("file:", "/")):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         configured = warehouse.rstrip("/") + "/_cohortflow_checkpoints"
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
