@@ -1,4 +1,4 @@
-"""A character-level language model that mixes hashed-context bit predictors.
+"""A model of spelling that mixes hashed-context bit predictors.
 
 A word is coded as its bytes and a closing blank, bit by bit; the end of a text is a
 word without bytes.  For each bit, several predictors look up how often it was 0 or 1
@@ -9,6 +9,7 @@ and an adaptive map corrects the outcome by what such predictions were worth.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -77,20 +78,20 @@ def count_bits(words: list[bytes], times: np.ndarray) -> np.ndarray:
     return counts.astype(np.float32)
 
 
-def _stretch(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+def stretch(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return np.log((ones + 0.02) / (zeros + 0.02))
 
 
-def _level(total: np.ndarray) -> np.ndarray:
+def level(total: np.ndarray) -> np.ndarray:
     """Experience of a counter: 0 for none, then by powers of four."""
     return np.minimum(np.ceil(np.log2(1 + total) / 2), LEVELS - 1).astype(np.uint8)
 
 
-def _squash(x: np.ndarray) -> np.ndarray:
+def squash(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -20, 20)))
 
 
-def _cell(x: np.ndarray) -> np.ndarray:
+def cell(x: np.ndarray) -> np.ndarray:
     return np.clip(np.rint(x * 2) + STEPS // 2, 0, STEPS - 1).astype(np.int64)
 
 
@@ -117,49 +118,59 @@ class BitMixer:
                 z = self.weights[gate, len(ORDERS)]
                 for i, s in enumerate(slots):
                     z = z + self.weights[gate, i] * self.stretched[s]
-                p = (_squash(z) + self.refined[node, _cell(z)]) / 2
+                p = (squash(z) + self.refined[node, cell(z)]) / 2
                 total += np.log10(np.where((data >> (7 - k)) & 1, p, 1 - p))
             out[a : a + 100_000] = np.add.reduceat(total, first)
         return out
 
 
-def train(counts: np.ndarray, words: list[bytes], times: np.ndarray, seed: int = 5, batch: int = 128) -> BitMixer:
-    """Fit mixer and refinement on a sample of running words, one small batch after another.
+def fit_mixer(batches: Iterable[tuple[np.ndarray, ...]], inputs: int, rows: int, warm_up: int) -> tuple[np.ndarray, np.ndarray]:
+    """Fit the mixer's weights and its refining map, one small batch after another.
 
-    The counters have seen the sample too, so each word is first taken out of them once:
-    the mixer then learns how far to trust them on new text.
+    A batch holds, per coded bit: the bit, the predictors' stretched outputs and a 1, the
+    set of weights to use, and the row of the refining map.  The map starts to learn after
+    ``warm_up`` batches, when the weights have settled.
     """
-    refined = np.repeat(_squash((np.arange(STEPS) - STEPS // 2) / 2)[None, :], 256, axis=0)
+    refined = np.repeat(squash((np.arange(STEPS) - STEPS // 2) / 2)[None, :], rows, axis=0)
     hits, seen = refined * 8, np.full(refined.shape, 8.0)
-    weights = np.zeros((LEVELS * LEVELS, len(ORDERS) + 1))
-    weights[:, : len(ORDERS)] = 0.3
-    running = np.repeat(np.arange(len(words)), times)
-    np.random.default_rng(seed).shuffle(running)
-    for step, a in enumerate(range(0, len(running), batch)):
-        data, first = _word_bytes([words[i] for i in running[a : a + batch]])
-        contexts = _contexts(data, first)
-        nodes = np.concatenate([(1 << k) | (data >> (8 - k)).astype(np.int64) for k in range(8)])
-        bits = np.concatenate([(data >> (7 - k)) & 1 for k in range(8)]).astype(float)
-        inputs, levels = np.ones((len(bits), len(ORDERS) + 1)), []
-        for i, context in enumerate(contexts):
-            slot = _slot(np.tile(context, 8), nodes, i)
-            zeros = np.maximum(counts[0, slot] - (bits == 0), 0)
-            ones = np.maximum(counts[1, slot] - (bits == 1), 0)
-            inputs[:, i] = _stretch(zeros, ones)
-            levels.append(_level(zeros + ones).astype(np.int64))
-        gate = levels[-1] * LEVELS + levels[-2]
-        z = (weights[gate] * inputs).sum(axis=1)
-        error = bits - _squash(z)
+    weights = np.zeros((LEVELS * LEVELS, inputs + 1))
+    weights[:, :inputs] = 1.5 / inputs
+    for step, (bits, stretched, gate, row) in enumerate(batches):
+        z = (weights[gate] * stretched).sum(axis=1)
         change = np.zeros_like(weights)
-        np.add.at(change, gate, error[:, None] * inputs)
+        np.add.at(change, gate, (bits - squash(z))[:, None] * stretched)
         used = np.bincount(gate, minlength=len(weights))[:, None]
         weights += 0.02 / np.sqrt(1 + step / 50) * change / np.sqrt(np.maximum(used, 1))
-        if a > len(running) // 3:
-            np.add.at(hits, (nodes, _cell(z)), bits)
-            np.add.at(seen, (nodes, _cell(z)), 1)
+        if step > warm_up:
+            np.add.at(hits, (row, cell(z)), bits)
+            np.add.at(seen, (row, cell(z)), 1)
+    return weights, np.clip(hits / seen, 1e-6, 1 - 1e-6)
+
+
+def train(counts: np.ndarray, words: list[bytes], seed: int = 5, batch: int = 128) -> BitMixer:
+    """Fit mixer and refinement on a sample of the counted words.
+
+    The counters have seen the sample too, so each word is first taken out of them once:
+    the mixer then learns how far to trust them on new words.
+    """
+    order = np.random.default_rng(seed).permutation(len(words))
+
+    def batches() -> Iterator[tuple[np.ndarray, ...]]:
+        for a in range(0, len(order), batch):
+            data, first = _word_bytes([words[i] for i in order[a : a + batch]])
+            contexts = _contexts(data, first)
+            nodes = np.concatenate([(1 << k) | (data >> (8 - k)).astype(np.int64) for k in range(8)])
+            bits = np.concatenate([(data >> (7 - k)) & 1 for k in range(8)]).astype(float)
+            inputs, levels = np.ones((len(bits), len(ORDERS) + 1)), []
+            for i, context in enumerate(contexts):
+                slot = _slot(np.tile(context, 8), nodes, i)
+                zeros = np.maximum(counts[0, slot] - (bits == 0), 0)
+                ones = np.maximum(counts[1, slot] - (bits == 1), 0)
+                inputs[:, i] = stretch(zeros, ones)
+                levels.append(level(zeros + ones).astype(np.int64))
+            yield bits, inputs, levels[-1] * LEVELS + levels[-2], nodes
+
+    weights, refined = fit_mixer(batches(), len(ORDERS), 256, len(order) // batch // 3)
     return BitMixer(
-        _stretch(counts[0], counts[1]).astype(np.float16),
-        _level(counts[0] + counts[1]),
-        weights,
-        np.clip(hits / seen, 1e-6, 1 - 1e-6),
+        stretch(counts[0], counts[1]).astype(np.float16), level(counts[0] + counts[1]), weights, refined
     )

@@ -1,8 +1,9 @@
 """Score whole texts by language models learned from a corpus.
 
-Words are counted part by part, the counts of all parts are added up, and each distinct
-word is scored once.  The results go back to the parts, which hold their texts as lists
-of word numbers.
+Words are counted part by part, and the counts of all parts are added up.  Frequent words
+are predicted from the words before them; a rare word by its frequency among rare words
+and its spelling, so each distinct word is spelled once.  These results go back to the
+parts, which hold their texts as lists of word numbers.
 """
 
 from __future__ import annotations
@@ -17,11 +18,14 @@ from pyspark.sql import functions as F
 
 from .context_mixing import STARTS, count_bits, train
 from .tables import keep
-from .words import batches_by_bytes, located_words, text_bytes
+from .word_prediction import END, RARE, RUN, WORD_COUNTERS, WordCodes, WordMixer, count_words, train_words, word_codes
+from .words import batches_by_bytes, located_words, text_bytes, word_hashes
 
 PART_BYTES = 16 << 20
 WORDS_PER_COUNTER = 1_000_000
 CHUNK = 1 << 16
+FREQUENT = 1 << 14
+"""Words that the model of running words tells apart; it takes all others as one."""
 
 
 def _part(batch: pa.RecordBatch, number: int) -> Iterator[dict]:
@@ -55,6 +59,55 @@ def _part(batch: pa.RecordBatch, number: int) -> Iterator[dict]:
     }
 
 
+def _running_words(texts: DataFrame, codes: WordCodes, frequent: list[bytes], share: float) -> WordMixer:
+    """Learn to predict words from the words before them, over all of ``texts``.
+
+    Every text enters the counters; the mixer is fitted to a ``share`` of the running words.
+    """
+    hashes, _ = word_hashes(pa.array(frequent, pa.binary()).cast(pa.string()))
+    order = np.argsort(hashes)
+    known = np.append(hashes[order], np.uint64(2**64 - 1))
+    number_of = np.append(order + END + 1, RARE)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(2 * WORD_COUNTERS, dtype=np.uint32)
+        random = np.random.default_rng(TaskContext.get().partitionId())
+        for whole in batches:
+            for batch in batches_by_bytes(whole, "text"):
+                words, offsets = word_hashes(batch.column("text"))
+                at = np.searchsorted(known[:-1], words)
+                numbers = np.insert(np.where(known[at] == words, number_of[at], RARE), offsets[1:], END)
+                count_words(total, codes, numbers)
+                # The two words before a run are its context.
+                begins = np.arange(0, len(numbers), RUN)
+                begins = begins[random.random(len(begins)) < share]
+                runs = numbers[(begins[:, None] + np.arange(-2, RUN)) % len(numbers)].astype(np.int32)
+                if len(runs):
+                    yield pa.RecordBatch.from_pydict({"chunk": [-1], "counts": [runs.tobytes()]})
+        for begin in range(0, len(total), CHUNK):
+            part = total[begin : begin + CHUNK]
+            if part.any():
+                yield pa.RecordBatch.from_pydict({"chunk": [begin], "counts": [pa.compress(part.tobytes(), "zstd", asbytes=True)]})
+
+    def add(key: tuple, tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (c for t in tables for c in t.column("counts").to_pylist())
+        if key[0].as_py() < 0:
+            total = b"".join(parts)
+        else:
+            total = sum(np.frombuffer(pa.decompress(c, 4 * CHUNK, "zstd"), np.uint32).astype(np.float32) for c in parts).tobytes()
+        yield pa.RecordBatch.from_pydict({"chunk": [key[0].as_py()], "counts": [total]})
+
+    schema = "chunk long, counts binary"
+    counts, runs = np.zeros(2 * WORD_COUNTERS, dtype=np.float32), np.zeros((0, RUN + 2), np.int32)
+    chunks = texts.mapInArrow(count, schema).groupBy("chunk").applyInArrow(add, schema).toArrow()
+    for begin, part in zip(chunks["chunk"].to_pylist(), chunks["counts"]):
+        if begin < 0:
+            runs = np.frombuffer(part.as_buffer(), np.int32).reshape(-1, RUN + 2)
+        else:
+            counts[begin : begin + CHUNK] = np.frombuffer(part.as_buffer(), np.float32)
+    return train_words(counts, codes, runs[np.lexsort(runs.T)].astype(np.int64))
+
+
 def language_scores(documents: DataFrame, trains: Column, sample_words: int = 60_000) -> DataFrame:
     """Log10 probabilities of every whole text under two models.
 
@@ -89,15 +142,28 @@ def language_scores(documents: DataFrame, trains: Column, sample_words: int = 60
     words = rows.where("word is not null").select("part", "word", "number", "learned")
     texts = rows.where("terms is not null").select("part", "doc_id", "trains", "terms", "bytes")
     vocabulary = keep(words.groupBy("word").agg(F.sum("learned").alias("count")), "vocabulary")
+    count_of = F.col("count")
     sums = vocabulary.agg(
-        F.sum("count").alias("tokens"), F.count_if(F.col("count") > 0).alias("distinct"), F.count(F.lit(1)).alias("all")
+        F.coalesce(F.sum(count_of), F.lit(0)).alias("tokens"),
+        F.count_if(count_of > 0).alias("distinct"),
+        F.count_if(count_of == 1).alias("once"),
+        F.count_if(count_of == 2).alias("twice"),
+        F.coalesce(F.sum(F.when(F.length("word") == 0, count_of)), F.lit(0)).alias("ends"),
     ).first()
-    tokens, distinct = sums["tokens"] or 0, sums["distinct"] or 0
+    tokens, distinct = sums["tokens"], sums["distinct"]
+    common = vocabulary.where((count_of > 1) & (F.length("word") > 0)).orderBy(F.desc("count"), "word").limit(FREQUENT)
+    common = common.select("word", "count").toArrow()
+    frequent, common_counts = common["word"].to_pylist(), common["count"].to_numpy()
+    rare_tokens = tokens - sums["ends"] - int(common_counts.sum())
+    rare_distinct = distinct - (sums["ends"] > 0) - len(frequent)
+    # What a rare word's count gives up to unseen words (absolute discounting).
+    discount = (sums["once"] + 1) / (sums["once"] + 2 * sums["twice"] + 2)
+    codes = word_codes(np.concatenate([[rare_tokens + 1, sums["ends"] + 1], common_counts]))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2, STARTS[-1]), dtype=np.float32)
         for batch in batches:
-            total += count_bits(batch.column("word").to_pylist(), batch.column("count").to_numpy())
+            total += count_bits(batch.column("word").to_pylist(), np.ones(batch.num_rows))
         for begin in range(0, STARTS[-1], CHUNK):
             yield pa.RecordBatch.from_pydict({"chunk": [begin], "counts": [total[:, begin : begin + CHUNK].tobytes()]})
 
@@ -113,22 +179,28 @@ def language_scores(documents: DataFrame, trains: Column, sample_words: int = 60
         own = np.frombuffer(part.as_buffer(), np.float32).reshape(2, -1)
         counts[:, begin : begin + own.shape[1]] = own
 
-    # Each word as often as in a systematic sample of all running words.
-    chance = F.pmod(F.xxhash64("word"), F.lit(1 << 20)) / float(1 << 20)
-    times = F.floor(F.col("count") * (min(sample_words, tokens) / max(tokens, 1)) + chance).cast("long")
-    sample = learned.select("word", times.alias("times")).where("times > 0").toArrow().sort_by("word")
-    model = documents.sparkSession.sparkContext.broadcast(
-        train(counts, [w.as_py() for w in sample["word"]], sample["times"].to_numpy())
+    share = min(sample_words, distinct) / max(distinct, 1)
+    sample = learned.where(F.pmod(F.xxhash64("word"), F.lit(1 << 20)) < share * (1 << 20)).select("word").toArrow().sort_by("word")
+    spelling = documents.sparkSession.sparkContext.broadcast(train(counts, sample["word"].to_pylist()))
+    running = documents.sparkSession.sparkContext.broadcast(
+        _running_words(documents.where(trains).select("text"), codes, frequent, min(1.0, sample_words / max(tokens, 1)))
     )
+    numbers = {word: i for i, word in enumerate(frequent, END + 1)} | {b"": END}
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = pa.array(model.value.log10(batch.column("word").to_pylist()), pa.float64())
-            yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("count"), scores], ["word", "count", "score"])
-
-    scored = vocabulary.mapInArrow(score, "word binary, count long, score double")
+            words, seen = batch.column("word").to_pylist(), batch.column("count").to_numpy()
+            number = np.array([numbers.get(w, RARE) for w in words], dtype=np.int32)
+            new = (discount * rare_distinct + 1) * 10 ** spelling.value.log10(words)
+            among_rare = np.log10((np.maximum(seen - discount, 0) + np.maximum(new, 1e-300)) / (rare_tokens + 1))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("word"), batch.column("count"), pa.array(number), pa.array(np.where(number == RARE, among_rare, 0.0))],
+                ["word", "count", "code", "score"],
+            )
+
+    scored = vocabulary.mapInArrow(score, "word binary, count long, code int, score double")
     looked_up = words.select("part", "word", "number").join(scored, "word").select(
-        F.col("part").alias("of_part"), "number", "count", "score"
+        F.col("part").alias("of_part"), "number", "count", "code", "score"
     )
     floor = np.log10(tokens + 0.5 * (distinct + 1))
 
@@ -136,10 +208,13 @@ def language_scores(documents: DataFrame, trains: Column, sample_words: int = 60
         number = words["number"].to_numpy()
         count, score = np.zeros(len(number)), np.zeros(len(number))
         count[number], score[number] = words["count"].to_numpy(), words["score"].to_numpy()
+        code = np.zeros(len(number), dtype=np.int64)
+        code[number] = words["code"].to_numpy()
         base = np.log10(count + 0.5) - floor
         terms = [np.append(np.frombuffer(t.as_buffer(), np.uint32), np.uint32(0)) for t in texts["terms"]]
         flat, first = np.concatenate(terms), np.cumsum([0] + [len(t) for t in terms[:-1]])
-        whole, size = np.add.reduceat(score[flat], first), texts["bytes"].to_numpy()
+        whole = np.add.reduceat(score[flat] + running.value.log10(code[flat]), first)
+        size = texts["bytes"].to_numpy()
         bits = np.where(size > 0, -whole * np.log2(10) / np.maximum(size, 1), np.nan)
         return pa.table(
             {

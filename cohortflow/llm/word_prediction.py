@@ -1,0 +1,180 @@
+"""A model of running words that mixes hashed-context bit predictors.
+
+Each frequent word has a code of bits, short for the most frequent ones; all other words
+share one code.  For each bit, predictors tell how often it was 0 or 1 here at all, behind
+the same last word, and behind the same two last words.  A logistic mixer combines them,
+with a set of weights chosen by how much both contexts have seen, and an adaptive map
+corrects the outcome by what such predictions were worth.
+"""
+
+from __future__ import annotations
+
+import heapq
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+
+from .context_mixing import LEVELS, cell, fit_mixer, level, squash, stretch
+from .words import mix
+
+CONTEXT_SLOTS = (1 << 21, 1 << 22)
+"""Counters of the one-word and the two-word context: a fixed size, whatever the corpus."""
+
+RARE, END = 0, 1
+"""The numbers of all words without a code of their own, and of a text's end."""
+
+WORD_COUNTERS = sum(CONTEXT_SLOTS)
+DEEPEST = 63
+RUN = 64
+"""Running words that are sampled together."""
+
+_CHUNK = 1 << 17
+
+
+@dataclass(frozen=True)
+class WordCodes:
+    """The bits of every word number, and how often each node of their tree led to 0 and 1."""
+
+    first: np.ndarray
+    length: np.ndarray
+    nodes: np.ndarray
+    bits: np.ndarray
+    depth: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+
+    def spread(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the bits of all ``numbers`` stand, one after another, and how many each has."""
+        length = self.length[numbers]
+        ends = np.cumsum(length)
+        return np.repeat(self.first[numbers] - (ends - length), length) + np.arange(ends[-1] if len(ends) else 0), length
+
+
+def word_codes(counts: np.ndarray) -> WordCodes:
+    """The shortest prefix code for words as frequent as ``counts`` (Huffman's)."""
+    leaves = len(counts)
+    heap = [(int(c), i) for i, c in enumerate(counts)]
+    heapq.heapify(heap)
+    weight, parent, side = [int(c) for c in counts], {}, {}
+    while len(heap) > 1:
+        low, high = heapq.heappop(heap), heapq.heappop(heap)
+        node = len(weight)
+        weight.append(low[0] + high[0])
+        for bit, (_, child) in enumerate((high, low)):
+            parent[child], side[child] = node, bit
+        heapq.heappush(heap, (weight[node], node))
+    zeros, ones = np.zeros(len(weight) - leaves), np.zeros(len(weight) - leaves)
+    for child, node in parent.items():
+        (ones if side[child] else zeros)[node - leaves] = weight[child]
+    nodes, bits, depth, length = [], [], [], []
+    for leaf in range(leaves):
+        path, at = [], leaf
+        while at in parent:
+            path.append((parent[at] - leaves, side[at]))
+            at = parent[at]
+        length.append(len(path))
+        depth += range(len(path))
+        nodes += [n for n, _ in reversed(path)]
+        bits += [b for _, b in reversed(path)]
+    lengths = np.array(length, dtype=np.int64)
+    return WordCodes(
+        np.cumsum(lengths) - lengths,
+        lengths,
+        np.array(nodes, dtype=np.int64),
+        np.array(bits, dtype=np.int64),
+        np.minimum(np.array(depth, dtype=np.int64), DEEPEST),
+        zeros,
+        ones,
+    )
+
+
+def contexts(numbers: np.ndarray) -> list[np.ndarray]:
+    """Hashes of the last word and of the last two, for each of the running words.
+
+    Every text closes with END, and nothing before it counts.
+    """
+    last = np.roll(numbers, 1)
+    before = np.where(last == END, END, np.roll(numbers, 2))
+    one = last.astype(np.uint64) + np.uint64(1)
+    return [mix(one), mix(one + (before.astype(np.uint64) + np.uint64(1)) * np.uint64(1 << 32))]
+
+
+def _slot(context: np.ndarray, node: np.ndarray, predictor: int) -> np.ndarray:
+    spread = (context ^ (node.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))) * np.uint64(0x9E3779B97F4A7C15)
+    low = sum(CONTEXT_SLOTS[:predictor])
+    return (spread >> np.uint64(64 - CONTEXT_SLOTS[predictor].bit_length() + 1)).astype(np.int64) + low
+
+
+def count_words(counts: np.ndarray, codes: WordCodes, numbers: np.ndarray) -> None:
+    """Add the bits of running words to ``counts``, a flat array of a 0 and a 1 count per counter."""
+    behind = contexts(numbers)
+    for a in range(0, len(numbers), _CHUNK):
+        at, length = codes.spread(numbers[a : a + _CHUNK])
+        nodes, bits = codes.nodes[at], codes.bits[at]
+        for i, context in enumerate(behind):
+            np.add.at(counts, _slot(np.repeat(context[a : a + _CHUNK], length), nodes, i) * 2 + bits, 1)
+
+
+@dataclass(frozen=True)
+class WordMixer:
+    """The trained model; its size does not depend on the corpus."""
+
+    codes: WordCodes
+    stretched: np.ndarray
+    levels: np.ndarray
+    weights: np.ndarray
+    refined: np.ndarray
+
+    def log10(self, numbers: np.ndarray) -> np.ndarray:
+        """log10 of each word number's probability after the words before it."""
+        out = np.zeros(len(numbers))
+        behind = contexts(numbers)
+        usual = stretch(self.codes.zeros, self.codes.ones)
+        for a in range(0, len(numbers), _CHUNK):
+            at, length = self.codes.spread(numbers[a : a + _CHUNK])
+            nodes = self.codes.nodes[at]
+            one, two = (_slot(np.repeat(c[a : a + _CHUNK], length), nodes, i) for i, c in enumerate(behind))
+            weights = self.weights[self.levels[two].astype(np.int64) * LEVELS + self.levels[one]]
+            z = weights[:, 0] * usual[nodes] + weights[:, 1] * self.stretched[one] + weights[:, 2] * self.stretched[two]
+            z += weights[:, 3]
+            p = (squash(z) + self.refined[self.codes.depth[at], cell(z)]) / 2
+            total = np.append(0, np.cumsum(np.log10(np.where(self.codes.bits[at], p, 1 - p))))
+            ends = np.cumsum(length)
+            out[a : a + _CHUNK] = total[ends] - total[ends - length]
+        return out
+
+
+def train_words(counts: np.ndarray, codes: WordCodes, runs: np.ndarray, seed: int = 5, batch: int = 4) -> WordMixer:
+    """Fit mixer and refinement on sampled runs of words, one row of word numbers each.
+
+    The first two numbers of a row only serve as context.  The counters have seen the
+    sample too, so each word is first taken out of them once.
+    """
+    zeros_ones = counts.reshape(-1, 2)
+    order = np.random.default_rng(seed).permutation(len(runs))
+
+    def batches() -> Iterator[tuple[np.ndarray, ...]]:
+        for a in range(0, len(order), batch):
+            rows = runs[order[a : a + batch]]
+            behind = [c.reshape(rows.shape)[:, 2:].ravel() for c in contexts(rows.ravel())]
+            at, length = codes.spread(rows[:, 2:].ravel())
+            nodes, bits = codes.nodes[at], codes.bits[at]
+            inputs, levels = np.ones((len(at), 4)), []
+            inputs[:, 0] = stretch(codes.zeros, codes.ones)[nodes]
+            for i, context in enumerate(behind):
+                seen = zeros_ones[_slot(np.repeat(context, length), nodes, i)]
+                seen[np.arange(len(bits)), bits] -= 1
+                seen = np.maximum(seen, 0)
+                inputs[:, i + 1] = stretch(seen[:, 0], seen[:, 1])
+                levels.append(level(seen.sum(axis=1)).astype(np.int64))
+            yield bits.astype(float), inputs, levels[1] * LEVELS + levels[0], codes.depth[at]
+
+    weights, refined = fit_mixer(batches(), 3, DEEPEST + 1, len(order) // batch // 3)
+    return WordMixer(
+        codes,
+        stretch(zeros_ones[:, 0], zeros_ones[:, 1]).astype(np.float16),
+        level(zeros_ones.sum(axis=1)),
+        weights,
+        refined,
+    )

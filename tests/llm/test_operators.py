@@ -20,6 +20,7 @@ from cohortflow.llm.surrogates import redraws, surrogate, with_surrogates
 from cohortflow.llm.toxicity import SPEC, fit, swap_table, toxicity_scores
 from cohortflow.llm.ngrams import Sample, indicator_rows
 from cohortflow.llm.url_rules import url_verdicts
+from cohortflow.llm.word_prediction import END, WORD_COUNTERS, count_words, train_words, word_codes
 from cohortflow.llm.words import SLAB_BYTES, word_hashes
 
 SCHEMA = "doc_id long, text string, lang string, source string, share string, row string, score string"
@@ -198,3 +199,15 @@ def test_nearest_codes_equal_brute_force(spark):
         found.setdefault(r.query_id, []).append((r.distance, r.neighbour_id))
     signs = values > 0
     assert found == {q: sorted((int((signs[q] != s).sum()), i) for i, s in enumerate(signs))[:5] for q in range(0, 300, 50)}
+
+
+def test_word_mixer_is_a_distribution_and_learns_order():
+    codes = word_codes(np.array([5, 400, 300, 300, 200, 1]))
+    rng = np.random.default_rng(3)
+    # Texts in which word 3 always follows word 2.
+    texts = np.concatenate([[*rng.permutation([0, 4, 5]), 2, 3, END] for _ in range(3000)])
+    counts = np.zeros(2 * WORD_COUNTERS, dtype=np.uint32)
+    count_words(counts, codes, texts)
+    mixer = train_words(counts.astype(np.float32), codes, texts.reshape(-1, 30))
+    chances = [10 ** mixer.log10(np.array([4, 2, word, END]))[2] for word in range(6)]
+    assert abs(sum(chances) - 1) < 1e-6 and chances[3] > 0.9
