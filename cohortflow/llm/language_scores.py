@@ -73,7 +73,7 @@ def _running_words(texts: DataFrame, codes: WordCodes, frequent: list[bytes], sh
         total = np.zeros(2 * WORD_COUNTERS, dtype=np.uint32)
         random = np.random.default_rng(TaskContext.get().partitionId())
         for whole in batches:
-            for batch in batches_by_bytes(whole, "text"):
+            for batch in batches_by_bytes(whole, "text", PART_BYTES):
                 words, offsets = word_hashes(batch.column("text"))
                 at = np.searchsorted(known[:-1], words)
                 numbers = np.insert(np.where(known[at] == words, number_of[at], RARE), offsets[1:], END)
@@ -105,6 +105,7 @@ def _running_words(texts: DataFrame, codes: WordCodes, frequent: list[bytes], sh
             runs = np.frombuffer(part.as_buffer(), np.int32).reshape(-1, RUN + 2)
         else:
             counts[begin : begin + CHUNK] = np.frombuffer(part.as_buffer(), np.float32)
+    del chunks
     return train_words(counts, codes, runs[np.lexsort(runs.T)].astype(np.int64))
 
 
@@ -182,6 +183,7 @@ def language_scores(documents: DataFrame, trains: Column, sample_words: int = 60
     share = min(sample_words, distinct) / max(distinct, 1)
     sample = learned.where(F.pmod(F.xxhash64("word"), F.lit(1 << 20)) < share * (1 << 20)).select("word").toArrow().sort_by("word")
     spelling = documents.sparkSession.sparkContext.broadcast(train(counts, sample["word"].to_pylist()))
+    del counts, chunks
     running = documents.sparkSession.sparkContext.broadcast(
         _running_words(documents.where(trains).select("text"), codes, frequent, min(1.0, sample_words / max(tokens, 1)))
     )

@@ -18,7 +18,7 @@ import numpy as np
 from .context_mixing import LEVELS, cell, fit_mixer, level, squash, stretch
 from .words import mix
 
-CONTEXT_SLOTS = (1 << 21, 1 << 22)
+CONTEXT_SLOTS = (1 << 20, 1 << 21)
 """Counters of the one-word and the two-word context: a fixed size, whatever the corpus."""
 
 RARE, END = 0, 1
@@ -89,15 +89,20 @@ def word_codes(counts: np.ndarray) -> WordCodes:
     )
 
 
-def contexts(numbers: np.ndarray) -> list[np.ndarray]:
-    """Hashes of the last word and of the last two, for each of the running words.
+def _triples(numbers: np.ndarray) -> np.ndarray:
+    """Each of the running words with the two before it, as one number that sorts by context.
 
     Every text closes with END, and nothing before it counts.
     """
     last = np.roll(numbers, 1)
     before = np.where(last == END, END, np.roll(numbers, 2))
-    one = last.astype(np.uint64) + np.uint64(1)
-    return [mix(one), mix(one + (before.astype(np.uint64) + np.uint64(1)) * np.uint64(1 << 32))]
+    return (last << 40) | (before << 20) | numbers
+
+
+def _parts(triples: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The words of ``triples``, and hashes of the last word and of the last two."""
+    contexts = [mix((triples >> 40).astype(np.uint64) + np.uint64(1)), mix((triples >> 20).astype(np.uint64))]
+    return triples & ((1 << 20) - 1), contexts
 
 
 def _slot(context: np.ndarray, node: np.ndarray, predictor: int) -> np.ndarray:
@@ -108,12 +113,14 @@ def _slot(context: np.ndarray, node: np.ndarray, predictor: int) -> np.ndarray:
 
 def count_words(counts: np.ndarray, codes: WordCodes, numbers: np.ndarray) -> None:
     """Add the bits of running words to ``counts``, a flat array of a 0 and a 1 count per counter."""
-    behind = contexts(numbers)
-    for a in range(0, len(numbers), _CHUNK):
-        at, length = codes.spread(numbers[a : a + _CHUNK])
+    triples, times = np.unique(_triples(numbers), return_counts=True)
+    for a in range(0, len(triples), _CHUNK):
+        words, contexts = _parts(triples[a : a + _CHUNK])
+        at, length = codes.spread(words)
         nodes, bits = codes.nodes[at], codes.bits[at]
-        for i, context in enumerate(behind):
-            np.add.at(counts, _slot(np.repeat(context[a : a + _CHUNK], length), nodes, i) * 2 + bits, 1)
+        added = np.repeat(times[a : a + _CHUNK].astype(counts.dtype), length)
+        for i, context in enumerate(contexts):
+            np.add.at(counts, _slot(np.repeat(context, length), nodes, i) * 2 + bits, added)
 
 
 @dataclass(frozen=True)
@@ -128,13 +135,14 @@ class WordMixer:
 
     def log10(self, numbers: np.ndarray) -> np.ndarray:
         """log10 of each word number's probability after the words before it."""
-        out = np.zeros(len(numbers))
-        behind = contexts(numbers)
+        triples, place = np.unique(_triples(numbers), return_inverse=True)
+        out = np.zeros(len(triples))
         usual = stretch(self.codes.zeros, self.codes.ones)
-        for a in range(0, len(numbers), _CHUNK):
-            at, length = self.codes.spread(numbers[a : a + _CHUNK])
+        for a in range(0, len(triples), _CHUNK):
+            words, contexts = _parts(triples[a : a + _CHUNK])
+            at, length = self.codes.spread(words)
             nodes = self.codes.nodes[at]
-            one, two = (_slot(np.repeat(c[a : a + _CHUNK], length), nodes, i) for i, c in enumerate(behind))
+            one, two = (_slot(np.repeat(c, length), nodes, i) for i, c in enumerate(contexts))
             weights = self.weights[self.levels[two].astype(np.int64) * LEVELS + self.levels[one]]
             z = weights[:, 0] * usual[nodes] + weights[:, 1] * self.stretched[one] + weights[:, 2] * self.stretched[two]
             z += weights[:, 3]
@@ -142,7 +150,7 @@ class WordMixer:
             total = np.append(0, np.cumsum(np.log10(np.where(self.codes.bits[at], p, 1 - p))))
             ends = np.cumsum(length)
             out[a : a + _CHUNK] = total[ends] - total[ends - length]
-        return out
+        return out[place]
 
 
 def train_words(counts: np.ndarray, codes: WordCodes, runs: np.ndarray, seed: int = 5, batch: int = 4) -> WordMixer:
@@ -157,12 +165,12 @@ def train_words(counts: np.ndarray, codes: WordCodes, runs: np.ndarray, seed: in
     def batches() -> Iterator[tuple[np.ndarray, ...]]:
         for a in range(0, len(order), batch):
             rows = runs[order[a : a + batch]]
-            behind = [c.reshape(rows.shape)[:, 2:].ravel() for c in contexts(rows.ravel())]
-            at, length = codes.spread(rows[:, 2:].ravel())
+            words, contexts = _parts(_triples(rows.ravel()).reshape(rows.shape)[:, 2:].ravel())
+            at, length = codes.spread(words)
             nodes, bits = codes.nodes[at], codes.bits[at]
             inputs, levels = np.ones((len(at), 4)), []
             inputs[:, 0] = stretch(codes.zeros, codes.ones)[nodes]
-            for i, context in enumerate(behind):
+            for i, context in enumerate(contexts):
                 seen = zeros_ones[_slot(np.repeat(context, length), nodes, i)]
                 seen[np.arange(len(bits)), bits] -= 1
                 seen = np.maximum(seen, 0)
