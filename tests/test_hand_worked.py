@@ -1,8 +1,12 @@
 """Small jobs against rows worked out by hand; all rows are made up for the tests."""
 
+from datetime import datetime
+from decimal import Decimal
+
 from cohortflow import schemas
 from cohortflow.operators.course import calendar, clinical_course, daily_census
 from cohortflow.operators.identity import mapping_crosswalk
+from cohortflow.operators.profiling import unmapped_lab_codes, unmapped_med_codes
 from cohortflow.operators.summary import demographics_standardized
 from cohortflow.sinks.csv_lines import WITH_AND_WITHOUT_SITEID, csv_lines
 
@@ -47,3 +51,25 @@ def test_mapping_lines_start_with_a_header_and_end_with_an_empty_line(spark):
     mapping = spark.createDataFrame([("S", 10, 7), ("S", 2, 8)], schemas.PATIENT_MAPPING)
     lines = csv_lines(mapping, "patient_mapping", WITH_AND_WITHOUT_SITEID).where("with_siteid = 1").orderBy("i")
     assert [r.line for r in lines.collect()] == ["siteid,patient_num,study_num", "S,2,8", "S,10,7", ""]
+
+
+def test_codes_missing_from_the_maps_are_reported_with_their_volume(spark):
+    early, late = datetime(2019, 5, 1), datetime(2021, 2, 3, 4, 5)
+    rows = [
+        (1, "LAB:NEW", late, Decimal(7)),
+        (1, "LAB:NEW", late, Decimal(7)),  # repeated rows count
+        (2, "LAB:NEW", early, None),
+        (3, "LAB:NEW", early, Decimal(1)),  # not in the cohort
+        (1, "LAB:OLD", early, Decimal(1)),
+        (1, "lab:NEW", early, Decimal(1)),
+        (2, "RXNORM:9", late, None),
+        (2, "RXNORM:1", late, None),
+        (2, "OTHER:9", late, None),
+        (2, None, late, None),
+    ]
+    facts = spark.createDataFrame(rows, "patient_num long, concept_cd string, start_date timestamp_ntz, nval_num decimal(18,5)")
+    cohort = spark.createDataFrame([(1,), (2,), (2,)], "patient_num long")
+    labs = spark.createDataFrame([("LAB:OLD",), (None,)], "local_lab_code string")
+    meds = spark.createDataFrame([("RXNORM:1",), (None,)], "local_med_code string")
+    assert list(map(tuple, unmapped_lab_codes(facts, cohort, labs).collect())) == [("LAB:NEW", 3, 2, 2, early, late)]
+    assert list(map(tuple, unmapped_med_codes(facts, cohort, meds).collect())) == [("RXNORM:9", "RXNORM", 1, 1, late, late)]
