@@ -14,16 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.sizing import broadcast_if_small
+from .given_names import GIVEN_NAMES, WORD_NAMES
 from .tables import fresh_name, keep
 
-GIVEN_NAMES = {
-    ("female", "latin"): ("Alice", "Barbara", "Catherine", "Charlotte", "Claudia", "Elisabeth", "Emily", "Isabella", "Jennifer", "Jessica", "Katharina", "Margaret", "Monica", "Patricia", "Rebecca", "Susanne", "Valentina", "Victoria"),
-    ("male", "latin"): ("Alexander", "Anthony", "Benjamin", "Charles", "Christopher", "Edward", "Fernando", "Frederic", "Gregory", "Jonathan", "Leonardo", "Matthew", "Michael", "Nicholas", "Patrick", "Richard", "Sebastian", "William"),
-    ("female", "cyrillic"): ("Анастасия", "Екатерина", "Елизавета", "Людмила", "Маргарита", "Наталья", "Светлана", "Татьяна"),
-    ("male", "cyrillic"): ("Александр", "Владимир", "Дмитрий", "Константин", "Николай", "Сергей", "Станислав", "Тимофей"),
-}
-"""Given names by gender and script; a name is replaced by another of its own list."""
-
 SURNAME_PARTS = {
     "latin": ("ba", "cor", "den", "fal", "gar", "hol", "kel", "lan", "mor", "nis", "pel", "ros", "sel", "tor", "ver", "win"),
     "cyrillic": ("бар", "вол", "гор", "дем", "зор", "кал", "лаз", "мир", "нов", "пол", "рог", "сав", "тар", "фед", "хар", "шел"),
@@ -33,18 +26,56 @@ SURNAME_PARTS = {
 REDRAW_ROW_LIMIT = 200_000
 """Lists of redrawn entities above this many rows are joined by shuffle."""
 
+ROUNDS = 50
+"""Surrogates of the entity's own length are tried so often; later ones are longer."""
+
 EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 TOKEN = r"(?<![0-9A-Za-z])[0-9A-Fa-f]{32,}+(?![0-9A-Za-z])"
-SECRET = r"""(?<=(?:token|secret|api_key|password)[ ]{0,1}[=:][ ]{0,1}["'])[^"'\s]{8,}+(?=["'])"""
+SECRET = r"""(?<=["'])(?<=(?:token|secret|api_key|password)[ ]{0,1}[=:][ ]{0,1}["'])[^"'\s]{8,}+(?=["'])"""
 ADDRESS = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)"
-CARD = r"(?<![\d+.-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?!\d)"
+CARD_FORM = r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})"
+CARD = rf"(?<![\d+.-]){CARD_FORM}(?!\d)"
 IDENTITY = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
+# National numbers start with 0 (or 8 in Russia),
+# or have the groups that are usual in North America or Spain.
 PHONE = (
-    r"(?<![\d+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,4}(?:[ .-]?\d{2,4}){1,4}"
-    r"|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\d)"
+    r"(?=[+(\d])(?<![\d+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,4}(?:[ .-]?\d{2,4}){1,4}"
+    r"|\(\d{3}\) ?\d{3}[ .-]\d{4}|(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}"
+    r"|(?<!\d[.,-])(?:0[1-9](?:[ .-]?\d\d){4}|0[1-9]\d{9}|\(?(?=(?:[ ()/-]{0,3}\d){9})0\d{2,4}\)?(?: ?[/-] ?| )\d{3,8}(?:[ -]\d{2,5}){0,2}"
+    r"|8[ -]?\(?\d{3}\)?[ -]\d{3}[ -]\d\d[ -]?\d\d|[6-9]\d\d(?:[ -]\d{3}){2}|[6-9]\d\d(?:[ -]\d\d){3}|9\d[ -]\d{3}(?:[ -]\d\d){2}))(?![\d]|[.,-]\d)"
 )
-_GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
-PERSON = rf"(?<!\p{{L}})(?:{_GIVEN})(?: \p{{Lu}}\p{{Ll}}++)?+(?!\p{{L}})"
+
+TITLES = (
+    "Mr Mrs Ms Mx Miss Mister Sir Madam Dr Prof Professor Herr Herrn Frau Monsieur Madame Mademoiselle Mme Mlle"
+    " Señor Señora Señorita Sr Sra Srta Don Doña Signor Signora Господин Госпожа"
+    " monsieur madame señor señora don doña господин госпожа"
+).split()
+FIELDS = "Surname Nom Prénom Nombre Apellido Apellidos Vorname Nachname Имя Фамилия".split()
+
+
+def _any_of(words: list[str]) -> str:
+    """A pattern of all ``words`` that looks at each letter of a text once."""
+    tails: dict[str, list[str]] = {}
+    for word in words:
+        if word:
+            tails.setdefault(word[0], []).append(word[1:])
+    branches = "|".join(first + (_any_of(rest) if any(rest) else "") for first, rest in tails.items())
+    return f"(?:{branches}){'?' if '' in words else ''}"
+
+
+_ALL_GIVEN = [name for names in GIVEN_NAMES.values() for name in names]
+_GIVEN = _any_of(_ALL_GIVEN)
+_SURE = _any_of([name for name in _ALL_GIVEN if name not in WORD_NAMES])
+_TITLE = _any_of(TITLES)
+_FAMILY = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}++(?:\p{Lu}\p{Ll}++)?+(?:-\p{Lu}\p{Ll}++)*+"
+_LAST = rf"(?: \p{{Lu}}\.)*+(?: (?:von|van|zu|de|der|den|del|della|di|du|da|la|le|dos)){{0,3}} {_FAMILY}"
+_FIELD = rf"(?:{_any_of(FIELDS)}|(?:(?<!\p{{L}} )|(?<=(?:Full|First|Last|Family|Given) ))Name)"
+PERSON = (
+    rf"(?<!\p{{L}})(?:(?=\p{{Lu}})(?:{_SURE}(?!\p{{L}})(?: {_GIVEN}(?!\p{{L}}))?+(?:{_LAST})?+|{_any_of(list(WORD_NAMES))}{_LAST}"
+    rf"|{_FIELD}: {_FAMILY}(?: {_FAMILY}){{0,2}}+)|(?:{_TITLE}\.?|M\.){_LAST}(?: {_FAMILY})?+)(?!\p{{L}})"
+)
+"""A given name with or without a surname, or any name behind a title or in a name field."""
+
 ENTITY = "|".join((EMAIL, TOKEN, SECRET, ADDRESS, CARD, IDENTITY, PHONE, PERSON))
 
 
@@ -105,74 +136,110 @@ def _card(value: Column, noise: Column) -> Column:
     return _let(_redrawn(value, noise), checked)
 
 
-def _person(value: Column, attempt: Column, key: str) -> Column:
-    """Another given name of the same gender and script, and a made-up surname.
-
-    Given name and surname are replaced separately, so a person who is later called by
-    the given name alone keeps it.
-    """
-    given = F.substring_index(value, " ", 1)
-    result = value
+def _given(name: Column, key: str) -> Column:
+    """Another given name of the same gender and script; NULL if ``name`` is none."""
+    others = []
     for (gender, script), names in GIVEN_NAMES.items():
         turn = F.lit(1) + F.pmod(F.xxhash64(F.lit(key), F.lit(gender), F.lit(script)), F.lit(len(names) - 1))
-        listed = F.array(*map(F.lit, names))
-        other = F.get(listed, ((F.array_position(listed, given) - 1 + turn) % len(names)).cast("int"))
-        parts = F.array(*map(F.lit, SURNAME_PARTS[script]))
+        listed = F.split(F.lit(" ".join(names)), " ")
+        at = F.array_position(listed, name)
+        others.append(F.when(at > 0, F.get(listed, ((at - 1 + turn) % len(names)).cast("int"))))
+    return F.coalesce(*others)
 
-        def surname(noise: Column) -> Column:
-            return F.concat(F.lit(" "), F.initcap(F.concat(*[F.get(parts, _number(noise, 1 + 3 * i, 1).cast("int")) for i in range(5)])))
 
-        family = F.substring_index(value, " ", -1)
-        last = F.when(F.contains(value, F.lit(" ")), _let(_noise(family, attempt, key), surname)).otherwise("")
-        result = F.when(F.array_contains(listed, given), F.concat(other, last)).otherwise(result)
-    return result
+def _surname(value: Column, noise: Column, longer: Column) -> Column:
+    def made(script: str) -> Column:
+        parts = F.array(*map(F.lit, SURNAME_PARTS[script]))
+        syllables = [F.get(parts, _number(noise, 1 + 3 * i, 1).cast("int")) for i in range(29)]
+        return F.initcap(F.when(longer, F.concat(*syllables)).otherwise(F.concat(*syllables[:5])))
+
+    return F.concat(F.lit(" "), F.when(F.rlike(value, F.lit(r"\p{IsCyrillic}")), made("cyrillic")).otherwise(made("latin")))
 
 
 def surrogate(entity: Column, attempt: Column, key: str) -> Column:
-    """The replacement of one entity; each ``attempt`` gives another."""
+    """The replacement of one entity other than a whole name; each ``attempt`` gives another.
+
+    A surname is marked by a blank before it.  After ``ROUNDS`` attempts the replacement
+    is longer than any entity of its form and has 90 or more random bits, so it is free
+    even where every value of the form occurs.
+    """
+    longer = attempt > ROUNDS
 
     def typed(noise: Column) -> Column:
+        more = F.when(longer, F.substring(noise, 65, 32)).otherwise("")
         mail = F.concat(
             _redrawn(F.substring_index(entity, "@", 1), noise, "any"),
             F.lit("@mail"),
             F.substring(noise, 101, 8),
+            more,
             F.lit(".example.org"),
         )
-        # 240 to 254 are reserved, so no such address belongs to anyone.
-        network = F.concat_ws(
-            ".", (F.lit(240) + _number(noise, 1, 4) % 15), *[_number(noise, 5 + 2 * i, 2) for i in range(3)]
+        # 240 to 254 and 2001:db8 are reserved, so no such address belongs to anyone.
+        network = F.when(
+            longer, F.concat_ws(":", F.lit("2001:db8"), *[F.substring(noise, 1 + 4 * i, 4) for i in range(6)])
+        ).otherwise(
+            F.concat_ws(".", (F.lit(240) + _number(noise, 1, 4) % 15), *[_number(noise, 5 + 2 * i, 2) for i in range(3)])
         )
-        country = F.regexp_extract(entity, r"^(\+\d{1,3})[ .(-]", 1)
-        phone = F.concat(country, _redrawn(F.substring(entity, F.length(country) + 1, F.length(entity)), noise))
+        start = F.regexp_extract(entity, r"^(\+\d{1,3}(?=[ .(-])|\(?0)", 1)
+        phone = F.concat(start, _redrawn(F.substring(entity, F.length(start) + 1, F.length(entity)), noise))
+        digits = F.translate(more, "abcdef", "205846")
         return (
-            F.when(F.contains(entity, F.lit("@")) & _is(entity, EMAIL), mail)
-            .when(_is(entity, r"[0-9A-Fa-f]{32,}"), _hex_redrawn(entity, noise))
+            F.when(F.startswith(entity, F.lit(" ")), _surname(entity, noise, longer))
+            .when(F.contains(entity, F.lit("@")) & _is(entity, EMAIL), mail)
+            .when(_is(entity, r"[0-9A-Fa-f]{32,}"), _hex_redrawn(F.concat(entity, F.translate(more, "abcdef", "000000")), noise))
             .when(_is(entity, r"\d{1,3}(?:\.\d{1,3}){3}"), network)
-            .when(_is(entity, r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}"), _card(entity, noise))
-            .when(_is(entity, r"[+(\d][\d ().-]+"), phone)
-            .when(_is(entity, PERSON), _person(entity, attempt, key))
-            .otherwise(_redrawn(entity, noise, "any"))
+            .when(_is(entity, CARD_FORM), F.concat(_card(entity, noise), digits))
+            .when(_is(entity, r"[+(\d][\d ()./-]+"), F.concat(phone, digits))
+            .otherwise(F.concat(_redrawn(entity, noise, "any"), more))
         )
 
     return _let(_noise(F.lower(entity), attempt, key), typed)
 
 
+def _is_surname(word: Column) -> Column:
+    return _is(word, rf"(?!(?:{_GIVEN}|{_TITLE})$){_FAMILY}")
+
+
+def _surnames(entity: Column) -> Column:
+    """The surnames in a person's name; none for other entities."""
+    return F.when(_is(entity, PERSON), F.filter(F.split(entity, " "), _is_surname)).otherwise(F.array().cast("array<string>"))
+
+
 def entities(text: Column) -> Column:
-    """All entities in a text, in order."""
-    return F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))
+    """found, all entities in a text in order; surnames, those among them; and the pattern.
+
+    A surname that stands in some person's name is also found where it stands alone.
+    """
+
+    def again(surnames: Column) -> Column:
+        alone = F.concat(F.lit(ENTITY + r"|(?<!\p{L})(?:"), F.array_join(surnames, "|"), F.lit(r")(?!\p{L})"))
+        pattern = F.when(F.size(surnames) > 0, alone).otherwise(ENTITY)
+        return _let(pattern, lambda p: F.struct(F.regexp_extract_all(text, p, F.lit(0)).alias("found"), surnames.alias("surnames"), p.alias("pattern")))
+
+    def checked(found: Column) -> Column:
+        surnames = F.array_distinct(F.flatten(F.transform(found, _surnames)))
+        once = F.struct(found.alias("found"), F.array().cast("array<string>").alias("surnames"), F.lit(ENTITY).alias("pattern"))
+        return _let(surnames, lambda s: F.when(F.size(s) > 0, again(s)).otherwise(once))
 
+    return _let(F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0)), checked)
 
-def redraws(found: DataFrame, key: str, most: int = 50) -> DataFrame:
+
+def _drawn_entities(inside: Column) -> Column:
+    """The entities of a text that have surrogates of their own: surnames instead of whole names."""
+    others = F.filter(inside["found"], lambda e: ~_is(e, PERSON) & ~F.array_contains(inside["surnames"], e))
+    return F.array_distinct(F.concat(others, F.transform(inside["surnames"], lambda s: F.concat(F.lit(" "), s))))
+
+
+def redraws(found: DataFrame, key: str, most: int = ROUNDS) -> DataFrame:
     """folded and attempt for those entities whose first surrogate is not free.
 
     ``found`` has the column entity.  Entities that differ in case only count as one.
     Of several entities with one surrogate the first in order keeps it; the others, and
     those whose surrogate occurs in the corpus as a real entity, are drawn anew until no
-    two coincide.  Given names that stand alone are left out: each has one counterpart.
+    two coincide.
     """
-    alone = _is(F.col("entity"), _GIVEN)
     real = keep(
-        found.where(~alone).groupBy("entity").agg(F.count(F.lit(1)).alias("n"))
+        found.groupBy("entity").agg(F.count(F.lit(1)).alias("n"))
         .groupBy(F.lower("entity").alias("folded")).agg(F.min("entity").alias("entity")),
         "entities",
     )
@@ -204,11 +271,11 @@ def with_surrogates(documents: DataFrame, key: str, count: str = "n_replaced") -
     NULL texts stay NULL.  ``key`` must be secret: whoever has it can test guesses.
     """
     text_key, attempts = fresh_name(documents, "text_key"), fresh_name(documents, "attempts")
+    # Texts without entities are left out on reading: a filter here would search all texts twice.
     holders = keep(
-        documents.select(F.xxhash64("text").alias(text_key), F.array_distinct(entities(F.col("text"))).alias("found"))
-        .where(F.size("found") > 0),
+        documents.select(F.xxhash64("text").alias(text_key), _let(entities(F.col("text")), _drawn_entities).alias("found")),
         "texts-with-entities",
-    )
+    ).where(F.size("found") > 0)
     each = holders.select(text_key, F.explode("found").alias("entity"))
     anew = redraws(each, key)
     affected = (
@@ -224,26 +291,28 @@ def with_surrogates(documents: DataFrame, key: str, count: str = "n_replaced") -
         broadcast_if_small(affected, REDRAW_ROW_LIMIT), text_key, "left"
     )
 
-    def replaced(found: Column) -> Column:
-        gaps = F.split("text", ENTITY)
+    def drawn(entity: Column) -> Column:
+        return surrogate(entity, F.coalesce(F.try_element_at(attempts, F.lower(entity)), F.lit(0)), key)
+
+    def renamed(word: Column) -> Column:
+        surname = F.ltrim(_let(F.concat(F.lit(" "), word), drawn))
+        return F.coalesce(_given(word, key), F.when(_is_surname(word), surname), word)
+
+    def replaced(inside: Column) -> Column:
+        found = inside["found"]
+
+        def other(entity: Column) -> Column:
+            is_name = F.array_contains(inside["surnames"], entity) | _is(entity, PERSON)
+            return F.when(is_name, F.array_join(F.transform(F.split(entity, " "), renamed), " ")).otherwise(drawn(entity))
 
         def joined(gap: Column) -> Column:
             return F.concat(
                 F.get(gap, F.lit(0)),
-                F.array_join(
-                    F.transform(
-                        found,
-                        lambda e, i: F.concat(
-                            surrogate(e, F.coalesce(F.try_element_at(attempts, F.lower(e)), F.lit(0)), key),
-                            F.get(gap, i + 1),
-                        ),
-                    ),
-                    "",
-                ),
+                F.array_join(F.transform(found, lambda e, i: F.concat(other(e), F.get(gap, i + 1))), ""),
             )
 
         return F.struct(
-            F.when(F.size(found) > 0, _let(gaps, joined)).otherwise(F.col("text")).alias("text"),
+            F.when(F.size(found) > 0, _let(F.split("text", inside["pattern"]), joined)).otherwise(F.col("text")).alias("text"),
             F.greatest(F.size(found), F.lit(0)).alias("n"),
         )
 

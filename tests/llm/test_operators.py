@@ -134,6 +134,25 @@ def test_surrogates_keep_form_and_identity(spark, docs, empty):
     assert with_surrogates(empty, "k").count() == 0
 
 
+def test_names_and_numbers_of_many_forms_are_hidden(spark):
+    # Made-up persons and numbers.
+    texts = [
+        ("John Smith wrote. Later Ms Miller met Charlotte Miller and Smith.", ["John", "Smith", "Miller", "Charlotte"]),
+        ("Herr Xaver Huber, Name: Quirin Obermoser", ["Xaver", "Huber", "Quirin", "Obermoser"]),
+        ("Tel. 06 12 34 56 78, 030 1234567, 612 345 678 or +49 30 1234567", ["06 12 34", "1234567", "345 678"]),
+        ("Card 3782 822463 10005.", ["822463"]),
+    ]
+    kept = ["Will you mark the 1200 300 pages of 12.05.2021?", "In May the General Public", "Roman law"]
+    rows = [(i, t) for i, t in enumerate([t for t, _ in texts] + kept)]
+    out = [r.text for r in with_surrogates(spark.createDataFrame(rows, "doc_id int, text string"), "k").orderBy("doc_id").collect()]
+    for text, (_, hidden) in zip(out, texts):
+        assert not [h for h in hidden if h in text], text
+    assert out[len(texts):] == kept
+    words = out[0].replace(".", "").split()
+    # One person keeps one surname, with and without given name or title.
+    assert words[1] == words[-1] and words[5] == words[8] and words[4] == "Ms"
+
+
 def test_colliding_surrogates_are_drawn_anew(spark):
     # Enough made-up addresses that some first surrogates coincide.
     found = spark.range(60_000).select(F.concat_ws(".", F.lit(11), *[F.pmod(F.shiftright("id", 8 * i), F.lit(256)) for i in range(3)]).alias("entity"))
