@@ -10,6 +10,8 @@ anew until all differ.
 
 from __future__ import annotations
 
+from itertools import chain, count as count_from
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,10 +38,10 @@ ADDRESS = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1
 CARD_FORM = r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})"
 CARD = rf"(?<![\d+.-]){CARD_FORM}(?!\d)"
 IDENTITY = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
-# National numbers start with 0 (or 8 in Russia),
+# International numbers have 7 to 15 digits; national ones start with 0 (or 8 in Russia),
 # or have the groups that are usual in North America or Spain.
 PHONE = (
-    r"(?=[+(\d])(?<![\d+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,4}(?:[ .-]?\d{2,4}){1,4}"
+    r"(?=[+(\d])(?<![\d+])(?:\+(?=(?:[ .()-]{0,3}\d){7})(?!(?:[ .()-]{0,3}\d){16})\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,4}(?:[ .-]?\d{2,4}){1,4}"
     r"|\(\d{3}\) ?\d{3}[ .-]\d{4}|(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}"
     r"|(?<!\d[.,-])(?:0[1-9](?:[ .-]?\d\d){4}|0[1-9]\d{9}|\(?(?=(?:[ ()/-]{0,3}\d){9})0\d{2,4}\)?(?: ?[/-] ?| )\d{3,8}(?:[ -]\d{2,5}){0,2}"
     r"|8[ -]?\(?\d{3}\)?[ -]\d{3}[ -]\d\d[ -]?\d\d|[6-9]\d\d(?:[ -]\d{3}){2}|[6-9]\d\d(?:[ -]\d\d){3}|9\d[ -]\d{3}(?:[ -]\d\d){2}))(?![\d]|[.,-]\d)"
@@ -236,7 +238,7 @@ def redraws(found: DataFrame, key: str, most: int = ROUNDS) -> DataFrame:
     ``found`` has the column entity.  Entities that differ in case only count as one.
     Of several entities with one surrogate the first in order keeps it; the others, and
     those whose surrogate occurs in the corpus as a real entity, are drawn anew until no
-    two coincide.
+    two coincide: ``most`` times in their own length, then longer.
     """
     real = keep(
         found.groupBy("entity").agg(F.count(F.lit(1)).alias("n"))
@@ -249,7 +251,7 @@ def redraws(found: DataFrame, key: str, most: int = ROUNDS) -> DataFrame:
         return rows.select("folded", "entity", value.alias("value"), F.lit(attempt).alias("attempt"))
 
     current = keep(drawn(real, 0), "surrogates")
-    for attempt in range(1, most + 1):
+    for attempt in chain(range(1, most + 1), count_from(ROUNDS + 1)):
         owners = current.groupBy("value").agg(
             F.min(F.struct("attempt", "folded")).alias("owner"), F.count(F.lit(1)).alias("n")
         )

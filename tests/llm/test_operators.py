@@ -142,7 +142,7 @@ def test_names_and_numbers_of_many_forms_are_hidden(spark):
         ("Tel. 06 12 34 56 78, 030 1234567, 612 345 678 or +49 30 1234567", ["06 12 34", "1234567", "345 678"]),
         ("Card 3782 822463 10005.", ["822463"]),
     ]
-    kept = ["Will you mark the 1200 300 pages of 12.05.2021?", "In May the General Public", "Roman law"]
+    kept = ["Will you mark the 1200 300 pages of 12.05.2021?", "In May the General Public read +1000 pages", "Roman law"]
     rows = [(i, t) for i, t in enumerate([t for t, _ in texts] + kept)]
     out = [r.text for r in with_surrogates(spark.createDataFrame(rows, "doc_id int, text string"), "k").orderBy("doc_id").collect()]
     for text, (_, hidden) in zip(out, texts):
@@ -161,6 +161,14 @@ def test_colliding_surrogates_are_drawn_anew(spark):
     assert again.count() > 0 and drawn.distinct().count() == 60_000
 
 
+def test_surrogates_differ_even_where_a_form_has_no_free_values(spark):
+    # Made-up numbers: every value of this form occurs, so none is free.
+    found = spark.range(10_000).select(F.format_string("+%04d", "id").alias("entity"))
+    again = redraws(found, "k", most=2).withColumnRenamed("folded", "entity")
+    drawn = found.join(again, "entity", "left").select(surrogate(F.col("entity"), F.coalesce("attempt", F.lit(0)), "k").alias("v"))
+    assert drawn.distinct().count() == 10_000 and drawn.join(found, drawn.v == found.entity).count() == 0
+
+
 def test_measures_and_host_rates(spark, docs, empty):
     for r in text_measures(docs.where("doc_id is not null")).collect():
         words = (next(x[1] for x in ROWS if x[0] == r.doc_id) or "").split()
