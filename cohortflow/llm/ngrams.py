@@ -202,7 +202,9 @@ def labelled_sample(
                 )
 
     # At most max_rows ids and labels: small enough to send to every task.
+    # An id that many rows share gives one text, so the sample stays as small.
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    texts = texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
     table = texts.mapInArrow(extract, "label int, grams binary, swapped binary").toArrow()
     rows = [np.frombuffer(g, np.uint64) for g in table["grams"].to_pylist()]
     swapped = [np.frombuffer(g, np.uint64) if g else r for g, r in zip(table["swapped"].to_pylist(), rows)]

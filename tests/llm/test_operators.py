@@ -18,7 +18,7 @@ from cohortflow.llm.packing import packed
 from cohortflow.llm.quality import quality_scores
 from cohortflow.llm.surrogates import redraws, surrogate, with_surrogates
 from cohortflow.llm.toxicity import SPEC, fit, swap_table, toxicity_scores
-from cohortflow.llm.ngrams import Sample, indicator_rows
+from cohortflow.llm.ngrams import Sample, indicator_rows, labelled_sample
 from cohortflow.llm.url_rules import url_verdicts
 from cohortflow.llm.word_prediction import END, WORD_COUNTERS, count_words, train_words, word_codes
 from cohortflow.llm.words import SLAB_BYTES, word_hashes
@@ -78,6 +78,13 @@ def test_classifiers_score_every_row(spark, docs, empty):
     assert toxicity_scores(empty, labels).count() == 0
 
 
+def test_a_repeated_id_is_learned_once(spark):
+    # Made-up texts; one id holds most rows.
+    rows = [(1, f"text number {i}") for i in range(50)] + [(2, "another text"), (3, None)]
+    labels = spark.createDataFrame([(1, 0), (2, 1), (3, 1)], "doc_id long, label int")
+    assert len(labelled_sample(spark.createDataFrame(rows, "doc_id long, text string"), labels, SPEC, 10).rows) == 3
+
+
 def test_naming_a_group_loses_its_weight():
     # Made-up sentences: one group is named mostly in abusive ones.
     texts = [f"muslim idiot {i}" for i in range(30)] + [f"christian idiot {i}" for i in range(3)]
