@@ -1,10 +1,10 @@
-"""Find texts that share most of their word shingles, with a MinHash LSH forest.
+"""Find texts that share most of their word shingles, by banded minimum hashes.
 
-Texts with equal shingle sets form one class and take part once.  Each class has one
-label of minimum hashes in every tree; classes that agree on the first hashes of a label
-lie under one node of the tree's sorted trie and are compared.  The matched prefix is
-shortened until pairs just at the threshold meet in some tree with the target recall.
-Compared sets are complete, so every link that is reported holds.
+Texts with equal shingle sets form one class and take part once.  Each class has one key
+per band, made of a fixed number of minimum hashes; classes with an equal key in some band
+are compared.  The number of hashes is the largest at which pairs just at the threshold
+meet in some band with the target recall.  Compared sets are complete, so every link that
+is reported holds.
 """
 
 from __future__ import annotations
