@@ -19,6 +19,7 @@ from .surrogates import with_surrogates
 from .tables import in_fold, read
 from .toxicity import toxicity_scores
 from .url_rules import url_verdicts
+from .vector_duplicates import near_duplicate_vectors
 
 URL_RULES = (
     ("com", "/", "allow"),
@@ -125,3 +126,8 @@ def nearest_codes(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest sign codes, among all vectors, of every fiftieth vector."""
     codes = sign_codes(read(spark, folder, "embeddings"), "vec_id", "embedding")
     return nearest(codes, F.col("id") % 50 == 0)
+
+
+def link_similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and component of every vector among those of its label: cosine 0.98."""
+    return near_duplicate_vectors(read(spark, folder, "embeddings"))
