@@ -8,6 +8,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .alignment import token_alignment
 from .host_rules import host_verdicts
 from .language_scores import language_scores
 from .mixture import mixed
@@ -15,6 +16,7 @@ from .near_duplicates import near_duplicates
 from .nearest_codes import nearest, sign_codes
 from .packing import packed
 from .quality import quality_scores
+from .spelling import spelling_variants
 from .surrogates import with_surrogates
 from .tables import in_fold, read
 from .toxicity import toxicity_scores
@@ -91,9 +93,9 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     return mixed(documents, source_levels()).select("doc_id", "domain", "lang", "source", "n_tokens", "epoch")
 
 
-def tokenizer_path() -> str:
-    """The tokenizer of the packed sequences, in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
+    """A tokenizer file, by default that of the packed sequences, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,3 +133,14 @@ def nearest_codes(spark: SparkSession, folder: str) -> DataFrame:
 def link_similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and component of every vector among those of its label: cosine 0.98."""
     return near_duplicate_vectors(read(spark, folder, "embeddings"))
+
+
+def align_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece-wise tokenizer match in every document."""
+    paths = tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
+    return token_alignment(read(spark, folder, "documents"), *paths)
+
+
+def group_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """The words of all documents, each with its more frequent spelling one edit away."""
+    return spelling_variants(read(spark, folder, "documents"))
