@@ -29,11 +29,13 @@ EDGE_LIMIT = 500_000
 
 def corpus_words(documents: DataFrame, drop_every: int, min_length: int, min_count: int) -> DataFrame:
     """word and n (its occurrences) of the frequent words of all documents."""
-    runs = documents.select("doc_id", F.explode(F.regexp_extract_all("text", F.lit(LETTERS), F.lit(0))).alias("run"))
-    word = F.when(F.col("run").rlike("[A-Z]"), F.translate("run", UPPER, LOWER)).otherwise(F.col("run"))
-    words = runs.select("doc_id", word.alias("word"))
+    salt = F.concat(F.col("doc_id").cast("string"), F.lit(":")).alias("salt")
+    runs = documents.select(salt, F.explode(F.regexp_extract_all("text", F.lit(LETTERS), F.lit(0))).alias("run"))
+    # Most runs are in lower case already, which is quicker to see than to translate.
+    word = F.when(F.lower("run") == F.col("run"), F.col("run")).otherwise(F.translate("run", UPPER, LOWER))
+    words = runs.select("salt", word.alias("word"))
     if drop_every:
-        code = F.crc32(F.concat(F.col("doc_id").cast("string"), F.lit(":"), F.col("word")))
+        code = F.crc32(F.concat("salt", "word"))
         place = (F.col("code") % F.length("word")).cast("int")
         before = F.substring(F.col("word"), F.lit(1), place)
         after = F.substring(F.col("word"), place + 2, F.length("word"))
@@ -130,7 +132,8 @@ def near_words(words: DataFrame) -> DataFrame:
 
     # The words are few bytes but much work: spread them over all tasks.
     tasks = 4 * words.sparkSession.sparkContext.defaultParallelism
-    frontier = words.repartition(tasks, "word").select("word", F.lit(0).alias("position"), root.alias("node"), F.lit(0).alias("edits"))
+    start = words.repartition(tasks, "word").select("word", F.lit(0).alias("position"), root.alias("node"), F.lit(0).alias("edits"))
+    frontier = keep(start, "trie-frontier")
     # The root has at most one edge for each letter, so these always fit a broadcast.
     open_edges = F.broadcast(lookup.where(F.col("node") == root))
     found = []

@@ -27,8 +27,8 @@ SAMPLE_ROWS, SAMPLE_BYTES = 20_000, 64 << 20
 CELL_ROWS = 32
 """Vectors of the largest label that an average cell should hold."""
 
-SHARD_BYTES = 32 << 20
-"""Vectors, as doubles, that one comparing task holds of each block."""
+SHARD_BYTES, SHARD_ROWS = 32 << 20, 1_000
+"""Vectors, as doubles, that one comparing task holds of each block, and their least number."""
 
 ROW_LIMIT = 2_000_000
 
@@ -252,7 +252,7 @@ def near_duplicate_vectors(
         sample, _ = unit_vectors(some.limit(2 * wanted).toArrow()["vector"].combine_chunks())
         if not len(sample):
             sample, _ = unit_vectors(firsts.select("vector").limit(wanted).toArrow()["vector"].combine_chunks())
-        shard_rows = max(1_000, SHARD_BYTES // (8 * longest))
+        shard_rows = max(SHARD_ROWS, SHARD_BYTES // (8 * longest))
         linked = _linked(firsts, fit_index(sample, largest, threshold, recall, shard_rows), threshold, shard_rows)
     found = (
         rows.select("row", "vec_id")
