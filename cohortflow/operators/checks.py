@@ -9,17 +9,16 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.decimals import VALUE_LIMIT, WIDE
 from ..functions.sizing import MAP_ROW_LIMIT, PATIENT_ROW_LIMIT, broadcast_if_small
 from ..schemas import OUTPUT_KEYS, TEXT_WIDTH
 from ..sources.site import OBFUSCATION_COLUMNS
 
 TEXT_COLUMNS = ("siteid", "sex", "age_group", "race", "concept_type", "concept_code")
-VALUE_LIMIT = 10**13
-"""Magnitude limit of a ``numeric(18,5)`` value."""
 
 
 def _key_text(keys: list[str]):
@@ -58,6 +57,43 @@ def check_not_null(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
+def _out_of_bounds(df: DataFrame, width: int) -> dict:
+    """For each bounded column of ``df``: whether a row's value is too wide."""
+    bad = {}
+    for field in df.schema.fields:
+        if field.name in TEXT_COLUMNS and isinstance(field.dataType, T.StringType):
+            bad[field.name] = F.char_length(field.name) > width
+        elif field.name == "value":
+            bad[field.name] = F.abs(F.col("value").cast(WIDE)) >= F.lit(VALUE_LIMIT)
+    return bad
+
+
+class WriteChecks:
+    """Counts rows, NULLs and too wide values of a table while it is written.
+
+    ``watch`` the frame that is to be written, write it, then read the counts: the
+    written table need not be read again.
+    """
+
+    def __init__(self, table: str, width: int = TEXT_WIDTH):
+        self.table, self.width = table, width
+        self._seen = Observation(f"written-{table}")
+
+    def watch(self, df: DataFrame) -> DataFrame:
+        wide = [F.count_if(bad) for bad in _out_of_bounds(df, self.width).values()]
+        return df.observe(
+            self._seen,
+            F.count(F.lit(1)).alias("rows"),
+            sum((F.count_if(F.col(c).isNull()) for c in df.columns), F.lit(0)).alias("nulls"),
+            sum(wide, F.lit(0)).alias("too_wide"),
+        )
+
+    @property
+    def counts(self) -> dict:
+        """rows, nulls and too_wide; waits until the table is written."""
+        return self._seen.get
+
+
 def check_type_bounds(tables: Mapping[str, DataFrame], width: int = TEXT_WIDTH) -> DataFrame:
     """Text over ``width`` code points, and values outside ``numeric(18,5)``.
 
@@ -65,18 +101,10 @@ def check_type_bounds(tables: Mapping[str, DataFrame], width: int = TEXT_WIDTH)
     offending column, and identical findings are listed once."""
     parts = []
     for name, df in tables.items():
-        findings = []
-        for field in df.schema.fields:
-            c = field.name
-            if c in TEXT_COLUMNS and isinstance(field.dataType, T.StringType):
-                bad = F.char_length(F.col(c)) > width
-                text = F.col(c)
-            elif c == "value":
-                bad = F.abs(F.col(c).cast("decimal(38,5)")) >= F.lit(VALUE_LIMIT)
-                text = F.col(c).cast("decimal(38,5)").cast("string")
-            else:
-                continue
-            findings.append(F.when(bad, F.struct(F.lit(c).alias("column_name"), text.alias("bad_value"))))
+        findings = [
+            F.when(bad, F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("bad_value")))
+            for c, bad in _out_of_bounds(df, width).items()
+        ]
         if not findings:
             continue
         parts.append(
@@ -206,6 +234,12 @@ def _rules(counts: DataFrame, rules: list[str]) -> DataFrame:
     return counts.select(F.expr(f"stack({len(rules)}, {pairs}) as (rule, violations)"))
 
 
+def summary_of_counts(spark: SparkSession, findings: Mapping[str, int]) -> DataFrame:
+    """One row per check, as :func:`quality_summary` gives, from counted findings."""
+    rows = [(name, n, int(n == 0)) for name, n in findings.items()]
+    return spark.createDataFrame(rows, "check_name string, findings bigint, passed int")
+
+
 def quality_summary(
     primary_key: DataFrame,
     not_null: DataFrame,

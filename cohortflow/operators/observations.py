@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from .. import settings as S
 from ..functions.codes import after_prefix, java_regex_literal, prefix_enabled, starts_with
 from ..functions.dates import day_offset, timestamp_ntz_literal
-from ..functions.decimals import rounded_mean, scaled_constant, scaled_product
+from ..functions.decimals import VALUE_LIMIT, WIDE, rounded_mean, scaled_constant, scaled_product
 from ..functions.sizing import MAP_ROW_LIMIT, PATIENT_ROW_LIMIT, broadcast_if_small, fits
 from ..schemas import MISSING_VALUE
 from ..settings import SiteSettings
@@ -60,7 +60,6 @@ class ObservationSpec:
     procedure_lookback: int = S.PROCEDURE_LOOKBACK_DAYS
     code_length: int = S.DIAGNOSIS_CODE_LENGTH
     value_type: str = "decimal(18,5)"
-    extra: dict = field(default_factory=dict)
 
 
 def index_window(facts: DataFrame, cohort: DataFrame, lookback_days: int = 365) -> DataFrame:
@@ -328,17 +327,29 @@ def with_index_date(facts: DataFrame, cohort: DataFrame) -> DataFrame:
 
 
 def finish_observations(candidates: DataFrame, value_type: str = "decimal(18,5)") -> DataFrame:
-    """Aggregate candidate rows to one row per output key with its value."""
+    """Aggregate candidate rows to one row per output key with its value.
+
+    A mean that ``numeric(18,5)`` cannot hold has no row: it can only come from a mistyped
+    reading or factor.  With the wide ``value_type`` such rows stay, so that the checks can
+    report them.
+    """
     agg = candidates.groupBy(*KEY).agg(
         F.sum("v11").alias("_s"), F.sum("n").alias("_n")
     )
-    return agg.select(
+    rows = agg.select(
         "patient_num",
         "days_since_admission",
         "concept_type",
         "concept_code",
-        rounded_mean("_s", "_n", value_type).alias("value"),
+        rounded_mean("_s", "_n", WIDE).alias("value"),
     )
+    return rows if value_type == WIDE else within_value_limit(rows, value_type)
+
+
+def within_value_limit(rows: DataFrame, value_type: str = "decimal(18,5)") -> DataFrame:
+    """The rows whose ``value`` fits the output, with the output's type."""
+    fits_output = F.col("value").isNull() | (F.abs("value") < VALUE_LIMIT)
+    return rows.where(fits_output).withColumn("value", F.col("value").cast(value_type))
 
 
 def observations(
@@ -401,10 +412,13 @@ def patient_observations(
     med_map: DataFrame,
     lab_map: DataFrame,
     procedures: str = "exact",
+    **spec,
 ) -> DataFrame:
-    """The long observations table with ``siteid``, from a single fact scan."""
+    """The long observations table with ``siteid``, from a single fact scan.
+
+    ``spec`` holds further fields of :class:`ObservationSpec`, such as lookbacks."""
     obs = observations(
-        facts, cohort, settings, med_map, lab_map, ObservationSpec(procedures=procedures)
+        facts, cohort, settings, med_map, lab_map, ObservationSpec(procedures=procedures, **spec)
     )
     return obs.select(F.lit(settings.siteid).alias("siteid"), *OUTPUT_COLUMNS)
 

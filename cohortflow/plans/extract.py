@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.decimals import WIDE
 from ..operators import checks as Q
 from ..operators.course import calendar, clinical_course, clinical_course_inpatient
 from ..operators.identity import (
@@ -26,7 +27,7 @@ from ..operators.identity import (
     stamp_site,
     prepared_mapping,
 )
-from ..operators.observations import patient_observations
+from ..operators.observations import patient_observations, within_value_limit
 from ..operators.summary import patient_summary, summary_patients
 from ..settings import ExtractOptions, SiteSettings
 from ..sinks.files import point_tables, run_id, run_together, save_upstream_tables, write_csv_files
@@ -39,6 +40,10 @@ log = logging.getLogger(__name__)
 OUTPUTS = ("patient_summary", "clinical_course", "patient_observations", "patient_mapping")
 
 
+STRICT_CHECKS = ("check_primary_key", "check_not_null", "check_config")
+"""Checks that end a strict run; the others only report what was left out."""
+
+
 class ExtractCheckError(RuntimeError):
     """The outputs break a key or not-null rule and checks are strict."""
 
@@ -57,9 +62,12 @@ class ExtractResult:
 
 
 def build_outputs(
-    inputs: Inputs, maps: SiteMaps, settings: SiteSettings, options: ExtractOptions
+    inputs: Inputs, maps: SiteMaps, settings: SiteSettings, options: ExtractOptions, value_type: str = "decimal(18,5)"
 ) -> dict:
-    """The four outputs with real patient numbers and ``siteid`` set."""
+    """The four outputs with real patient numbers and ``siteid`` set.
+
+    With the wide ``value_type`` the observations keep values too large for the output.
+    """
     siteid = settings.siteid
     summary = patient_summary(
         inputs.cohort,
@@ -76,7 +84,8 @@ def build_outputs(
     else:
         course = clinical_course_inpatient(inputs.cohort, inputs.admissions, cal, siteid)
     observations = patient_observations(
-        inputs.facts, inputs.cohort, settings, maps.med_map, maps.lab_map, options.procedures
+        inputs.facts, inputs.cohort, settings, maps.med_map, maps.lab_map, options.procedures,
+        value_type=value_type, **{f"{kind}_lookback": days for kind, days in options.lookbacks.items()},
     )
     patients = summary_patients(inputs.cohort, inputs.admissions)
     if options.mapping == "random":
@@ -120,6 +129,19 @@ def stage_outputs(spark: SparkSession, final: dict, folder: str) -> dict:
     return {name: spark.read.parquet(path) for name, path in paths.items()}
 
 
+def stage_checked(spark: SparkSession, final: dict, folder: str) -> tuple[dict, dict]:
+    """As :func:`stage_outputs`; NULLs and too wide values are counted during the write.
+
+    Observations whose value is too large are counted, then left out.  Returns the written
+    tables and the counts of each.
+    """
+    checks = {name: Q.WriteChecks(name) for name in final}
+    watched = {name: checks[name].watch(df) for name, df in final.items()}
+    watched = {name: within_value_limit(df) if "value" in df.columns else df for name, df in watched.items()}
+    written = stage_outputs(spark, watched, folder)
+    return written, {name: check.counts for name, check in checks.items()}
+
+
 def published_outputs(
     inputs: Inputs, maps: SiteMaps, settings: SiteSettings, options: ExtractOptions
 ) -> dict:
@@ -150,7 +172,7 @@ def run_extract(
     holds the four outputs in delivery order (``ordered``).
     """
     settings = site_settings(config, require_ok=True)
-    outputs = build_outputs(inputs, maps, settings, options)
+    outputs = build_outputs(inputs, maps, settings, options, WIDE)
     version = run_id()
     root = root.rstrip("/")
     if options.mapping == "crosswalk":
@@ -171,27 +193,27 @@ def run_extract(
         report_folder = f"{root}/staging/{version}/_mapping_findings"
         Q.check_mapping(outputs["patient_mapping"], to_map).write.mode("errorifexists").parquet(report_folder)
         mapping_report = spark.read.parquet(report_folder)
-    written = stage_outputs(spark, {name: final[name] for name in OUTPUTS}, f"{root}/staging/{version}")
+    written, counted = stage_checked(spark, {name: final[name] for name in OUTPUTS}, f"{root}/staging/{version}")
     staged = {name: f"{root}/staging/{version}/{name}" for name in OUTPUTS}
 
-    pk = Q.check_primary_key(written)
-    nn = Q.check_not_null(written)
-    reported = ["check_primary_key", "check_not_null", "check_config"]
+    found = {
+        "check_primary_key": Q.check_primary_key(written).count(),
+        "check_not_null": sum(c["nulls"] for c in counted.values()),
+        "check_type_bounds": sum(c["too_wide"] for c in counted.values()),
+        "check_config": 0,  # else the run would have been refused above
+    }
     if mapping_report is not None:
-        reported.append("check_mapping")
-    findings = Q.quality_summary(
-        pk, nn,
-        spark.createDataFrame([], "checked_table string, column_name string, patient_num bigint, bad_value string"),
-        Q.check_config(config),
-        mapping_report if mapping_report is not None else spark.createDataFrame([], "kind string, id bigint, n bigint"),
-    ).where(F.col("check_name").isin(*reported))
+        found["check_mapping"] = mapping_report.count()
+    findings = Q.summary_of_counts(spark, found)
     checks_folder = f"{root}/staging/{version}/_checks"
     findings.write.mode("errorifexists").parquet(checks_folder)
     checks = spark.read.parquet(checks_folder)
     if mapping_report is not None:
         for row in mapping_report.groupBy("kind").count().collect():
             log.warning("crosswalk mapping: %s patients or study numbers: %s", row["kind"], row["count"])
-    failed = checks.where((F.col("passed") == 0) & (F.col("check_name") != "check_mapping")).collect()
+    if found["check_type_bounds"]:
+        log.warning("left out or too wide values: %s (see check_type_bounds)", found["check_type_bounds"])
+    failed = checks.where((F.col("passed") == 0) & F.col("check_name").isin(*STRICT_CHECKS)).collect()
     if failed:
         message = ", ".join(f"{r['check_name']}={r['findings']}" for r in failed)
         if options.strict_checks:

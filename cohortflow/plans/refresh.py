@@ -29,7 +29,6 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,7 +44,7 @@ from ..operators.observations import (
 )
 from ..operators.summary import patient_summary, summary_patients
 from ..settings import SiteSettings
-from ..sinks.files import run_id
+from ..sinks.files import read_log, run_id
 from ..sources.site import SiteMaps
 
 LOG_SCHEMA = "load_id string, attempt string"
@@ -57,19 +56,9 @@ COMPACT_AFTER = 30
 """Versions that reading may have to merge before all patients are rebuilt."""
 
 
-def _read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A log table, empty before its first row is written."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def load_log(spark: SparkSession, state: str) -> DataFrame:
     """The applied loads, each with the attempt that counts."""
-    log = _read_log(spark, f"{state}/loads", LOG_SCHEMA)
+    log = read_log(spark, f"{state}/loads", LOG_SCHEMA)
     return log.groupBy("load_id").agg(F.min("attempt").alias("attempt"))
 
 
@@ -93,7 +82,7 @@ def sums_of(spark: SparkSession, state: str, loads: DataFrame) -> DataFrame:
 
 def _version(spark: SparkSession, state: str, load_id: str | None = None):
     """The latest complete version, or the first one published for ``load_id``."""
-    log = _read_log(spark, f"{state}/versions", VERSION_SCHEMA)
+    log = read_log(spark, f"{state}/versions", VERSION_SCHEMA)
     if load_id is None:
         return log.orderBy(F.desc("version")).first()
     return log.where(F.col("load_id") == load_id).orderBy("version").first()
@@ -110,7 +99,7 @@ def published(spark: SparkSession, state: str, table: str, version: str | None =
 def _observations(spark: SparkSession, state: str, version: str) -> DataFrame:
     """The observations as of ``version``: each patient's rows from the newest version
     up to it that rebuilt the patient."""
-    log = _read_log(spark, f"{state}/versions", VERSION_SCHEMA)
+    log = read_log(spark, f"{state}/versions", VERSION_SCHEMA)
     base = log.where(F.col("version") == version).first()["base"]
     merged = log.where((F.col("base") == base) & (F.col("version") <= version))
     names = [r["version"] for r in merged.select("version").collect()]  # at most COMPACT_AFTER
@@ -197,7 +186,7 @@ def refresh_extract(
 
     base = previous["base"] if previous else version
     if previous:
-        merged = _read_log(spark, f"{state}/versions", VERSION_SCHEMA).where(F.col("base") == base).count()
+        merged = read_log(spark, f"{state}/versions", VERSION_SCHEMA).where(F.col("base") == base).count()
         same_rules = published(spark, state, "rules", previous["version"]).first()["rules"] == rules
         if merged >= COMPACT_AFTER or not same_rules:
             base = version

@@ -35,6 +35,7 @@ from .sources import inputs_load
 from .sources.site import read_config, read_site_maps, settings_frame, site_settings
 from .sources.tables import read_inputs, read_table
 from .streaming import observations_stream as STREAM
+from .streaming.export_stream import keep_exports_current
 
 AS_OF = dt.date(2021, 7, 15)
 AS_OF_NOON = dt.datetime(2021, 7, 15, 12, 0)
@@ -595,15 +596,21 @@ def cohort_characteristics(spark, root):
 
 # Streams
 
-def _stream(spark, root, spec, purpose, siteid: bool):
-    c = _ctx(spark, root)
-    paths = STREAM.StreamPaths.under(new_run_dir(spark, purpose))
+def _start_stream(c: _Ctx, spec, purpose):
+    paths = STREAM.StreamPaths.under(new_run_dir(c.spark, purpose))
     # Fact files land beside each other as observation_fact*.parquet.
-    facts = STREAM.fact_stream(spark, f"{root.rstrip('/')}/observation_fact*.parquet")
+    facts = STREAM.fact_stream(c.spark, f"{c.root.rstrip('/')}/observation_fact*.parquet")
     query = STREAM.start_observations_stream(
         facts, c.inputs.cohort, c.settings, c.maps.med_map, c.maps.lab_map, paths, spec
     )
+    return query, paths
+
+
+def _stream(spark, root, spec, purpose, siteid: bool):
+    c = _ctx(spark, root)
+    query, paths = _start_stream(c, spec, purpose)
     STREAM.run_to_end(query)
+    STREAM.merge_candidates(spark, paths)
     return STREAM.current_observations(spark, paths, c.siteid if siteid else None)
 
 
@@ -615,3 +622,18 @@ def observations_stream(spark, root):
 def lab_daily_mean_stream(spark, root):
     """The daily lab means maintained from the fact files read as a stream."""
     return _stream(spark, root, STREAM.lab_spec(), "lab_stream", False)
+
+
+def observations_export_stream(spark, root):
+    """The four CSV files, written again as facts arrive from the stream; returns data rows
+    per file once all facts are in."""
+    c = _ctx(spark, root)
+    outputs = c.outputs()
+    mapping = I.prepared_mapping(outputs["patient_mapping"])
+    fixed = {name: I.rekey(outputs[name], mapping, prepared=True) for name in ("patient_summary", "clinical_course")}
+    fixed["patient_mapping"] = mapping.select("patient_num", "study_num")
+    fixed = {name: I.stamp_site(df, c.siteid) for name, df in fixed.items()}
+    fixed = stage_outputs(spark, fixed, new_run_dir(spark, "export_stream_patients"))
+    query, paths = _start_stream(c, O.ObservationSpec(), "export_stream")
+    target = f"{new_run_dir(spark, 'export_stream_csv')}/sets"
+    return keep_exports_current(query, spark, paths, fixed, mapping, c.siteid, target)
