@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from py4j.protocol import Py4JJavaError
+from pyspark.errors import UnsupportedOperationException
 from pyspark.sql import SparkSession
 
 BUFFER = 4 << 20
@@ -47,9 +47,8 @@ def join_files(spark: SparkSession, start: bytes, parts: Sequence[str], path: st
     try:
         fs.concat(where, sources)
         return
-    except Py4JJavaError as error:
-        if "UnsupportedOperationException" not in error.java_exception.getClass().getName():
-            raise
+    except UnsupportedOperationException:
+        pass
     out = fs.create(where, True)  # the file made above
     try:
         out.write(bytearray(start))

@@ -31,6 +31,7 @@ from .settings import ExtractOptions
 from .sinks import csv_lines as K
 from .sinks.files import point_tables, write_csv_files
 from .sinks import ordering
+from .sinks.upload_package import write_upload_package
 from .sources import inputs_load
 from .sources.site import read_config, read_site_maps, settings_frame, site_settings
 from .sources.tables import read_inputs, read_table
@@ -426,6 +427,17 @@ def extract_csv_files(spark, root):
     return counts
 
 
+def extract_upload_package(spark, root):
+    """One CSV file per table with a manifest, study numbers from the crosswalk; returns each
+    file's rows, bytes and CRC-32."""
+    c = _ctx(spark, root)
+    options = ExtractOptions(as_of=AS_OF, mapping="crosswalk")
+    outputs = published_outputs(c.inputs, c.maps, c.settings, options)
+    staged = stage_outputs(spark, outputs, new_run_dir(spark, "package_staging"))
+    _, files = write_upload_package(spark, staged, new_run_dir(spark, "packages"))
+    return files
+
+
 # Checks
 
 def _check_inputs(c: _Ctx) -> dict:
