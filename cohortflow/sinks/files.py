@@ -1,15 +1,17 @@
 """Saving the outputs as catalog tables and exporting them as CSV files.
 
 Every write goes to a fresh, versioned folder, so a job that stops midway
-leaves nothing that readers see: a table is switched to its new folder only
-after the folder is complete, and a CSV export is complete once its folder
-holds ``_SUCCESS``.  Earlier versions are left in place, never deleted.
+leaves nothing that readers see.  The saved outputs are views that all follow one
+version table; pointing that table at a new version switches them together.  A CSV
+export is complete once its folder holds the list of its files.  Earlier versions are
+left in place, never deleted.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+import zlib
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -73,23 +75,64 @@ def point_table(spark: SparkSession, name: str, folder: str, schema: StructType)
     return name
 
 
+VERSION_TABLE = "ExtractVersion"
+
+
 def point_tables(spark: SparkSession, written: Mapping[str, DataFrame], folder: str, prefix: str) -> dict[str, str]:
-    """Let the tables ``<prefix><LocalPatient...>`` read the outputs written under ``folder``."""
-    return {
-        key: point_table(spark, prefix + OUTPUT_FILE_NAMES[key], f"{folder.rstrip('/')}/{key}", df.schema)
-        for key, df in written.items()
-    }
+    """Let the views ``<prefix><LocalPatient...>`` show the outputs written under ``folder``.
+
+    All versions of an output are partitions of one table.  The new ones are added first,
+    unseen; then ``<prefix>ExtractVersion`` is switched to them, and with it all views at
+    once.  Only a change of columns needs a view to be made anew.
+    """
+    version, folder = run_id(), folder.rstrip("/")
+    names = {key: prefix + OUTPUT_FILE_NAMES[key] for key in written}
+    sources = {key: _add_version(spark, names[key], f"{folder}/{key}", df.schema, version) for key, df in written.items()}
+    pointer = f"{folder}/_versions/{version}"
+    spark.createDataFrame([(version,)], "version string").coalesce(1).write.parquet(pointer)
+    current = prefix + VERSION_TABLE
+    point_table(spark, current, pointer, StructType().add("version", "string"))
+    for key, df in written.items():
+        _show_version(spark, names[key], sources[key], current, df.columns)
+    return names
+
+
+def _add_version(spark: SparkSession, name: str, folder: str, schema: StructType, version: str) -> str:
+    """Add ``folder`` as a version of output ``name``; returns the table of its versions."""
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    table = f"{name}_{zlib.crc32(columns.encode()):08x}"
+    if not spark.catalog.tableExists(table):
+        spark.sql(
+            f"CREATE TABLE {quote_name(table)} ({columns}, version string) USING parquet "
+            f"PARTITIONED BY (version) LOCATION '{folder}_versions'"
+        )
+    spark.sql(f"ALTER TABLE {quote_name(table)} ADD PARTITION (version = '{version}') LOCATION '{folder}'")
+    return table
+
+
+def _show_version(spark: SparkSession, name: str, source: str, current: str, columns: list[str]) -> None:
+    """Make view ``name`` show the current version in ``source``, unless it does already."""
+    if spark.catalog.tableExists(name):
+        known = spark.catalog.getTable(name)
+        if known.tableType == "VIEW" and known.description == source:
+            return
+        if known.tableType != "VIEW":
+            spark.sql(f"DROP TABLE {quote_name(name)}")
+    listed = ", ".join(f"`{c}`" for c in columns)
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {quote_name(name)} COMMENT '{source}' AS SELECT {listed} FROM {quote_name(source)} "
+        f"WHERE version = (SELECT max(version) FROM {quote_name(current)})"
+    )
 
 
 def save_tables(
     spark: SparkSession, tables: Mapping[str, DataFrame], prefix: str, root: str
 ) -> DataFrame:
     """Save each output as ``<prefix><LocalPatient...>``; returns (saved_table, rows)."""
-    version = run_id()
+    folder = f"{root.rstrip('/')}/{run_id()}"
+    run_together([lambda k=k, df=df: df.write.mode("errorifexists").parquet(f"{folder}/{k}") for k, df in tables.items()])
     counts = []
-    for key, df in tables.items():
-        name = prefix + OUTPUT_FILE_NAMES[key]
-        save_table(spark, df, name, f"{root.rstrip('/')}/{name}/{version}")
+    for name in point_tables(spark, tables, folder, prefix).values():
         counts.append(
             spark.table(name).agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit(name).alias("saved_table"), "rows"
