@@ -2,7 +2,7 @@
 
     python -m cohortflow extract INPUTS --as-of 2021-07-15 --secret S [--mapping random|crosswalk|identity]
         [--course dense|inpatient] [--rounding calendar|nearest] [--procedures exact|regex]
-        [--decimals fixed|trimmed] [--prefix P2] [--output FOLDER] [--strict] [--catalog]
+        [--decimals fixed|trimmed] [--prefix P2] [--output FOLDER] [--run NAME] [--strict] [--catalog]
     python -m cohortflow show JOB INPUTS [--rows 20]
 
 INPUTS is a folder of Parquet tables or, with ``--catalog``, the name of a database.
@@ -42,6 +42,7 @@ def main(argv: list[str] | None = None) -> int:
     ex.add_argument("--decimals", default="fixed", choices=["fixed", "trimmed"])
     ex.add_argument("--prefix", default="P2")
     ex.add_argument("--output", default=None, help="folder for the run (default: under the checkpoint folder)")
+    ex.add_argument("--run", default=None, help="name of the run; with the same --output a stopped run is continued")
     ex.add_argument("--strict", action="store_true", help="fail when key or NULL checks find problems")
     ex.add_argument("--catalog", action="store_true", help="INPUTS names a database that holds the input tables")
     show = sub.add_parser("show", help="print the first rows of a job")
@@ -75,6 +76,7 @@ def main(argv: list[str] | None = None) -> int:
         *[read(spark, args.inputs) for read in readers],
         options,
         args.output or new_run_dir(spark, "extract"),
+        run=args.run,
     )
     result.counts.show(truncate=False)
     if result.csv_folder:

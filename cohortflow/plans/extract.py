@@ -5,7 +5,8 @@ The outputs are first written to new staging folders; the checks read those
 folders, and only then are the catalog tables switched to them and the CSV
 files written.  A run that stops midway therefore leaves the previously
 published tables untouched, and a rerun writes new folders instead of adding
-to half-written ones.
+to half-written ones.  A run with a name keeps a journal: called again after a stop, it
+uses the outputs that were finished.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ from ..sinks.files import point_tables, run_id, run_together, save_upstream_tabl
 from ..sinks.ordering import ordered_tables
 from ..sources.site import SiteMaps, site_settings
 from ..sources.tables import Inputs
+from .journal import Journal
 
 log = logging.getLogger(__name__)
 
@@ -129,17 +131,26 @@ def stage_outputs(spark: SparkSession, final: dict, folder: str) -> dict:
     return {name: spark.read.parquet(path) for name, path in paths.items()}
 
 
-def stage_checked(spark: SparkSession, final: dict, folder: str) -> tuple[dict, dict]:
-    """As :func:`stage_outputs`; NULLs and too wide values are counted during the write.
+def stage_checked(spark: SparkSession, final: dict, folder: str, journal: Journal) -> tuple[dict, dict]:
+    """Write each output once; NULLs and too wide values are counted during the write.
 
     Observations whose value is too large are counted, then left out.  Returns the written
-    tables and the counts of each.
+    tables, and for each its folder and counts.  Outputs in the ``journal`` are not written
+    again.
     """
-    checks = {name: Q.WriteChecks(name) for name in final}
-    watched = {name: checks[name].watch(df) for name, df in final.items()}
-    watched = {name: within_value_limit(df) if "value" in df.columns else df for name, df in watched.items()}
-    written = stage_outputs(spark, watched, folder)
-    return written, {name: check.counts for name, check in checks.items()}
+
+    def write(name: str) -> dict:
+        check = Q.WriteChecks(name)
+        rows = check.watch(final[name])
+        if "value" in rows.columns:
+            rows = within_value_limit(rows)
+        place = journal.new_folder(f"{folder}/{name}")
+        rows.write.mode("errorifexists").parquet(place)
+        return {"folder": place, **check.counts}
+
+    steps = [lambda name=name: journal.step(name, lambda: write(name)) for name in final]
+    staged = dict(zip(final, run_together(steps)))
+    return {name: spark.read.parquet(done["folder"]) for name, done in staged.items()}, staged
 
 
 def published_outputs(
@@ -161,6 +172,7 @@ def run_extract(
     options: ExtractOptions,
     root: str,
     upstream: dict | None = None,
+    run: str | None = None,
 ) -> ExtractResult:
     """Run one extract and publish it under ``root``.
 
@@ -170,15 +182,27 @@ def run_extract(
     Diagnoses, Medications); those given are saved unchanged under the same
     prefix when tables are saved.  With ``output_as_columns`` the result also
     holds the four outputs in delivery order (``ordered``).
+
+    ``run`` names the run.  If a run of that name under ``root`` was stopped, this one goes
+    on after its last finished step; the inputs and options must be the same.
     """
     settings = site_settings(config, require_ok=True)
     outputs = build_outputs(inputs, maps, settings, options, WIDE)
-    version = run_id()
     root = root.rstrip("/")
+    folder = f"{root}/staging/{run or run_id()}"
+    journal = Journal(spark, f"{folder}/_journal", repr((settings, options)))
+
+    def staged_once(name: str, df: DataFrame) -> DataFrame:
+        def write() -> dict:
+            place = journal.new_folder(f"{folder}/{name}")
+            df.write.mode("errorifexists").parquet(place)
+            return {"folder": place}
+
+        return spark.read.parquet(journal.step(name, write)["folder"])
+
     if options.mapping == "crosswalk":
         # read twice below: by the report and by the rekeying
-        local = {"patient_observations": outputs["patient_observations"]}
-        outputs |= stage_outputs(spark, local, f"{root}/staging/{version}/_local")
+        outputs["patient_observations"] = staged_once("_local", outputs["patient_observations"])
     final = {
         name: stamp_site(df, settings.siteid)
         for name, df in replace_patient_numbers(outputs, options, settings.siteid).items()
@@ -190,11 +214,9 @@ def run_extract(
         to_map = summary_patients(inputs.cohort, inputs.admissions).select("patient_num").unionByName(
             outputs["patient_observations"].select("patient_num")
         )
-        report_folder = f"{root}/staging/{version}/_mapping_findings"
-        Q.check_mapping(outputs["patient_mapping"], to_map).write.mode("errorifexists").parquet(report_folder)
-        mapping_report = spark.read.parquet(report_folder)
-    written, counted = stage_checked(spark, {name: final[name] for name in OUTPUTS}, f"{root}/staging/{version}")
-    staged = {name: f"{root}/staging/{version}/{name}" for name in OUTPUTS}
+        mapping_report = staged_once("_mapping_findings", Q.check_mapping(outputs["patient_mapping"], to_map))
+    written, counted = stage_checked(spark, {name: final[name] for name in OUTPUTS}, folder, journal)
+    staged = {name: counted[name]["folder"] for name in OUTPUTS}
 
     found = {
         "check_primary_key": Q.check_primary_key(written).count(),
@@ -204,10 +226,7 @@ def run_extract(
     }
     if mapping_report is not None:
         found["check_mapping"] = mapping_report.count()
-    findings = Q.summary_of_counts(spark, found)
-    checks_folder = f"{root}/staging/{version}/_checks"
-    findings.write.mode("errorifexists").parquet(checks_folder)
-    checks = spark.read.parquet(checks_folder)
+    checks = Q.summary_of_counts(spark, found)
     if mapping_report is not None:
         for row in mapping_report.groupBy("kind").count().collect():
             log.warning("crosswalk mapping: %s patients or study numbers: %s", row["kind"], row["count"])
@@ -222,16 +241,15 @@ def run_extract(
 
     tables = {}
     if options.save_tables:
-        tables = point_tables(spark, written, f"{root}/staging/{version}", options.save_prefix)
+        tables = point_tables(spark, written, folder, options.save_prefix, staged)
         if upstream:
             save_upstream_tables(spark, upstream, options.save_prefix, f"{root}/upstream")
 
     csv_folder = None
     want_csv = settings.output_as_csv if options.output_as_csv is None else options.output_as_csv
     if want_csv:
-        csv_folder, _ = write_csv_files(
-            spark, written, f"{root}/csv", options.decimals, options.csv_with_siteid
-        )
+        export = lambda: write_csv_files(spark, written, f"{root}/csv", options.decimals, options.csv_with_siteid)[0]
+        csv_folder = journal.step("_csv", lambda: {"folder": export()})["folder"]
 
     counts = None
     for name in OUTPUTS:

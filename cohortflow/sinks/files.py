@@ -78,16 +78,21 @@ def point_table(spark: SparkSession, name: str, folder: str, schema: StructType)
 VERSION_TABLE = "ExtractVersion"
 
 
-def point_tables(spark: SparkSession, written: Mapping[str, DataFrame], folder: str, prefix: str) -> dict[str, str]:
+def point_tables(
+    spark: SparkSession, written: Mapping[str, DataFrame], folder: str, prefix: str, places: Mapping[str, str] | None = None
+) -> dict[str, str]:
     """Let the views ``<prefix><LocalPatient...>`` show the outputs written under ``folder``.
 
+    ``places`` names the outputs' own folders, if these are not called as the outputs are.
+
     All versions of an output are partitions of one table.  The new ones are added first,
     unseen; then ``<prefix>ExtractVersion`` is switched to them, and with it all views at
     once.  Only a change of columns needs a view to be made anew.
     """
     version, folder = run_id(), folder.rstrip("/")
     names = {key: prefix + OUTPUT_FILE_NAMES[key] for key in written}
-    sources = {key: _add_version(spark, names[key], f"{folder}/{key}", df.schema, version) for key, df in written.items()}
+    places = places or {key: f"{folder}/{key}" for key in written}
+    sources = {key: _add_version(spark, names[key], places[key], df.schema, version) for key, df in written.items()}
     pointer = f"{folder}/_versions/{version}"
     spark.createDataFrame([(version,)], "version string").coalesce(1).write.parquet(pointer)
     current = prefix + VERSION_TABLE
