@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.sizing import PATIENT_ROW_LIMIT, broadcast_if_small
 
 
-def secret_order_key(patient_num, secret: str):
+def hidden(spark: SparkSession, secret: str) -> Column:
+    """``secret`` as a column whose value shows in no plan, and so in no log of plans.
+
+    A literal would be printed with its value; a subquery over a one-row table is not.
+    """
+    return spark.createDataFrame([(secret,)], "secret string").scalar()
+
+
+def secret_order_key(patient_num: Column, secret: Column) -> Column:
     """SHA-256 of ``secret:patient_num``: a random-looking order fixed by the secret."""
-    return F.sha2(F.concat(F.lit(secret), F.lit(":"), patient_num.cast("string")), 256)
+    return F.sha2(F.concat(secret, F.lit(":"), patient_num.cast("string")), 256)
 
 
 DIGEST_BUCKET_CHARS = 4
@@ -31,7 +39,7 @@ def mapping_random(patients: DataFrame, secret: str, siteid: str = "") -> DataFr
     keyed = (
         patients.select("patient_num")
         .distinct()
-        .withColumn("_order", secret_order_key(F.col("patient_num"), secret))
+        .withColumn("_order", secret_order_key(F.col("patient_num"), hidden(patients.sparkSession, secret)))
         .withColumn("_bucket", F.conv(F.substring("_order", 1, DIGEST_BUCKET_CHARS), 16, 10).cast("int"))
     )
     sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))

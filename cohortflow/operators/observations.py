@@ -209,7 +209,8 @@ def observation_candidates(
     branches = set(spec.branches)
     code = F.col("concept_cd")
     readings = F.col("readings") if "readings" in facts.columns else F.lit(1).cast("bigint").alias("readings")
-    f = facts.select("patient_num", "concept_cd", "start_date", "nval_num", readings, *carry)
+    stored_share = [SHARE] if SHARE in facts.columns else []
+    f = facts.select("patient_num", "concept_cd", "start_date", "nval_num", readings, *stored_share, *carry)
     f = f.where(earliest_start(cohort, _longest_lookback(spec, branches)))
 
     prefix_of = {
@@ -288,15 +289,16 @@ def observation_candidates(
     )
 
 
-def daily_sums(facts: DataFrame) -> DataFrame:
+def daily_sums(facts: DataFrame, *per: str) -> DataFrame:
     """Facts added up per patient, code and day: ``start_date`` is the day's midnight,
     ``readings`` the number of usable readings and ``nval_num`` their exact sum (NULL
     without any).  Sums of several loads can be added up, and no map or index date is
-    needed to make them, so they stay valid when those change."""
+    needed to make them, so they stay valid when those change.  ``per`` names further
+    columns to keep apart, such as the encounter."""
     usable = F.col("nval_num") >= 0
     return (
         facts.withColumn("start_date", F.to_date("start_date").cast("timestamp_ntz"))
-        .groupBy("patient_num", "concept_cd", "start_date")
+        .groupBy(*per, "patient_num", "concept_cd", "start_date")
         .agg(
             F.sum(F.when(usable, F.col("nval_num"))).cast("decimal(28,5)").alias("nval_num"),
             F.count_if(usable).alias("readings"),
@@ -304,26 +306,30 @@ def daily_sums(facts: DataFrame) -> DataFrame:
     )
 
 
-PATIENT_SHARES = 32
+SHARE, PATIENT_SHARES = "patient_share", 32
 """Parts a patient's facts are split into where the cohort is joined by shuffle."""
 
 
+def patient_share() -> Column:
+    """The part of its patient's facts that a fact belongs to."""
+    return F.pmod(F.xxhash64("concept_cd", "start_date"), F.lit(PATIENT_SHARES)).cast("int")
+
+
 def with_index_date(facts: DataFrame, cohort: DataFrame) -> DataFrame:
     """Facts of cohort patients with their index date as ``_index``.
 
     A cohort too large to broadcast is joined by shuffle, on patient and share: one
     patient can hold a large part of all facts, which then spreads over several tasks.
+    Facts stored by these two columns (see :mod:`cohortflow.sources.fact_store`) stay
+    where they are.
     """
     index = cohort.select("patient_num", F.col("admission_date").alias("_index"))
     if fits(cohort, PATIENT_ROW_LIMIT):
         return facts.join(F.broadcast(index), "patient_num")
-    share = F.pmod(F.xxhash64("concept_cd", "start_date"), F.lit(PATIENT_SHARES)).cast("int")
+    if SHARE not in facts.columns:
+        facts = facts.withColumn(SHARE, patient_share())
     shares = F.explode(F.sequence(F.lit(0), F.lit(PATIENT_SHARES - 1)))
-    return (
-        facts.withColumn("_share", share)
-        .join(index.withColumn("_share", shares), ["patient_num", "_share"])
-        .drop("_share")
-    )
+    return facts.join(index.withColumn(SHARE, shares), ["patient_num", SHARE]).drop(SHARE)
 
 
 def finish_observations(candidates: DataFrame, value_type: str = "decimal(18,5)") -> DataFrame:

@@ -3,7 +3,7 @@ review before sharing."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.codes import code_system
@@ -123,3 +123,52 @@ def lab_reading_dispositions(
     return f.groupBy("loinc", disposition.alias("disposition")).agg(
         F.count(F.lit(1)).alias("readings")
     )
+
+
+def lab_factor_check(facts: DataFrame, lab_map: DataFrame) -> DataFrame:
+    """Compare each local code's readings with those of the other codes of its LOINC code.
+
+    ``suggested_factor`` is the power of ten that brings the code's median closest to that
+    of the others, by ratio.  Medians are exact: readings are first counted by value, so
+    the many repeats of common values are never collected.
+    """
+    entries = lab_map.select("loinc", "local_lab_code", "scale_factor").distinct()
+    codes = broadcast_if_small(entries.select(F.col("local_lab_code").alias("concept_cd")).distinct(), MAP_ROW_LIMIT)
+    values = (
+        facts.where("nval_num > 0")
+        .join(codes, "concept_cd", "left_semi")
+        .groupBy(F.col("concept_cd").alias("code"), F.col("nval_num").alias("reading"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    own = _medians(values.select("code", "reading", "n"), ["code"], "reading").withColumnRenamed("median", "local_median")
+    factors = entries.where("scale_factor is not null").select("loinc", F.col("local_lab_code").alias("code"), "scale_factor")
+    standard = values.join(broadcast_if_small(factors, MAP_ROW_LIMIT), "code").select(
+        "loinc", "code", (F.col("reading") * F.col("scale_factor")).alias("reading"), "n"
+    )
+    pairs = entries.select("loinc", "local_lab_code").distinct()
+    others = standard.join(broadcast_if_small(pairs, MAP_ROW_LIMIT), "loinc").where("code != local_lab_code")
+    others = _medians(others, ["loinc", "local_lab_code"], "reading").drop("readings").withColumnRenamed("median", "other_median")
+    ratio = F.log10(F.col("other_median") / F.col("local_median"))
+    # Powers as text give exactly the double that the decimal stands for.
+    suggested = F.concat(F.lit("1E"), F.round(ratio).cast("int").cast("string")).cast("double")
+    agrees = F.when(F.col("suggested_factor").isNotNull(), F.coalesce(F.col("scale_factor").cast("double") == F.col("suggested_factor"), F.lit(False)))
+    return (
+        entries.join(own, F.col("local_lab_code") == F.col("code"), "left")
+        .join(others, ["loinc", "local_lab_code"], "left")
+        .withColumn("suggested_factor", suggested)
+        .select(
+            "loinc", "local_lab_code", "scale_factor", F.coalesce("readings", F.lit(0)).alias("readings"),
+            "local_median", "other_median", "suggested_factor", agrees.cast("int").alias("agrees"),
+        )
+    )
+
+
+def _medians(counted: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """readings and exact median of values that come with their number ``n``."""
+    order = Window.partitionBy(*keys).orderBy(value).rangeBetween(Window.unboundedPreceding, 0)
+    merged = counted.groupBy(*keys, value).agg(F.sum("n").alias("n"))
+    placed = merged.withColumn("upto", F.sum("n").over(order)).withColumn("readings", F.sum("n").over(Window.partitionBy(*keys)))
+    low, high = F.floor((F.col("readings") + 1) / 2), F.floor(F.col("readings") / 2) + 1
+    holds = lambda place: (F.col("upto") >= place) & (F.col("upto") - F.col("n") < place)
+    middle = F.min(F.when(holds(low), F.col(value))).cast("double") + F.min(F.when(holds(high), F.col(value))).cast("double")
+    return placed.groupBy(*keys).agg(F.max("readings").alias("readings"), (middle / 2).alias("median"))

@@ -3,6 +3,8 @@ characteristics of severe and other patients."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -101,3 +103,46 @@ def cohort_characteristics(summary: DataFrame, observations: DataFrame) -> DataF
         .join(F.broadcast(sizes), "severe")
         .select("severe", "characteristic", "level", "patients", (F.col("patients") / F.col("size")).alias("share"))
     )
+
+
+def survival_curves(summary: DataFrame, cohort: DataFrame, as_of: dt.date) -> DataFrame:
+    """Kaplan-Meier estimate of survival by days since admission, for all patients and by group.
+
+    Patients are followed until death or ``as_of``; a death after that counts as alive.
+    Returns characteristic, level, day, at_risk, deaths and survival, with one row for day 0
+    and for each day with a death in the group.
+    """
+    died = F.coalesce(F.col("death_date") <= F.lit(as_of), F.lit(False))
+    last_day = F.when(died, F.greatest(F.date_diff("death_date", "admission_date"), F.lit(0))).otherwise(
+        F.date_diff(F.lit(as_of), "admission_date")
+    )
+    deaths = cohort.select("patient_num", "death_date")
+    levels = [F.struct(F.lit(c).alias("characteristic"), F.col(c).alias("level")) for c in ("sex", "age_group", "race")]
+    everyone = F.struct(F.lit("all").alias("characteristic"), F.lit("all").alias("level"))
+    days = (
+        summary.select("patient_num", "admission_date", "sex", "age_group", "race")
+        .where(F.col("admission_date") <= F.lit(as_of))
+        .join(deaths, "patient_num")
+        .select(last_day.alias("day"), died.cast("bigint").alias("died"), F.explode(F.array(everyone, *levels)).alias("g"))
+        .groupBy("g.characteristic", "g.level", "day")
+        .agg(F.count(F.lit(1)).alias("leaving"), F.sum("died").alias("deaths"))
+    )
+    start = days.select("characteristic", "level").distinct().select(
+        "*", F.lit(0).alias("day"), F.lit(0).cast("bigint").alias("leaving"), F.lit(0).cast("bigint").alias("deaths")
+    )
+    # From here on there is at most one row for each group and day.
+    group = Window.partitionBy("characteristic", "level")
+    later = group.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = group.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    daily = (
+        days.unionByName(start)
+        .groupBy("characteristic", "level", "day")
+        .agg(F.sum("leaving").alias("leaving"), F.sum("deaths").alias("deaths"))
+        .withColumn("at_risk", F.sum("leaving").over(later))
+        .where("deaths > 0 or day = 0")
+    )
+    share = 1 - F.col("deaths") / F.col("at_risk")
+    # A product as a sum of logarithms; once nobody is left, it is 0.
+    product = F.exp(F.sum(F.when(share > 0, F.log(share)).otherwise(0)).over(earlier))
+    survival = F.when(F.min(share).over(earlier) <= 0, 0.0).otherwise(product)
+    return daily.select("characteristic", "level", "day", "at_risk", "deaths", survival.alias("survival"))

@@ -24,6 +24,7 @@ from .operators import observations as O
 from .operators import profiling as R
 from .operators import studies as T
 from .operators import summary as P
+from .operators.cohort import build_cohort
 from .operators.load_counts import refresh_counts
 from .plans.extract import build_outputs, published_outputs, run_extract, stage_outputs
 from .session import new_run_dir, shared_dir
@@ -608,6 +609,23 @@ def cohort_characteristics(spark, root):
 
 # Streams
 
+def survival_curves(spark, root):
+    """Share of patients alive by days since admission, overall and by demographic group."""
+    c = _ctx(spark, root)
+    return T.survival_curves(c.summary(), c.inputs.cohort, AS_OF)
+
+
+def lab_factor_check(spark, root):
+    """Each local lab code's unit factor beside the one its readings suggest."""
+    return R.lab_factor_check(read_inputs(spark, root).facts, read_table(spark, root, "lab_map"))
+
+
+def cohort_build(spark, root):
+    """A cohort from positive tests, hospital stays and severity procedures."""
+    c = _ctx(spark, root)
+    return build_cohort(c.inputs.facts, c.inputs.admissions, read_table(spark, root, "code_map"), c.settings)
+
+
 def _start_stream(c: _Ctx, spec, purpose):
     paths = STREAM.StreamPaths.under(new_run_dir(c.spark, purpose))
     # Fact files land beside each other as observation_fact*.parquet.

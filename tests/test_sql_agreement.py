@@ -26,7 +26,7 @@ ODD_NAMES = [
     "patient_observations", "procedures_regex", "mapping_crosswalk",
     "input_quality_report", "unmapped_med_codes", "lab_reading_dispositions", "csv_observation_lines",
     "csv_mapping_lines", "demographic_defaults", "last_discharge",
-    "lab_daily_mean", "daily_census",
+    "lab_daily_mean", "daily_census", "survival_curves", "lab_factor_check", "cohort_build",
 ]
 
 
