@@ -1,10 +1,10 @@
 """Pack tokenised documents into full windows of a target mixture.
 
 Every source has a queue of documents.  Each window credits every source with its share
-of tokens; sources that have credit send documents in turn, and a document that is
-longer than the credit leaves its source in debt for the next windows.  The corpus is
-packed in many parts at once: each part starts from the credits that the parts before
-it leave behind, which follow from their token counts alone.
+of tokens, and sources send in turn what their credit allows: a document that is longer is
+cut, and goes on in the next windows.  Credit too small for a piece is carried on.  The
+corpus is packed in many parts at once: each part also makes good, spread over its windows,
+what the parts before it leave owing, which follows from their token counts alone.
 """
 
 from __future__ import annotations
@@ -25,6 +25,10 @@ PART_TOKENS = 4_000_000
 """Tokens packed by one task at a time; only a part's last window can need padding."""
 
 
+LEAST_PIECE = 1 / 64
+"""Part of a window that a source saves credit for, unless its document ends sooner."""
+
+
 def tokenised(documents: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     """doc_id, source, ids (32-bit, little-endian, closed by ``end_id``) and tokens."""
 
@@ -49,37 +53,44 @@ def tokenised(documents: DataFrame, tokenizer_path: str, end_id: int) -> DataFra
 
 
 def deal(
-    lengths: np.ndarray, sources: np.ndarray, share: np.ndarray, credit: np.ndarray, window: int
+    lengths: np.ndarray, sources: np.ndarray, share: np.ndarray, owing: np.ndarray, window: int
 ) -> Iterator[tuple[int, int, int, int, int]]:
     """Pieces (document, start, length, window number, offset) that fill windows in turn.
 
-    ``sources`` numbers each document's queue; ``share`` and ``credit`` hold each queue's
-    part of a window and what it starts with.
+    ``sources`` numbers each document's queue; ``share`` holds each queue's part of a
+    window, ``owing`` the tokens that it should send beyond that over all windows.
     """
     queues = [np.flatnonzero(sources == s)[::-1].tolist() for s in range(len(share))]
     waiting = np.array([len(q) > 0 for q in queues])
-    credit, left, turn, number = credit.astype(float), int(lengths.sum()), 0, 0
+    left, turn, number, least = int(lengths.sum()), 0, 0, max(1.0, LEAST_PIECE * window)
+    grant = share * window + owing * (window / max(left, window))
+    credit = np.zeros(len(share))
     done = np.zeros(len(lengths), dtype=np.int64)
     while left:
-        credit += share * window
+        credit += grant
         space = min(window, left)
         offset = 0
         while offset < space:
-            if not (waiting[turn] and credit[turn] > 0):
-                owed = np.flatnonzero(waiting & (credit > 0))
-                if len(owed):
-                    turn = int(owed[np.searchsorted(owed, turn)]) if owed[-1] >= turn else int(owed[0])
-                else:
-                    turn = int(np.argmax(np.where(waiting, credit, -np.inf)))
-            document = queues[turn][-1]
-            size = int(min(space - offset, lengths[document] - done[document]))
-            yield document, int(done[document]), size, number, offset
-            done[document] += size
-            credit[turn] -= size
-            offset += size
-            if done[document] == lengths[document]:
-                queues[turn].pop()
-                waiting[turn] = bool(queues[turn])
+            ready = waiting & (credit >= least)
+            if ready.any():
+                ready = np.flatnonzero(ready)
+                turn = int(ready[np.searchsorted(ready, turn) % len(ready)])
+                allowed = int(credit[turn])
+            else:  # what is left of the window goes to the source that is owed most
+                turn = int(np.argmax(np.where(waiting, credit, -np.inf)))
+                allowed = space
+            while allowed and offset < space and queues[turn]:
+                document = queues[turn][-1]
+                size = int(min(space - offset, lengths[document] - done[document], allowed))
+                yield document, int(done[document]), size, number, offset
+                done[document] += size
+                credit[turn] -= size
+                allowed -= size
+                offset += size
+                if done[document] == lengths[document]:
+                    queues[turn].pop()
+            waiting[turn] = bool(queues[turn])
+            turn += 1
         left -= space
         number += 1
 
@@ -122,7 +133,7 @@ def packed(
         counts.withColumn("sent", sent)
         .join(before, "part")
         .join(totals, "source")
-        .select("part", "source", "share", (F.col("share") * F.col("before") - F.col("sent")).alias("credit")),
+        .select("part", "source", "share", (F.col("share") * F.col("before") - F.col("sent")).alias("owing")),
         "packing-credits",
     )
 
@@ -132,7 +143,7 @@ def packed(
         names = {s: i for i, s in enumerate(credit["source"].to_pylist())}
         lengths = own["tokens"].to_numpy()
         sources = np.array([names[s] for s in own["source"].to_pylist()], dtype=np.int64)
-        pieces = list(deal(lengths, sources, credit["share"].to_numpy(), credit["credit"].to_numpy(), window))
+        pieces = list(deal(lengths, sources, credit["share"].to_numpy(), credit["owing"].to_numpy(), window))
         at, start, size, number, offset = (np.array(x, dtype=np.int64) for x in zip(*pieces))
         ids = own["ids"]
         checks = [

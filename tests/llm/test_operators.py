@@ -14,7 +14,7 @@ from cohortflow.llm.language_scores import language_scores
 from cohortflow.llm.mixture import budgets, mixed
 from cohortflow.llm.near_duplicates import near_duplicates, without_near_duplicates
 from cohortflow.llm.nearest_codes import nearest, sign_codes
-from cohortflow.llm.packing import packed
+from cohortflow.llm.packing import deal, packed
 from cohortflow.llm.quality import quality_scores
 from cohortflow.llm.surrogates import redraws, surrogate, with_surrogates
 from cohortflow.llm.toxicity import SPEC, fit, swap_table, toxicity_scores
@@ -245,3 +245,23 @@ def test_word_mixer_is_a_distribution_and_learns_order():
     mixer = train_words(counts.astype(np.float32), codes, texts.reshape(-1, 30))
     chances = [10 ** mixer.log10(np.array([4, 2, word, END]))[2] for word in range(6)]
     assert abs(sum(chances) - 1) < 1e-6 and chances[3] > 0.9
+
+
+def test_windows_keep_the_mixture():
+    # Made-up lengths: four sources, some documents far longer than a window.
+    rng = np.random.default_rng(2)
+    window, share = 4096, np.array([0.5, 0.3, 0.15, 0.05])
+    lengths, sources = [], []
+    for source, part in enumerate(share):
+        own = np.minimum(rng.lognormal(6, 1.5, 40_000).astype(int) + 1, 60_000)
+        own = own[: np.searchsorted(np.cumsum(own), part * 2_000_000)]
+        lengths.append(own)
+        sources.append(np.full(len(own), source))
+    lengths, sources = np.concatenate(lengths), np.concatenate(sources)
+    pieces = np.array(list(deal(lengths, sources, share, np.array([9e3, -9e3, 0, 0]), window)))
+    sent = np.zeros((pieces[:, 3].max() + 1, len(share)))
+    np.add.at(sent, (pieces[:, 3], sources[pieces[:, 0]]), pieces[:, 2])
+    assert (sent[:-1].sum(axis=1) == window).all()
+    full = sent[: int(len(sent) * 0.9)] / window
+    assert np.abs(full - share).max() < 0.04
+    assert np.bincount(pieces[:, 0], pieces[:, 2]).astype(int).tolist() == lengths.tolist()
