@@ -1,81 +1,52 @@
-"""A model of spelling that mixes hashed-context bit predictors.
+"""Predict symbols bit by bit behind hashed contexts, by online logistic mixing.
 
-A word is coded as its bytes and a closing blank, bit by bit; the end of a text is a
-word without bytes.  For each bit, several predictors look up how often it was 0 or 1
-behind the same last bytes (two to six, or all since the word began).  A logistic mixer
-combines them, with a set of weights chosen by how much the longest contexts have seen,
-and an adaptive map corrects the outcome by what such predictions were worth.
+Symbols (words, or the bytes of a word) have binary codes: the class of a symbol, then its
+number within the class.  For each bit, one predictor per context tells how often it was 0
+or 1 there, and one how frequent the symbols below either bit are at all.  A logistic mixer
+combines them with weights gated by how much the contexts have seen.  It learns online,
+over every word it is taught, and an adaptive map corrects what it says by how such
+predictions turned out.
+
+Contexts, counts and weights are dealt over the cluster by the first context, so the model
+grows with the corpus: no table has a fixed size, and no task holds the model.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from .words import mix
 
-ORDERS = (2, 3, 4, 6, 0)
-"""Bytes of context of each predictor; 0 stands for all bytes of the word so far."""
-
-SLOTS = (1 << 18, 1 << 20, 1 << 20, 1 << 20, 1 << 21)
-"""Counters of each predictor: a fixed size, whatever the corpus."""
-
-STARTS = np.concatenate([[0], np.cumsum(SLOTS)])
+CLASS_BITS, RANK_BITS = 5, 33
+CLASSES = 1 << CLASS_BITS
 LEVELS = 8
 STEPS = 33
+_CHUNK = 1 << 16
+_BATCH = 1 << 11
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _word_bytes(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """All words' bytes, each word closed by a blank, and each word's first place."""
-    data = np.frombuffer(b" ".join(words) + b" ", dtype=np.uint8) if words else np.zeros(0, np.uint8)
-    lengths = np.array([len(w) + 1 for w in words], dtype=np.int64)
-    return data, np.cumsum(lengths) - lengths
-
-
-def _contexts(data: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
-    """One hash per byte and predictor, of the bytes before it in its word."""
-    n = len(data)
-    begin = np.repeat(first, np.diff(first, append=n))
-    place = np.arange(n) - begin
-    out = []
-    for order in ORDERS:
-        if order:
-            code = np.zeros(n, dtype=np.uint64)
-            for back in range(1, order + 1):
-                inside = place >= back
-                code[inside] |= data[np.flatnonzero(inside) - back].astype(np.uint64) << np.uint64(8 * (back - 1))
-        else:
-            powers = np.multiply.accumulate(np.full(int(place.max(initial=0)) + 2, 0x9E3779B97F4A7C15, dtype=np.uint64))
-            terms = mix(data.astype(np.uint64) + np.uint64(1)) * powers[place]
-            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms, dtype=np.uint64)])
-            code = sums[:-1] - sums[begin]
-        out.append(mix(code + np.uint64(order << 40)))
-    return out
+@dataclass(frozen=True)
+class Symbols:
+    """How often the symbols of each class occur, and how many there are.
 
+    With ``rare``, class 0 is one symbol for everything seen once or never, and class 1
+    holds what was seen twice: without the occurrence at hand, that would be rare.
+    """
 
-def _slot(context: np.ndarray, node: np.ndarray, predictor: int) -> np.ndarray:
-    """The counter of a context at one node of the byte's tree of bits."""
-    spread = (context ^ (node.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))) * np.uint64(0x9E3779B97F4A7C15)
-    return (spread >> np.uint64(64 - SLOTS[predictor].bit_length() + 1)).astype(np.int64) + STARTS[predictor]
+    weight: np.ndarray
+    size: np.ndarray
+    rare: bool = False
 
 
-def count_bits(words: list[bytes], times: np.ndarray) -> np.ndarray:
-    """How often each counter saw a 0 and a 1 in ``words``, each taken ``times`` times."""
-    counts = np.zeros((2, STARTS[-1]), dtype=np.float64)
-    for a in range(0, len(words), 200_000):
-        data, first = _word_bytes(words[a : a + 200_000])
-        weight = np.repeat(times[a : a + 200_000].astype(np.float64), np.diff(first, append=len(data)))
-        for predictor, context in enumerate(_contexts(data, first)):
-            low, size = STARTS[predictor], SLOTS[predictor]
-            for k in range(8):
-                slot = _slot(context, (1 << k) | (data >> (8 - k)).astype(np.int64), predictor) - low
-                bit = (data >> (7 - k)) & 1
-                both = np.bincount(slot * 2 + bit, weight, minlength=2 * size)
-                counts[0, low : low + size] += both[0::2]
-                counts[1, low : low + size] += both[1::2]
-    return counts.astype(np.float32)
+def place(classes: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """The number of a symbol: codes sort like these numbers."""
+    return (classes.astype(np.int64) << RANK_BITS) | ranks.astype(np.int64)
 
 
 def stretch(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
@@ -83,8 +54,8 @@ def stretch(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
 
 
 def level(total: np.ndarray) -> np.ndarray:
-    """Experience of a counter: 0 for none, then by powers of four."""
-    return np.minimum(np.ceil(np.log2(1 + total) / 2), LEVELS - 1).astype(np.uint8)
+    """Experience of a context: 0 for none, then by powers of four."""
+    return np.minimum(np.ceil(np.log2(1 + total) / 2), LEVELS - 1).astype(np.int64)
 
 
 def squash(x: np.ndarray) -> np.ndarray:
@@ -95,82 +66,200 @@ def cell(x: np.ndarray) -> np.ndarray:
     return np.clip(np.rint(x * 2) + STEPS // 2, 0, STEPS - 1).astype(np.int64)
 
 
-@dataclass(frozen=True)
-class BitMixer:
-    """The trained model; its size does not depend on the corpus."""
-
-    stretched: np.ndarray
-    levels: np.ndarray
-    weights: np.ndarray
-    refined: np.ndarray
-
-    def log10(self, words: list[bytes]) -> np.ndarray:
-        """log10 of each word's probability; over all words these add up to one."""
-        out = np.zeros(len(words))
-        for a in range(0, len(words), 100_000):
-            data, first = _word_bytes(words[a : a + 100_000])
-            contexts = _contexts(data, first)
-            total = np.zeros(len(data))
-            for k in range(8):
-                node = (1 << k) | (data >> (8 - k)).astype(np.int64)
-                slots = [_slot(c, node, i) for i, c in enumerate(contexts)]
-                gate = self.levels[slots[-1]].astype(np.int64) * LEVELS + self.levels[slots[-2]]
-                z = self.weights[gate, len(ORDERS)]
-                for i, s in enumerate(slots):
-                    z = z + self.weights[gate, i] * self.stretched[s]
-                p = (squash(z) + self.refined[node, cell(z)]) / 2
-                total += np.log10(np.where((data >> (7 - k)) & 1, p, 1 - p))
-            out[a : a + 100_000] = np.add.reduceat(total, first)
-        return out
-
-
-def fit_mixer(batches: Iterable[tuple[np.ndarray, ...]], inputs: int, rows: int, warm_up: int) -> tuple[np.ndarray, np.ndarray]:
-    """Fit the mixer's weights and its refining map, one small batch after another.
-
-    A batch holds, per coded bit: the bit, the predictors' stretched outputs and a 1, the
-    set of weights to use, and the row of the refining map.  The map starts to learn after
-    ``warm_up`` batches, when the weights have settled.
+class _Counts:
+    """How often symbols were seen behind each value of one context, by ranges of symbols."""
+
+    def __init__(self, context: np.ndarray, symbols: np.ndarray, learned: np.ndarray):
+        dense = np.unique(context, return_inverse=True)[1].astype(np.int64)
+        self.base = dense << (CLASS_BITS + RANK_BITS)
+        taught = np.flatnonzero(learned)
+        keys = self.base[taught] | symbols[taught]
+        order = np.argsort(keys)
+        self.keys = keys[order]
+        self.until = np.append(0, np.cumsum(learned[taught][order]))
+
+    def before(self, rows: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+        return self.until[np.searchsorted(self.keys, self.base[rows] + symbol)]
+
+
+def _coded(rows: np.ndarray, symbols: np.ndarray, counts: list[_Counts], known: Symbols, new: bool) -> Iterator[tuple]:
+    """The bits of ``rows``, one level of their codes after another.
+
+    Yields rows, bits, the predictors' outputs and a 1, the gate, and the row of the
+    adaptive map.  With ``new``, each symbol is coded as if it had not been counted here.
     """
-    refined = np.repeat(squash((np.arange(STEPS) - STEPS // 2) / 2)[None, :], rows, axis=0)
-    hits, seen = refined * 8, np.full(refined.shape, 8.0)
-    weights = np.zeros((LEVELS * LEVELS, inputs + 1))
-    weights[:, :inputs] = 1.5 / inputs
-    for step, (bits, stretched, gate, row) in enumerate(batches):
-        z = (weights[gate] * stretched).sum(axis=1)
-        change = np.zeros_like(weights)
-        np.add.at(change, gate, (bits - squash(z))[:, None] * stretched)
-        used = np.bincount(gate, minlength=len(weights))[:, None]
-        weights += 0.02 / np.sqrt(1 + step / 50) * change / np.sqrt(np.maximum(used, 1))
-        if step > warm_up:
-            np.add.at(hits, (row, cell(z)), bits)
-            np.add.at(seen, (row, cell(z)), 1)
-    return weights, np.clip(hits / seen, 1e-6, 1 - 1e-6)
-
-
-def train(counts: np.ndarray, words: list[bytes], seed: int = 5, batch: int = 128) -> BitMixer:
-    """Fit mixer and refinement on a sample of the counted words.
-
-    The counters have seen the sample too, so each word is first taken out of them once:
-    the mixer then learns how far to trust them on new words.
+    total = np.append(0, np.cumsum(known.weight))
+    widths = np.array([int(n - 1).bit_length() for n in np.maximum(known.size, 1)], dtype=np.int64)
+    classes, ranks = symbols[rows] >> RANK_BITS, symbols[rows] & ((1 << RANK_BITS) - 1)
+    low = [c.before(rows, np.int64(0)) for c in counts]
+    high = [c.before(rows, np.int64(CLASSES) << RANK_BITS) for c in counts]
+    for depth in range(CLASS_BITS + int(widths.max())):
+        if depth < CLASS_BITS:
+            half = CLASSES >> (depth + 1)
+            begin = classes // (2 * half) * (2 * half)
+            own = classes >= begin + half
+            middle = (begin + half) << RANK_BITS
+            left, right = total[begin + half] - total[begin], total[begin + 2 * half] - total[begin + half]
+            node = (1 << depth) + begin // (2 * half)
+        else:
+            deep = widths[classes] > depth - CLASS_BITS
+            if new and known.rare:
+                deep &= classes != 1
+            if not deep.all():
+                rows, classes, ranks = rows[deep], classes[deep], ranks[deep]
+                low, high = [x[deep] for x in low], [x[deep] for x in high]
+            if not len(rows):
+                return
+            half = np.int64(1) << (widths[classes] - 1 - (depth - CLASS_BITS))
+            begin = ranks // (2 * half) * (2 * half)
+            own = ranks >= begin + half
+            middle = (classes << RANK_BITS) | (begin + half)
+            left, right = half, np.clip(known.size[classes] - begin - half, 0, half)
+            node = np.full(len(rows), CLASSES + depth - CLASS_BITS)
+        bits = own
+        if new and known.rare and depth == CLASS_BITS - 1:
+            bits = own & (classes != 1)
+        open_ = np.flatnonzero((left > 0) & (right > 0))
+        inputs, gate = np.ones((len(rows), len(counts) + 2)), np.zeros(len(rows), dtype=np.int64)
+        inputs[:, 0] = np.log(np.maximum(right, 1e-9) / np.maximum(left, 1e-9))
+        for i, c in enumerate(counts):
+            split = c.before(rows, middle)
+            zeros, ones = split - low[i], high[i] - split
+            low[i], high[i] = np.where(own, split, low[i]), np.where(own, high[i], split)
+            if new:
+                zeros, ones = zeros - ~own, ones - own
+            inputs[:, i + 1] = stretch(zeros, ones)
+            gate = gate % LEVELS * LEVELS + level(zeros + ones)
+        yield rows[open_], bits[open_], inputs[open_], gate[open_], node[open_]
+
+
+def mixed_log10(contexts: list[np.ndarray], symbols: np.ndarray, learned: np.ndarray, known: Symbols) -> np.ndarray:
+    """log10 of each symbol's probability behind its contexts, the coarsest first.
+
+    The rows are distinct; ``learned`` says how often each was seen in training.
     """
-    order = np.random.default_rng(seed).permutation(len(words))
-
-    def batches() -> Iterator[tuple[np.ndarray, ...]]:
-        for a in range(0, len(order), batch):
-            data, first = _word_bytes([words[i] for i in order[a : a + batch]])
-            contexts = _contexts(data, first)
-            nodes = np.concatenate([(1 << k) | (data >> (8 - k)).astype(np.int64) for k in range(8)])
-            bits = np.concatenate([(data >> (7 - k)) & 1 for k in range(8)]).astype(float)
-            inputs, levels = np.ones((len(bits), len(ORDERS) + 1)), []
-            for i, context in enumerate(contexts):
-                slot = _slot(np.tile(context, 8), nodes, i)
-                zeros = np.maximum(counts[0, slot] - (bits == 0), 0)
-                ones = np.maximum(counts[1, slot] - (bits == 1), 0)
-                inputs[:, i] = stretch(zeros, ones)
-                levels.append(level(zeros + ones).astype(np.int64))
-            yield bits, inputs, levels[-1] * LEVELS + levels[-2], nodes
-
-    weights, refined = fit_mixer(batches(), len(ORDERS), 256, len(order) // batch // 3)
-    return BitMixer(
-        stretch(counts[0], counts[1]).astype(np.float16), level(counts[0] + counts[1]), weights, refined
-    )
+    counts = [_Counts(c, symbols, learned) for c in contexts]
+    width = len(contexts) + 2
+    weights, squares = np.zeros((LEVELS * LEVELS, width)), np.full((LEVELS * LEVELS, width), 1e-4)
+    weights[:, :-1] = 1.2 / (width - 1)
+    hits = np.repeat(squash((np.arange(STEPS) - STEPS // 2) / 2)[None, :], CLASSES + RANK_BITS, axis=0) * 8
+    seen = np.full(hits.shape, 8.0)
+    taught = np.flatnonzero(learned)
+    # Every chunk, and every batch in it, is spread over all contexts.
+    chunks = -(-len(taught) // _CHUNK)
+    for chunk in range(chunks):
+        parts = list(_coded(taught[chunk::chunks], symbols, counts, known, True))
+        rows, bits, inputs, gate, node = (np.concatenate(p) for p in zip(*parts))
+        times = learned[rows].astype(float)
+        batches = -(-len(rows) // _BATCH)
+        for b in range(batches):
+            x, g, n = inputs[b::batches], gate[b::batches], times[b::batches]
+            z = (weights[g] * x).sum(axis=1)
+            error = (bits[b::batches] - squash(z)) * n
+            used = np.bincount(g, n, minlength=len(weights))
+            change = np.stack([np.bincount(g, error * x[:, i], minlength=len(weights)) for i in range(width)], axis=1)
+            change /= np.maximum(used, 1)[:, None]
+            squares += change**2
+            weights += 0.02 * change / np.sqrt(squares)
+            if chunk or b > batches // 3:
+                at = node[b::batches] * STEPS + cell(z)
+                hits += np.bincount(at, n * bits[b::batches], minlength=hits.size).reshape(hits.shape)
+                seen += np.bincount(at, n, minlength=hits.size).reshape(hits.shape)
+    refined = np.clip(hits / seen, 1e-6, 1 - 1e-6)
+    out = np.zeros(len(symbols))
+    for begin in range(0, len(symbols), _CHUNK):
+        for rows, bits, inputs, gate, node in _coded(
+            np.arange(begin, min(begin + _CHUNK, len(symbols))), symbols, counts, known, False
+        ):
+            z = (weights[gate] * inputs).sum(axis=1)
+            p = (squash(z) + refined[node, cell(z)]) / 2
+            out[rows] += np.log10(np.where(bits, p, 1 - p))
+    return out
+
+
+EVENT_FIELDS = "part long, bucket long, size long, events binary, places binary"
+
+
+def events_of(part: int, steps: list[np.ndarray], symbols: np.ndarray, trains: np.ndarray, buckets: int) -> tuple[dict, np.ndarray]:
+    """The distinct events of a part, one row per bucket, and where each symbol's event stands.
+
+    ``steps`` lead from the coarsest context to the finest; the first one picks the bucket.
+    """
+    first = mix(steps[0]) >> np.uint64(40)
+    rest = np.zeros(len(symbols), dtype=np.uint64)
+    for step in steps[1:]:
+        rest = mix(rest * _ODD + step.astype(np.uint64) + np.uint64(1))
+    last = mix(symbols.astype(np.uint64) + _ODD) >> np.uint64(44)
+    key = (first << np.uint64(40)) | (rest >> np.uint64(44) << np.uint64(20)) | last
+    key, at, places = np.unique(key, return_index=True, return_inverse=True)
+    learned = np.bincount(places, trains, minlength=len(key)).astype(np.int64)
+    bucket = ((key >> np.uint64(40)) * np.uint64(buckets) >> np.uint64(24)).astype(np.int64)
+    ends = np.append(np.flatnonzero(np.diff(bucket)) + 1, len(key)) if len(key) else np.zeros(0, np.int64)
+    begins = np.append(0, ends[:-1]) if len(key) else ends
+    columns = [c[at].astype(np.int64) for c in (*steps, symbols)] + [learned]
+    # Bytes of equal weight stand together, which compresses well.
+    blobs = [
+        pa.compress(np.stack([c[a:b] for c in columns]).view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+        for a, b in zip(begins, ends)
+    ]
+    rows = {
+        "part": pa.array(np.full(len(ends), part), pa.int64()),
+        "bucket": pa.array(bucket[begins], pa.int64()),
+        "size": pa.array(ends - begins, pa.int64()),
+        "events": pa.array(blobs, pa.binary()),
+    }
+    return rows, places.astype(np.uint32)
+
+
+def mixed_sums(rows: DataFrame, known: Symbols, steps: int, score: str) -> DataFrame:
+    """Texts with ``score``, the log10 probability of all their symbols.
+
+    ``rows`` holds the fields of EVENT_FIELDS: rows of events, and rows of texts, whose
+    places name their events.  The texts keep all their other columns.
+    """
+
+    def predict(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, sizes, columns = [], [], []
+        for batch in batches:
+            parts += batch.column("part").to_pylist()
+            for size, blob in zip(batch.column("size").to_pylist(), batch.column("events")):
+                data = pa.decompress(blob.as_buffer(), size * 8 * (steps + 2), "zstd", asbytes=True)
+                columns.append(np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.int64).reshape(steps + 2, -1))
+                sizes.append(size)
+        table = np.concatenate(columns, axis=1)
+        del columns
+        contexts = [mix(table[0])]
+        for step in table[1:steps]:
+            contexts.append(mix(contexts[-1] * _ODD + step.astype(np.uint64) + np.uint64(1)))
+        _, at, same = np.unique(mix(contexts[-1] * _ODD + table[steps].astype(np.uint64)), return_index=True, return_inverse=True)
+        # In the order of their contexts, rows that follow each other look up neighbouring counts.
+        order = np.argsort(contexts[0][at], kind="stable")
+        turn = np.empty_like(order)
+        turn[order] = np.arange(len(order))
+        at, same = at[order], turn[same]
+        learned = np.bincount(same, table[-1]).astype(np.int64)
+        found = mixed_log10([c[at] for c in contexts], table[steps][at], learned, known)[same].astype(np.float32)
+        ends = np.cumsum(sizes)
+        scores = [found[b - n : b].tobytes() for b, n in zip(ends, sizes)]
+        for a in range(0, len(parts), 256):
+            some = scores[a : a + 256]
+            yield pa.RecordBatch.from_pydict(
+                {"of_part": parts[a : a + 256], "bucket": [key[0].as_py()] * len(some), "scores": some}
+            )
+
+    events = rows.where("events is not null").select("part", "bucket", "size", "events")
+    scores = events.groupBy("bucket").applyInArrow(predict, "of_part long, bucket long, scores binary")
+    texts = rows.where("places is not null").drop("bucket", "size", "events")
+    kept = [f for f in texts.schema.fields if f.name not in ("part", "places")]
+
+    def add(key: tuple, texts: pa.Table, scores: pa.Table) -> pa.Table:
+        columns = {f.name: texts[f.name] for f in kept}
+        if not texts.num_rows:
+            return pa.table(columns | {score: pa.array([], pa.float64())})
+        found = np.frombuffer(b"".join(scores.sort_by("bucket")["scores"].to_pylist()), np.float32)
+        places = [np.frombuffer(p.as_buffer(), np.uint32) for p in texts["places"]]
+        first = np.cumsum([0] + [len(p) for p in places[:-1]])
+        return pa.table(columns | {score: np.add.reduceat(found[np.concatenate(places)].astype(np.float64), first)})
+
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in kept)
+    return texts.groupBy("part").cogroup(scores.groupBy("of_part")).applyInArrow(add, f"{fields}, {score} double")

@@ -1,9 +1,9 @@
 """Score whole texts by language models learned from a corpus.
 
-Words are counted part by part, and the counts of all parts are added up.  Frequent words
-are predicted from the words before them; a rare word by its frequency among rare words
-and its spelling, so each distinct word is spelled once.  These results go back to the
-parts, which hold their texts as lists of word numbers.
+Words are counted part by part, and the counts of all parts are added up.  Each word is
+then predicted from the words before it by online context mixing.  All words seen once or
+never are one symbol there; which of them it was is told by their frequency and, if it is
+new, by its spelling, which the same kind of model predicts from the letters before.
 """
 
 from __future__ import annotations
@@ -16,16 +16,14 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .context_mixing import STARTS, count_bits, train
+from ..functions.numbering import number_rows
+from .context_mixing import CLASSES, EVENT_FIELDS, RANK_BITS, Symbols, events_of, mixed_sums, place
 from .tables import keep
-from .word_prediction import END, RARE, RUN, WORD_COUNTERS, WordCodes, WordMixer, count_words, train_words, word_codes
-from .words import batches_by_bytes, located_words, text_bytes, word_hashes
+from .words import batches_by_bytes, located_words, text_bytes
 
 PART_BYTES = 16 << 20
-WORDS_PER_COUNTER = 1_000_000
-CHUNK = 1 << 16
-FREQUENT = 1 << 14
-"""Words that the model of running words tells apart; it takes all others as one."""
+BUCKET_TOKENS = 2_000_000
+"""Words of training text, or letters of its distinct words, whose contexts one task holds."""
 
 
 def _part(batch: pa.RecordBatch, number: int) -> Iterator[dict]:
@@ -59,66 +57,60 @@ def _part(batch: pa.RecordBatch, number: int) -> Iterator[dict]:
     }
 
 
-def _running_words(texts: DataFrame, codes: WordCodes, frequent: list[bytes], share: float) -> WordMixer:
-    """Learn to predict words from the words before them, over all of ``texts``.
+def _filled(columns: dict, schema: pa.Schema) -> pa.RecordBatch:
+    """A batch of ``schema``; columns that are not given are NULL."""
+    n = len(columns["part"])
+    return pa.RecordBatch.from_arrays([columns[f.name] if f.name in columns else pa.nulls(n, f.type) for f in schema], schema=schema)
 
-    Every text enters the counters; the mixer is fitted to a ``share`` of the running words.
+
+_EVENT_SCHEMA = [("part", pa.int64()), ("bucket", pa.int64()), ("size", pa.int64()), ("events", pa.binary()), ("places", pa.binary())]
+
+
+def _spelled(vocabulary: DataFrame, letters: int) -> DataFrame:
+    """word and spelled, the log10 probability of its letters, for words that training lacks.
+
+    Every distinct training word teaches its spelling once.
     """
-    hashes, _ = word_hashes(pa.array(frequent, pa.binary()).cast(pa.string()))
-    order = np.argsort(hashes)
-    known = np.append(hashes[order], np.uint64(2**64 - 1))
-    number_of = np.append(order + END + 1, RARE)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(2 * WORD_COUNTERS, dtype=np.uint32)
-        random = np.random.default_rng(TaskContext.get().partitionId())
-        for whole in batches:
-            for batch in batches_by_bytes(whole, "text", PART_BYTES):
-                words, offsets = word_hashes(batch.column("text"))
-                at = np.searchsorted(known[:-1], words)
-                numbers = np.insert(np.where(known[at] == words, number_of[at], RARE), offsets[1:], END)
-                count_words(total, codes, numbers)
-                # The two words before a run are its context.
-                begins = np.arange(0, len(numbers), RUN)
-                begins = begins[random.random(len(begins)) < share]
-                runs = numbers[(begins[:, None] + np.arange(-2, RUN)) % len(numbers)].astype(np.int32)
-                if len(runs):
-                    yield pa.RecordBatch.from_pydict({"chunk": [-1], "counts": [runs.tobytes()]})
-        for begin in range(0, len(total), CHUNK):
-            part = total[begin : begin + CHUNK]
-            if part.any():
-                yield pa.RecordBatch.from_pydict({"chunk": [begin], "counts": [pa.compress(part.tobytes(), "zstd", asbytes=True)]})
-
-    def add(key: tuple, tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (c for t in tables for c in t.column("counts").to_pylist())
-        if key[0].as_py() < 0:
-            total = b"".join(parts)
-        else:
-            total = sum(np.frombuffer(pa.decompress(c, 4 * CHUNK, "zstd"), np.uint32).astype(np.float32) for c in parts).tobytes()
-        yield pa.RecordBatch.from_pydict({"chunk": [key[0].as_py()], "counts": [total]})
-
-    schema = "chunk long, counts binary"
-    counts, runs = np.zeros(2 * WORD_COUNTERS, dtype=np.float32), np.zeros((0, RUN + 2), np.int32)
-    chunks = texts.mapInArrow(count, schema).groupBy("chunk").applyInArrow(add, schema).toArrow()
-    for begin, part in zip(chunks["chunk"].to_pylist(), chunks["counts"]):
-        if begin < 0:
-            runs = np.frombuffer(part.as_buffer(), np.int32).reshape(-1, RUN + 2)
-        else:
-            counts[begin : begin + CHUNK] = np.frombuffer(part.as_buffer(), np.float32)
-    del chunks
-    return train_words(counts, codes, runs[np.lexsort(runs.T)].astype(np.int64))
-
-
-def language_scores(documents: DataFrame, trains: Column, sample_words: int = 60_000) -> DataFrame:
+    buckets = 1 + letters // BUCKET_TOKENS
+    schema = pa.schema([*_EVENT_SCHEMA, ("word", pa.binary())])
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            words, trains = batch.column("word").to_pylist(), batch.column("count").to_numpy() > 0
+            data = np.frombuffer(b" ".join(words) + b" ", dtype=np.uint8).astype(np.int64)
+            lengths = np.array([len(w) + 1 for w in words], dtype=np.int64)
+            begins = np.cumsum(lengths) - lengths
+            owner = np.repeat(np.arange(len(words)), lengths)
+            at = np.arange(len(data)) - begins[owner]
+
+            def back(*distances: int) -> np.ndarray:
+                """The letters so far before each letter, as one number; 0 before the word."""
+                return sum(np.where(at >= d, data[np.arange(len(data)) - d], 0) << (8 * i) for i, d in enumerate(distances))
+
+            steps = [back(1, 2), back(3), back(4, 5)]
+            rows, places = events_of(number, steps, place(data >> 3, data & 7), trains[owner], buckets)
+            yield _filled(rows, schema)
+            new = np.flatnonzero(~trains)
+            if len(new):
+                spelled = [places[begins[i] : begins[i] + lengths[i]].tobytes() for i in new]
+                texts = {"part": np.full(len(new), number), "word": [words[i] for i in new], "places": spelled}
+                yield _filled({k: pa.array(v, schema.field(k).type) for k, v in texts.items()}, schema)
+            number += 1
+
+    rows = keep(vocabulary.select("word", "count").mapInArrow(spell, f"{EVENT_FIELDS}, word binary"), "spelling-events")
+    return mixed_sums(rows, Symbols(np.ones(CLASSES), np.full(CLASSES, 8)), 3, "spelled")
+
+
+def language_scores(documents: DataFrame, trains: Column) -> DataFrame:
     """Log10 probabilities of every whole text under two models.
 
     ``documents`` needs doc_id and text; the models learn from all rows where ``trains``
     holds.  Tokens are words with A-Z in lower case, and one end token per text; NULL and
     empty texts have the end token alone.  The base model takes words by their smoothed
-    frequency, the other mixes hashed-context bit predictors; its mixer is fitted to
-    about ``sample_words`` running words.  One row per document: doc_id, trains, n_tokens,
-    n_known (tokens seen in training), train_tokens, base_score, score and
-    bits_per_byte (NULL for empty texts).
+    frequency, the other mixes bit predictors behind the last word and the last two.
+    One row per document: doc_id, trains, n_tokens, n_known (tokens seen in training),
+    train_tokens, base_score, score and bits_per_byte (NULL for empty texts).
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
     fields = f"part long, word binary, number long, learned long, doc_id {kind}, trains boolean, terms binary, bytes long"
@@ -133,109 +125,89 @@ def language_scores(documents: DataFrame, trains: Column, sample_words: int = 60
                      ("doc_id", batch.schema.field("doc_id").type), ("trains", pa.bool_()), ("terms", pa.binary()), ("bytes", pa.int64())]
                 )
                 for columns in _part(batch, number):
-                    n = len(columns["part"])
-                    yield pa.RecordBatch.from_arrays(
-                        [columns[f.name] if f.name in columns else pa.nulls(n, f.type) for f in schema], schema=schema
-                    )
+                    yield _filled(columns, schema)
                 number += 1
 
     rows = keep(documents.select("doc_id", "text", trains.alias("trains")).mapInArrow(split, fields), "corpus-parts")
     words = rows.where("word is not null").select("part", "word", "number", "learned")
     texts = rows.where("terms is not null").select("part", "doc_id", "trains", "terms", "bytes")
     vocabulary = keep(words.groupBy("word").agg(F.sum("learned").alias("count")), "vocabulary")
-    count_of = F.col("count")
-    sums = vocabulary.agg(
-        F.coalesce(F.sum(count_of), F.lit(0)).alias("tokens"),
-        F.count_if(count_of > 0).alias("distinct"),
-        F.count_if(count_of == 1).alias("once"),
-        F.count_if(count_of == 2).alias("twice"),
-        F.coalesce(F.sum(F.when(F.length("word") == 0, count_of)), F.lit(0)).alias("ends"),
-    ).first()
-    tokens, distinct = sums["tokens"], sums["distinct"]
-    common = vocabulary.where((count_of > 1) & (F.length("word") > 0)).orderBy(F.desc("count"), "word").limit(FREQUENT)
-    common = common.select("word", "count").toArrow()
-    frequent, common_counts = common["word"].to_pylist(), common["count"].to_numpy()
-    rare_tokens = tokens - sums["ends"] - int(common_counts.sum())
-    rare_distinct = distinct - (sums["ends"] > 0) - len(frequent)
-    # What a rare word's count gives up to unseen words (absolute discounting).
-    discount = (sums["once"] + 1) / (sums["once"] + 2 * sums["twice"] + 2)
-    codes = word_codes(np.concatenate([[rare_tokens + 1, sums["ends"] + 1], common_counts]))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, STARTS[-1]), dtype=np.float32)
-        for batch in batches:
-            total += count_bits(batch.column("word").to_pylist(), np.ones(batch.num_rows))
-        for begin in range(0, STARTS[-1], CHUNK):
-            yield pa.RecordBatch.from_pydict({"chunk": [begin], "counts": [total[:, begin : begin + CHUNK].tobytes()]})
-
-    def add(key: tuple, tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(np.frombuffer(c, np.float32) for t in tables for c in t.column("counts").to_pylist())
-        yield pa.RecordBatch.from_pydict({"chunk": [key[0].as_py()], "counts": [total.tobytes()]})
-
-    learned = vocabulary.where("count > 0")
-    counted = learned.repartition(max(1, -(-distinct // WORDS_PER_COUNTER))).mapInArrow(count, "chunk long, counts binary")
-    chunks = counted.groupBy("chunk").applyInArrow(add, "chunk long, counts binary").toArrow().sort_by("chunk")
-    counts = np.zeros((2, STARTS[-1]), dtype=np.float32)
-    for begin, part in zip(chunks["chunk"].to_pylist(), chunks["counts"]):
-        own = np.frombuffer(part.as_buffer(), np.float32).reshape(2, -1)
-        counts[:, begin : begin + own.shape[1]] = own
-
-    share = min(sample_words, distinct) / max(distinct, 1)
-    sample = learned.where(F.pmod(F.xxhash64("word"), F.lit(1 << 20)) < share * (1 << 20)).select("word").toArrow().sort_by("word")
-    spelling = documents.sparkSession.sparkContext.broadcast(train(counts, sample["word"].to_pylist()))
-    del counts, chunks
-    running = documents.sparkSession.sparkContext.broadcast(
-        _running_words(documents.where(trains).select("text"), codes, frequent, min(1.0, sample_words / max(tokens, 1)))
-    )
-    numbers = {word: i for i, word in enumerate(frequent, END + 1)} | {b"": END}
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words, seen = batch.column("word").to_pylist(), batch.column("count").to_numpy()
-            number = np.array([numbers.get(w, RARE) for w in words], dtype=np.int32)
-            new = (discount * rare_distinct + 1) * 10 ** spelling.value.log10(words)
-            among_rare = np.log10((np.maximum(seen - discount, 0) + np.maximum(new, 1e-300)) / (rare_tokens + 1))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("word"), batch.column("count"), pa.array(number), pa.array(np.where(number == RARE, among_rare, 0.0))],
-                ["word", "count", "code", "score"],
-            )
-
-    scored = vocabulary.mapInArrow(score, "word binary, count long, code int, score double")
-    looked_up = words.select("part", "word", "number").join(scored, "word").select(
-        F.col("part").alias("of_part"), "number", "count", "code", "score"
+    # Class 0 is what was seen once or never, 1 what was seen twice, then by powers of two.
+    count = F.col("count")
+    of_class = F.when(count < 2, 0).when(count == 2, 1).otherwise(F.least(F.floor(F.log2(count)) + 1, F.lit(CLASSES - 1))).cast("long")
+    classes = vocabulary.groupBy(of_class.alias("class")).agg(
+        F.sum("count").alias("tokens"), F.count_if(count > 0).alias("distinct"), F.sum(F.length("word") + 1).alias("letters")
+    )
+    weight, size, letters = np.zeros(CLASSES), np.ones(CLASSES, dtype=np.int64), 0
+    tokens = distinct = 0
+    for r in classes.collect():  # at most 32 rows
+        weight[r["class"]], letters = r["tokens"], letters + r["letters"]
+        tokens, distinct = tokens + r["tokens"], distinct + r["distinct"]
+        if r["class"]:
+            size[r["class"]] = r["distinct"]
+    once, twice = weight[0], weight[1]
+    weight[0] = once + twice + 1  # what is rare for a text that was not counted
+    known = Symbols(weight, size, rare=True)
+    # The odds of a rare word to be new, as training words would have been without their own occurrence.
+    new = (once + 1) / (once + twice + 2)
+    seen_once = np.log10((1 - new) / max(once, 1))
+    coded = number_rows(vocabulary.where("count > 1").withColumn("class", of_class), ["word"], "rank", group="class").select(
+        "word", "count", (F.shiftleft("class", RANK_BITS) + F.col("rank") - 1).alias("symbol"), F.lit(0.0).alias("rare")
+    )
+    single = vocabulary.where("count = 1").select("word", "count", F.lit(0).cast("long").alias("symbol"), F.lit(float(seen_once)).alias("rare"))
+    unseen = _spelled(vocabulary, letters).select(
+        "word", F.lit(0).cast("long").alias("count"), F.lit(0).cast("long").alias("symbol"), (F.col("spelled") + float(np.log10(new))).alias("rare")
+    )
+    looked_up = words.select("part", "word", "number").join(coded.unionByName(single).unionByName(unseen), "word").select(
+        F.col("part").alias("of_part"), "number", "count", "symbol", "rare"
     )
+
     floor = np.log10(tokens + 0.5 * (distinct + 1))
+    buckets = 1 + tokens // BUCKET_TOKENS
+    # Contexts of a very frequent word are dealt to so many buckets, by the word before it.
+    shares = 1 + (weight / size / (BUCKET_TOKENS // 4)).astype(np.int64)
+    text_fields = f"{EVENT_FIELDS}, doc_id {kind}, trains boolean, bytes long, n_tokens long, n_known long, base_score double, rare double"
 
-    def total(key: tuple, texts: pa.Table, words: pa.Table) -> pa.Table:
+    def code(key: tuple, texts: pa.Table, words: pa.Table) -> pa.Table:
         number = words["number"].to_numpy()
-        count, score = np.zeros(len(number)), np.zeros(len(number))
-        count[number], score[number] = words["count"].to_numpy(), words["score"].to_numpy()
-        code = np.zeros(len(number), dtype=np.int64)
-        code[number] = words["code"].to_numpy()
-        base = np.log10(count + 0.5) - floor
+        count, rare, symbol = np.zeros(len(number)), np.zeros(len(number)), np.zeros(len(number), dtype=np.int64)
+        count[number], rare[number], symbol[number] = (words[c].to_numpy() for c in ("count", "rare", "symbol"))
         terms = [np.append(np.frombuffer(t.as_buffer(), np.uint32), np.uint32(0)) for t in texts["terms"]]
-        flat, first = np.concatenate(terms), np.cumsum([0] + [len(t) for t in terms[:-1]])
-        whole = np.add.reduceat(score[flat] + running.value.log10(code[flat]), first)
-        size = texts["bytes"].to_numpy()
-        bits = np.where(size > 0, -whole * np.log2(10) / np.maximum(size, 1), np.nan)
-        return pa.table(
-            {
-                "doc_id": texts["doc_id"],
-                "trains": texts["trains"],
-                "n_tokens": pa.array([len(t) for t in terms], pa.int64()),
-                "n_known": np.add.reduceat((count > 0).astype(np.int64)[flat], first),
-                "train_tokens": np.full(len(terms), tokens, dtype=np.int64),
-                "base_score": np.add.reduceat(base[flat], first),
-                "score": whole,
-                "bits_per_byte": pa.array(bits, pa.float64(), from_pandas=True),
-            }
-        )
-
-    return (
-        texts.groupBy("part")
-        .cogroup(looked_up.groupBy("of_part"))
-        .applyInArrow(
-            total,
-            f"doc_id {kind}, trains boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double",
+        sizes = np.array([len(t) for t in terms], dtype=np.int64)
+        flat, first = np.concatenate(terms), np.cumsum(sizes) - sizes
+        symbols = symbol[flat]
+        last, before = np.roll(symbols, 1), np.roll(symbols, 2)
+        # Nothing before a text counts; -1 stands for its beginning.
+        last[first] = before[first] = -1
+        before[first[sizes > 1] + 1] = -1
+        dealt = shares[np.maximum(last, 0) >> RANK_BITS]
+        outer = last + 1 + ((before * 0x9E3779B1 >> 7) % dealt << (RANK_BITS + 6))
+        learns = np.repeat(texts["trains"].to_numpy(), sizes)
+        rows, places = events_of(key[0].as_py(), [outer, before + 1], symbols, learns, buckets)
+        base = np.log10(count + 0.5) - floor
+        columns = {c: texts[c].combine_chunks() for c in ("part", "doc_id", "trains", "bytes")} | {
+            "places": pa.array([places[a : a + n].tobytes() for a, n in zip(first, sizes)], pa.binary()),
+            "n_tokens": pa.array(sizes),
+            "n_known": pa.array(np.add.reduceat((count > 0).astype(np.int64)[flat], first)),
+            "base_score": pa.array(np.add.reduceat(base[flat], first)),
+            "rare": pa.array(np.add.reduceat(rare[flat], first)),
+        }
+        schema = pa.schema(
+            [*_EVENT_SCHEMA, ("doc_id", texts["doc_id"].type), ("trains", pa.bool_()), ("bytes", pa.int64()), ("n_tokens", pa.int64()),
+             ("n_known", pa.int64()), ("base_score", pa.float64()), ("rare", pa.float64())]
         )
+        return pa.Table.from_batches([_filled(rows, schema), _filled(columns, schema)])
+
+    events = keep(texts.groupBy("part").cogroup(looked_up.groupBy("of_part")).applyInArrow(code, text_fields), "word-events")
+    score = F.col("mixed") + F.col("rare")
+    return mixed_sums(events, known, 2, "mixed").select(
+        "doc_id",
+        "trains",
+        "n_tokens",
+        "n_known",
+        F.lit(int(tokens)).cast("long").alias("train_tokens"),
+        "base_score",
+        score.alias("score"),
+        F.when(F.col("bytes") > 0, -score * float(np.log2(10)) / F.col("bytes")).alias("bits_per_byte"),
     )
