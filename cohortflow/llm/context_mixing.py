@@ -26,7 +26,7 @@ CLASS_BITS, RANK_BITS = 5, 33
 CLASSES = 1 << CLASS_BITS
 LEVELS = 8
 STEPS = 33
-_CHUNK = 1 << 16
+_CHUNK = 1 << 15
 _BATCH = 1 << 11
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -75,24 +75,37 @@ class _Counts:
         taught = np.flatnonzero(learned)
         keys = self.base[taught] | symbols[taught]
         order = np.argsort(keys)
-        self.keys = keys[order]
-        self.until = np.append(0, np.cumsum(learned[taught][order]))
+        keys = keys[order]
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
+        self.keys = np.append(keys[first], np.iinfo(np.int64).max)
+        self.until = np.append(0, np.cumsum(learned[taught][order]))[np.append(first, len(keys))]
 
-    def before(self, rows: np.ndarray, symbol: np.ndarray) -> np.ndarray:
-        return self.until[np.searchsorted(self.keys, self.base[rows] + symbol)]
+    def all(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The range of entries behind the context of each row."""
+        base = self.base[rows]
+        return np.searchsorted(self.keys, base), np.searchsorted(self.keys, base + (np.int64(CLASSES) << RANK_BITS))
+
+    def split(self, rows: np.ndarray, low: np.ndarray, high: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+        """Where ``symbol`` parts each range of entries; most ranges hold one or none."""
+        wanted = self.base[rows] + symbol
+        middle = low + ((low < high) & (self.keys[low] < wanted))
+        many = np.flatnonzero(high - low > 1)
+        middle[many] = np.searchsorted(self.keys, wanted[many])
+        return middle
 
 
 def _coded(rows: np.ndarray, symbols: np.ndarray, counts: list[_Counts], known: Symbols, new: bool) -> Iterator[tuple]:
     """The bits of ``rows``, one level of their codes after another.
 
     Yields rows, bits, the predictors' outputs and a 1, the gate, and the row of the
-    adaptive map.  With ``new``, each symbol is coded as if it had not been counted here.
+    adaptive map; then rows and log10 probabilities of what no context has seen any more:
+    there, all symbols left in the class are equally likely.  With ``new``, each symbol is
+    coded as if it had not been counted here.
     """
     total = np.append(0, np.cumsum(known.weight))
     widths = np.array([int(n - 1).bit_length() for n in np.maximum(known.size, 1)], dtype=np.int64)
     classes, ranks = symbols[rows] >> RANK_BITS, symbols[rows] & ((1 << RANK_BITS) - 1)
-    low = [c.before(rows, np.int64(0)) for c in counts]
-    high = [c.before(rows, np.int64(CLASSES) << RANK_BITS) for c in counts]
+    low, high = (list(ends) for ends in zip(*[c.all(rows) for c in counts]))
     for depth in range(CLASS_BITS + int(widths.max())):
         if depth < CLASS_BITS:
             half = CLASSES >> (depth + 1)
@@ -105,6 +118,13 @@ def _coded(rows: np.ndarray, symbols: np.ndarray, counts: list[_Counts], known:
             deep = widths[classes] > depth - CLASS_BITS
             if new and known.rare:
                 deep &= classes != 1
+            seen = sum(c.until[b] - c.until[a] for c, a, b in zip(counts, low, high))
+            unknown = deep & (seen == (len(counts) if new else 0))
+            if unknown.any():
+                wide = np.int64(1) << (widths[classes[unknown]] - (depth - CLASS_BITS))
+                begin = ranks[unknown] // wide * wide
+                yield rows[unknown], -np.log10(np.minimum(wide, known.size[classes[unknown]] - begin))
+                deep &= ~unknown
             if not deep.all():
                 rows, classes, ranks = rows[deep], classes[deep], ranks[deep]
                 low, high = [x[deep] for x in low], [x[deep] for x in high]
@@ -123,8 +143,9 @@ def _coded(rows: np.ndarray, symbols: np.ndarray, counts: list[_Counts], known:
         inputs, gate = np.ones((len(rows), len(counts) + 2)), np.zeros(len(rows), dtype=np.int64)
         inputs[:, 0] = np.log(np.maximum(right, 1e-9) / np.maximum(left, 1e-9))
         for i, c in enumerate(counts):
-            split = c.before(rows, middle)
-            zeros, ones = split - low[i], high[i] - split
+            split = c.split(rows, low[i], high[i], middle)
+            at = c.until[split]
+            zeros, ones = at - c.until[low[i]], c.until[high[i]] - at
             low[i], high[i] = np.where(own, split, low[i]), np.where(own, high[i], split)
             if new:
                 zeros, ones = zeros - ~own, ones - own
@@ -149,6 +170,7 @@ def mixed_log10(contexts: list[np.ndarray], symbols: np.ndarray, learned: np.nda
     chunks = -(-len(taught) // _CHUNK)
     for chunk in range(chunks):
         parts = list(_coded(taught[chunk::chunks], symbols, counts, known, True))
+        parts = [p for p in parts if len(p) > 2]
         rows, bits, inputs, gate, node = (np.concatenate(p) for p in zip(*parts))
         times = learned[rows].astype(float)
         batches = -(-len(rows) // _BATCH)
@@ -168,9 +190,11 @@ def mixed_log10(contexts: list[np.ndarray], symbols: np.ndarray, learned: np.nda
     refined = np.clip(hits / seen, 1e-6, 1 - 1e-6)
     out = np.zeros(len(symbols))
     for begin in range(0, len(symbols), _CHUNK):
-        for rows, bits, inputs, gate, node in _coded(
-            np.arange(begin, min(begin + _CHUNK, len(symbols))), symbols, counts, known, False
-        ):
+        for rows, bits, *rest in _coded(np.arange(begin, min(begin + _CHUNK, len(symbols))), symbols, counts, known, False):
+            if not rest:
+                out[rows] += bits
+                continue
+            inputs, gate, node = rest
             z = (weights[gate] * inputs).sum(axis=1)
             p = (squash(z) + refined[node, cell(z)]) / 2
             out[rows] += np.log10(np.where(bits, p, 1 - p))

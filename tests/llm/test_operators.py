@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from cohortflow.llm.context_mixing import Symbols, mixed_log10, place
 from cohortflow.llm.host_rules import host_rates, text_measures
 from cohortflow.llm.language_scores import language_scores
 from cohortflow.llm.mixture import budgets, mixed
@@ -20,7 +21,6 @@ from cohortflow.llm.surrogates import redraws, surrogate, with_surrogates
 from cohortflow.llm.toxicity import SPEC, fit, swap_table, toxicity_scores
 from cohortflow.llm.ngrams import Sample, indicator_rows, labelled_sample
 from cohortflow.llm.url_rules import url_verdicts
-from cohortflow.llm.word_prediction import END, WORD_COUNTERS, count_words, train_words, word_codes
 from cohortflow.llm.words import SLAB_BYTES, word_hashes
 
 SCHEMA = "doc_id long, text string, lang string, source string, share string, row string, score string"
@@ -235,16 +235,27 @@ def test_nearest_codes_equal_brute_force(spark):
     assert found == {q: sorted((int((signs[q] != s).sum()), i) for i, s in enumerate(signs))[:5] for q in range(0, 300, 50)}
 
 
-def test_word_mixer_is_a_distribution_and_learns_order():
-    codes = word_codes(np.array([5, 400, 300, 300, 200, 1]))
+def test_mixed_predictions_are_a_distribution_and_learn_order():
+    sizes = np.array([1, 3, 5, 8])
+    symbols = np.concatenate([place(np.full(n, c), np.arange(n)) for c, n in enumerate(sizes)])
+    known = Symbols(np.append(sizes * 100, np.zeros(28)), np.append(sizes, np.ones(28, dtype=np.int64)))
     rng = np.random.default_rng(3)
-    # Texts in which word 3 always follows word 2.
-    texts = np.concatenate([[*rng.permutation([0, 4, 5]), 2, 3, END] for _ in range(3000)])
-    counts = np.zeros(2 * WORD_COUNTERS, dtype=np.uint32)
-    count_words(counts, codes, texts)
-    mixer = train_words(counts.astype(np.float32), codes, texts.reshape(-1, 30))
-    chances = [10 ** mixer.log10(np.array([4, 2, word, END]))[2] for word in range(6)]
-    assert abs(sum(chances) - 1) < 1e-6 and chances[3] > 0.9
+    # 300 contexts that each have one usual follower, and one context never seen.
+    usual = rng.integers(len(symbols), size=301)
+    context, symbol = (x.ravel() for x in np.meshgrid(np.arange(301), np.arange(len(symbols)), indexing="ij"))
+    learned = np.where(symbol == usual[context], 50, rng.integers(2, size=len(symbol))) * (context < 300)
+    outer = context.astype(np.uint64) // np.uint64(10)
+    chances = 10 ** mixed_log10([outer, context.astype(np.uint64)], symbols[symbol], learned, known)
+    assert np.abs(np.bincount(context, chances) - 1).max() < 1e-6
+    # The usual follower is likelier than all other symbols together.
+    assert np.median(chances[(symbol == usual[context]) & (context < 300)]) > 0.5
+
+
+def test_language_scores_beat_word_frequencies_on_new_texts(spark, sf001):
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    scores = language_scores(spark.read.parquet(f"{sf001}/documents.parquet"), ~held_out).where(~F.col("trains"))
+    r = scores.agg(F.sum("score").alias("model"), F.sum("base_score").alias("base"), F.sum("n_tokens").alias("n")).first()
+    assert r.model / r.n > r.base / r.n + 0.1
 
 
 def test_windows_keep_the_mixture():
