@@ -27,7 +27,7 @@ CLASSES = 1 << CLASS_BITS
 LEVELS = 8
 STEPS = 33
 _CHUNK = 1 << 15
-_BATCH = 1 << 11
+_BATCH = 1 << 12
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -58,6 +58,9 @@ def level(total: np.ndarray) -> np.ndarray:
     return np.minimum(np.ceil(np.log2(1 + total) / 2), LEVELS - 1).astype(np.int64)
 
 
+_LEVEL = level(np.arange(4 ** (LEVELS - 1)))
+
+
 def squash(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -20, 20)))
 
@@ -109,11 +112,11 @@ def _coded(rows: np.ndarray, symbols: np.ndarray, counts: list[_Counts], known:
     for depth in range(CLASS_BITS + int(widths.max())):
         if depth < CLASS_BITS:
             half = CLASSES >> (depth + 1)
-            begin = classes // (2 * half) * (2 * half)
+            begin = classes & -(2 * half)
             own = classes >= begin + half
             middle = (begin + half) << RANK_BITS
             left, right = total[begin + half] - total[begin], total[begin + 2 * half] - total[begin + half]
-            node = (1 << depth) + begin // (2 * half)
+            node = (1 << depth) + (begin >> (CLASS_BITS - depth))
         else:
             deep = widths[classes] > depth - CLASS_BITS
             if new and known.rare:
@@ -122,7 +125,7 @@ def _coded(rows: np.ndarray, symbols: np.ndarray, counts: list[_Counts], known:
             unknown = deep & (seen == (len(counts) if new else 0))
             if unknown.any():
                 wide = np.int64(1) << (widths[classes[unknown]] - (depth - CLASS_BITS))
-                begin = ranks[unknown] // wide * wide
+                begin = ranks[unknown] & -wide
                 yield rows[unknown], -np.log10(np.minimum(wide, known.size[classes[unknown]] - begin))
                 deep &= ~unknown
             if not deep.all():
@@ -131,7 +134,7 @@ def _coded(rows: np.ndarray, symbols: np.ndarray, counts: list[_Counts], known:
             if not len(rows):
                 return
             half = np.int64(1) << (widths[classes] - 1 - (depth - CLASS_BITS))
-            begin = ranks // (2 * half) * (2 * half)
+            begin = ranks & -(2 * half)
             own = ranks >= begin + half
             middle = (classes << RANK_BITS) | (begin + half)
             left, right = half, np.clip(known.size[classes] - begin - half, 0, half)
@@ -140,8 +143,8 @@ def _coded(rows: np.ndarray, symbols: np.ndarray, counts: list[_Counts], known:
         if new and known.rare and depth == CLASS_BITS - 1:
             bits = own & (classes != 1)
         open_ = np.flatnonzero((left > 0) & (right > 0))
-        inputs, gate = np.ones((len(rows), len(counts) + 2)), np.zeros(len(rows), dtype=np.int64)
-        inputs[:, 0] = np.log(np.maximum(right, 1e-9) / np.maximum(left, 1e-9))
+        inputs, gate = np.ones((len(counts) + 2, len(rows)), dtype=np.float32), np.zeros(len(rows), dtype=np.int64)
+        inputs[0] = np.log(np.maximum(right, 1e-9) / np.maximum(left, 1e-9))
         for i, c in enumerate(counts):
             split = c.split(rows, low[i], high[i], middle)
             at = c.until[split]
@@ -149,9 +152,12 @@ def _coded(rows: np.ndarray, symbols: np.ndarray, counts: list[_Counts], known:
             low[i], high[i] = np.where(own, split, low[i]), np.where(own, high[i], split)
             if new:
                 zeros, ones = zeros - ~own, ones - own
-            inputs[:, i + 1] = stretch(zeros, ones)
-            gate = gate % LEVELS * LEVELS + level(zeros + ones)
-        yield rows[open_], bits[open_], inputs[open_], gate[open_], node[open_]
+            inputs[i + 1] = stretch(zeros.astype(np.float32), ones.astype(np.float32))
+            gate = gate % LEVELS * LEVELS + _LEVEL[np.minimum(zeros + ones, len(_LEVEL) - 1)]
+        if len(open_) == len(rows):
+            yield rows, bits, inputs, gate, node
+        else:
+            yield rows[open_], bits[open_], inputs[:, open_], gate[open_], node[open_]
 
 
 def mixed_log10(contexts: list[np.ndarray], symbols: np.ndarray, learned: np.ndarray, known: Symbols) -> np.ndarray:
@@ -171,21 +177,25 @@ def mixed_log10(contexts: list[np.ndarray], symbols: np.ndarray, learned: np.nda
     for chunk in range(chunks):
         parts = list(_coded(taught[chunk::chunks], symbols, counts, known, True))
         parts = [p for p in parts if len(p) > 2]
-        rows, bits, inputs, gate, node = (np.concatenate(p) for p in zip(*parts))
-        times = learned[rows].astype(float)
+        rows, bits, inputs, gate, node = (np.concatenate(p, axis=-1) for p in zip(*parts))
         batches = -(-len(rows) // _BATCH)
+        spread = np.concatenate([np.arange(b, len(rows), batches) for b in range(batches)])
+        rows, bits, inputs, gate, node = rows[spread], bits[spread], inputs[:, spread], gate[spread], node[spread]
+        times = learned[rows].astype(float)
+        cuts = np.linspace(0, len(rows), batches + 1).astype(int)
         for b in range(batches):
-            x, g, n = inputs[b::batches], gate[b::batches], times[b::batches]
-            z = (weights[g] * x).sum(axis=1)
-            error = (bits[b::batches] - squash(z)) * n
+            own = slice(cuts[b], cuts[b + 1])
+            x, g, n = inputs[:, own], gate[own], times[own]
+            z = sum(weights[g, i] * x[i] for i in range(width))
+            error = (bits[own] - squash(z)) * n
             used = np.bincount(g, n, minlength=len(weights))
-            change = np.stack([np.bincount(g, error * x[:, i], minlength=len(weights)) for i in range(width)], axis=1)
+            change = np.stack([np.bincount(g, error * x[i], minlength=len(weights)) for i in range(width)], axis=1)
             change /= np.maximum(used, 1)[:, None]
             squares += change**2
             weights += 0.02 * change / np.sqrt(squares)
             if chunk or b > batches // 3:
-                at = node[b::batches] * STEPS + cell(z)
-                hits += np.bincount(at, n * bits[b::batches], minlength=hits.size).reshape(hits.shape)
+                at = node[own] * STEPS + cell(z)
+                hits += np.bincount(at, n * bits[own], minlength=hits.size).reshape(hits.shape)
                 seen += np.bincount(at, n, minlength=hits.size).reshape(hits.shape)
     refined = np.clip(hits / seen, 1e-6, 1 - 1e-6)
     out = np.zeros(len(symbols))
@@ -195,7 +205,7 @@ def mixed_log10(contexts: list[np.ndarray], symbols: np.ndarray, learned: np.nda
                 out[rows] += bits
                 continue
             inputs, gate, node = rest
-            z = (weights[gate] * inputs).sum(axis=1)
+            z = sum(weights[gate, i] * inputs[i] for i in range(width))
             p = (squash(z) + refined[node, cell(z)]) / 2
             out[rows] += np.log10(np.where(bits, p, 1 - p))
     return out

@@ -22,7 +22,7 @@ from .tables import keep
 from .words import batches_by_bytes, located_words, text_bytes
 
 PART_BYTES = 16 << 20
-BUCKET_TOKENS = 2_000_000
+BUCKET_TOKENS = 500_000
 """Words of training text, or letters of its distinct words, whose contexts one task holds."""
 
 
