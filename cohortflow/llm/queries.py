@@ -62,13 +62,14 @@ def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
     return url_verdicts(read(spark, folder, "pages"), rules)
 
 
-SURROGATE_KEY_SETTING = "spark.cohortflow.surrogateKey"
+SURROGATE_KEY_SETTING = "spark.cohortflow.surrogate.secret"
 
 
 def surrogate_key(spark: SparkSession) -> str:
     """The secret behind all surrogates: a session setting, else a random one for this run.
 
-    Set it where several runs must give an entity the same surrogate.
+    Set it where several runs must give an entity the same surrogate.  Spark hides settings
+    whose name contains "secret" in its logs.
     """
     return spark.conf.get(SURROGATE_KEY_SETTING, None) or secrets.token_hex(32)
 
