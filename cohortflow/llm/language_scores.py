@@ -24,6 +24,8 @@ from .words import batches_by_bytes, located_words, text_bytes
 PART_BYTES = 16 << 20
 BUCKET_TOKENS = 500_000
 """Words of training text, or letters of its distinct words, whose contexts one task holds."""
+SLICE_TOKENS = 1 << 19
+"""Words of a part that are coded at a time, but always whole texts."""
 
 
 def _part(batch: pa.RecordBatch, number: int) -> Iterator[dict]:
@@ -173,31 +175,41 @@ def language_scores(documents: DataFrame, trains: Column) -> DataFrame:
         number = words["number"].to_numpy()
         count, rare, symbol = np.zeros(len(number)), np.zeros(len(number)), np.zeros(len(number), dtype=np.int64)
         count[number], rare[number], symbol[number] = (words[c].to_numpy() for c in ("count", "rare", "symbol"))
-        terms = [np.append(np.frombuffer(t.as_buffer(), np.uint32), np.uint32(0)) for t in texts["terms"]]
-        sizes = np.array([len(t) for t in terms], dtype=np.int64)
-        flat, first = np.concatenate(terms), np.cumsum(sizes) - sizes
-        symbols = symbol[flat]
-        last, before = np.roll(symbols, 1), np.roll(symbols, 2)
-        # Nothing before a text counts; -1 stands for its beginning.
-        last[first] = before[first] = -1
-        before[first[sizes > 1] + 1] = -1
-        dealt = shares[np.maximum(last, 0) >> RANK_BITS]
-        outer = last + 1 + ((before * 0x9E3779B1 >> 7) % dealt << (RANK_BITS + 6))
-        learns = np.repeat(texts["trains"].to_numpy(), sizes)
-        rows, places = events_of(key[0].as_py(), [outer, before + 1], symbols, learns, buckets)
         base = np.log10(count + 0.5) - floor
-        columns = {c: texts[c].combine_chunks() for c in ("part", "doc_id", "trains", "bytes")} | {
-            "places": pa.array([places[a : a + n].tobytes() for a, n in zip(first, sizes)], pa.binary()),
-            "n_tokens": pa.array(sizes),
-            "n_known": pa.array(np.add.reduceat((count > 0).astype(np.int64)[flat], first)),
-            "base_score": pa.array(np.add.reduceat(base[flat], first)),
-            "rare": pa.array(np.add.reduceat(rare[flat], first)),
-        }
         schema = pa.schema(
             [*_EVENT_SCHEMA, ("doc_id", texts["doc_id"].type), ("trains", pa.bool_()), ("bytes", pa.int64()), ("n_tokens", pa.int64()),
              ("n_known", pa.int64()), ("base_score", pa.float64()), ("rare", pa.float64())]
         )
-        return pa.Table.from_batches([_filled(rows, schema), _filled(columns, schema)])
+
+        def coded(texts: pa.Table, part: int) -> Iterator[pa.RecordBatch]:
+            terms = [np.append(np.frombuffer(t.as_buffer(), np.uint32), np.uint32(0)) for t in texts["terms"]]
+            sizes = np.array([len(t) for t in terms], dtype=np.int64)
+            flat, first = np.concatenate(terms), np.cumsum(sizes) - sizes
+            symbols = symbol[flat]
+            last, before = np.roll(symbols, 1), np.roll(symbols, 2)
+            # Nothing before a text counts; -1 stands for its beginning.
+            last[first] = before[first] = -1
+            before[first[sizes > 1] + 1] = -1
+            dealt = shares[np.maximum(last, 0) >> RANK_BITS]
+            outer = last + 1 + ((before * 0x9E3779B1 >> 7) % dealt << (RANK_BITS + 6))
+            learns = np.repeat(texts["trains"].to_numpy(), sizes)
+            rows, places = events_of(part, [outer, before + 1], symbols, learns, buckets)
+            yield _filled(rows, schema)
+            columns = {c: texts[c].combine_chunks() for c in ("doc_id", "trains", "bytes")} | {
+                "part": pa.array(np.full(len(sizes), part), pa.int64()),
+                "places": pa.array([places[a : a + n].tobytes() for a, n in zip(first, sizes)], pa.binary()),
+                "n_tokens": pa.array(sizes),
+                "n_known": pa.array(np.add.reduceat((count > 0).astype(np.int64)[flat], first)),
+                "base_score": pa.array(np.add.reduceat(base[flat], first)),
+                "rare": pa.array(np.add.reduceat(rare[flat], first)),
+            }
+            yield _filled(columns, schema)
+
+        # Each slice of texts becomes a part of its own, so that its words alone are in memory.
+        ends = np.cumsum([len(t.as_buffer()) // 4 + 1 for t in texts["terms"]])
+        cuts = [0, *np.flatnonzero(np.diff(ends // SLICE_TOKENS)) + 1, len(ends)]
+        slices = [coded(texts.slice(a, b - a), (key[0].as_py() << 8) + i) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+        return pa.Table.from_batches([batch for batches in slices for batch in batches])
 
     events = keep(texts.groupBy("part").cogroup(looked_up.groupBy("of_part")).applyInArrow(code, text_fields), "word-events")
     score = F.col("mixed") + F.col("rare")

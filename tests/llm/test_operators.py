@@ -9,7 +9,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cohortflow.llm.context_mixing import Symbols, mixed_log10, place
+from cohortflow.llm import language_scores as language
+from cohortflow.llm.context_mixing import Symbols, events_of, mixed_log10, place
 from cohortflow.llm.host_rules import host_rates, text_measures
 from cohortflow.llm.language_scores import language_scores
 from cohortflow.llm.mixture import budgets, mixed
@@ -258,6 +259,19 @@ def test_language_scores_beat_word_frequencies_on_new_texts(spark, sf001):
     assert r.model / r.n > r.base / r.n + 0.1
 
 
+def test_language_scores_code_few_texts_at_a_time(spark, monkeypatch):
+    def bounded(part, steps, symbols, *rest):
+        assert len(symbols) < 600_000, "the words of too many texts are in memory at once"
+        return events_of(part, steps, symbols, *rest)
+
+    monkeypatch.setattr(language, "events_of", bounded)
+    text = " ".join(f"w{i * i % 37}" for i in range(50_000))
+    texts = spark.createDataFrame([(i, text) for i in range(24)], "doc_id long, text string").coalesce(1)
+    found = language_scores(texts, F.col("doc_id") > 1).collect()
+    assert sorted(r.doc_id for r in found) == list(range(24))
+    assert {r.n_tokens for r in found} == {50_001} and len({round(r.score, 3) for r in found}) == 1
+
+
 def test_windows_keep_the_mixture():
     # Made-up lengths: four sources, some documents far longer than a window.
     rng = np.random.default_rng(2)
