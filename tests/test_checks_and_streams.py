@@ -4,11 +4,13 @@ import datetime as dt
 import os
 import tempfile
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cohortflow import queries, schemas
 from cohortflow.functions.dates import timestamp_ntz_literal
 from cohortflow.operators import checks as Q
+from cohortflow.sources.inputs_load import OPEN_FILES_SETTING, load_inputs
 from cohortflow.sources.site import read_config, read_site_maps, site_settings
 from cohortflow.sources.tables import read_inputs
 from cohortflow.streaming import observations_stream as S
@@ -22,6 +24,21 @@ def test_primary_key_check_finds_repeats(spark):
     assert [(r.checked_table, r.key_text, r.occurrences) for r in rows] == [("covid_cohort", "2", 2)]
 
 
+def test_loading_inputs_does_not_sort_them(spark, sf001, monkeypatch):
+    files = []
+
+    def parquet(writer, *args, write=DataFrameWriter.parquet, **options):
+        files.append(int(spark.conf.get(OPEN_FILES_SETTING)))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    before = spark.conf.get(OPEN_FILES_SETTING)
+    load_inputs(spark, sf001, os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "inputs"))
+    # With two open files a task writes kept and quarantined rows as they come.
+    assert len(files) == len(schemas.INPUT_TABLES) and min(files) >= 2
+    assert spark.conf.get(OPEN_FILES_SETTING) == before
+
+
 def test_not_null_check_counts_every_column(spark):
     df = spark.createDataFrame([(1, None), (2, dt.date(2020, 1, 1))], "patient_num bigint, last_discharge_date date")
     rows = {(r.column_name, r.null_count) for r in Q.check_not_null({"patient_summary": df}).collect()}
