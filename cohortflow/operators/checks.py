@@ -25,17 +25,45 @@ def _key_text(keys: list[str]):
     return F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in keys])
 
 
+DAYS_TOGETHER = 16
+"""Days of a patient's course that are counted in one group."""
+
+
+def _dense_counts(df: DataFrame, keys: list[str], day: str) -> DataFrame:
+    """How often each key occurs, a run of days per row: the columns ``_n0``, ``_n1``, ...
+    count the days from ``_run * DAYS_TOGETHER`` on.  A missing day counts in ``_n0``."""
+    place = F.coalesce(F.pmod(day, F.lit(DAYS_TOGETHER)), F.lit(0))
+    run = F.floor(F.col(day) / DAYS_TOGETHER).alias("_run")
+    counts = [F.count_if(place == i).alias(f"_n{i}") for i in range(DAYS_TOGETHER)]
+    return df.groupBy(*[k for k in keys if k != day], run).agg(*counts)
+
+
+def _repeated(df: DataFrame, keys: list[str], dense_day: str | None) -> DataFrame:
+    """The keys of two or more rows, with their ``occurrences``.
+
+    Where nearly every day has a row, a group per day would take much more memory than the
+    rows themselves, so ``dense_day`` names a column of days to count in runs.
+    """
+    if dense_day is None:
+        return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("occurrences")).where(F.col("occurrences") > 1)
+    names = [f"_n{i}" for i in range(DAYS_TOGETHER)]
+    days = [
+        F.struct((F.col("_run") * DAYS_TOGETHER + i).alias(dense_day), F.col(n).alias("occurrences"))
+        for i, n in enumerate(names)
+    ]
+    found = _dense_counts(df, keys, dense_day).where(F.greatest(*names) > 1)
+    return found.select(*[k for k in keys if k != dense_day], F.inline(F.array(*days))).where(F.col("occurrences") > 1)
+
+
 def check_primary_key(tables: Mapping[str, DataFrame], keys: Mapping[str, list[str]] | None = None) -> DataFrame:
     """Key values found in two or more rows, per table."""
     keys = {**OUTPUT_KEYS, "covid_cohort": ["patient_num"], **(keys or {})}
     parts = []
     for name, df in tables.items():
         k = keys[name]
+        day = "days_since_admission" if name == "clinical_course" and "days_since_admission" in k else None
         parts.append(
-            df.groupBy(*k)
-            .agg(F.count(F.lit(1)).alias("occurrences"))
-            .where(F.col("occurrences") > 1)
-            .select(F.lit(name).alias("checked_table"), _key_text(k).alias("key_text"), "occurrences")
+            _repeated(df, k, day).select(F.lit(name).alias("checked_table"), _key_text(k).alias("key_text"), "occurrences")
         )
     return _union(parts)
 

@@ -24,6 +24,17 @@ def test_primary_key_check_finds_repeats(spark):
     assert [(r.checked_table, r.key_text, r.occurrences) for r in rows] == [("covid_cohort", "2", 2)]
 
 
+def test_repeated_days_of_a_course_are_found_in_runs(spark):
+    days = [(p, d) for p in (1, 2, None) for d in range(-20, 300)]
+    again = [(1, -17), (1, -17), (2, 0), (2, 299), (None, 16), (3, None), (3, None), (4, None)]
+    course = spark.createDataFrame(days + again, "patient_num bigint, days_since_admission int")
+    found = {(r.key_text, r.occurrences) for r in Q.check_primary_key({"clinical_course": course}).collect()}
+    assert found == {("1|-17", 3), ("2|0", 2), ("2|299", 2), ("|16", 2), ("3|", 2)}
+    # A group per day would hold all days in memory.
+    groups = Q._dense_counts(course, ["patient_num", "days_since_admission"], "days_since_admission")
+    assert groups.count() < len(days) / 10
+
+
 def test_loading_inputs_does_not_sort_them(spark, sf001, monkeypatch):
     files = []
 
