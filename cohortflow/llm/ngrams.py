@@ -206,11 +206,11 @@ def labelled_sample(
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     texts = texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
     table = texts.mapInArrow(extract, "label int, grams binary, swapped binary").toArrow()
-    rows = [np.frombuffer(g, np.uint64) for g in table["grams"].to_pylist()]
+    rows = [np.frombuffer(g.as_buffer(), np.uint64) for g in table["grams"]]  # no copies: this is the driver's memory
     swapped = [np.frombuffer(g, np.uint64) if g else r for g, r in zip(table["swapped"].to_pylist(), rows)]
     y = np.array(table["label"].to_pylist(), dtype=np.int64)
     # The sorted order makes the fit independent of the order in which tasks end.
-    order = sorted(range(len(rows)), key=lambda i: (int(y[i]), len(rows[i]), rows[i].tobytes()[:64]))
+    order = sorted(range(len(rows)), key=lambda i: (int(y[i]), len(rows[i]), rows[i][:8].tobytes()))
     rows, swapped, y = [rows[i] for i in order], [swapped[i] for i in order], y[order]
     drawn = np.bincount(y, minlength=2)
     share = np.array([sizes.get(c, 0) / max(drawn[c], 1) for c in (0, 1)])

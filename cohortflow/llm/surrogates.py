@@ -56,13 +56,20 @@ FIELDS = "Surname Nom Prénom Nombre Apellido Apellidos Vorname Nachname Имя
 
 
 def _any_of(words: list[str]) -> str:
-    """A pattern of all ``words`` that looks at each letter of a text once."""
+    """A pattern of all ``words`` that looks at each letter of a text once.
+
+    It is as short as can be: Spark writes it out wherever it describes a plan.
+    """
     tails: dict[str, list[str]] = {}
     for word in words:
         if word:
             tails.setdefault(word[0], []).append(word[1:])
-    branches = "|".join(first + (_any_of(rest) if any(rest) else "") for first, rest in tails.items())
-    return f"(?:{branches}){'?' if '' in words else ''}"
+    branches = [first + (_any_of(rest) if any(rest) else "") for first, rest in tails.items()]
+    if len(branches) == 1 and "" not in words:
+        return branches[0]
+    letters = "".join(branches)
+    one = f"[{letters}]" if len(letters) == len(branches) and letters.isalpha() else f"(?:{'|'.join(branches)})"
+    return one + ("?" if "" in words else "")
 
 
 _ALL_GIVEN = [name for names in GIVEN_NAMES.values() for name in names]
@@ -140,13 +147,17 @@ def _card(value: Column, noise: Column) -> Column:
 
 def _given(name: Column, key: str) -> Column:
     """Another given name of the same gender and script; NULL if ``name`` is none."""
-    others = []
-    for (gender, script), names in GIVEN_NAMES.items():
+
+    def other(gender: str, script: str, names: list[str]) -> Column:
         turn = F.lit(1) + F.pmod(F.xxhash64(F.lit(key), F.lit(gender), F.lit(script)), F.lit(len(names) - 1))
-        listed = F.split(F.lit(" ".join(names)), " ")
-        at = F.array_position(listed, name)
-        others.append(F.when(at > 0, F.get(listed, ((at - 1 + turn) % len(names)).cast("int"))))
-    return F.coalesce(*others)
+
+        def taken(listed: Column) -> Column:
+            moved = lambda at: F.when(at > 0, F.get(listed, ((at - 1 + turn) % len(names)).cast("int")))
+            return _let(F.array_position(listed, name), moved)
+
+        return _let(F.split(F.lit(" ".join(names)), " "), taken)
+
+    return F.coalesce(*[other(*kind, names) for kind, names in GIVEN_NAMES.items()])
 
 
 def _surname(value: Column, noise: Column, longer: Column) -> Column:
@@ -213,17 +224,20 @@ def entities(text: Column) -> Column:
     A surname that stands in some person's name is also found where it stands alone.
     """
 
-    def again(surnames: Column) -> Column:
-        alone = F.concat(F.lit(ENTITY + r"|(?<!\p{L})(?:"), F.array_join(surnames, "|"), F.lit(r")(?!\p{L})"))
-        pattern = F.when(F.size(surnames) > 0, alone).otherwise(ENTITY)
-        return _let(pattern, lambda p: F.struct(F.regexp_extract_all(text, p, F.lit(0)).alias("found"), surnames.alias("surnames"), p.alias("pattern")))
+    def searched(entity: Column) -> Column:
+        def again(surnames: Column) -> Column:
+            alone = F.concat(entity, F.lit(r"|(?<!\p{L})(?:"), F.array_join(surnames, "|"), F.lit(r")(?!\p{L})"))
+            return _let(alone, lambda p: F.struct(F.regexp_extract_all(text, p, F.lit(0)).alias("found"), surnames.alias("surnames"), p.alias("pattern")))
+
+        def checked(found: Column) -> Column:
+            surnames = F.array_distinct(F.flatten(F.transform(found, _surnames)))
+            once = F.struct(found.alias("found"), F.array().cast("array<string>").alias("surnames"), entity.alias("pattern"))
+            return _let(surnames, lambda s: F.when(F.size(s) > 0, again(s)).otherwise(once))
 
-    def checked(found: Column) -> Column:
-        surnames = F.array_distinct(F.flatten(F.transform(found, _surnames)))
-        once = F.struct(found.alias("found"), F.array().cast("array<string>").alias("surnames"), F.lit(ENTITY).alias("pattern"))
-        return _let(surnames, lambda s: F.when(F.size(s) > 0, again(s)).otherwise(once))
+        return _let(F.regexp_extract_all(text, entity, F.lit(0)), checked)
 
-    return _let(F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0)), checked)
+    # The long pattern stands in the plan once.
+    return _let(F.lit(ENTITY), searched)
 
 
 def _drawn_entities(inside: Column) -> Column:

@@ -1,8 +1,10 @@
 """Corpus operators against plain Python on small rows, odd ones included."""
 
+import io
 import os
 import zlib
 from collections import Counter
+from contextlib import redirect_stdout
 
 import numpy as np
 import pyarrow as pa
@@ -161,6 +163,13 @@ def test_names_and_numbers_of_many_forms_are_hidden(spark):
     assert words[1] == words[-1] and words[5] == words[8] and words[4] == "Ms"
 
 
+def test_plans_of_surrogates_are_short(docs):
+    # Spark's driver writes out every plan again and again.
+    with redirect_stdout(io.StringIO()) as plan:
+        with_surrogates(docs, "k").explain()
+    assert len(plan.getvalue()) < 160_000
+
+
 def test_colliding_surrogates_are_drawn_anew(spark):
     # Enough made-up addresses that some first surrogates coincide.
     found = spark.range(60_000).select(F.concat_ws(".", F.lit(11), *[F.pmod(F.shiftright("id", 8 * i), F.lit(256)) for i in range(3)]).alias("entity"))
