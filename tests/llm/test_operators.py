@@ -2,6 +2,7 @@
 
 import io
 import os
+import time
 import zlib
 from collections import Counter
 from contextlib import redirect_stdout
@@ -21,6 +22,7 @@ from cohortflow.llm.nearest_codes import nearest, sign_codes
 from cohortflow.llm.packing import deal, packed
 from cohortflow.llm.quality import quality_scores
 from cohortflow.llm.surrogates import redraws, surrogate, with_surrogates
+from cohortflow.llm.tables import keep
 from cohortflow.llm.toxicity import SPEC, fit, swap_table, toxicity_scores
 from cohortflow.llm.ngrams import Sample, indicator_rows, labelled_sample
 from cohortflow.llm.url_rules import url_verdicts
@@ -222,6 +224,23 @@ def test_language_scores(docs, empty):
     assert language_scores(empty, F.lit(True)).count() == 0
 
 
+def test_kept_tables_leave_no_shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled() -> set[str]:
+        names = disk.getAllFiles().mkString("\n").split("\n")
+        return {n for n in names if "shuffle_" in n}
+
+    before, setting = shuffled(), spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled")
+    kept = keep(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "test")
+    assert len(kept.collect()) == 7
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == setting
+    ends = time.time() + 10
+    while (left := shuffled() - before) and time.time() < ends:
+        time.sleep(0.2)
+    assert not left
+
+
 def test_budget_goes_to_siblings_first(spark, docs, empty):
     leaves = spark.createDataFrame([("x", "a", 10), ("x", "b", 1000), ("y", "c", 1000)], "domain string, source string, tokens long")
     weights = spark.createDataFrame([("x", None, 1.0), ("y", None, 1.0), ("x", "a", 1.0), ("x", "b", 1.0)], "domain string, source string, weight double")
