@@ -28,6 +28,7 @@ LEVELS = 8
 STEPS = 33
 _CHUNK = 1 << 15
 _BATCH = 1 << 12
+_SLICE = 1 << 13
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -43,6 +44,11 @@ class Symbols:
     size: np.ndarray
     rare: bool = False
 
+    @property
+    def widths(self) -> np.ndarray:
+        """How many bits number the symbols of each class."""
+        return np.array([int(n - 1).bit_length() for n in np.maximum(self.size, 1)], dtype=np.int64)
+
 
 def place(classes: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     """The number of a symbol: codes sort like these numbers."""
@@ -58,43 +64,39 @@ def level(total: np.ndarray) -> np.ndarray:
     return np.minimum(np.ceil(np.log2(1 + total) / 2), LEVELS - 1).astype(np.int64)
 
 
-_LEVEL = level(np.arange(4 ** (LEVELS - 1)))
+_LEVEL = level(np.arange(4 ** (LEVELS - 1))).astype(np.uint8)
 
 
 def squash(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -20, 20)))
 
 
+def blend(weights: np.ndarray, gate: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+    """The weighted sums of all predictors' outputs, by the weights of each gate."""
+    return sum(own.take(gate) * x for own, x in zip(weights, inputs))
+
+
 def cell(x: np.ndarray) -> np.ndarray:
     return np.clip(np.rint(x * 2) + STEPS // 2, 0, STEPS - 1).astype(np.int64)
 
 
 class _Counts:
-    """How often symbols were seen behind each value of one context, by ranges of symbols."""
-
-    def __init__(self, context: np.ndarray, symbols: np.ndarray, learned: np.ndarray):
-        dense = np.unique(context, return_inverse=True)[1].astype(np.int64)
-        self.base = dense << (CLASS_BITS + RANK_BITS)
-        taught = np.flatnonzero(learned)
-        keys = self.base[taught] | symbols[taught]
-        order = np.argsort(keys)
-        keys = keys[order]
-        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
-        self.keys = np.append(keys[first], np.iinfo(np.int64).max)
-        self.until = np.append(0, np.cumsum(learned[taught][order]))[np.append(first, len(keys))]
-
-    def all(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The range of entries behind the context of each row."""
-        base = self.base[rows]
-        return np.searchsorted(self.keys, base), np.searchsorted(self.keys, base + (np.int64(CLASSES) << RANK_BITS))
-
-    def split(self, rows: np.ndarray, low: np.ndarray, high: np.ndarray, symbol: np.ndarray) -> np.ndarray:
-        """Where ``symbol`` parts each range of entries; most ranges hold one or none."""
-        wanted = self.base[rows] + symbol
-        middle = low + ((low < high) & (self.keys[low] < wanted))
-        many = np.flatnonzero(high - low > 1)
-        middle[many] = np.searchsorted(self.keys, wanted[many])
-        return middle
+    """How often symbols were seen behind each value of one context, by the first bits of their codes."""
+
+    def __init__(self, context: np.ndarray, symbols: np.ndarray, learned: np.ndarray, widths: np.ndarray):
+        dense = np.unique(context, return_inverse=True)[1]
+        classes, ranks = symbols >> RANK_BITS, symbols & ((1 << RANK_BITS) - 1)
+        codes = (dense << (CLASS_BITS + RANK_BITS)) | place(classes, ranks << (RANK_BITS - widths[classes]))
+        order = np.argsort(codes)
+        codes = codes[order]
+        # How many bits a code shares with the one before it; -1 behind another context.
+        shared = CLASS_BITS + RANK_BITS - np.frexp((codes[1:] ^ codes[:-1]).astype(float))[1]
+        shared = np.append(-1, np.maximum(shared, -1)).astype(np.int8)
+        until = np.append(0, np.cumsum(learned[order]))
+        self.seen = np.empty((CLASS_BITS + int(widths.max()) + 1, len(codes)), dtype=until.dtype if until[-1] >> 31 else np.int32)
+        for depth, seen in enumerate(self.seen):
+            cuts = np.append(np.flatnonzero(shared < depth), len(codes))
+            seen[order] = np.repeat(np.diff(until[cuts]), np.diff(cuts))
 
 
 def _coded(rows: np.ndarray, symbols: np.ndarray, counts: list[_Counts], known: Symbols, new: bool) -> Iterator[tuple]:
@@ -103,61 +105,64 @@ def _coded(rows: np.ndarray, symbols: np.ndarray, counts: list[_Counts], known:
     Yields rows, bits, the predictors' outputs and a 1, the gate, and the row of the
     adaptive map; then rows and log10 probabilities of what no context has seen any more:
     there, all symbols left in the class are equally likely.  With ``new``, each symbol is
-    coded as if it had not been counted here.
+    coded as if it had not been counted here, and only bits are yielded.
     """
     total = np.append(0, np.cumsum(known.weight))
-    widths = np.array([int(n - 1).bit_length() for n in np.maximum(known.size, 1)], dtype=np.int64)
     classes, ranks = symbols[rows] >> RANK_BITS, symbols[rows] & ((1 << RANK_BITS) - 1)
-    low, high = (list(ends) for ends in zip(*[c.all(rows) for c in counts]))
-    for depth in range(CLASS_BITS + int(widths.max())):
+    widths = known.widths[classes]
+    if new and known.rare:
+        widths[classes == 1] = 0
+    seen = [c.seen[0][rows] for c in counts]
+    for depth in range(CLASS_BITS + int(known.widths.max())):
         if depth < CLASS_BITS:
             half = CLASSES >> (depth + 1)
-            begin = classes & -(2 * half)
-            own = classes >= begin + half
-            middle = (begin + half) << RANK_BITS
+            begin = np.arange(CLASSES) & -(2 * half)
             left, right = total[begin + half] - total[begin], total[begin + 2 * half] - total[begin + half]
-            node = (1 << depth) + (begin >> (CLASS_BITS - depth))
+            own = classes & half > 0
+            prior = np.log(np.maximum(right, 1e-9) / np.maximum(left, 1e-9))[classes]
+            open_ = ((left > 0) & (right > 0))[classes]
+            node = (1 << depth) + (classes >> (CLASS_BITS - depth))
         else:
-            deep = widths[classes] > depth - CLASS_BITS
-            if new and known.rare:
-                deep &= classes != 1
-            seen = sum(c.until[b] - c.until[a] for c, a, b in zip(counts, low, high))
-            unknown = deep & (seen == (len(counts) if new else 0))
-            if unknown.any():
-                wide = np.int64(1) << (widths[classes[unknown]] - (depth - CLASS_BITS))
-                begin = ranks[unknown] & -wide
-                yield rows[unknown], -np.log10(np.minimum(wide, known.size[classes[unknown]] - begin))
-                deep &= ~unknown
-            if not deep.all():
-                rows, classes, ranks = rows[deep], classes[deep], ranks[deep]
-                low, high = [x[deep] for x in low], [x[deep] for x in high]
+            deep = widths > depth - CLASS_BITS
+            unknown = np.flatnonzero(deep & (sum(seen) == (len(counts) if new else 0)))
+            if len(unknown):
+                if not new:
+                    wide = np.int64(1) << (widths[unknown] - (depth - CLASS_BITS))
+                    begin = ranks[unknown] & -wide
+                    yield rows[unknown], -np.log10(np.minimum(wide, known.size[classes[unknown]] - begin))
+                deep[unknown] = False
+            deep = np.flatnonzero(deep)
+            if len(deep) < len(rows):
+                rows, classes, ranks, widths = rows[deep], classes[deep], ranks[deep], widths[deep]
+                seen = [x[deep] for x in seen]
             if not len(rows):
                 return
-            half = np.int64(1) << (widths[classes] - 1 - (depth - CLASS_BITS))
-            begin = ranks & -(2 * half)
-            own = ranks >= begin + half
-            middle = (classes << RANK_BITS) | (begin + half)
-            left, right = half, np.clip(known.size[classes] - begin - half, 0, half)
+            half = np.int64(1) << (widths - 1 - (depth - CLASS_BITS))
+            own = ranks & half > 0
+            # Symbols above the middle; fewer than below it only at the end of a class.
+            right = known.size[classes] - (ranks & -(2 * half)) - half
+            prior, short = np.zeros(len(rows)), np.flatnonzero(right < half)
+            prior[short] = np.log(np.maximum(right[short], 1e-9) / half[short])
+            open_ = right > 0
             node = np.full(len(rows), CLASSES + depth - CLASS_BITS)
         bits = own
         if new and known.rare and depth == CLASS_BITS - 1:
             bits = own & (classes != 1)
-        open_ = np.flatnonzero((left > 0) & (right > 0))
-        inputs, gate = np.ones((len(counts) + 2, len(rows)), dtype=np.float32), np.zeros(len(rows), dtype=np.int64)
-        inputs[0] = np.log(np.maximum(right, 1e-9) / np.maximum(left, 1e-9))
+        inputs, levels = np.ones((len(counts) + 2, len(rows)), dtype=np.float32), []
+        inputs[0] = prior
         for i, c in enumerate(counts):
-            split = c.split(rows, low[i], high[i], middle)
-            at = c.until[split]
-            zeros, ones = at - c.until[low[i]], c.until[high[i]] - at
-            low[i], high[i] = np.where(own, split, low[i]), np.where(own, high[i], split)
+            same = c.seen[depth + 1][rows]
+            other, seen[i] = seen[i] - same, same
             if new:
-                zeros, ones = zeros - ~own, ones - own
-            inputs[i + 1] = stretch(zeros.astype(np.float32), ones.astype(np.float32))
-            gate = gate % LEVELS * LEVELS + _LEVEL[np.minimum(zeros + ones, len(_LEVEL) - 1)]
-        if len(open_) == len(rows):
+                same = same - 1
+            inputs[i + 1] = stretch(np.where(own, other, same).astype(np.float32), np.where(own, same, other).astype(np.float32))
+            levels.append(_LEVEL.take(same + other, mode="clip"))
+        gate = (levels[-2] * np.uint8(LEVELS) + levels[-1]).astype(np.int64)
+        if open_.all():
             yield rows, bits, inputs, gate, node
         else:
-            yield rows[open_], bits[open_], inputs[:, open_], gate[open_], node[open_]
+            open_ = np.flatnonzero(open_)
+            yield rows[open_], bits[open_], inputs.take(open_, axis=1), gate[open_], node[open_]
 
 
 def mixed_log10(contexts: list[np.ndarray], symbols: np.ndarray, learned: np.ndarray, known: Symbols) -> np.ndarray:
@@ -165,59 +170,74 @@ def mixed_log10(contexts: list[np.ndarray], symbols: np.ndarray, learned: np.nda
 
     The rows are distinct; ``learned`` says how often each was seen in training.
     """
-    counts = [_Counts(c, symbols, learned) for c in contexts]
+    counts = [_Counts(c, symbols, learned, known.widths) for c in contexts]
     width = len(contexts) + 2
-    weights, squares = np.zeros((LEVELS * LEVELS, width)), np.full((LEVELS * LEVELS, width), 1e-4)
-    weights[:, :-1] = 1.2 / (width - 1)
-    hits = np.repeat(squash((np.arange(STEPS) - STEPS // 2) / 2)[None, :], CLASSES + RANK_BITS, axis=0) * 8
+    weights, squares = np.zeros((width, LEVELS * LEVELS)), np.full((width, LEVELS * LEVELS), 1e-4)
+    weights[:-1] = 1.2 / (width - 1)
+    hits = np.repeat(squash((np.arange(STEPS) - STEPS // 2) / 2)[None, :], CLASSES + RANK_BITS, axis=0).ravel() * 8
     seen = np.full(hits.shape, 8.0)
     taught = np.flatnonzero(learned)
     # Every chunk, and every batch in it, is spread over all contexts.
     chunks = -(-len(taught) // _CHUNK)
     for chunk in range(chunks):
-        parts = list(_coded(taught[chunk::chunks], symbols, counts, known, True))
-        parts = [p for p in parts if len(p) > 2]
-        rows, bits, inputs, gate, node = (np.concatenate(p, axis=-1) for p in zip(*parts))
+        parts = zip(*_coded(taught[chunk::chunks], symbols, counts, known, True))
+        rows, bits, inputs, gate, node = (np.concatenate(p, axis=-1) for p in parts)
+        if not len(rows):  # all symbols are certain
+            continue
         batches = -(-len(rows) // _BATCH)
         spread = np.concatenate([np.arange(b, len(rows), batches) for b in range(batches)])
-        rows, bits, inputs, gate, node = rows[spread], bits[spread], inputs[:, spread], gate[spread], node[spread]
-        times = learned[rows].astype(float)
+        bits, inputs, gate, node = bits[spread], inputs.take(spread, axis=1), gate[spread], node[spread] * STEPS
+        times = learned[rows[spread]].astype(float)
         cuts = np.linspace(0, len(rows), batches + 1).astype(int)
         for b in range(batches):
             own = slice(cuts[b], cuts[b + 1])
             x, g, n = inputs[:, own], gate[own], times[own]
-            z = sum(weights[g, i] * x[i] for i in range(width))
+            z = blend(weights, g, x)
             error = (bits[own] - squash(z)) * n
-            used = np.bincount(g, n, minlength=len(weights))
-            change = np.stack([np.bincount(g, error * x[i], minlength=len(weights)) for i in range(width)], axis=1)
-            change /= np.maximum(used, 1)[:, None]
+            used = np.bincount(g, n, minlength=weights.shape[1])
+            change = np.stack([np.bincount(g, error * own_input, minlength=weights.shape[1]) for own_input in x])
+            change /= np.maximum(used, 1)
             squares += change**2
             weights += 0.02 * change / np.sqrt(squares)
             if chunk or b > batches // 3:
-                at = node[own] * STEPS + cell(z)
-                hits += np.bincount(at, n * bits[own], minlength=hits.size).reshape(hits.shape)
-                seen += np.bincount(at, n, minlength=hits.size).reshape(hits.shape)
+                at = node[own] + cell(z)
+                hits += np.bincount(at, n * bits[own], minlength=hits.size)
+                seen += np.bincount(at, n, minlength=hits.size)
     refined = np.clip(hits / seen, 1e-6, 1 - 1e-6)
     out = np.zeros(len(symbols))
-    for begin in range(0, len(symbols), _CHUNK):
-        for rows, bits, *rest in _coded(np.arange(begin, min(begin + _CHUNK, len(symbols))), symbols, counts, known, False):
+    for begin in range(0, len(symbols), _SLICE):
+        for rows, bits, *rest in _coded(np.arange(begin, min(begin + _SLICE, len(symbols))), symbols, counts, known, False):
             if not rest:
                 out[rows] += bits
                 continue
             inputs, gate, node = rest
-            z = sum(weights[gate, i] * inputs[i] for i in range(width))
-            p = (squash(z) + refined[node, cell(z)]) / 2
-            out[rows] += np.log10(np.where(bits, p, 1 - p))
+            z = blend(weights, gate, inputs)
+            p = (squash(z) + refined[node * STEPS + cell(z)]) / 2
+            out[rows] += np.log(np.where(bits, p, 1 - p)) / np.log(10)
     return out
 
 
-EVENT_FIELDS = "part long, bucket long, size long, events binary, places binary"
+EVENT_FIELDS = "part long, bucket long, size long, events binary, uses long, texts binary"
+UNIT = 1 << 24
+"""Sums of log10 probabilities travel as whole numbers of this fraction."""
+
+
+def packed(*columns: np.ndarray) -> bytes:
+    """Columns of whole numbers; bytes of equal weight stand together, which compresses well."""
+    table = np.stack([c.astype(np.int64, copy=False) for c in columns])
+    return pa.compress(table.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
 
 
-def events_of(part: int, steps: list[np.ndarray], symbols: np.ndarray, trains: np.ndarray, buckets: int) -> tuple[dict, np.ndarray]:
-    """The distinct events of a part, one row per bucket, and where each symbol's event stands.
+def unpacked(blob: pa.BinaryScalar, columns: int, size: int) -> np.ndarray:
+    data = pa.decompress(blob.as_buffer(), size * 8 * columns, "zstd", asbytes=True)
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.int64).reshape(columns, -1)
+
+
+def events_of(part: int, steps: list[np.ndarray], symbols: np.ndarray, trains: np.ndarray, texts: np.ndarray, buckets: int) -> dict:
+    """The distinct events of a part, one row per bucket, and the texts in which each occurs.
 
     ``steps`` lead from the coarsest context to the finest; the first one picks the bucket.
+    ``texts`` numbers the text of each symbol, or is -1 where no score is wanted.
     """
     first = mix(steps[0]) >> np.uint64(40)
     rest = np.zeros(len(symbols), dtype=np.uint64)
@@ -225,75 +245,80 @@ def events_of(part: int, steps: list[np.ndarray], symbols: np.ndarray, trains: n
         rest = mix(rest * _ODD + step.astype(np.uint64) + np.uint64(1))
     last = mix(symbols.astype(np.uint64) + _ODD) >> np.uint64(44)
     key = (first << np.uint64(40)) | (rest >> np.uint64(44) << np.uint64(20)) | last
-    key, at, places = np.unique(key, return_index=True, return_inverse=True)
-    learned = np.bincount(places, trains, minlength=len(key)).astype(np.int64)
-    bucket = ((key >> np.uint64(40)) * np.uint64(buckets) >> np.uint64(24)).astype(np.int64)
-    ends = np.append(np.flatnonzero(np.diff(bucket)) + 1, len(key)) if len(key) else np.zeros(0, np.int64)
-    begins = np.append(0, ends[:-1]) if len(key) else ends
-    columns = [c[at].astype(np.int64) for c in (*steps, symbols)] + [learned]
-    # Bytes of equal weight stand together, which compresses well.
-    blobs = [
-        pa.compress(np.stack([c[a:b] for c in columns]).view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
-        for a, b in zip(begins, ends)
-    ]
-    rows = {
+    order = np.argsort(key, kind="stable")
+    key = key[order]
+    new = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.zeros(0, np.int64)
+    wanted = texts[order] >= 0
+    until = np.append(0, np.cumsum(wanted))[np.append(new, len(key))]
+    texts = texts[order][wanted]
+    columns = [c[order[new]] for c in (*steps, symbols)]
+    columns += [np.add.reduceat(trains[order], new, dtype=np.int64) if len(key) else new, np.diff(until)]
+    bucket = ((key[new] >> np.uint64(40)) * np.uint64(buckets) >> np.uint64(24)).astype(np.int64)
+    begins = np.flatnonzero(np.diff(bucket, prepend=-1))
+    ends = np.append(begins[1:], len(new))[: len(begins)]
+    return {
         "part": pa.array(np.full(len(ends), part), pa.int64()),
         "bucket": pa.array(bucket[begins], pa.int64()),
         "size": pa.array(ends - begins, pa.int64()),
-        "events": pa.array(blobs, pa.binary()),
+        "events": pa.array([packed(*(c[a:b] for c in columns)) for a, b in zip(begins, ends)], pa.binary()),
+        "uses": pa.array(until[ends] - until[begins], pa.int64()),
+        "texts": pa.array([packed(texts[a:b]) for a, b in zip(until[begins], until[ends])], pa.binary()),
     }
-    return rows, places.astype(np.uint32)
 
 
-def mixed_sums(rows: DataFrame, known: Symbols, steps: int, score: str) -> DataFrame:
-    """Texts with ``score``, the log10 probability of all their symbols.
+def mixed_sums(events: DataFrame, texts: DataFrame, known: Symbols, steps: int, score: str) -> DataFrame:
+    """One row per text with ``score``, the log10 probability of all its symbols.
 
-    ``rows`` holds the fields of EVENT_FIELDS: rows of events, and rows of texts, whose
-    places name their events.  The texts keep all their other columns.
+    ``events`` holds the fields of EVENT_FIELDS.  ``texts`` has rows of a part and lists with
+    an item for each of its texts; the result has the items of all lists.
     """
 
     def predict(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, sizes, columns = [], [], []
+        parts, sizes, columns, texts = [], [], [], []
         for batch in batches:
             parts += batch.column("part").to_pylist()
-            for size, blob in zip(batch.column("size").to_pylist(), batch.column("events")):
-                data = pa.decompress(blob.as_buffer(), size * 8 * (steps + 2), "zstd", asbytes=True)
-                columns.append(np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.int64).reshape(steps + 2, -1))
-                sizes.append(size)
+            sizes += batch.column("size").to_pylist()
+            columns += [unpacked(blob, steps + 3, n) for n, blob in zip(batch.column("size").to_pylist(), batch.column("events"))]
+            texts += [unpacked(blob, 1, n)[0].astype(np.int32) for n, blob in zip(batch.column("uses").to_pylist(), batch.column("texts"))]
         table = np.concatenate(columns, axis=1)
         del columns
         contexts = [mix(table[0])]
         for step in table[1:steps]:
             contexts.append(mix(contexts[-1] * _ODD + step.astype(np.uint64) + np.uint64(1)))
-        _, at, same = np.unique(mix(contexts[-1] * _ODD + table[steps].astype(np.uint64)), return_index=True, return_inverse=True)
+        whole = mix(contexts[-1] * _ODD + table[steps].astype(np.uint64))
         # In the order of their contexts, rows that follow each other look up neighbouring counts.
-        order = np.argsort(contexts[0][at], kind="stable")
-        turn = np.empty_like(order)
-        turn[order] = np.arange(len(order))
-        at, same = at[order], turn[same]
-        learned = np.bincount(same, table[-1]).astype(np.int64)
-        found = mixed_log10([c[at] for c in contexts], table[steps][at], learned, known)[same].astype(np.float32)
-        ends = np.cumsum(sizes)
-        scores = [found[b - n : b].tobytes() for b, n in zip(ends, sizes)]
-        for a in range(0, len(parts), 256):
-            some = scores[a : a + 256]
-            yield pa.RecordBatch.from_pydict(
-                {"of_part": parts[a : a + 256], "bucket": [key[0].as_py()] * len(some), "scores": some}
-            )
-
-    events = rows.where("events is not null").select("part", "bucket", "size", "events")
-    scores = events.groupBy("bucket").applyInArrow(predict, "of_part long, bucket long, scores binary")
-    texts = rows.where("places is not null").drop("bucket", "size", "events")
-    kept = [f for f in texts.schema.fields if f.name not in ("part", "places")]
+        order = np.lexsort((whole, contexts[0]))
+        new = np.append(True, np.diff(whole[order]) != 0)
+        at, same = order[new], np.empty_like(order)
+        same[order] = np.cumsum(new) - 1
+        del whole, order, new
+        learned = np.bincount(same, table[steps + 1]).astype(np.int64)
+        symbols, times = table[steps][at], table[-1].copy()
+        contexts = [c[at] for c in contexts]
+        del table
+        found = mixed_log10(contexts, symbols, learned, known)[same].astype(np.float32)
+        rows, begin = [], 0
+        for part, size, own in zip(parts, sizes, texts):
+            values = np.repeat(found[begin : begin + size], times[begin : begin + size])
+            begin += size
+            if not len(own):
+                continue
+            held = np.flatnonzero(np.bincount(own))
+            sums = np.rint(np.bincount(own, values)[held] * UNIT)
+            rows.append({"of_part": part, "held": len(held), "sums": packed(np.diff(held, prepend=0), sums)})
+        for a in range(0, len(rows), 256):
+            yield pa.RecordBatch.from_pylist(rows[a : a + 256], pa.schema([("of_part", pa.int64()), ("held", pa.int64()), ("sums", pa.binary())]))
+
+    scores = events.groupBy("bucket").applyInArrow(predict, "of_part long, held long, sums binary")
+    lists = [f for f in texts.schema.fields if f.name != "part"]
 
     def add(key: tuple, texts: pa.Table, scores: pa.Table) -> pa.Table:
-        columns = {f.name: texts[f.name] for f in kept}
-        if not texts.num_rows:
-            return pa.table(columns | {score: pa.array([], pa.float64())})
-        found = np.frombuffer(b"".join(scores.sort_by("bucket")["scores"].to_pylist()), np.float32)
-        places = [np.frombuffer(p.as_buffer(), np.uint32) for p in texts["places"]]
-        first = np.cumsum([0] + [len(p) for p in places[:-1]])
-        return pa.table(columns | {score: np.add.reduceat(found[np.concatenate(places)].astype(np.float64), first)})
-
-    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in kept)
+        columns = {f.name: texts[f.name].combine_chunks().flatten() for f in lists}
+        total = np.zeros(len(columns[lists[0].name]), dtype=np.int64)
+        for size, blob in zip(scores["held"].to_pylist(), scores["sums"]):
+            steps, sums = unpacked(blob, 2, size)
+            total[np.cumsum(steps)] += sums
+        return pa.table(columns | {score: total / UNIT})
+
+    fields = ", ".join(f"{f.name} {f.dataType.elementType.simpleString()}" for f in lists)
     return texts.groupBy("part").cogroup(scores.groupBy("of_part")).applyInArrow(add, f"{fields}, {score} double")

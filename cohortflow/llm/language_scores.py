@@ -8,7 +8,7 @@ new, by its spelling, which the same kind of model predicts from the letters bef
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numbering import number_rows
-from .context_mixing import CLASSES, EVENT_FIELDS, RANK_BITS, Symbols, events_of, mixed_sums, place
-from .tables import keep
+from .context_mixing import CLASSES, EVENT_FIELDS, RANK_BITS, Symbols, events_of, mixed_sums, packed, place, unpacked
+from .tables import keep, passing_tables
 from .words import batches_by_bytes, located_words, text_bytes
 
 PART_BYTES = 16 << 20
@@ -29,34 +29,46 @@ SLICE_TOKENS = 1 << 19
 
 
 def _part(batch: pa.RecordBatch, number: int) -> Iterator[dict]:
-    """The distinct words of a part, then its texts as numbers of these words."""
+    """The distinct words of a part, then slices of its texts as numbers of these words."""
     hashes, starts, bounds = located_words(batch.column("text"))
     data = text_bytes(batch.column("text"))[0].tobytes()
     trains = np.asarray(batch.column("trains").fill_null(False).to_numpy(zero_copy_only=False), dtype=bool)
     offsets = np.searchsorted(starts, bounds)
-    owner = np.repeat(np.arange(len(trains)), np.diff(offsets))
     distinct, first, place, count = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
     # Frequent words get small numbers, which compress well; 0 is the end of a text.
     rank = np.empty(len(distinct), dtype=np.uint32)
     order = np.argsort(-count, kind="stable")
     rank[order] = np.arange(1, len(distinct) + 1)
-    learned = np.bincount(place, trains[owner], minlength=len(distinct))[order].astype(np.int64)
-    ends = np.minimum(np.append(starts[1:], len(data)), bounds[1:][owner] if len(owner) else 0)
-    words = [b""] + [data[a:b].split(None, 1)[0].lower() for a, b in zip(starts[first[order]], ends[first[order]])]
-    terms = rank[place]
+    learned = np.bincount(place, np.repeat(trains, np.diff(offsets)), minlength=len(distinct))[order].astype(np.int64)
+    first = first[order]
+    # A word ends before the next one, and with its text.
+    ends = np.minimum(np.append(starts, len(data))[first + 1], bounds[np.searchsorted(offsets, first, side="right")])
+    words = [b""] + [data[a:b].split(None, 1)[0].lower() for a, b in zip(starts[first].tolist(), ends.tolist())]
+    terms = np.insert(rank[place], offsets[1:], 0)
+    ends = offsets[1:] + np.arange(1, len(trains) + 1)
     yield {
         "part": pa.array(np.full(len(words), number), pa.int64()),
         "word": pa.array(words, pa.binary()),
         "number": pa.array(np.arange(len(words)), pa.int64()),
         "learned": pa.array(np.append(trains.sum(), learned), pa.int64()),
     }
-    yield {
-        "part": pa.array(np.full(len(trains), number), pa.int64()),
-        "doc_id": batch.column("doc_id"),
-        "trains": pa.array(trains),
-        "terms": pa.array([terms[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])], pa.binary()),
-        "bytes": pa.array(np.diff(bounds), pa.int64()),
-    }
+    cuts = [0, *np.flatnonzero(np.diff(ends // SLICE_TOKENS)) + 1, len(ends)]
+    for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
+        sizes = np.diff(ends[a:b], prepend=ends[a - 1] if a else 0)
+        yield {
+            "part": pa.array([number], pa.int64()),
+            "slice": pa.array([(number << 8) + i], pa.int64()),
+            "terms": pa.array([packed(terms[ends[b - 1] - sizes.sum() : ends[b - 1]])], pa.binary()),
+            "doc_id": _listed(batch.column("doc_id").slice(a, b - a)),
+            "trains": _listed(pa.array(trains[a:b])),
+            "bytes": _listed(pa.array(np.diff(bounds[a : b + 1]), pa.int64())),
+            "n_tokens": _listed(pa.array(sizes, pa.int64())),
+        }
+
+
+def _listed(values: pa.Array) -> pa.ListArray:
+    """One list of all values."""
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
 def _filled(columns: dict, schema: pa.Schema) -> pa.RecordBatch:
@@ -65,16 +77,16 @@ def _filled(columns: dict, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([columns[f.name] if f.name in columns else pa.nulls(n, f.type) for f in schema], schema=schema)
 
 
-_EVENT_SCHEMA = [("part", pa.int64()), ("bucket", pa.int64()), ("size", pa.int64()), ("events", pa.binary()), ("places", pa.binary())]
+_EVENT_SCHEMA = [(f, pa.binary() if f in ("events", "texts") else pa.int64()) for f in ("part", "bucket", "size", "events", "uses", "texts")]
 
 
-def _spelled(vocabulary: DataFrame, letters: int) -> DataFrame:
+def _spelled(vocabulary: DataFrame, letters: int, hold: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """word and spelled, the log10 probability of its letters, for words that training lacks.
 
     Every distinct training word teaches its spelling once.
     """
     buckets = 1 + letters // BUCKET_TOKENS
-    schema = pa.schema([*_EVENT_SCHEMA, ("word", pa.binary())])
+    schema = pa.schema([*_EVENT_SCHEMA, ("word", pa.list_(pa.binary()))])
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
@@ -91,17 +103,17 @@ def _spelled(vocabulary: DataFrame, letters: int) -> DataFrame:
                 return sum(np.where(at >= d, data[np.arange(len(data)) - d], 0) << (8 * i) for i, d in enumerate(distances))
 
             steps = [back(1, 2), back(3), back(4, 5)]
-            rows, places = events_of(number, steps, place(data >> 3, data & 7), trains[owner], buckets)
-            yield _filled(rows, schema)
             new = np.flatnonzero(~trains)
+            numbers = np.full(len(words), -1)
+            numbers[new] = np.arange(len(new))
+            yield _filled(events_of(number, steps, place(data >> 3, data & 7), trains[owner], numbers[owner], buckets), schema)
             if len(new):
-                spelled = [places[begins[i] : begins[i] + lengths[i]].tobytes() for i in new]
-                texts = {"part": np.full(len(new), number), "word": [words[i] for i in new], "places": spelled}
-                yield _filled({k: pa.array(v, schema.field(k).type) for k, v in texts.items()}, schema)
+                yield _filled({"part": pa.array([number], pa.int64()), "word": _listed(pa.array([words[i] for i in new], pa.binary()))}, schema)
             number += 1
 
-    rows = keep(vocabulary.select("word", "count").mapInArrow(spell, f"{EVENT_FIELDS}, word binary"), "spelling-events")
-    return mixed_sums(rows, Symbols(np.ones(CLASSES), np.full(CLASSES, 8)), 3, "spelled")
+    rows = hold(vocabulary.select("word", "count").mapInArrow(spell, f"{EVENT_FIELDS}, word array<binary>"), "spelling-events")
+    letters_known = Symbols(np.ones(CLASSES), np.full(CLASSES, 8))
+    return mixed_sums(rows.where("events is not null").drop("word"), rows.where("word is not null").select("part", "word"), letters_known, 3, "spelled")
 
 
 def language_scores(documents: DataFrame, trains: Column) -> DataFrame:
@@ -114,8 +126,13 @@ def language_scores(documents: DataFrame, trains: Column) -> DataFrame:
     One row per document: doc_id, trains, n_tokens, n_known (tokens seen in training),
     train_tokens, base_score, score and bits_per_byte (NULL for empty texts).
     """
+    with passing_tables(documents.sparkSession) as hold:
+        return _language_scores(documents, trains, hold)
+
+
+def _language_scores(documents: DataFrame, trains: Column, hold: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     kind = documents.schema["doc_id"].dataType.simpleString()
-    fields = f"part long, word binary, number long, learned long, doc_id {kind}, trains boolean, terms binary, bytes long"
+    lists = f"doc_id array<{kind}>, trains array<boolean>, bytes array<long>, n_tokens array<long>"
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
@@ -123,17 +140,18 @@ def language_scores(documents: DataFrame, trains: Column) -> DataFrame:
         for whole in batches:
             for batch in batches_by_bytes(whole, "text", PART_BYTES):
                 schema = schema or pa.schema(
-                    [("part", pa.int64()), ("word", pa.binary()), ("number", pa.int64()), ("learned", pa.int64()),
-                     ("doc_id", batch.schema.field("doc_id").type), ("trains", pa.bool_()), ("terms", pa.binary()), ("bytes", pa.int64())]
+                    [("part", pa.int64()), ("word", pa.binary()), ("number", pa.int64()), ("learned", pa.int64()), ("slice", pa.int64()), ("terms", pa.binary()),
+                     ("doc_id", pa.list_(batch.schema.field("doc_id").type)), ("trains", pa.list_(pa.bool_())), ("bytes", pa.list_(pa.int64())), ("n_tokens", pa.list_(pa.int64()))]
                 )
                 for columns in _part(batch, number):
                     yield _filled(columns, schema)
                 number += 1
 
-    rows = keep(documents.select("doc_id", "text", trains.alias("trains")).mapInArrow(split, fields), "corpus-parts")
+    fields = f"part long, word binary, number long, learned long, slice long, terms binary, {lists}"
+    rows = hold(documents.select("doc_id", "text", trains.alias("trains")).mapInArrow(split, fields), "corpus-parts")
     words = rows.where("word is not null").select("part", "word", "number", "learned")
-    texts = rows.where("terms is not null").select("part", "doc_id", "trains", "terms", "bytes")
-    vocabulary = keep(words.groupBy("word").agg(F.sum("learned").alias("count")), "vocabulary")
+    texts = rows.where("terms is not null").drop("word", "number", "learned")
+    vocabulary = hold(words.groupBy("word").agg(F.sum("learned").alias("count")), "vocabulary")
 
     # Class 0 is what was seen once or never, 1 what was seen twice, then by powers of two.
     count = F.col("count")
@@ -158,7 +176,9 @@ def language_scores(documents: DataFrame, trains: Column) -> DataFrame:
         "word", "count", (F.shiftleft("class", RANK_BITS) + F.col("rank") - 1).alias("symbol"), F.lit(0.0).alias("rare")
     )
     single = vocabulary.where("count = 1").select("word", "count", F.lit(0).cast("long").alias("symbol"), F.lit(float(seen_once)).alias("rare"))
-    unseen = _spelled(vocabulary, letters).select(
+    with passing_tables(documents.sparkSession) as hold_events:
+        spelled = hold(_spelled(vocabulary, letters, hold_events), "spelled-words")
+    unseen = spelled.select(
         "word", F.lit(0).cast("long").alias("count"), F.lit(0).cast("long").alias("symbol"), (F.col("spelled") + float(np.log10(new))).alias("rare")
     )
     looked_up = words.select("part", "word", "number").join(coded.unionByName(single).unionByName(unseen), "word").select(
@@ -169,51 +189,47 @@ def language_scores(documents: DataFrame, trains: Column) -> DataFrame:
     buckets = 1 + tokens // BUCKET_TOKENS
     # Contexts of a very frequent word are dealt to so many buckets, by the word before it.
     shares = 1 + (weight / size / (BUCKET_TOKENS // 4)).astype(np.int64)
-    text_fields = f"{EVENT_FIELDS}, doc_id {kind}, trains boolean, bytes long, n_tokens long, n_known long, base_score double, rare double"
 
     def code(key: tuple, texts: pa.Table, words: pa.Table) -> pa.Table:
         number = words["number"].to_numpy()
         count, rare, symbol = np.zeros(len(number)), np.zeros(len(number)), np.zeros(len(number), dtype=np.int64)
         count[number], rare[number], symbol[number] = (words[c].to_numpy() for c in ("count", "rare", "symbol"))
         base = np.log10(count + 0.5) - floor
-        schema = pa.schema(
-            [*_EVENT_SCHEMA, ("doc_id", texts["doc_id"].type), ("trains", pa.bool_()), ("bytes", pa.int64()), ("n_tokens", pa.int64()),
-             ("n_known", pa.int64()), ("base_score", pa.float64()), ("rare", pa.float64())]
-        )
-
-        def coded(texts: pa.Table, part: int) -> Iterator[pa.RecordBatch]:
-            terms = [np.append(np.frombuffer(t.as_buffer(), np.uint32), np.uint32(0)) for t in texts["terms"]]
-            sizes = np.array([len(t) for t in terms], dtype=np.int64)
-            flat, first = np.concatenate(terms), np.cumsum(sizes) - sizes
-            symbols = symbol[flat]
-            last, before = np.roll(symbols, 1), np.roll(symbols, 2)
-            # Nothing before a text counts; -1 stands for its beginning.
-            last[first] = before[first] = -1
-            before[first[sizes > 1] + 1] = -1
-            dealt = shares[np.maximum(last, 0) >> RANK_BITS]
-            outer = last + 1 + ((before * 0x9E3779B1 >> 7) % dealt << (RANK_BITS + 6))
-            learns = np.repeat(texts["trains"].to_numpy(), sizes)
-            rows, places = events_of(part, [outer, before + 1], symbols, learns, buckets)
-            yield _filled(rows, schema)
-            columns = {c: texts[c].combine_chunks() for c in ("doc_id", "trains", "bytes")} | {
-                "part": pa.array(np.full(len(sizes), part), pa.int64()),
-                "places": pa.array([places[a : a + n].tobytes() for a, n in zip(first, sizes)], pa.binary()),
-                "n_tokens": pa.array(sizes),
-                "n_known": pa.array(np.add.reduceat((count > 0).astype(np.int64)[flat], first)),
-                "base_score": pa.array(np.add.reduceat(base[flat], first)),
-                "rare": pa.array(np.add.reduceat(rare[flat], first)),
-            }
-            yield _filled(columns, schema)
-
-        # Each slice of texts becomes a part of its own, so that its words alone are in memory.
-        ends = np.cumsum([len(t.as_buffer()) // 4 + 1 for t in texts["terms"]])
-        cuts = [0, *np.flatnonzero(np.diff(ends // SLICE_TOKENS)) + 1, len(ends)]
-        slices = [coded(texts.slice(a, b - a), (key[0].as_py() << 8) + i) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
-        return pa.Table.from_batches([batch for batches in slices for batch in batches])
-
-    events = keep(texts.groupBy("part").cogroup(looked_up.groupBy("of_part")).applyInArrow(code, text_fields), "word-events")
+        symbols, known, base_score, rare_score = [], [], [], []
+        for terms, sizes in zip(texts["terms"], texts["n_tokens"]):
+            sizes = sizes.values.to_numpy()
+            flat, first = unpacked(terms, 1, sizes.sum())[0], np.cumsum(sizes) - sizes
+            symbols.append(packed(symbol[flat]))
+            known.append(np.add.reduceat((count > 0).astype(np.int64)[flat], first))
+            base_score.append(np.add.reduceat(base[flat], first))
+            rare_score.append(np.add.reduceat(rare[flat], first))
+        columns = {"part": texts["slice"], "symbols": pa.array(symbols, pa.binary())} | {c: texts[c] for c in ("doc_id", "trains", "bytes", "n_tokens")}
+        sums = {"n_known": pa.array(known, pa.list_(pa.int64()))} | {
+            c: pa.array(v, pa.list_(pa.float64())) for c, v in (("base_score", base_score), ("rare", rare_score))
+        }
+        return pa.table(columns | sums)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema(_EVENT_SCHEMA)
+        for batch in batches:
+            for part, blob, sizes, learns in zip(*(batch.column(c) for c in ("part", "symbols", "n_tokens", "trains"))):
+                sizes = sizes.values.to_numpy()
+                symbols, first = unpacked(blob, 1, sizes.sum())[0], np.cumsum(sizes) - sizes
+                last, before = np.roll(symbols, 1), np.roll(symbols, 2)
+                # Nothing before a text counts; -1 stands for its beginning.
+                last[first] = before[first] = -1
+                before[first[sizes > 1] + 1] = -1
+                dealt = shares[np.maximum(last, 0) >> RANK_BITS]
+                outer = last + 1 + ((before * 0x9E3779B1 >> 7) % dealt << (RANK_BITS + 6))
+                learns = np.repeat(learns.values.to_numpy(zero_copy_only=False), sizes)
+                owner = np.repeat(np.arange(len(sizes)), sizes)
+                yield _filled(events_of(part.as_py(), [outer, before + 1], symbols, learns, owner, buckets), schema)
+
+    fields = f"part long, symbols binary, {lists}, n_known array<long>, base_score array<double>, rare array<double>"
+    coded = keep(texts.groupBy("part").cogroup(looked_up.groupBy("of_part")).applyInArrow(code, fields), "coded-texts")
+    events = coded.select("part", "symbols", "n_tokens", "trains").mapInArrow(deal, EVENT_FIELDS)
     score = F.col("mixed") + F.col("rare")
-    return mixed_sums(events, known, 2, "mixed").select(
+    return mixed_sums(events, coded.drop("symbols"), known, 2, "mixed").select(
         "doc_id",
         "trains",
         "n_tokens",

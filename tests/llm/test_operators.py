@@ -6,6 +6,7 @@ import time
 import zlib
 from collections import Counter
 from contextlib import redirect_stdout
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ from cohortflow.llm.toxicity import SPEC, fit, swap_table, toxicity_scores
 from cohortflow.llm.ngrams import Sample, indicator_rows, labelled_sample
 from cohortflow.llm.url_rules import url_verdicts
 from cohortflow.llm.words import SLAB_BYTES, word_hashes
+from cohortflow.session import shared_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, share string, row string, score string"
 LONG = " ".join(f"w{i % 9000}" for i in range(30_000))
@@ -300,6 +302,24 @@ def test_language_scores_code_few_texts_at_a_time(spark, monkeypatch):
     assert {r.n_tokens for r in found} == {50_001} and len({round(r.score, 3) for r in found}) == 1
 
 
+def test_language_scores_keep_only_the_coded_texts(spark):
+    root = Path(shared_dir(spark).removeprefix("file:")) / "cohortflow"
+
+    def tables() -> set[Path]:
+        return {p for p in root.glob("*/*") if p.is_dir()}
+
+    before = tables()
+    texts = spark.createDataFrame([(i, " ".join(f"w{i * k % 11}" for k in range(50))) for i in range(20)], "doc_id long, text string")
+    scores = language_scores(texts, F.col("doc_id") > 3)
+    assert {p.parent.name for p in tables() - before} == {"coded-texts", "numbered"}
+    assert scores.count() == 20
+
+
+def test_language_scores_of_a_single_text(spark):
+    found = language_scores(spark.createDataFrame([(1, "one")], "doc_id long, text string"), F.lit(True)).collect()
+    assert [(r.doc_id, r.n_tokens, r.n_known) for r in found] == [(1, 2, 2)] and found[0].score < 0
+
+
 def test_windows_keep_the_mixture():
     # Made-up lengths: four sources, some documents far longer than a window.
     rng = np.random.default_rng(2)
